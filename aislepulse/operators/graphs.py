@@ -1,0 +1,179 @@
+"""Iterative jobs on the graphs of browsing paths and shared sessions."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aislepulse.functions.events import is_timed, is_type
+from aislepulse.functions.text import filled
+from aislepulse.operators.relational import join_on, stack
+from aislepulse.operators.timelines import with_next
+from aislepulse.storage.scratch import checkpoint, materialize
+
+# One value per product is broadcast up to this measured size, and shuffled beyond it.
+BROADCAST_BYTES = 32 * 1024**2
+_ROW_OVERHEAD_BYTES = 48
+_ITERATIONS_PER_CHECKPOINT = 5
+
+
+def walk_ranks(
+    events: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """PageRank of the products, linked by how often one is viewed right after another."""
+    steps = with_next(_session_events(events, "view"), "user_session", "event_time", "product_id")
+    moved = F.col("following") != F.col("product_id")
+    # Stays and exits become links of no weight to the product itself, so no product drops out.
+    counts = steps.groupBy(
+        F.col("product_id").alias("sender"), F.coalesce("following", "product_id").alias("product_id")
+    ).agg(F.count_if(moved).alias("moves"))
+    totals = counts.groupBy("sender").agg(F.sum("moves").alias("all_moves"))
+    share = F.col("moves") / F.greatest("all_moves", F.lit(1))
+    links = join_on(counts, totals, ["sender"]).select("sender", "product_id", share.alias("share"))
+
+    with _sending_along(links, broadcast_bytes) as (products, count, send):
+        ranks = products.withColumn("value", F.lit(1 / max(count, 1)))
+        for _ in range(iterations if count else 0):
+            followed = damping * F.sum(F.col("share") * F.col("value"))
+            received = checkpoint(send(ranks).groupBy("product_id").agg(followed.alias("value")))
+            # Whatever followed no link, by chance or for want of one, is spread evenly.
+            rest = 1 - received.agg(F.sum("value")).first()[0]
+            ranks = received.withColumn("value", F.col("value") + rest / count)
+    return ranks.withColumnRenamed("value", "walk_rank")
+
+
+def purchase_chances(
+    events: DataFrame, iterations: int = 20, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The chance that browsing on from each product reaches a purchase within `iterations` steps."""
+    purchases = (
+        _session_events(events, "purchase")
+        .groupBy("user_session")
+        .agg(F.min("event_time").alias("bought_at"))
+    )
+    bought_at = F.col("bought_at")
+    paths = (
+        join_on(_session_events(events, "view"), purchases, ["user_session"], "left")
+        .where(bought_at.isNull() | (F.col("event_time") <= bought_at))
+        .withColumn("path", F.struct("user_session", bought_at.isNotNull().alias("bought")))
+    )
+    at_end = F.col("following").isNull()
+    # Chances flow against the direction of browsing. A path's end is filed under its own product.
+    links = (
+        with_next(paths, "path", "event_time", "product_id")
+        .groupBy(F.coalesce("following", "product_id").alias("sender"), "product_id")
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(~at_end).alias("moves"),
+            F.count_if(at_end & F.col("path.bought")).alias("purchases"),
+        )
+    )
+
+    with _sending_along(links, broadcast_bytes) as (products, _, send):
+        chances = products.withColumn("value", F.lit(0.0))
+        worth = F.sum(F.col("moves") * F.col("value") + F.col("purchases"))
+        for remaining in reversed(range(iterations)):
+            chances = (
+                send(chances)
+                .groupBy("product_id")
+                .agg(F.sum("steps").alias("step_count"), (worth / F.sum("steps")).alias("value"))
+            )
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                chances = checkpoint(chances)
+    return chances.withColumnRenamed("value", "probability")
+
+
+def account_groups(events: DataFrame) -> DataFrame:
+    """Each user's group of accounts that share sessions, directly or through others."""
+    known = events.where(filled("user_id"))
+    members = known.where(filled("user_session")).select("user_session", "user_id").distinct()
+    shared = (
+        members.groupBy("user_session")
+        .agg(F.min("user_id").alias("low"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
+    )
+    edges = join_on(members, shared, ["user_session"]).select("user_id", "low")
+    leaders = connected_components(edges).toDF("user_id", "leader")
+    users = (
+        known.groupBy("user_id")
+        .agg(F.sum("event_weight").alias("score"))
+        .join(leaders, "user_id", "left")
+        .withColumn("group_id", F.coalesce("leader", "user_id"))
+    )
+    groups = users.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.sum("score").alias("group_score")
+    )
+    return join_on(users.select("user_id", "group_id"), groups, ["group_id"])
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From two columns of linked nodes, each `node` and the least one of its `component`.
+
+    That least node gets no row itself. Alternating large-star and small-star steps (Kiveris et
+    al., "Connected Components in MapReduce and Beyond", 2014) halve long chains in each pass and
+    never add edges.
+    """
+    ends = edges.columns
+    high, low, least = F.col("high"), F.col("low"), F.col("least")
+    ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = materialize(ordered.where(high != low).distinct())
+    while not _are_stars(edges):
+        parents = _least_neighbors(edges).withColumnRenamed("high", "low")
+        lifted = join_on(edges, parents, ["low"], "left").select(high, F.coalesce(least, low).alias("low"))
+        edges = materialize(
+            join_on(lifted, _least_neighbors(lifted), ["high"])
+            .select(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
+            .distinct()
+        )
+    return edges.toDF("node", "component")
+
+
+def _least_neighbors(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbor has no other edge."""
+    return (
+        edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+        .groupBy("node")
+        .agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("unsettled"))
+        .where("unsettled")
+        .isEmpty()
+    )
+
+
+def _session_events(events: DataFrame, event_type: str) -> DataFrame:
+    return events.where(is_type(event_type) & is_timed() & filled("user_session", "product_id"))
+
+
+@contextmanager
+def _sending_along(
+    links: DataFrame, broadcast_bytes: int
+) -> Iterator[tuple[DataFrame, int, Callable[[DataFrame], DataFrame]]]:
+    """Keep links from `sender` to `product_id` at hand for an iteration.
+
+    Yields the products, their number, and a function that gives each link its sender's `value`.
+    While the values are small enough to broadcast, the links stay partitioned by receiver and an
+    iteration needs no shuffle.
+    """
+    links = materialize(links)
+    products = links.select("product_id").distinct()
+    row_bytes = F.octet_length("product_id") + _ROW_OVERHEAD_BYTES
+    count, size = products.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    is_small = size <= broadcast_bytes
+    if is_small:
+        links = links.repartition("product_id").persist()
+
+    def send(values: DataFrame) -> DataFrame:
+        sent = values.select(F.col("product_id").alias("sender"), "value")
+        return links.join(F.broadcast(sent), "sender") if is_small else join_on(links, sent, ["sender"])
+
+    try:
+        yield products, count, send
+    finally:
+        links.unpersist()

@@ -1,0 +1,84 @@
+"""Listings and small control files on any file system that Spark can reach."""
+
+import threading
+import uuid
+from datetime import UTC, datetime
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+# A local rename replaces its target, so threads of one process take turns.
+_RENAME_LOCK = threading.Lock()
+
+
+class Entry(NamedTuple):
+    """A file or folder, named relative to the folder that was listed."""
+
+    name: str
+    size: int
+    modified_at: datetime
+
+
+class Folder:
+    """A folder reached through the session's Hadoop configuration. Rows never pass through it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> str:
+        """The full path of something inside the folder."""
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds something of that name."""
+        return self._fs.exists(self._locate(name))
+
+    def glob(self, pattern: str) -> list[Entry]:
+        """The entries that match a pattern such as `*/day=*`, ordered by name."""
+        depth = pattern.count("/") + 1
+        return sorted(
+            Entry(
+                "/".join(status.getPath().toString().split("/")[-depth:]),
+                status.getLen(),
+                datetime.fromtimestamp(status.getModificationTime() / 1000, UTC),
+            )
+            for status in self._fs.globStatus(self._locate(pattern)) or ()
+        )
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def put_if_absent(self, name: str, text: str = "") -> bool:
+        """Make a small file appear whole. Returns False, changing nothing, if the name is taken."""
+        draft = self._locate(f".draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        target = self._locate(name)
+        if not self._fs.exists(target.getParent()):
+            self._fs.mkdirs(target.getParent())
+        with _RENAME_LOCK:
+            if not self._fs.exists(target) and self._fs.rename(draft, target):
+                return True
+        self._fs.delete(draft, False)
+        if not self._fs.exists(target):
+            raise OSError(f"cannot create {self.child(name)}")
+        return False
+
+    def move(self, name: str, new_name: str, modified_at: datetime) -> None:
+        """Rename a file inside the folder and give it a modification time."""
+        self._fs.setTimes(self._locate(name), int(modified_at.timestamp() * 1000), -1)
+        if not self._fs.rename(self._locate(name), self._locate(new_name)):
+            raise OSError(f"cannot move {self.child(name)} to {self.child(new_name)}")
+
+    def _locate(self, name: str):
+        return self._hadoop_path(self.child(name))

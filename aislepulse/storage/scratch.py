@@ -1,0 +1,40 @@
+"""Working space that outlives any executor, under the cluster's `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="aislepulse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder and continue from there, without their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that later plans prune columns and know the size."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

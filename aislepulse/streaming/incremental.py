@@ -1,0 +1,179 @@
+"""Streams whose state is their own result table.
+
+Spark's aggregates cannot express these, and a custom stateful function would get all of a hot
+key's rows in one task. Each batch is merged into the stored rows by ordinary DataFrame operations
+instead, and committed together with its batch number.
+"""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from aislepulse.functions.events import event_day, is_timed, is_type, time_of
+from aislepulse.functions.text import filled
+from aislepulse.functions.times import HOUR, later_by
+from aislepulse.operators.expiry import since_fresh_start
+from aislepulse.operators.refine import message_events, punctual
+from aislepulse.operators.relational import stack
+from aislepulse.operators.timelines import accumulate
+from aislepulse.rules import ALLOWED_LATENESS, RUNNING_LIFETIME
+from aislepulse.sources.topic import Topic
+from aislepulse.storage.keyed import ExpiringStore, StoreLayout
+from aislepulse.storage.table import Batch, Table
+from aislepulse.storage.warehouse import Warehouse
+from aislepulse.streaming.runner import Pace, start_stream
+
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
+
+class CartConversions:
+    """Whether each cart event was followed by a purchase of that product within `patience`.
+
+    The table's 'open' partition holds the carts and purchases that a message yet to come could
+    still affect. A batch rewrites only that partition and adds to the 'settled' one.
+    """
+
+    def __init__(self, warehouse: Warehouse, patience: timedelta = HOUR):
+        self.patience = patience
+        self.progress_path = warehouse.progress_path("cart_conversions")
+        self.moments = Table(
+            warehouse.spark,
+            warehouse.path("cart_conversions"),
+            "user_id string, product_id string, event_time timestamp, is_cart boolean, "
+            "purchased_at timestamp, status string",
+            partition_by=["status"],
+        )
+
+    def start(self, topic: Topic, pace: Pace) -> StreamingQuery:
+        """Match punctual carts and purchases, which must be read in order of arrival."""
+        moments = (
+            punctual(message_events(topic.stream(pace.intake)))
+            .where(is_type("cart", "purchase") & filled("user_id", "product_id"))
+            .withColumns({"is_cart": is_type("cart"), "purchased_at": time_of("purchase")})
+            .select("user_id", "product_id", "event_time", "is_cart", "purchased_at", "received_at")
+        )
+        return start_stream(moments, self._merge, self.progress_path, pace)
+
+    def read(self) -> DataFrame:
+        """Every cart's outcome; for an open cart, the outcome so far."""
+        return (
+            self.moments.read()
+            .where("is_cart")
+            .select("user_id", "product_id", F.col("event_time").alias("carted_at"), "purchased_at")
+            .withColumn("converted", F.col("purchased_at").isNotNull())
+        )
+
+    def _merge(self, arrived: DataFrame, batch: Batch) -> None:
+        complete_until = _newest(arrived, "received_at") - ALLOWED_LATENESS
+        purchased_at, deadline = F.col("purchased_at"), later_by("event_time", self.patience)
+        is_settled = F.least(purchased_at, deadline) <= complete_until
+
+        def match(still_open: DataFrame) -> DataFrame:
+            pair = ["user_id", "product_id"]
+            moments = (
+                stack(still_open, arrived)
+                .groupBy(*pair, "event_time")
+                .agg(F.max("is_cart").alias("is_cart"), F.min(purchased_at).alias("purchased_at"))
+            )
+            return (
+                accumulate(moments, pair, "event_time", from_now={"purchased_at": F.min})
+                .where(F.col("is_cart") | ~is_settled)
+                .withColumn("status", F.when(is_settled, "settled").otherwise("open"))
+                .withColumn("purchased_at", F.when(purchased_at <= deadline, purchased_at))
+            )
+
+        self.moments.rewrite(self.moments.folders([("open",)]), match, batch)
+
+
+class ExpiringUserScores:
+    """Running scores per user and category that are forgotten after `lifetime` of silence.
+
+    Time is that of the messages' arrival, so a replay gives the same scores as a live run.
+    """
+
+    def __init__(self, warehouse: Warehouse, lifetime: timedelta = RUNNING_LIFETIME):
+        schema = "user_id string, category_code string, total_score bigint, written_at timestamp"
+        self.lifetime = lifetime
+        self.progress_path = warehouse.progress_path("expiring_user_scores")
+        self.store = ExpiringStore(
+            warehouse.spark,
+            warehouse.path("expiring_user_scores"),
+            StoreLayout(schema, "user_id", "category_code", lifetime),
+        )
+
+    def start(self, topic: Topic, pace: Pace) -> StreamingQuery:
+        """Upsert the scores of the users in each batch, and purge silent users now and then."""
+        increments = message_events(topic.stream(pace.intake)).select(
+            "user_id",
+            "category_code",
+            F.col("event_weight").alias("total_score"),
+            F.col("received_at").alias("renewed_at"),
+        )
+        return start_stream(increments, self._merge, self.progress_path, pace)
+
+    def read(self) -> DataFrame:
+        """The scores that are remembered at the arrival of the newest message."""
+        return self.store.read(_newest(self.store.revisions.read(), "written_at")).drop("written_at")
+
+    def _merge(self, increments: DataFrame, batch: Batch) -> None:
+        stored = self.store.entries_of(increments.select("user_id").distinct())
+        parts = stack(stored, increments).withColumn("revision", F.lit(0))
+        totals = (
+            since_fresh_start(parts, parts, "user_id", self.lifetime)
+            .groupBy("user_id", "category_code")
+            .agg(F.sum("total_score").alias("total_score"), F.max("renewed_at").alias("written_at"))
+        )
+        self.store.upsert(totals, batch)
+        self.store.purge_if_due(_newest(increments, "renewed_at"))
+
+
+class DailyProductTotals:
+    """Events, purchases and score per day and product, kept current as the lake grows.
+
+    It follows appends, however old their events are. Compaction changes nothing and is ignored;
+    after a job that corrects stored rows, build the totals anew.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.lake = warehouse.lake
+        self.progress_path = warehouse.progress_path("daily_product_totals")
+        self.totals = Table(
+            warehouse.spark,
+            warehouse.path("daily_product_totals"),
+            "event_day date, category_code string, product_id string, events bigint, "
+            "purchases bigint, daily_score bigint",
+            partition_by=["event_day"],
+        )
+
+    def start(self, pace: Pace) -> StreamingQuery:
+        """Merge new rows into the totals of their days. The intake is counted in lake commits."""
+        return start_stream(self.lake.appended_folders(pace.intake), self._merge, self.progress_path, pace)
+
+    def read(self) -> DataFrame:
+        """The totals of all days."""
+        return self.totals.read()
+
+    def _merge(self, appended: DataFrame, batch: Batch) -> None:
+        events = self.lake.read_folders([row.folder for row in appended.collect()])
+        increments = events.where(is_timed()).select(
+            event_day(),
+            "category_code",
+            "product_id",
+            F.lit(1).alias("events"),
+            F.when(is_type("purchase"), 1).otherwise(0).alias("purchases"),
+            F.col("event_weight").alias("daily_score"),
+        )
+        sums = [F.sum(name).alias(name) for name in ("events", "purchases", "daily_score")]
+
+        def add(stored: DataFrame) -> DataFrame:
+            added = stack(stored, increments).groupBy("event_day", "category_code", "product_id")
+            return added.agg(*sums).hint("rebalance", "event_day")
+
+        self.totals.rewrite(self.totals.folders(self.totals.partitions_in(increments)), add, batch)
+
+
+def _newest(rows: DataFrame, column: str) -> datetime:
+    """The greatest time in a column, or the epoch if there is none."""
+    return _EPOCH + timedelta(microseconds=rows.agg(F.unix_micros(F.max(column))).first()[0] or 0)
