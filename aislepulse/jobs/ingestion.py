@@ -9,7 +9,7 @@ from aislepulse.operators import ingest, refine
 from aislepulse.operators.relational import join_on, last_per_key
 from aislepulse.rules import EVENT_KEY, PUBLISHED_HOURS
 from aislepulse.schemas import DATE_PARTS, MESSAGE_ID, RAW_FIELDS
-from aislepulse.sources.exports import parse_records, read_lines
+from aislepulse.sources.exports import read_records
 from aislepulse.sources.topic import Topic
 from aislepulse.storage.lake import Lake, clustered_by_day
 from aislepulse.storage.scratch import materialize
@@ -26,7 +26,7 @@ def publish_exports(
     Records without a readable time go to the table at `rejects_path`. Returns and logs how many
     records of each source day were published, skipped and rejected.
     """
-    triaged = ingest.triage(parse_records(read_lines(spark, source)), hours)
+    triaged = ingest.triage(read_records(spark, source), hours)
     triaged = materialize(ingest.without_unused_text(triaged))
     save_table(ingest.rejects(triaged), rejects_path)
     topic.publish(ingest.to_messages(triaged))
@@ -46,7 +46,7 @@ def backfill_from_exports(source: str, lake: Lake, rejects_path: str) -> None:
 
     Load a day together with its neighbors' files, since a file can hold stragglers of another day.
     """
-    triaged = ingest.triage(parse_records(read_lines(lake.spark, source)))
+    triaged = ingest.triage(read_records(lake.spark, source))
     save_table(ingest.rejects(triaged), rejects_path)
     lake.overwrite(clustered_by_day(last_per_key(ingest.to_events(triaged), EVENT_KEY)))
 

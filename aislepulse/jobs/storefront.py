@@ -15,6 +15,11 @@ def favorite_categories(warehouse: Warehouse, now: datetime, user_id: str | None
     return serving.top_categories(serving.merged_preferences(history, today))
 
 
+def preference_chart(warehouse: Warehouse, now: datetime, user_id: str | None = None) -> DataFrame:
+    """The share of each top category in the chart of one user or of all."""
+    return serving.preference_shares(favorite_categories(warehouse, now, user_id))
+
+
 def popular_products(warehouse: Warehouse, now: datetime, category: str | None = None) -> DataFrame:
     """The top products of one category or of all, by running score."""
     scores = serving.for_key(warehouse.product_scores.read(now), "category_code", category)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +30,9 @@ class PropensityReport(NamedTuple):
 
 def train(events: DataFrame, cutoff: datetime) -> LogisticRegressionModel:
     """Learn from events before `cutoff` how earlier activity foretold their last week."""
-    examples = _examples(events, cutoff - HORIZON).select("features", F.col("bought").cast("double"))
+    examples = _examples(events, cutoff - HORIZON).select(
+        array_to_vector("inputs").alias("features"), F.col("bought").cast("double")
+    )
     # One featureless example of each outcome keeps the fit finite for a shop without a history.
     prior = events.sparkSession.range(2, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES))), F.col("id").cast("double")
@@ -41,8 +43,10 @@ def train(events: DataFrame, cutoff: datetime) -> LogisticRegressionModel:
 
 def predict(model: LogisticRegressionModel, events: DataFrame, cutoff: datetime) -> DataFrame:
     """For users seen before `cutoff`, their `probability`, and whether they `bought` after it."""
-    probability = vector_to_array("probability")[1].alias("probability")
-    return model.transform(_examples(events, cutoff)).select("user_id", probability, "bought")
+    weights = model.coefficients.toArray().tolist()
+    margin = sum(F.col("inputs")[i] * weight for i, weight in enumerate(weights)) + model.intercept
+    probability = (1 / (1 + F.exp(-margin))).alias("probability")
+    return _examples(events, cutoff).select("user_id", probability, "bought")
 
 
 def evaluate(predictions: DataFrame) -> PropensityReport:
@@ -58,7 +62,7 @@ def evaluate(predictions: DataFrame) -> PropensityReport:
 
 
 def _examples(events: DataFrame, moment: datetime) -> DataFrame:
-    """Per user seen before `moment`: `features` from before it, and `bought` in the week after."""
+    """Per user seen before `moment`: `inputs` from before it, and `bought` in the week after."""
     is_past = F.col("event_time") < moment
     age = F.floor((moment.timestamp() - F.unix_seconds("event_time")) / DAY.total_seconds())
     is_recent = is_past & (age < LOOKBACK_DAYS)
@@ -77,5 +81,5 @@ def _examples(events: DataFrame, moment: datetime) -> DataFrame:
             (F.count_if(~is_past & is_type("purchase")) > 0).alias("bought"),
         )
         .where(F.col("idle_days").isNotNull())
-        .withColumn("features", array_to_vector(F.array(*map(F.log1p, FEATURES))))
+        .withColumn("inputs", F.array(*map(F.log1p, FEATURES)))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from aislepulse.functions.events import is_timed, is_type
 from aislepulse.functions.text import filled
 from aislepulse.operators.ranking import product_order, rank_all
-from aislepulse.operators.relational import fields_of, join_on
+from aislepulse.operators.relational import join_on
 from aislepulse.operators.timelines import with_next
 from aislepulse.rules import TOP_PRODUCTS
 from aislepulse.storage.scratch import materialize
@@ -39,7 +39,7 @@ def product_vectors(events: DataFrame, size: int = 32, iterations: int = 6, seed
 
     length = F.greatest(F.sqrt(_dot(F.col("features"), F.col("features"))), F.lit(1e-300))
     return (
-        model.itemFactors.select("*", fields_of(F.struct(length.alias("length"))))
+        model.itemFactors.withColumn("length", length)
         .join(numbers, "id")
         .select("product_id", F.transform("features", lambda x: x / F.col("length")).alias("vector"))
     )

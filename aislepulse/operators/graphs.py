@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import is_timed, is_type
@@ -15,6 +15,7 @@ from aislepulse.storage.scratch import checkpoint, materialize
 # One value per product is broadcast up to this measured size, and shuffled beyond it.
 BROADCAST_BYTES = 32 * 1024**2
 _ROW_OVERHEAD_BYTES = 48
+_LINKS_PER_PARTITION = 200_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -26,23 +27,31 @@ def walk_ranks(
 ) -> DataFrame:
     """PageRank of the products, linked by how often one is viewed right after another."""
     steps = with_next(_session_events(events, "view"), "user_session", "event_time", "product_id")
-    moved = F.col("following") != F.col("product_id")
-    # Stays and exits become links of no weight to the product itself, so no product drops out.
-    counts = steps.groupBy(
-        F.col("product_id").alias("sender"), F.coalesce("following", "product_id").alias("product_id")
-    ).agg(F.count_if(moved).alias("moves"))
+    counts = materialize(
+        steps.select(
+            F.col("product_id").alias("sender"), F.nullif("following", "product_id").alias("product_id")
+        )
+        .groupBy("sender", "product_id")
+        .agg(F.count("product_id").alias("moves"))
+    )
     totals = counts.groupBy("sender").agg(F.sum("moves").alias("all_moves"))
-    share = F.col("moves") / F.greatest("all_moves", F.lit(1))
-    links = join_on(counts, totals, ["sender"]).select("sender", "product_id", share.alias("share"))
+    links = stack(
+        join_on(counts.dropna(), totals, ["sender"]).select(
+            "sender", "product_id", (F.col("moves") / F.col("all_moves")).alias("share")
+        ),
+        # An empty link to itself keeps a product in the result when nothing else leads to it.
+        totals.select("sender", F.col("sender").alias("product_id"), F.lit(0.0).alias("share")),
+    )
 
     with _sending_along(links, broadcast_bytes) as (products, count, send):
         ranks = products.withColumn("value", F.lit(1 / max(count, 1)))
+        followed = damping * F.sum(F.col("share") * F.col("value"))
         for _ in range(iterations if count else 0):
-            followed = damping * F.sum(F.col("share") * F.col("value"))
-            received = checkpoint(send(ranks).groupBy("product_id").agg(followed.alias("value")))
+            total = Observation()
+            received = send(ranks).groupBy("product_id").agg(followed.alias("value"))
+            received = checkpoint(received.observe(total, F.sum("value").alias("value")))
             # Whatever followed no link, by chance or for want of one, is spread evenly.
-            rest = 1 - received.agg(F.sum("value")).first()[0]
-            ranks = received.withColumn("value", F.col("value") + rest / count)
+            ranks = received.withColumn("value", F.col("value") + (1 - total.get["value"]) / count)
     return ranks.withColumnRenamed("value", "walk_rank")
 
 
@@ -63,7 +72,7 @@ def purchase_chances(
     )
     at_end = F.col("following").isNull()
     # Chances flow against the direction of browsing. A path's end is filed under its own product.
-    links = (
+    links = materialize(
         with_next(paths, "path", "event_time", "product_id")
         .groupBy(F.coalesce("following", "product_id").alias("sender"), "product_id")
         .agg(
@@ -161,19 +170,18 @@ def _sending_along(
     While the values are small enough to broadcast, the links stay partitioned by receiver and an
     iteration needs no shuffle.
     """
-    links = materialize(links)
-    products = links.select("product_id").distinct()
+    receivers = links.groupBy("product_id").count()
     row_bytes = F.octet_length("product_id") + _ROW_OVERHEAD_BYTES
-    count, size = products.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
-    is_small = size <= broadcast_bytes
+    count, size, link_count = receivers.agg(F.count("*"), F.sum(row_bytes), F.sum("count")).first()
+    is_small = count > 0 and size <= broadcast_bytes
     if is_small:
-        links = links.repartition("product_id").persist()
+        links = links.repartition(2 + link_count // _LINKS_PER_PARTITION, "product_id").persist()
 
     def send(values: DataFrame) -> DataFrame:
         sent = values.select(F.col("product_id").alias("sender"), "value")
         return links.join(F.broadcast(sent), "sender") if is_small else join_on(links, sent, ["sender"])
 
     try:
-        yield products, count, send
+        yield links.select("product_id").distinct(), count, send
     finally:
         links.unpersist()

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from aislepulse.functions.events import category_path, event_weight, top_level
 from aislepulse.functions.text import filled
 from aislepulse.functions.times import MICROSECOND, date_parts, parse_event_time
-from aislepulse.operators.relational import fields_of
+from aislepulse.operators.relational import with_costly_column
 from aislepulse.rules import ALLOWED_LATENESS, DEFAULT_CATEGORY, EVENT_KEY, EVENT_WEIGHTS
 from aislepulse.schemas import MESSAGE_ID, RAW_EVENT, RAW_FIELDS, REFINED_FIELDS, REQUIRED_FIELDS
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Replace each JSON `payload` by the raw text fields; all are null if it is no JSON object."""
-    fields = fields_of(F.from_json(F.col("payload").cast("string"), RAW_EVENT))
-    return messages.select("*", fields).drop("payload")
+    fields = F.from_json(F.col("payload").cast("string"), RAW_EVENT)
+    return with_costly_column(messages, "payload", fields).select("*", "payload.*").drop("payload")
 
 
 def enrich(
@@ -26,8 +26,7 @@ def enrich(
     default_category: str = DEFAULT_CATEGORY,
 ) -> DataFrame:
     """Parse the time of decoded messages and enrich them. No row is dropped."""
-    parsed = raw.select("*", fields_of(F.struct(parse_event_time("event_time").alias("_time"))))
-    timed = parsed.withColumn("event_time", F.col("_time")).drop("_time")
+    timed = with_costly_column(raw, "event_time", parse_event_time("event_time"))
     return enrich_timed(timed, weights, default_category)
 
 

@@ -35,9 +35,10 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     return last.select(*keys, "_last.*").select(*rows.columns)
 
 
-def fields_of(record: Column) -> Column:
-    """Select the fields of a costly struct, computing it once per row.
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but the value is computed once per row.
 
-    After a plain projection, Catalyst would copy the expression into every filter on a field.
+    Catalyst copies a projected expression into every later filter on it. A generator that yields
+    a single row stops that.
     """
-    return F.inline(F.array(record))
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -1,5 +1,6 @@
 """The dates that the named queries use unless they are given others, and their working space."""
 
+import math
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 from aislepulse.sources import tables
 from aislepulse.storage.scratch import scratch_path
 from aislepulse.storage.warehouse import Warehouse
+from aislepulse.streaming.runner import Pace
 
 # The moment at which the extracts were taken, the run that was due then, and the lake's first day.
 AS_OF = datetime(2024, 3, 3, 2, tzinfo=UTC)
@@ -16,6 +18,8 @@ FIRST_DAY = date(2024, 2, 5)
 # Models learn from the events before this moment and are judged on the rest.
 HOLDOUT_FROM = datetime(2024, 2, 25, tzinfo=UTC)
 
+_BYTES_WORTH_A_TASK = 1024**2
+
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse in a fresh working folder."""
@@ -27,3 +31,10 @@ def warehouse_with_lake(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = empty_warehouse(spark)
     warehouse.lake.import_events(tables.lake_events(spark, data_dir))
     return warehouse
+
+
+def replay_pace(spark: SparkSession, data_dir: str, table: str = "topic_messages") -> Pace:
+    """Drain a file topic with as many files and state partitions as the table keeps busy."""
+    busy = math.ceil(tables.size_of(spark, data_dir, table) / _BYTES_WORTH_A_TASK)
+    tasks = min(max(busy, 2), spark.sparkContext.defaultParallelism)
+    return Pace(intake=tasks, state_partitions=tasks)

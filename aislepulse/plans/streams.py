@@ -11,51 +11,46 @@ from aislepulse.jobs.nightly import store_preferences
 from aislepulse.jobs.storefront import favorite_categories
 from aislepulse.operators.gate import closed_days
 from aislepulse.operators.relational import stack
-from aislepulse.plans.context import RUN_DATE, empty_warehouse, warehouse_with_lake
+from aislepulse.plans.context import RUN_DATE, empty_warehouse, replay_pace, warehouse_with_lake
 from aislepulse.sources import tables
 from aislepulse.sources.topic import FileTopic, Topic
 from aislepulse.storage.scratch import scratch_path
 from aislepulse.storage.warehouse import Warehouse
 from aislepulse.streaming import application, incremental, windows
-from aislepulse.streaming.runner import Pace
+from aislepulse.streaming.runner import LiveView, Pace
 
 # A small archive is replayed in this many batches. A large one needs more, as files are capped.
 REPLAY_BATCHES = 3
 
 
-def replay_pace(spark: SparkSession) -> Pace:
-    """Drain a file topic with one file and one state partition per core."""
-    cores = spark.sparkContext.defaultParallelism
-    return Pace(intake=cores, state_partitions=cores)
-
-
 def stream_refined_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into the refined table, dropping repeats and late events."""
-    return _drain(spark, data_dir, application.start_refined_events).lake.read()
+    return _drain_sink(spark, data_dir, application.start_refined_events).lake.read()
 
 
 def stream_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's running score per category, in a keyed store and a log."""
-    store = _drain(spark, data_dir, application.start_user_scores).user_scores
+    store = _drain_sink(spark, data_dir, application.start_user_scores).user_scores
     return store.read(datetime.now(UTC)).select("user_id", "category_code", "total_score", "event_time")
 
 
 def stream_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each product's running score per category, in a keyed store and a log."""
-    store = _drain(spark, data_dir, application.start_product_scores).product_scores
+    store = _drain_sink(spark, data_dir, application.start_product_scores).product_scores
     return store.read(datetime.now(UTC)).select("category_code", "product_id", "pop_score", "event_time")
 
 
 def stream_day_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each day as closed once the stream is ten minutes into the next."""
-    markers = _drain(spark, data_dir, application.start_day_markers).markers
+    markers = _drain_sink(spark, data_dir, application.start_day_markers).markers
     return closed_days(markers.listing()).select("closed_day", "object_key")
 
 
 def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole streaming application, and return its refined events and both stores."""
     warehouse = empty_warehouse(spark)
-    application.run_application(_replayed_topic(spark, data_dir), warehouse, replay_pace(spark))
+    topic, pace = _replay(spark, data_dir)
+    application.run_application(topic, warehouse, pace)
     now = datetime.now(UTC)
     sinks = {
         "refined": warehouse.lake.read().withColumnRenamed("event_weight", "score"),
@@ -68,7 +63,7 @@ def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_to_user_top3(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Give each user's top three categories from streamed scores plus one night's history."""
-    warehouse = _drain(spark, data_dir, application.start_user_scores)
+    warehouse = _drain_sink(spark, data_dir, application.start_user_scores)
     now = datetime.now(UTC)
     store_preferences(tables.lake_events(spark, data_dir), warehouse.user_history, run_date, now)
     return favorite_categories(warehouse, now)
@@ -76,44 +71,32 @@ def events_to_user_top3(spark: SparkSession, data_dir: str, run_date: date = RUN
 
 def stream_daily_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep user scores per category that start anew each day."""
-    job = windows.DailyUserScores(empty_warehouse(spark))
-    job.start(_replayed_topic(spark, data_dir), replay_pace(spark)).awaitTermination()
-    return job.read()
+    return _drain_view(spark, data_dir, windows.DailyUserScores)
 
 
 def stream_daily_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each category's top five products of the day up to date."""
-    job = windows.DailyTopProducts(empty_warehouse(spark))
-    job.start(_replayed_topic(spark, data_dir), replay_pace(spark)).awaitTermination()
-    return job.read()
+    return _drain_view(spark, data_dir, windows.DailyTopProducts)
 
 
 def stream_sliding_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each category's activity over the last hour, moving every ten minutes."""
-    job = windows.CategoryTrends(empty_warehouse(spark))
-    job.start(_replayed_topic(spark, data_dir), replay_pace(spark)).awaitTermination()
-    return job.read()
+    return _drain_view(spark, data_dir, windows.CategoryTrends)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each user's events into visits at pauses of more than thirty minutes."""
-    job = windows.UserVisits(empty_warehouse(spark))
-    job.start(_replayed_topic(spark, data_dir), replay_pace(spark)).awaitTermination()
-    return job.read()
+    return _drain_view(spark, data_dir, windows.UserVisits)
 
 
 def stream_cart_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each cart event with a purchase in the following hour, if there is one."""
-    job = incremental.CartConversions(empty_warehouse(spark))
-    job.start(_replayed_topic(spark, data_dir), replay_pace(spark)).awaitTermination()
-    return job.read()
+    return _drain_view(spark, data_dir, incremental.CartConversions)
 
 
 def stream_expiring_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running user scores that are forgotten after a day of silence."""
-    job = incremental.ExpiringUserScores(empty_warehouse(spark))
-    job.start(_replayed_topic(spark, data_dir), replay_pace(spark)).awaitTermination()
-    return job.read()
+    return _drain_view(spark, data_dir, incremental.ExpiringUserScores)
 
 
 def stream_lake_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,15 +106,24 @@ def stream_lake_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def _replayed_topic(spark: SparkSession, data_dir: str) -> FileTopic:
-    topic = FileTopic(spark, scratch_path(spark, "topic"))
-    topic.replay(tables.topic_messages(spark, data_dir), REPLAY_BATCHES * replay_pace(spark).intake)
-    return topic
+def _replay(spark: SparkSession, data_dir: str) -> tuple[FileTopic, Pace]:
+    topic, pace = FileTopic(spark, scratch_path(spark, "topic")), replay_pace(spark, data_dir)
+    topic.replay(tables.topic_messages(spark, data_dir), REPLAY_BATCHES * pace.intake)
+    return topic, pace
 
 
-def _drain(
+def _drain_sink(
     spark: SparkSession, data_dir: str, start: Callable[[Topic, Warehouse, Pace], StreamingQuery]
 ) -> Warehouse:
     warehouse = empty_warehouse(spark)
-    start(_replayed_topic(spark, data_dir), warehouse, replay_pace(spark)).awaitTermination()
+    topic, pace = _replay(spark, data_dir)
+    start(topic, warehouse, pace).awaitTermination()
     return warehouse
+
+
+def _drain_view(
+    spark: SparkSession, data_dir: str, create: Callable[[Warehouse], LiveView]
+) -> DataFrame:
+    view = create(empty_warehouse(spark))
+    view.start(*_replay(spark, data_dir)).awaitTermination()
+    return view.read()

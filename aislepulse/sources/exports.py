@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislepulse.functions.text import csv_fields
-from aislepulse.operators.relational import fields_of, join_on
+from aislepulse.operators.relational import join_on, with_costly_column
 from aislepulse.schemas import EXPORT_FIELDS
 from aislepulse.storage.scratch import materialize
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the gzip and plain CSV files below a folder, as text columns."""
-    records = parse_records(read_lines(spark, folder))
-    return records.select("file_name", *(records.record[name].alias(name) for name in EXPORT_FIELDS))
+    fields = [F.col("record")[name].alias(name) for name in EXPORT_FIELDS]
+    return read_records(spark, folder).select("file_name", *fields)
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `parse_records`, for the files below a folder."""
+    lines = read_lines(spark, folder)
+    return _match_to_headers(lines, lines.where(F.col("line_no") == 1))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,24 +56,22 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ignored. Of two columns with one name, the later counts.
     """
     first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return _match_to_headers(lines, lines.join(first_lines, ["file_name", "line_no"], "semi"))
+
+
+def _match_to_headers(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
     header = F.col("header")
-    headers = (
-        join_on(lines, first_lines, ["file_name", "line_no"], "semi")
-        .withColumn("header", csv_fields(F.col("line_text")))
-        .select(
-            "file_name",
-            F.col("line_no").alias("header_line"),
-            F.array_distinct(header).alias("names"),
-            F.transform(
-                F.array_distinct(header),
-                lambda name: (F.size(header) - F.array_position(F.reverse(header), name)).cast("int"),
-            ).alias("positions"),
-        )
+    names = F.array_distinct(header)
+    last_index = F.transform(names, lambda name: F.size(header) - F.array_position(F.reverse(header), name))
+    headers = header_lines.withColumn("header", csv_fields(F.col("line_text"))).select(
+        "file_name",
+        F.col("line_no").alias("header_line"),
+        names.alias("names"),
+        last_index.cast("array<int>").alias("indexes"),
     )
-    values = F.transform("positions", lambda position: F.get("fields", position))
-    return (
-        join_on(lines.where(F.col("line_text") != ""), headers, ["file_name"], "left")
-        .where(~F.col("line_no").eqNullSafe(F.col("header_line")))
-        .select("*", fields_of(F.struct(csv_fields(F.col("line_text")).alias("fields"))))
-        .select(*lines.columns, fields_of(F.struct(F.map_from_arrays("names", values).alias("record"))))
+    body = join_on(lines.where(F.col("line_text") != ""), headers, ["file_name"]).where(
+        F.col("line_no") != F.col("header_line")
     )
+    split = with_costly_column(body, "fields", csv_fields(F.col("line_text")))
+    record = F.map_from_arrays("names", F.transform("indexes", lambda index: F.get("fields", index)))
+    return with_costly_column(split, "record", record).select(*lines.columns, "record")

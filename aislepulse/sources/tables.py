@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislepulse import schemas
+from aislepulse.storage.folder import Folder
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +46,10 @@ def status_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "status_objects", schemas.STATUS_OBJECTS)
 
 
+def size_of(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The bytes that a table takes on disk."""
+    return Folder(spark, data_dir).size(f"{table}.parquet")
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")

@@ -27,6 +27,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the folder is on a mounted disk rather than in a cluster or object store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def child(self, name: str) -> str:
         """The full path of something inside the folder."""
         return f"{self.path}/{name}"
@@ -35,6 +40,10 @@ class Folder:
         """Whether the folder holds something of that name."""
         return self._fs.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in everything below a folder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def glob(self, pattern: str) -> list[Entry]:
         """The entries that match a pattern such as `*/day=*`, ordered by name."""
         depth = pattern.count("/") + 1

@@ -21,10 +21,13 @@ class DayMarkers:
         self.spark = spark
         self.root = Folder(spark, root)
 
+    def is_closed(self, day: date | str) -> bool:
+        """Whether the day has its marker."""
+        return self.root.exists(MARKER_KEY % day)
+
     def mark(self, day: date | str) -> None:
         """Close a day. A day that is closed already keeps its marker as it is."""
-        key = MARKER_KEY % day
-        if not self.root.exists(key) and self.root.put_if_absent(key):
+        if not self.is_closed(day) and self.root.put_if_absent(MARKER_KEY % day):
             log.info("closed day %s", day)
 
     def mark_days_closed_by(self, events: DataFrame) -> None:

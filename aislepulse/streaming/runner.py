@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aislepulse.functions.times import interval_text
 from aislepulse.session import temporary_settings
+from aislepulse.sources.topic import Topic
 from aislepulse.storage.folder import Folder
 from aislepulse.storage.table import Batch
 
@@ -25,6 +27,16 @@ STATE_SETTINGS = {
     # Merge a busy user's events into visits before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+
+# A local disk has checksums of its own, and the default manager starts processes for each rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _POLL_SECONDS = 0.1
 
 
@@ -43,6 +55,16 @@ class Pace:
     state_partitions: int | None = None
 
 
+class LiveView(Protocol):
+    """A stored result that a stream keeps current."""
+
+    def start(self, topic: Topic, pace: Pace) -> StreamingQuery:
+        """Start the stream, or resume it from its saved progress."""
+
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+
 def start_stream(
     rows: DataFrame,
     write: Callable[[DataFrame, Batch], None],
@@ -50,27 +72,33 @@ def start_stream(
     pace: Pace,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Pass each non-empty micro-batch of `rows` to `write`, computing it only once.
+    """Pass each micro-batch of `rows` to `write`, computing it only once.
 
     After a crash Spark delivers the last batch again. It then carries the same `Batch`, by which
     tables recognize it. Batch numbers restart with a new progress folder, and so does the writer.
     """
     spark = rows.sparkSession
     progress = Folder(spark, progress_path)
-    progress.put_if_absent("writer", uuid.uuid4().hex)
+    may_be_repeat = not progress.put_if_absent("writer", uuid.uuid4().hex)
     writer = progress.read_text("writer")
 
     def handle(batch_rows: DataFrame, number: int) -> None:
+        nonlocal may_be_repeat
         batch_rows.persist()
         try:
-            # Counting also commits the stream's state when `write` skips a repeated batch.
-            if count := batch_rows.count():
-                write(batch_rows, Batch(writer, number))
-            log.info("%s: batch %d has %d rows", progress_path, number, count)
+            if may_be_repeat:
+                # Spark saves a batch's state only if it is computed, and `write` may skip it.
+                batch_rows.count()
+                may_be_repeat = False
+            write(batch_rows, Batch(writer, number))
+            log.info("%s: wrote batch %d", progress_path, number)
         finally:
             batch_rows.unpersist()
 
-    settings = dict(STATE_SETTINGS)
+    settings = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if progress.is_local else {})
+    if output_mode == "update":
+        # A batch without input would emit nothing; the next one with input evicts the state.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     stream = rows.writeStream.outputMode(output_mode).foreachBatch(handle)

@@ -1,5 +1,6 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -7,7 +8,20 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from aislepulse import schemas
+from aislepulse.rules import EVENT_WEIGHTS
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def at(text: str) -> datetime:
@@ -15,6 +29,43 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    """Rows as an Arrow table, for a schema such as 'name string, size int'."""
+    types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def event(time, kind="view", product="p", category="toys", user="u", session="s", weight=None):
+    """One row of the refined table."""
+    time = at(time) if isinstance(time, str) else time
+    parts = (time.year, time.month, time.day) if time else (None, None, None)
+    weight = EVENT_WEIGHTS.get(kind, 0) if weight is None else weight
+    return (time, kind, product, "1", category, user, session, *parts, weight)
+
+
+def events_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Refined events as a DataFrame."""
+    return frame(spark, rows, schemas.REFINED_EVENTS)
+
+
+def payload(time, kind="view", product="p", category="toys.cars", user="u", **others) -> bytes:
+    """The JSON message of one event."""
+    values = (time and f"{time} UTC", kind, product, "1", category, user, "s")
+    return json.dumps(dict(zip(schemas.RAW_FIELDS, values, strict=True)) | others).encode()
+
+
+def messages_frame(spark: SparkSession, payloads: Iterable, received="2024-03-03") -> DataFrame:
+    """Messages that all arrive at one moment, with offsets from 0."""
+    rows = [(0, offset, at(received), body) for offset, body in enumerate(payloads)]
+    return frame(spark, rows, schemas.MESSAGES)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples in a fixed order, with times as UTC instants."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -53,6 +104,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    assert expected.num_rows, "the input gives the statement nothing to return"
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
 
