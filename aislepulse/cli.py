@@ -2,7 +2,7 @@
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -10,11 +10,14 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislepulse.functions.times import parse_instant
 from aislepulse.jobs import ingestion, maintenance, nightly, storefront
-from aislepulse.plans.registry import named_queries
+from aislepulse.plans.registry import named_queries, parameters_of, read_arguments
 from aislepulse.rules import EVENT_WEIGHTS, PUBLISHED_HOURS
 from aislepulse.session import build_session
 from aislepulse.sources.topic import Topic, open_topic
+from aislepulse.storage.cache import ScoreCache
+from aislepulse.storage.table import open_table
 from aislepulse.storage.warehouse import Warehouse
 from aislepulse.streaming import incremental, windows
 from aislepulse.streaming.application import run_application
@@ -57,7 +60,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the refined table, the running scores and the day markers."""
     pace = _pace(args)
     score_pace = pace if args.drain else replace(pace, interval=args.score_every)
-    run_application(_topic(spark, args), Warehouse(spark, args.warehouse), pace, score_pace)
+    run_application(_topic(spark, args), _cached_warehouse(spark, args), pace, score_pace)
 
 
 def view(spark: SparkSession, args: Namespace) -> None:
@@ -76,7 +79,7 @@ def follow_lake(spark: SparkSession, args: Namespace) -> None:
 
 def run_night(spark: SparkSession, args: Namespace) -> int:
     """Run the nightly job for one date. Exits with 75 while the date is not closed."""
-    warehouse, run_date = Warehouse(spark, args.warehouse), date(args.year, args.month, args.day)
+    warehouse, run_date = _cached_warehouse(spark, args), date(args.year, args.month, args.day)
     if not (args.force or warehouse.markers.is_closed(run_date)):
         log.warning("%s is not closed yet", run_date)
         return os.EX_TEMPFAIL
@@ -86,11 +89,7 @@ def run_night(spark: SparkSession, args: Namespace) -> int:
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Run the nightly job for the closed dates of a range."""
-    warehouse = Warehouse(spark, args.warehouse)
-    events = warehouse.lake.read_days(nightly.input_days(args.first, args.last))
-    report = nightly.catch_up(events, warehouse.markers.listing(), warehouse, args.first, args.last)
-    for day in (*report.passed, *report.ran):
-        warehouse.lake.compact(day)
+    nightly.catch_up(_cached_warehouse(spark, args), args.first, args.last)
 
 
 def serve(spark: SparkSession, args: Namespace) -> None:
@@ -98,9 +97,17 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUESTIONS[args.question](Warehouse(spark, args.warehouse), args.now, args.key), args)
 
 
+def fill_cache(spark: SparkSession, args: Namespace) -> None:
+    """Send all live scores to the cache, for instance after it was lost."""
+    warehouse = _cached_warehouse(spark, args)
+    stores = warehouse.running_stores + warehouse.nightly_stores
+    storefront.refresh_cache(warehouse, stores, args.now)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load whole days of CSV exports straight into the refined table."""
-    ingestion.backfill_from_exports(args.source, Warehouse(spark, args.warehouse).lake, args.rejects)
+    lake = Warehouse(spark, args.warehouse).lake
+    ingestion.backfill_from_exports(args.source, lake, args.rejects, args.days)
 
 
 def merge_topic(spark: SparkSession, args: Namespace) -> None:
@@ -112,7 +119,7 @@ def merge_topic(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of one day of the refined table."""
-    log.info("%s: %s", args.date, Warehouse(spark, args.warehouse).lake.compact(args.date))
+    log.info("%s: %s", args.date, Warehouse(spark, args.warehouse).lake.compact_day(args.date))
 
 
 def reweight(spark: SparkSession, args: Namespace) -> None:
@@ -126,65 +133,123 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     _deliver(maintenance.remove_repeats(Warehouse(spark, args.warehouse).lake), args)
 
 
+def table(spark: SparkSession, args: Namespace) -> None:
+    """Read any table that a job has stored, such as the rejected records."""
+    _deliver(open_table(spark, args.path).read(), args)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a folder of table extracts."""
-    _deliver(named_queries()[args.name](spark, args.data_dir), args)
+    """Run a named query over a folder of table extracts, or over a warehouse."""
+    run = named_queries()[args.name]
+    _deliver(run(spark, args.data_dir, **read_arguments(run, dict(args.set))), args)
 
 
 def _parser() -> ArgumentParser:
-    warehouse, topic, exports, pace, now, output = (ArgumentParser(add_help=False) for _ in range(6))
-    repeatable = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    warehouse.add_argument("--warehouse", required=True, help="root folder of tables and stores")
-    topic.add_argument("--topic", required=True, help="kafka://<servers>/<name>, or a folder")
-    topic.add_argument("--topic-option", help="passed to the Kafka connector", **repeatable)
-    exports.add_argument("--source", required=True, help="folder of gzip or plain CSV files")
-    exports.add_argument("--rejects", required=True, help="table for records without a valid time")
-    pace.add_argument("--drain", action="store_true", help="process what is there, then end")
-    pace.add_argument("--every", type=_seconds, default="30", help="seconds between triggers")
-    pace.add_argument("--intake", type=int, help="most messages, files or commits per trigger")
-    pace.add_argument("--state-partitions", type=int, help="fixed at the first start")
-    now.add_argument("--now", type=_instant, default=datetime.now(UTC), help="ISO time, in UTC")
-    output.add_argument("--output", help="write the result as Parquet instead of showing its start")
-
     parser = ArgumentParser(prog="aislepulse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(run: Callable, *options: ArgumentParser) -> ArgumentParser:
+    def add(run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
         name, purpose = run.__name__.replace("_", "-"), run.__doc__
-        command = commands.add_parser(name, help=purpose, description=purpose, parents=options)
+        command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
         return command
 
-    add(publish, exports, topic).add_argument("--hours", type=int, default=PUBLISHED_HOURS)
-    add(stream, topic, warehouse, pace).add_argument("--score-every", type=_seconds, default="60")
-    add(view, topic, warehouse, pace, output).add_argument("name", choices=LIVE_VIEWS)
-    add(follow_lake, warehouse, pace, output)
+    command = add(publish, _export_options, _topic_options)
+    command.add_argument("--hours", type=int, default=PUBLISHED_HOURS, help="hours kept per day")
+
+    command = add(stream, _topic_options, _warehouse_option, _cache_option, _pace_options)
+    command.add_argument("--score-every", type=_seconds, default="60", help="the same for scores")
+
+    command = add(view, _topic_options, _warehouse_option, _pace_options, _output_option)
+    command.add_argument("name", choices=LIVE_VIEWS)
+
+    add(follow_lake, _warehouse_option, _pace_options, _output_option)
 
-    command = add(run_night, warehouse, now)
+    command = add(run_night, _warehouse_option, _cache_option, _now_option)
     command.add_argument("--force", action="store_true", help="run even without a marker")
     for part in ("year", "month", "day"):
         command.add_argument(part, type=int)
 
-    command = add(catch_up, warehouse)
+    command = add(catch_up, _warehouse_option, _cache_option)
     command.add_argument("first", type=date.fromisoformat)
     command.add_argument("last", type=date.fromisoformat)
 
-    command = add(serve, warehouse, now, output)
+    command = add(serve, _warehouse_option, _now_option, _output_option)
     command.add_argument("question", choices=QUESTIONS)
     command.add_argument("--key", help="one user or category instead of all")
 
-    add(backfill, exports, warehouse)
-    add(merge_topic, topic, warehouse, output)
-    add(compact, warehouse).add_argument("date", type=date.fromisoformat)
-    add(reweight, warehouse, output).add_argument("--weight", **repeatable)
-    add(repair, warehouse, output)
+    command = add(fill_cache, _warehouse_option, _now_option)
+    command.add_argument("cache", help="redis://<host>:<port>")
 
-    command = add(query, output)
-    command.add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
-    command.add_argument("data_dir")
+    command = add(backfill, _export_options, _warehouse_option)
+    command.add_argument("--days", type=date.fromisoformat, nargs="+", help="replace only these")
+
+    add(merge_topic, _topic_options, _warehouse_option, _output_option)
+    add(compact, _warehouse_option).add_argument("date", type=date.fromisoformat)
+    _add_assignments(add(reweight, _warehouse_option, _output_option), "--weight", "of one type")
+    add(repair, _warehouse_option, _output_option)
+    add(table, _output_option).add_argument("path")
+    add(query, _query_options, _output_option)
     return parser
 
 
+def _warehouse_option(command: ArgumentParser) -> None:
+    command.add_argument("--warehouse", required=True, help="root folder of tables and stores")
+
+
+def _cache_option(command: ArgumentParser) -> None:
+    command.add_argument("--cache", help="also send the scores to redis://<host>:<port>")
+
+
+def _topic_options(command: ArgumentParser) -> None:
+    command.add_argument("--topic", required=True, help="kafka://<servers>/<name>, or a folder")
+    _add_assignments(command, "--topic-option", "passed to the Kafka connector")
+
+
+def _export_options(command: ArgumentParser) -> None:
+    command.add_argument("--source", required=True, help="folder of gzip or plain CSV files")
+    command.add_argument("--rejects", required=True, help="table for records without a valid time")
+
+
+def _pace_options(command: ArgumentParser) -> None:
+    command.add_argument("--drain", action="store_true", help="process what is there, then end")
+    command.add_argument("--intake", type=int, help="most messages, files or commits per trigger")
+    command.add_argument("--state-partitions", type=int, help="fixed at the first start")
+    command.add_argument("--every", type=_seconds, default="30", help="seconds between triggers")
+
+
+def _now_option(command: ArgumentParser) -> None:
+    now = datetime.now(UTC)
+    command.add_argument("--now", type=parse_instant, default=now, help="ISO time to act as of")
+
+
+def _output_option(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="write the result as Parquet rather than show its start")
+
+
+def _query_options(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=named_queries(), metavar="NAME")
+    command.add_argument("data_dir")
+    _add_assignments(command, "--set", "one of the query's parameters")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(
+        f"{name}({', '.join(parameters_of(run))})\n    {run.__doc__}"
+        for name, run in named_queries().items()
+    )
+
+
+def _add_assignments(command: ArgumentParser, flag: str, meaning: str) -> None:
+    command.add_argument(
+        flag, type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=meaning
+    )
+
+
+def _cached_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, ScoreCache.from_url(args.cache) if args.cache else None)
+
+
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return open_topic(spark, args.topic, dict(args.topic_option))
 
@@ -207,8 +272,3 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
-
-
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

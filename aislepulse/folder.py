@@ -1,24 +1,31 @@
-"""Listings and small control files on any file system that Spark can reach."""
+"""Listings and small control files on any file system that Spark can reach.
 
-import threading
+PySpark has no file system API, so this is the one module that calls Hadoop's through the JVM.
+"""
+
+import os
 import uuid
+from contextlib import suppress
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-# A local rename replaces its target, so threads of one process take turns.
-_RENAME_LOCK = threading.Lock()
-
 
 class Entry(NamedTuple):
     """A file or folder, named relative to the folder that was listed."""
 
     name: str
-    size: int
     modified_at: datetime
 
 
+class Usage(NamedTuple):
+    """A number of files and their bytes."""
+
+    files: int
+    size: int
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration. Rows never pass through it."""
 
@@ -40,9 +47,10 @@ class Folder:
         """Whether the folder holds something of that name."""
         return self._fs.exists(self._locate(name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in everything below a folder."""
-        return self._fs.getContentSummary(self._locate(name)).getLength()
+    def usage(self, name: str) -> Usage:
+        """What a file takes, or everything below a folder."""
+        summary = self._fs.getContentSummary(self._locate(name))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def glob(self, pattern: str) -> list[Entry]:
         """The entries that match a pattern such as `*/day=*`, ordered by name."""
@@ -50,7 +58,6 @@ class Folder:
         return sorted(
             Entry(
                 "/".join(status.getPath().toString().split("/")[-depth:]),
-                status.getLen(),
                 datetime.fromtimestamp(status.getModificationTime() / 1000, UTC),
             )
             for status in self._fs.globStatus(self._locate(pattern)) or ()
@@ -66,22 +73,26 @@ class Folder:
 
     def put_if_absent(self, name: str, text: str = "") -> bool:
         """Make a small file appear whole. Returns False, changing nothing, if the name is taken."""
-        draft = self._locate(f".draft-{uuid.uuid4().hex}")
+        draft, target = self._locate(f".draft-{uuid.uuid4().hex}"), self._locate(name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._locate(name)
         if not self._fs.exists(target.getParent()):
             self._fs.mkdirs(target.getParent())
-        with _RENAME_LOCK:
-            if not self._fs.exists(target) and self._fs.rename(draft, target):
-                return True
+        is_new = self._claim(draft, target)
         self._fs.delete(draft, False)
-        if not self._fs.exists(target):
+        if not is_new and not self._fs.exists(target):
             raise OSError(f"cannot create {self.child(name)}")
-        return False
+        return is_new
+
+    def make_temporary(self, purpose: str) -> str:
+        """Make a new, empty folder inside this one, which is removed when the application ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._locate(name))
+        self._fs.deleteOnExit(self._locate(name))
+        return self.child(name)
 
     def move(self, name: str, new_name: str, modified_at: datetime) -> None:
         """Rename a file inside the folder and give it a modification time."""
@@ -89,5 +100,14 @@ class Folder:
         if not self._fs.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"cannot move {self.child(name)} to {self.child(new_name)}")
 
+    def _claim(self, draft, target) -> bool:
+        """Give a draft its final name, unless another writer has taken that name."""
+        if self.is_local:
+            # On a mounted disk a rename would replace the other writer's file; a hard link fails.
+            with suppress(OSError):
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+                return True
+        return not self._fs.exists(target) and self._fs.rename(draft, target)
+
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))

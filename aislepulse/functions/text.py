@@ -21,15 +21,21 @@ def empty_as_null(name: str) -> Column:
     return F.when(F.col(name) != "", F.col(name))
 
 
-def csv_fields(line: Column) -> Column:
-    """Split one RFC 4180 line into an array of its fields.
+def csv_tokens(line: Column) -> Column:
+    """Split one RFC 4180 line into an array of its fields, which keep their quotes.
 
     `from_csv` needs the width in advance and cannot tell an empty field from a missing one.
     """
     tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(tokens, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), tokens).otherwise(F.split(line, ","))
 
 
-def _unquote(token: Column) -> Column:
+def csv_field(tokens: Column, index: Column) -> Column:
+    """The text of the field at an index from 0; null if the line is too short to have it."""
+    return unquote(F.get(tokens, index))
+
+
+def unquote(token: Column) -> Column:
+    """The text that a CSV field stands for."""
     inner = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
     return F.when(token.startswith('"') & token.endswith('"'), inner).otherwise(token)

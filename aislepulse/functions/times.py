@@ -20,6 +20,12 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def parse_instant(text: str) -> datetime:
+    """An instant from ISO text, which is taken as UTC unless it names an offset."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def date_range(first: date, last: date) -> list[date]:
     """All dates from `first` to `last`, both included."""
     return [first + offset * DAY for offset in range((last - first).days + 1)]

@@ -1,18 +1,21 @@
 """Jobs that bring events in: from CSV exports to the topic or the lake, and from the topic."""
 
 import logging
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from aislepulse.functions.times import utc_day
 from aislepulse.operators import ingest, refine
 from aislepulse.operators.relational import join_on, last_per_key
 from aislepulse.rules import EVENT_KEY, PUBLISHED_HOURS
-from aislepulse.schemas import DATE_PARTS, MESSAGE_ID, RAW_FIELDS
+from aislepulse.schemas import EXPORT_REJECTS, MESSAGE_ID, RAW_FIELDS
+from aislepulse.scratch import materialize
 from aislepulse.sources.exports import read_records
 from aislepulse.sources.topic import Topic
 from aislepulse.storage.lake import Lake, clustered_by_day
-from aislepulse.storage.scratch import materialize
 from aislepulse.storage.table import Table, save_table
 
 log = logging.getLogger(__name__)
@@ -23,12 +26,12 @@ def publish_exports(
 ) -> list[Row]:
     """Publish the first `hours` hours of each day in the CSV files below `source`.
 
-    Records without a readable time go to the table at `rejects_path`. Returns and logs how many
-    records of each source day were published, skipped and rejected.
+    Records without a readable time are added to the table at `rejects_path`. Returns and logs how
+    many records of each source day were published, skipped and rejected.
     """
     triaged = ingest.triage(read_records(spark, source), hours)
-    triaged = materialize(ingest.without_unused_text(triaged))
-    save_table(ingest.rejects(triaged), rejects_path)
+    triaged = materialize(ingest.for_publishing(triaged))
+    quarantine_records(triaged, rejects_path)
     topic.publish(ingest.to_messages(triaged))
 
     counts = ingest.outcome_counts(triaged, ["source_day"]).collect()
@@ -41,14 +44,32 @@ def publish_exports(
     return days
 
 
-def backfill_from_exports(source: str, lake: Lake, rejects_path: str) -> None:
-    """Load all hours of the CSV files below `source`, replacing the lake's days that they touch.
+def backfill_from_exports(
+    source: str, lake: Lake, rejects_path: str, days: Collection[date] | None = None
+) -> None:
+    """Load all hours of the CSV files below `source`, replacing the lake's `days` by them.
 
-    Load a day together with its neighbors' files, since a file can hold stragglers of another day.
+    By default these are all days that the files touch. A file can hold stragglers of the day
+    before, so name the days when reloading only some files: events of other days are then added
+    to what the lake has.
     """
     triaged = ingest.triage(read_records(lake.spark, source))
-    save_table(ingest.rejects(triaged), rejects_path)
-    lake.overwrite(clustered_by_day(last_per_key(ingest.to_events(triaged), EVENT_KEY)))
+    quarantine_records(triaged, rejects_path)
+    events = last_per_key(ingest.to_events(triaged), EVENT_KEY)
+    if days is not None:
+        is_replaced = utc_day("event_time").isin(list(days))
+        _insert_missing(events.where(~is_replaced), lake)
+        events = events.where(is_replaced)
+    lake.overwrite(clustered_by_day(events))
+
+
+def quarantine_records(triaged: DataFrame, path: str) -> Table:
+    """Add the rejected export records to the table at `path`, unless it has them already."""
+    table, rejects = Table(triaged.sparkSession, path, EXPORT_REJECTS), ingest.rejects(triaged)
+    if table.folders():
+        rejects = rejects.join(table.read(), rejects.columns, "anti")
+    table.append(rejects)
+    return table
 
 
 def screen_messages(messages: DataFrame, accepted_path: str, quarantine_path: str) -> Table:
@@ -64,16 +85,20 @@ def screen_messages(messages: DataFrame, accepted_path: str, quarantine_path: st
     )
     accepted = checked.where(~is_rejected).select(*MESSAGE_ID, "received_at", *RAW_FIELDS)
     save_table(refine.enrich(accepted), accepted_path)
-    rejected = checked.where(is_rejected).drop(*RAW_FIELDS)
-    return save_table(rejected, quarantine_path)
+    return save_table(checked.where(is_rejected).drop(*RAW_FIELDS), quarantine_path)
 
 
 def add_missing_events(messages: DataFrame, lake: Lake) -> DataFrame:
     """Insert the messages' events that the lake lacks, however late they are, and return them.
 
-    Only the days that the messages touch are read, and a second run finds nothing to insert.
+    Only the days that the messages touch are read, and a second run finds nothing to insert. Pass
+    only messages that the stream has handled, or it will add their events once more.
     """
-    events = materialize(refine.first_copies(refine.message_events(messages)))
+    return _insert_missing(refine.first_copies(refine.message_events(messages)), lake)
+
+
+def _insert_missing(distinct_events: DataFrame, lake: Lake) -> DataFrame:
+    events = materialize(distinct_events)
     known = lake.read(lake.partitions_in(events)).select(*EVENT_KEY).distinct()
     inserted = lake.stage(clustered_by_day(join_on(events, known, EVENT_KEY, "anti")))
     lake.commit(inserted)

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import event_day, event_weight
-from aislepulse.operators.relational import join_on, stack
+from aislepulse.operators.relational import join_on
 from aislepulse.rules import EVENT_KEY, EVENT_WEIGHTS
-from aislepulse.schemas import DATE_PARTS
+from aislepulse.schemas import DATE_PARTS, EVENT_DETAILS
+from aislepulse.scratch import checkpoint, materialize
 from aislepulse.storage.lake import Lake, clustered_by_day
-from aislepulse.storage.scratch import checkpoint, materialize
-
-_DETAILS = ("category_id", "category_code", "user_session", "event_weight")
 
 
 def reweight(lake: Lake, weights: Mapping[str, int] = EVENT_WEIGHTS) -> DataFrame:
@@ -32,7 +30,8 @@ def reweight(lake: Lake, weights: Mapping[str, int] = EVENT_WEIGHTS) -> DataFram
     stale = lake.partitions_in(changes.where(F.col("changed_rows") > 0))
     if stale:
         lake.rewrite(lake.folders(stale), lambda events: events.withColumn("event_weight", new))
-    return changes.groupBy("event_day", "event_type").agg(*(F.sum(name).alias(name) for name in measures))
+    totals = [F.sum(name).alias(name) for name in measures]
+    return changes.groupBy("event_day", "event_type").agg(*totals)
 
 
 def remove_repeats(lake: Lake) -> DataFrame:
@@ -41,25 +40,24 @@ def remove_repeats(lake: Lake) -> DataFrame:
     `removed` counts an event's surplus rows; `conflicting` says that they differed in content.
     """
     folders = lake.folders()
-    rows = lake.read_folders(folders)
-    copy = F.struct(F.struct(*_DETAILS).alias("details"), F.struct(*DATE_PARTS).alias("place"))
+    details = F.struct(*EVENT_DETAILS)
     events = materialize(
-        rows.groupBy(*EVENT_KEY)
+        lake.read_folders(folders)
+        .groupBy(*EVENT_KEY)
         .agg(
-            F.min(copy).alias("kept"),
+            F.min(details).alias("kept"),
             (F.count("*") - 1).alias("removed"),
-            (F.min(copy)["details"] != F.max(F.struct(*_DETAILS))).alias("conflicting"),
+            (F.min(details) != F.max(details)).alias("conflicting"),
         )
-        .select(*EVENT_KEY, "kept.details.*", "kept.place.*", "removed", "conflicting")
-    )
-    shrunk = checkpoint(
-        stack(rows.select(*DATE_PARTS, F.lit(1).alias("rows")), events.select(*DATE_PARTS, F.lit(-1).alias("rows")))
-        .groupBy(*DATE_PARTS)
-        .agg(F.sum("rows").alias("lost"))
-        .where(F.col("lost") > 0)
+        .select(*EVENT_KEY, "kept.*", "removed", "conflicting")
     )
-    replaced = set(lake.folders(lake.partitions_in(shrunk))) & set(folders)
+    repeated = events.where(F.col("removed") > 0)
+    days = materialize(repeated.select(*DATE_PARTS).distinct())
+    # Folders that a stream has appended since the start were not read, so they must stay.
+    replaced = set(lake.folders(lake.partitions_in(days))) & set(folders)
     if replaced:
-        repaired = clustered_by_day(join_on(events, shrunk, DATE_PARTS, "semi"))
+        repaired = clustered_by_day(join_on(events, days, DATE_PARTS, "semi"))
         lake.commit(lake.stage(repaired), replaced)
-    return events.where(F.col("removed") > 0).select(*EVENT_KEY, "removed", "conflicting")
+    return repeated.select(
+        "user_id", "event_time", "product_id", "event_type", "removed", "conflicting"
+    )

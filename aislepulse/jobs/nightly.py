@@ -1,20 +1,22 @@
 """The nightly job: decayed user preferences, yesterday's product totals and compaction."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislepulse.functions.times import DAY, date_range, later_by, midnight, on_days, period_start
+from aislepulse.jobs.storefront import refresh_cache
 from aislepulse.operators import scores
 from aislepulse.operators.gate import closed_days
+from aislepulse.operators.relational import persisted
 from aislepulse.rules import DECAY_FACTORS, NIGHTLY_DELAY
 from aislepulse.storage.keyed import ExpiringStore
-from aislepulse.storage.lake import Compaction
-from aislepulse.storage.table import Batch
+from aislepulse.storage.table import Batch, Compaction
 from aislepulse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,71 +51,90 @@ def input_days(first_run: date, last_run: date) -> list[date]:
 def run_nightly(warehouse: Warehouse, run_date: date, now: datetime) -> NightlyReport:
     """Score the days before `run_date` into both nightly stores, then compact `run_date` itself.
 
-    Running a date again writes the same scores.
+    The score logs' small files are merged as well. Running a date again writes the same scores.
     """
     events = warehouse.lake.read_days(input_days(run_date, run_date))
-    report = NightlyReport(
-        store_preferences(events, warehouse.user_history, run_date, now),
-        store_product_totals(events, warehouse.product_ranks, run_date, now),
-        warehouse.lake.compact(run_date),
-    )
+    preferences = store_preferences(events, warehouse.user_history, run_date, now)
+    product_totals = store_product_totals(events, warehouse.product_ranks, run_date, now)
+    refresh_cache(warehouse, warehouse.nightly_stores, now)
+
+    report = NightlyReport(preferences, product_totals, warehouse.lake.compact_day(run_date))
+    warehouse.user_score_log.compact()
+    warehouse.product_score_log.compact()
     log.info("nightly run for %s: %s", run_date, report)
     return report
 
 
-def store_preferences(events: DataFrame, store: ExpiringStore, run_date: date, now: datetime) -> int:
+def store_preferences(
+    events: DataFrame, store: ExpiringStore, run_date: date, now: datetime
+) -> int:
     """Upsert the decayed preferences of a run date, and return how many there are."""
     return _write(store, scores.decayed_preferences(events, run_date), now)
 
 
-def store_product_totals(events: DataFrame, store: ExpiringStore, run_date: date, now: datetime) -> int:
+def store_product_totals(
+    events: DataFrame, store: ExpiringStore, run_date: date, now: datetime
+) -> int:
     """Upsert the product totals of the day before a run date, and return how many there are."""
     return _write(store, scores.previous_day_totals(events, run_date), now)
 
 
 def catch_up(
-    events: DataFrame,
-    status_objects: DataFrame,
     warehouse: Warehouse,
     first: date,
     last: date,
+    events: DataFrame | None = None,
+    status_objects: DataFrame | None = None,
     dates_per_pass: int = 31,
 ) -> CatchUpReport:
-    """Leave the nightly stores as if each closed date of a range had run on schedule.
+    """Leave the warehouse as if each closed date of a range had run on schedule.
+
+    `events` and `status_objects` default to the warehouse's own lake and markers.
 
     Neighboring runs read the same days, so one pass scores many dates from a single scan and the
     stores apply the writes in date order. Each store records the last date of a pass along with
     its entries. A stopped catch-up resumes from there, and never goes back behind it, which would
     replace newer scores by older ones.
     """
-    markers = closed_days(status_objects).where(F.col("closed_day").between(first, last))
-    closed = {marker.closed_day for marker in markers.collect()}
-    stores = (warehouse.user_history, warehouse.product_ranks)
-    manifests = [store.revisions.manifest() for store in stores]
-    passed = {day for day in closed if all(each.holds(_progress(day)) for each in manifests)}
-    report = CatchUpReport(
-        ran=sorted(closed - passed),
-        not_ready=[day for day in date_range(first, last) if day not in closed],
-        passed=sorted(passed),
-    )
+    if events is None:
+        events = warehouse.lake.read_days(input_days(first, last))
+    if status_objects is None:
+        status_objects = warehouse.markers.listing()
+
+    report = _sort_dates(warehouse, status_objects, first, last)
     for day in report.not_ready:
         log.warning("%s is not closed; its nightly run is left out", day)
     for run_dates in batched(report.ran, dates_per_pass):
-        _run_on_schedule(events, warehouse, run_dates)
+        # Compaction goes first, since the stores' writes are what marks a pass as done.
+        for run_date in run_dates:
+            warehouse.lake.compact_day(run_date)
+        _score_on_schedule(events, warehouse, run_dates)
         log.info("caught up to %s", run_dates[-1])
+    refresh_cache(warehouse, warehouse.nightly_stores, due_at(last))
     return report
 
 
 def _write(store: ExpiringStore, entries: DataFrame, now: datetime) -> int:
-    had_content = bool(store.revisions.folders())
-    written = Observation()
-    store.upsert(entries.withColumn("written_at", F.lit(now)).observe(written, F.count("*").alias("rows")))
-    if had_content:
-        store.purge(now)
-    return written.get["rows"]
+    with persisted(entries.select(*store.layout.entry, store.layout.score)) as scored:
+        store.merge(scored, now)
+        return scored.count()
+
+
+def _sort_dates(
+    warehouse: Warehouse, status_objects: DataFrame, first: date, last: date
+) -> CatchUpReport:
+    markers = closed_days(status_objects).where(F.col("closed_day").between(first, last))
+    closed = {marker.closed_day for marker in markers.collect()}
+    manifests = [store.revisions.manifest() for store in warehouse.nightly_stores]
+    passed = {day for day in closed if all(each.holds(_progress(day)) for each in manifests)}
+    return CatchUpReport(
+        ran=sorted(closed - passed),
+        not_ready=[day for day in date_range(first, last) if day not in closed],
+        passed=sorted(passed),
+    )
 
 
-def _run_on_schedule(events: DataFrame, warehouse: Warehouse, run_dates: tuple[date, ...]) -> None:
+def _score_on_schedule(events: DataFrame, warehouse: Warehouse, run_dates: Sequence[date]) -> None:
     days = input_days(run_dates[0], run_dates[-1])
     events = events.where(on_days("event_time", days[0], days[-1]))
     totals = scores.daily_totals(events, "category_code", "product_id").withColumns(
@@ -124,8 +145,8 @@ def _run_on_schedule(events: DataFrame, warehouse: Warehouse, run_dates: tuple[d
         (warehouse.user_history, scores.rolling_preferences(events)),
         (warehouse.product_ranks, totals),
     ):
-        writes = entries.where(F.col("run_date").isin(*run_dates)).withColumn("written_at", written_at)
-        store.upsert(writes, _progress(run_dates[-1]))
+        writes = entries.where(F.col("run_date").isin(*run_dates))
+        store.upsert(writes.withColumn("written_at", written_at), _progress(run_dates[-1]))
         store.purge_if_due(due_at(run_dates[-1]))
 
 

@@ -1,17 +1,21 @@
 """The shop front's questions, answered from the warehouse's live stores."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from aislepulse.operators import serving
+from aislepulse.storage.keyed import ExpiringStore
 from aislepulse.storage.warehouse import Warehouse
 
 
-def favorite_categories(warehouse: Warehouse, now: datetime, user_id: str | None = None) -> DataFrame:
+def favorite_categories(
+    warehouse: Warehouse, now: datetime, user_id: str | None = None
+) -> DataFrame:
     """The top categories of one user or of all, from nightly history plus running scores."""
-    history = serving.for_key(warehouse.user_history.read(now), "user_id", user_id)
-    today = serving.for_key(warehouse.user_scores.read(now), "user_id", user_id)
+    history = warehouse.user_history.read(now, user_id)
+    today = warehouse.user_scores.read(now, user_id)
     return serving.top_categories(serving.merged_preferences(history, today))
 
 
@@ -22,16 +26,27 @@ def preference_chart(warehouse: Warehouse, now: datetime, user_id: str | None =
 
 def popular_products(warehouse: Warehouse, now: datetime, category: str | None = None) -> DataFrame:
     """The top products of one category or of all, by running score."""
-    scores = serving.for_key(warehouse.product_scores.read(now), "category_code", category)
-    return serving.top_products(scores)
+    return _top_products(warehouse.product_scores, now, category)
 
 
-def yesterdays_products(warehouse: Warehouse, now: datetime, category: str | None = None) -> DataFrame:
+def yesterdays_products(
+    warehouse: Warehouse, now: datetime, category: str | None = None
+) -> DataFrame:
     """The top products of one category or of all, by the nightly one-day totals."""
-    totals = serving.for_key(warehouse.product_ranks.read(now), "category_code", category)
-    return serving.top_products(totals, "daily_score")
+    return _top_products(warehouse.product_ranks, now, category)
 
 
 def live_categories(warehouse: Warehouse, now: datetime) -> DataFrame:
     """The categories that have a live ranking, or the fallback list."""
     return serving.category_menu(warehouse.product_scores.revisions.read(), [now])
+
+
+def refresh_cache(warehouse: Warehouse, stores: Iterable[ExpiringStore], now: datetime) -> None:
+    """Send all live entries of some stores to the warehouse's cache, if it has one."""
+    if warehouse.cache:
+        for store in stores:
+            warehouse.cache.push(store.read(now), store.layout)
+
+
+def _top_products(store: ExpiringStore, now: datetime, category: str | None) -> DataFrame:
+    return serving.top_products(store.read(now, category), store.layout.score)

@@ -15,7 +15,9 @@ from aislepulse.rules import DECAY_FACTORS, EVENT_WEIGHTS
 _MAX_NEWTON_STEPS = 200
 
 
-def fit_decay_factors(events: DataFrame, first: date, last: date, penalty: float = 1.0) -> DataFrame:
+def fit_decay_factors(
+    events: DataFrame, first: date, last: date, penalty: float = 1.0
+) -> DataFrame:
     """Per category, the factors that best predict a user's daily score from the days before.
 
     This is a ridge regression over the target days `first` to `last`. Its normal equations are
@@ -79,13 +81,14 @@ def fit_event_weights(events: DataFrame, last: date, horizon_days: int = 3) -> D
     if 0 < buyers.sum() < examples.sum():
         penalties = np.array([float(term != "intercept") for term in terms])
         coefficients = _fit_logistic(inputs, examples, buyers, penalties).tolist()
+    with_input = (examples @ inputs).tolist()
     rows = [
         F.struct(
             F.lit(term).alias("term"),
             F.lit(coefficient).cast("double").alias("coefficient"),
             F.lit(count).cast("bigint").alias("examples"),
         )
-        for term, coefficient, count in zip(terms, coefficients, (examples @ inputs).tolist(), strict=True)
+        for term, coefficient, count in zip(terms, coefficients, with_input, strict=True)
     ]
     return events.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from aislepulse.functions.events import event_day
 from aislepulse.functions.text import filled
 from aislepulse.functions.times import DAY, date_range, midnight
-from aislepulse.storage.scratch import materialize
+from aislepulse.scratch import materialize
 
 # How much of its weight a day keeps as it gets one day older: a short and a long memory.
 MEMORIES = (0.5, 0.85)
 
+_PAIR = ("category_code", "product_id")
+
 
 class ForecastReport(NamedTuple):
     """Root mean squared errors of the forecast, of repeating the day before, and of saying 0."""
@@ -47,7 +49,7 @@ def forecast_scores(events: DataFrame, day: date, training_days: int = 4) -> Dat
             solver="normal",
         )
         forecasts = learner.fit(training).transform(wanted)
-    return forecasts.select("category_code", "product_id", "forecast", "actual_score", "previous_score")
+    return forecasts.select(*_PAIR, "forecast", "actual_score", "previous_score")
 
 
 def evaluate(forecasts: DataFrame) -> ForecastReport:
@@ -59,7 +61,6 @@ def evaluate(forecasts: DataFrame) -> ForecastReport:
 
 def _examples(events: DataFrame, days: Sequence[date]) -> DataFrame:
     """For each of `days` and each product seen before it: moving `averages` and the outcome."""
-    pair = ("category_code", "product_id")
     age = F.datediff("day", "event_day")
     averages = [
         F.sum(F.when(age > 0, F.col(measure) * (1 - memory) * F.pow(memory, age - 1)))
@@ -68,11 +69,11 @@ def _examples(events: DataFrame, days: Sequence[date]) -> DataFrame:
     ]
     return (
         events.where(filled("product_id") & (F.col("event_time") < midnight(max(days) + DAY)))
-        .groupBy(*pair, event_day())
+        .groupBy(*_PAIR, event_day())
         .agg(F.sum("event_weight").alias("score"), F.count("*").alias("events"))
-        .repartition(*pair)
+        .repartition(*_PAIR)
         .withColumn("day", F.explode(F.lit(list(days))))
-        .groupBy(*pair, "day")
+        .groupBy(*_PAIR, "day")
         .agg(
             F.array(*averages).alias("averages"),
             (1 / (1 + averages[-1])).alias("precision"),

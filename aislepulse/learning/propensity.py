@@ -3,21 +3,25 @@
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import is_type
 from aislepulse.functions.text import filled
 from aislepulse.functions.times import DAY
-from aislepulse.storage.scratch import checkpoint
+from aislepulse.scratch import checkpoint
+from aislepulse.storage.table import open_table, save_table
 
 HORIZON = timedelta(days=7)
 LOOKBACK_DAYS = 14
 FEATURES = ("events", "carts", "purchases", "active_days", "buying_days", "idle_days")
 
+# The 'intercept' and, for each feature, the weight of its logarithm in the log odds of buying.
+Model = dict[str, float]
+
 
 class PropensityReport(NamedTuple):
     """How the probabilities compare with what happened. `auc` needs both outcomes."""
@@ -28,23 +32,34 @@ class PropensityReport(NamedTuple):
     auc: float | None
 
 
-def train(events: DataFrame, cutoff: datetime) -> LogisticRegressionModel:
+def train(events: DataFrame, cutoff: datetime) -> Model:
     """Learn from events before `cutoff` how earlier activity foretold their last week."""
-    examples = _examples(events, cutoff - HORIZON).select(
-        array_to_vector("inputs").alias("features"), F.col("bought").cast("double")
-    )
+    features = array_to_vector(F.array(*map(F.log1p, FEATURES))).alias("features")
+    examples = _examples(events, cutoff - HORIZON).select(features, F.col("bought").cast("double"))
     # One featureless example of each outcome keeps the fit finite for a shop without a history.
     prior = events.sparkSession.range(2, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES))), F.col("id").cast("double")
     )
     learner = LogisticRegression(labelCol="bought", regParam=0.01, maxIter=30, tol=1e-4)
-    return learner.fit(checkpoint(examples.union(prior)))
+    fitted = learner.fit(checkpoint(examples.union(prior)))
+    weights = zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True)
+    return {"intercept": fitted.intercept, **dict(weights)}
+
+
+def save(spark: SparkSession, model: Model, path: str) -> None:
+    """Store a model as a table of one row, replacing the one before."""
+    terms = [F.lit(value).alias(term) for term, value in model.items()]
+    save_table(spark.range(1, numPartitions=1).select(*terms), path)
+
+
+def load(spark: SparkSession, path: str) -> Model:
+    """The model that was last saved at a path."""
+    return open_table(spark, path).read().first().asDict()
 
 
-def predict(model: LogisticRegressionModel, events: DataFrame, cutoff: datetime) -> DataFrame:
+def predict(model: Model, events: DataFrame, cutoff: datetime) -> DataFrame:
     """For users seen before `cutoff`, their `probability`, and whether they `bought` after it."""
-    weights = model.coefficients.toArray().tolist()
-    margin = sum(F.col("inputs")[i] * weight for i, weight in enumerate(weights)) + model.intercept
+    margin = sum(F.log1p(name) * model[name] for name in FEATURES) + model["intercept"]
     probability = (1 / (1 + F.exp(-margin))).alias("probability")
     return _examples(events, cutoff).select("user_id", probability, "bought")
 
@@ -62,12 +77,13 @@ def evaluate(predictions: DataFrame) -> PropensityReport:
 
 
 def _examples(events: DataFrame, moment: datetime) -> DataFrame:
-    """Per user seen before `moment`: `inputs` from before it, and `bought` in the week after."""
+    """Per user seen before `moment`: the features by then, and `bought` in the week after."""
     is_past = F.col("event_time") < moment
     age = F.floor((moment.timestamp() - F.unix_seconds("event_time")) / DAY.total_seconds())
     is_recent = is_past & (age < LOOKBACK_DAYS)
     # Distinct days are counted in a bit set, which needs no second shuffle.
     day_bit = F.when(is_recent, F.pow(2, age).cast("bigint")).otherwise(0)
+    buying_day_bit = F.when(is_type("purchase"), day_bit).otherwise(0)
     return (
         events.where(filled("user_id") & (F.col("event_time") < moment + HORIZON))
         .groupBy("user_id")
@@ -76,10 +92,9 @@ def _examples(events: DataFrame, moment: datetime) -> DataFrame:
             F.count_if(is_recent & is_type("cart")).alias("carts"),
             F.count_if(is_recent & is_type("purchase")).alias("purchases"),
             F.bit_count(F.bit_or(day_bit)).alias("active_days"),
-            F.bit_count(F.bit_or(F.when(is_type("purchase"), day_bit).otherwise(0))).alias("buying_days"),
+            F.bit_count(F.bit_or(buying_day_bit)).alias("buying_days"),
             F.min(F.when(is_past, F.least(age, F.lit(LOOKBACK_DAYS)))).alias("idle_days"),
             (F.count_if(~is_past & is_type("purchase")) > 0).alias("bought"),
         )
         .where(F.col("idle_days").isNotNull())
-        .withColumn("inputs", F.array(*map(F.log1p, FEATURES)))
     )

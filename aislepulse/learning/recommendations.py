@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from aislepulse.functions.events import is_timed
 from aislepulse.functions.text import filled
 from aislepulse.operators.ranking import product_order, rank_all, top_k
-from aislepulse.operators.relational import join_on, stack
+from aislepulse.operators.relational import both_ways, join_on, stack
 from aislepulse.operators.timelines import with_next
 from aislepulse.rules import TOP_PRODUCTS
-from aislepulse.storage.scratch import materialize
+from aislepulse.scratch import materialize
 
 _PAIR = ["user_id", "product_id"]
 _SCALE = 10_000
+_PLACES_PER_ARRAY = 10_000
 
 # Imagined extra moves from each product, which keep one chance meeting from looking like a rule.
 _SHRINKAGE = 5
@@ -60,7 +61,8 @@ class Recommender:
         learned = materialize(self._best(unseen))
         served = learned.where(F.col("position") == self.k)
         fillers = self._popular(self.seen_counts.join(served, "user_id", "anti"))
-        return self._best(stack(learned, fillers).groupBy(*_PAIR).agg(F.max("affinity").alias("affinity")))
+        offers = stack(learned, fillers).groupBy(*_PAIR).agg(F.max("affinity").alias("affinity"))
+        return self._best(offers)
 
     def evaluate(self, recommended: DataFrame, later: DataFrame) -> HitReport:
         """Count the hits on later events, next to those of recommending what is most popular."""
@@ -70,10 +72,11 @@ class Recommender:
             "recommended": recommended,
             "popular": self._popular(self.seen_counts),
         }
-        flags = stack(*(rows.select(*_PAIR, F.lit(True).alias(name)) for name, rows in sources.items()))
+        flags = [rows.select(*_PAIR, F.lit(True).alias(name)) for name, rows in sources.items()]
         is_new = F.col("later") & ~F.col("past")
         counts = (
-            flags.groupBy(*_PAIR)
+            stack(*flags)
+            .groupBy(*_PAIR)
             .agg(*((F.count(name) > 0).alias(name) for name in sources))
             .groupBy("user_id")
             .agg(
@@ -87,7 +90,11 @@ class Recommender:
 
     def _popular(self, users: DataFrame) -> DataFrame:
         """The most popular unseen products. They lie among the first `seen` + `k` of the chart."""
-        places = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen") + self.k)))
+        start, last = F.col("start"), F.col("seen") + self.k
+        # In two steps, so that a crawler's row never holds an array as long as the catalog.
+        starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ARRAY))
+        run = F.sequence(start, F.least(start + _PLACES_PER_ARRAY - 1, last))
+        places = users.withColumn("start", F.explode(starts)).withColumn("place", F.explode(run))
         unseen = join_on(places, self.chart, ["place"]).join(self.interests, _PAIR, "anti")
         return self._best(unseen.withColumn("affinity", -F.col("place").cast("double")))
 
@@ -107,15 +114,15 @@ def _interests(events: DataFrame) -> DataFrame:
 
 def _neighbors(events: DataFrame, per_product: int) -> DataFrame:
     """Each product's most frequent predecessors and successors, with their share as `strength`."""
-    both_ways = F.stack(F.lit(2), "product_id", "following", "following", "product_id")
     moves = (
         with_next(events, "user_id", "event_time", "product_id")
         .where(F.col("following") != F.col("product_id"))
-        .select(both_ways.alias("product_id", "neighbor"))
-        .groupBy("product_id", "neighbor")
+        .select(both_ways("product_id", "following"))
+        .groupBy("product_id", F.col("following").alias("neighbor"))
         .count()
     )
     totals = moves.groupBy("product_id").agg(F.sum("count").alias("total"))
     closest = top_k(moves, ["product_id"], product_order("count", "neighbor"), per_product)
     strength = F.ceil(F.col("count") * _SCALE / (F.col("total") + _SHRINKAGE))
-    return closest.join(totals, "product_id").select("product_id", "neighbor", strength.alias("strength"))
+    shares = closest.join(totals, "product_id")
+    return shares.select("product_id", "neighbor", strength.alias("strength"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aislepulse.functions.text import filled
 from aislepulse.operators.ranking import category_order
 from aislepulse.operators.relational import join_on
-from aislepulse.storage.scratch import checkpoint, materialize
+from aislepulse.scratch import checkpoint, materialize
 
 
 class Segmentation(NamedTuple):
@@ -46,12 +46,13 @@ def segment_users(
         .withColumn("squared_length", F.sum(mean * mean).over(segment))
     )
     distance = F.max("squared_length") + F.sum(F.col("share") * (F.col("share") - 2 * mean))
+    main_category = F.min_by("category_code", F.struct(-F.col("score"), "category_code"))
     users = (
         join_on(members, means, ["segment", "category_code"])
         .groupBy("user_id", "segment")
         .agg(
             F.greatest(distance, F.lit(0.0)).alias("distance"),
-            F.min_by("category_code", F.struct(-F.col("score"), "category_code")).alias("main_category"),
+            main_category.alias("main_category"),
         )
     )
     return Segmentation(users, means.select("segment", "category_code", "mean_share"))
@@ -65,6 +66,7 @@ def _cluster(shares: DataFrame, segments: int, dimensions: int, seed: int) -> Da
     ]
     if not entries:
         return shares.select("user_id", F.lit(0).alias("segment"))
-    profiles = checkpoint(shares.groupBy("user_id").agg(array_to_vector(F.array(*entries)).alias("features")))
+    features = array_to_vector(F.array(*entries)).alias("features")
+    profiles = checkpoint(shares.groupBy("user_id").agg(features))
     model = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(profiles)
     return model.transform(profiles).select("user_id", "segment")

@@ -7,41 +7,45 @@ from pyspark.sql import functions as F
 from aislepulse.functions.events import is_timed, is_type
 from aislepulse.functions.text import filled
 from aislepulse.operators.ranking import product_order, rank_all
-from aislepulse.operators.relational import join_on
+from aislepulse.operators.relational import both_ways, join_on
 from aislepulse.operators.timelines import with_next
 from aislepulse.rules import TOP_PRODUCTS
-from aislepulse.storage.scratch import materialize
+from aislepulse.scratch import materialize
 
 
-def product_vectors(events: DataFrame, size: int = 32, iterations: int = 6, seed: int = 0) -> DataFrame:
+def product_vectors(
+    events: DataFrame, size: int = 32, iterations: int = 6, seed: int = 0
+) -> DataFrame:
     """A `vector` of length 1 for every product viewed in a session.
 
     The counts of neighboring views are factorized by implicit ALS. Unlike Spark's Word2Vec, which
     keeps its whole model in each process, ALS leaves the vectors partitioned.
     """
-    views = events.where(is_type("view") & is_timed() & filled("user_session", "product_id"))
-    # The last view of a session links to itself, so that a product viewed alone gets a vector too.
-    following = F.coalesce("following", "product_id")
-    both_ways = F.stack(F.lit(2), "product_id", following, following, "product_id")
-    links = materialize(
-        with_next(views, "user_session", "event_time", "product_id")
-        .select(both_ways.alias("product_id", "neighbor"))
-        .groupBy("product_id", "neighbor")
-        .agg(F.log1p(F.count("*")).alias("rating"))
-    )
+    links = materialize(_neighboring_views(events))
     if links.isEmpty():
         return links.select("product_id", F.array().cast("array<double>").alias("vector"))
 
+    # ALS needs dense whole numbers for ids.
     numbers = rank_all(links.select("product_id").distinct(), [], [F.asc("product_id")], "id")
-    ratings = join_on(join_on(links, numbers, ["product_id"]), numbers.toDF("neighbor", "user"), ["neighbor"])
-    learner = ALS(rank=size, maxIter=iterations, implicitPrefs=True, alpha=20, itemCol="id", seed=seed)
+    ratings = join_on(links, numbers, ["product_id"])
+    ratings = join_on(ratings, numbers.toDF("neighbor", "neighbor_id"), ["neighbor"])
+    learner = ALS(
+        rank=size,
+        maxIter=iterations,
+        implicitPrefs=True,
+        alpha=20,
+        userCol="neighbor_id",
+        itemCol="id",
+        seed=seed,
+    )
     model = learner.setNumBlocks(events.sparkSession.sparkContext.defaultParallelism).fit(ratings)
 
-    length = F.greatest(F.sqrt(_dot(F.col("features"), F.col("features"))), F.lit(1e-300))
+    features = F.col("features")
+    length = F.greatest(F.sqrt(_dot(features, features)), F.lit(1e-300))
     return (
         model.itemFactors.withColumn("length", length)
         .join(numbers, "id")
-        .select("product_id", F.transform("features", lambda x: x / F.col("length")).alias("vector"))
+        .select("product_id", F.transform(features, lambda x: x / F.col("length")).alias("vector"))
     )
 
 
@@ -58,6 +62,21 @@ def nearest_products(vectors: DataFrame, product_id: str, k: int = TOP_PRODUCTS)
     )
 
 
+def _neighboring_views(events: DataFrame) -> DataFrame:
+    """A `rating` for each product and `neighbor` viewed right before or after it.
+
+    The last view of a session links to itself, so that a product viewed alone gets a vector too.
+    """
+    views = events.where(is_type("view") & is_timed() & filled("user_session", "product_id"))
+    return (
+        with_next(views, "user_session", "event_time", "product_id")
+        .withColumn("neighbor", F.coalesce("following", "product_id"))
+        .select(both_ways("product_id", "neighbor"))
+        .groupBy("product_id", "neighbor")
+        .agg(F.log1p(F.count("*")).alias("rating"))
+    )
+
+
 def _dot(left: Column, right: Column) -> Column:
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

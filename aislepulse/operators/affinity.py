@@ -1,72 +1,82 @@
-"""Products that go together: in sessions, in baskets and in their audiences.
+"""Products that go together in sessions and in baskets.
 
-Pairing up the members of a group is quadratic, and a crawler's session or account can span the
-catalog. Each search here leaves the largest groups out of the pairing and accounts for them in
-another way, so the results stay exact.
+Matching a session's products with each other is quadratic, and a crawler's session can span the
+catalog. Sessions are therefore treated by size, and all of them count exactly:
+
+- The largest are never matched. Each product carries a bit `mask` of the ones it occurs in, and the
+  bits that two masks have in common are the sessions that their products share.
+- A short session is matched in one piece, which gives a product a bounded number of partners.
+- If there are more long sessions than bits, the rest are cut into tiles that different tasks match.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import is_type
 from aislepulse.functions.text import filled
 from aislepulse.operators.ranking import product_order, top_k
-from aislepulse.operators.relational import join_on, stack
+from aislepulse.operators.relational import both_ways, join_on, stack
 from aislepulse.rules import TOP_PRODUCTS
-from aislepulse.storage.scratch import materialize
+from aislepulse.scratch import materialize
 
-_MASK_BITS = 63
+# A session with more distinct products than this counts as long. No result depends on it.
+LONG_SESSION = 256
 
+_MASK_BITS = 63
+_PAIR = ("product_id", "other_product_id")
 
-def viewed_together(events: DataFrame, k: int = TOP_PRODUCTS, long_session: int = 256) -> DataFrame:
-    """For each product, the `k` others that were viewed in the most sessions along with it.
 
-    Sessions with more than `long_session` products are not paired up. Each product carries a bit
-    mask of the ones it occurs in, and two masks tell how many of them a pair shares.
-    """
-    members, masks = _set_aside_largest(
-        _session_products(events.where(is_type("view"))), _MASK_BITS, long_session
-    )
-    others = members.toDF("user_session", "other_product_id", "other_mask")
-    shared_long = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+def viewed_together(
+    events: DataFrame, k: int = TOP_PRODUCTS, long_session: int = LONG_SESSION
+) -> DataFrame:
+    """For each product, the `k` others that were viewed in the most sessions along with it."""
+    viewed = _session_products(events.where(is_type("view")))
+    members, masks = _set_aside_largest(viewed, _MASK_BITS, long_session)
     counts = (
-        members.join(others, "user_session")
-        .where(F.col("product_id") != F.col("other_product_id"))
-        .groupBy("product_id", "other_product_id")
-        .agg((F.count("*") + F.max(shared_long)).alias("sessions"))
+        _with_greater_partners(members, ["user_session"])
+        .groupBy(*_PAIR)
+        .agg((F.count("*") + F.bit_count(F.max("mask"))).alias("sessions"))
+        .select(both_ways(*_PAIR), "sessions")
     )
-    order = product_order("sessions", "other_product_id")
     if masks is not None:
+        # A partner on both lists has its full count on the first, which is then the greater.
         counts = (
-            stack(top_k(counts, ["product_id"], order, k), _long_session_partners(masks, k))
-            .groupBy("product_id", "other_product_id")
+            stack(_best_partners(counts, ["product_id"], k), _partners_by_mask(masks, k))
+            .groupBy(*_PAIR)
             .agg(F.max("sessions").alias("sessions"))
         )
-    top = top_k(counts, ["product_id"], order, k)
-    return top.select("product_id", "position", "other_product_id", "sessions")
+    best = _best_partners(counts, ["product_id"], k)
+    return best.select("product_id", "position", "other_product_id", "sessions")
 
 
-def frequent_sets(events: DataFrame, min_baskets: int = 3, large_basket: int = 256) -> DataFrame:
+def frequent_sets(
+    events: DataFrame, min_baskets: int = 3, long_session: int = LONG_SESSION
+) -> DataFrame:
     """All sets of two or more products that at least `min_baskets` sessions carted or bought.
 
-    Sets grow by one product per pass, and only inside the baskets that hold them. Up to
-    `min_baskets` - 1 baskets above `large_basket` products are only counted, through bit masks:
-    every frequent set also lies in some other basket and is found there.
+    A set is a `prefix` plus one greater product. In each pass, two frequent sets with one prefix
+    are united, but only inside the baskets that hold both. Fewer than `min_baskets` baskets are
+    set aside, so every frequent set also lies in some other basket and is found there.
     """
-    members, _ = _set_aside_largest(
-        _session_products(events.where(is_type("cart", "purchase"))), min_baskets - 1, large_basket
-    )
-    candidates = members.withColumn("prefix", F.array().cast("array<string>"))
-    levels = []
+    chosen = _session_products(events.where(is_type("cart", "purchase")))
+    members, _ = _set_aside_largest(chosen, min(min_baskets - 1, _MASK_BITS), long_session)
+    product_ids = F.array_append("prefix", F.col("product_id"))
+
+    candidates, levels = members.withColumn("prefix", F.array().cast("array<string>")), []
     while not levels or not levels[-1].isEmpty():
         frequent = (
-            candidates.groupBy("prefix", "product_id")
+            candidates.groupBy("product_id", "prefix")
             .agg((F.count("*") + F.bit_count(F.max("mask"))).alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
-        levels.append(materialize(join_on(candidates, frequent, ["prefix", "product_id"])))
-        candidates = _one_product_larger(levels[-1])
-    product_ids = F.array_append("prefix", F.col("product_id"))
+        levels.append(materialize(join_on(candidates, frequent, ["product_id", "prefix"])))
+        candidates = (
+            _with_greater_partners(levels[-1], ["user_session", "prefix"])
+            .withColumns({"prefix": product_ids, "product_id": F.col("other_product_id")})
+            .select(*candidates.columns)
+        )
     return (
         stack(*levels)
         .select(product_ids.alias("product_ids"), F.size(product_ids).alias("set_size"), "baskets")
@@ -75,143 +85,88 @@ def frequent_sets(events: DataFrame, min_baskets: int = 3, large_basket: int = 2
     )
 
 
-def similar_audiences(events: DataFrame, min_similarity: float = 0.4, min_shared: int = 3) -> DataFrame:
-    """All pairs of products whose sets of users reach a Jaccard similarity and a shared count.
-
-    This is an exact prefix filter. A product must share a certain number of users with any
-    match, so somewhat fewer of its most active users can be held back from the pairing. They are
-    looked up afterwards, for the few pairs that could still qualify.
-    """
-    audiences = materialize(_audiences(events, min_similarity, min_shared))
-    is_held = F.col("activity") >= F.col("product.held_from")
-    paired = audiences.where(~is_held).select("user_id", "product")
-    size_a, size_b, shared = F.col("a.size"), F.col("b.size"), F.col("shared_users")
-    best_case = F.least(F.col("count") + F.col("a.held"), size_b)
-    # Products sort by `held_from`, so every shared user that the pairing misses is held by `a`.
-    candidates = (
-        paired.toDF("user_id", "a")
-        .join(paired.toDF("user_id", "b"), "user_id")
-        .where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= min_similarity)
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .count()
-        .where((best_case >= min_shared) & (best_case / (size_a + size_b - best_case) >= min_similarity))
-        .withColumns({"id_a": F.col("a.product_id"), "id_b": F.col("b.product_id")})
-    )
-    held = audiences.where(is_held).select(F.col("product.product_id").alias("id_a"), "user_id")
-    lookup = audiences.select(F.col("product.product_id").alias("id_b"), "user_id", F.lit(1).alias("hit"))
-    return (
-        candidates.join(held, "id_a", "left")
-        .join(lookup, ["id_b", "user_id"], "left")
-        .groupBy("a", "b")
-        .agg((F.max("count") + F.count("hit")).alias("shared_users"))
-        .select(
-            F.least("a.product_id", "b.product_id").alias("product_a"),
-            F.greatest("a.product_id", "b.product_id").alias("product_b"),
-            shared,
-            (shared / (size_a + size_b - shared)).alias("similarity"),
-        )
-        .where((shared >= min_shared) & (F.col("similarity") >= min_similarity))
-    )
-
-
 def _session_products(events: DataFrame) -> DataFrame:
-    pair = ("user_session", "product_id")
-    return materialize(events.where(filled(*pair)).select(*pair).distinct())
+    member = ("user_session", "product_id")
+    return materialize(events.where(filled(*member)).select(*member).distinct())
 
 
 def _set_aside_largest(
-    members: DataFrame, at_most: int, larger_than: int
+    members: DataFrame, at_most: int, long_session: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Take the largest sessions out of `members`, and give each product a `mask` of them instead.
+    """Take the largest long sessions out of `members`; bit 0 of a mask is the largest of all.
 
-    Returns the other sessions' members, and the masks that are not 0, if there are any.
+    Returns the other sessions' members with their `mask` and their session's number of `tiles`,
+    and the masks of all products in the sessions taken out, if there are any.
     """
-    sizes = members.groupBy("user_session").count().where(F.col("count") > larger_than)
-    largest = [row.user_session for row in sizes.orderBy(F.desc("count")).take(at_most)]
-    if not largest:
+    long = members.groupBy("user_session").count().where(F.col("count") > long_session)
+    largest = [row.user_session for row in long.orderBy(F.desc("count")).take(at_most + 1)]
+    if len(largest) > at_most:
+        tiles = long.select("user_session", F.ceil(F.col("count") / long_session).alias("tiles"))
+        members = join_on(members, tiles, ["user_session"], "left").fillna(1, "tiles")
+    else:
+        members = members.withColumn("tiles", F.lit(1))
+
+    aside = largest[:at_most]
+    if not aside:
         return members.withColumn("mask", F.lit(0).cast("bigint")), None
-    is_aside = F.col("user_session").isin(largest)
-    bits = F.map_from_arrays(F.lit(largest), F.lit([1 << bit for bit in range(len(largest))]))
-    masks = (
-        members.where(is_aside)
+    session = F.col("user_session")
+    bits = F.map_from_arrays(F.lit(aside), F.lit([1 << bit for bit in range(len(aside))]))
+    masks = materialize(
+        members.where(session.isin(aside))
         .groupBy("product_id")
-        .agg(F.bit_or(bits[F.col("user_session")].cast("bigint")).alias("mask"))
+        .agg(F.bit_or(bits[session].cast("bigint")).alias("mask"))
+    )
+    others = members.where(~session.isin(aside))
+    return join_on(others, masks, ["product_id"], "left").fillna(0, "mask"), masks
+
+
+def _with_greater_partners(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Give each member every greater `other_product_id` of its group, and their common `mask`."""
+    own_tile = F.pmod(F.xxhash64("product_id"), F.col("tiles"))
+    partners = members.select(
+        *group,
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        F.col("product_id").alias("other_product_id"),
+        F.col("mask").alias("other_mask"),
+    )
+    return (
+        members.withColumn("tile", own_tile)
+        .join(partners, [*group, "tile"])
+        .where(F.col("product_id") < F.col("other_product_id"))
+        .withColumn("mask", F.col("mask").bitwiseAND(F.col("other_mask")))
     )
-    return join_on(members.where(~is_aside), masks, ["product_id"], "left").fillna(0, "mask"), masks
 
 
-def _long_session_partners(masks: DataFrame, k: int) -> DataFrame:
-    """Each product's best `k` partners if only the sessions in the masks are counted.
+def _partners_by_mask(masks: DataFrame, k: int) -> DataFrame:
+    """At least each product's best `k` partners if only the sessions in the masks are counted.
 
     Products with the same mask are interchangeable but for their ids, so masks are compared in
     their stead. Two masks meet in the smallest session they share, and there only the bits of
     that session and the larger ones matter. The largest session thus holds one mask, the second
     largest two, and so on, however many products they have.
     """
+    mask, seat = F.col("mask"), ["bit", "mask"]
     up_to_each_bit = [
-        F.when(F.bit_get("mask", F.lit(bit)) == 1, F.col("mask").bitwiseAND((2 << bit) - 1))
+        F.when(F.bit_get(mask, F.lit(bit)) == 1, mask.bitwiseAND((2 << bit) - 1))
         for bit in range(_MASK_BITS)
     ]
-    seats = masks.select("product_id", F.posexplode(F.array(*up_to_each_bit)).alias("bit", "mask")).dropna()
-    delegates = top_k(seats, ["bit", "mask"], [F.desc("product_id")], k + 1).select(
-        "bit", F.col("mask").alias("other_mask"), F.col("product_id").alias("other_product_id")
+    seats = masks.select("product_id", F.posexplode(F.array(*up_to_each_bit)).alias(*seat)).dropna()
+    # Ties go to the greater id, and a product is not its own partner: k + 1 ids stand for a mask.
+    delegates = top_k(seats, seat, [F.desc("product_id")], k + 1).select(
+        "bit", mask.alias("other_mask"), F.col("product_id").alias("other_product_id")
     )
     meetings = (
-        seats.select("bit", "mask")
+        seats.select(*seat)
         .distinct()
         .join(delegates, "bit")
-        .withColumn("sessions", F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))
+        .withColumn("sessions", F.bit_count(mask.bitwiseAND(F.col("other_mask"))))
     )
-    best = top_k(meetings, ["bit", "mask"], product_order("sessions", "other_product_id"), k + 1)
     return (
-        join_on(seats, best, ["bit", "mask"])
+        join_on(seats, _best_partners(meetings, seat, k + 1), seat)
         .where(F.col("product_id") != F.col("other_product_id"))
-        .select("product_id", "other_product_id", "sessions")
+        .select(*_PAIR, "sessions")
     )
 
 
-def _one_product_larger(level: DataFrame) -> DataFrame:
-    """Unite the frequent sets of a basket that differ only in their last product."""
-    siblings = level.select(
-        "user_session", "prefix", F.col("product_id").alias("added"), F.col("mask").alias("added_mask")
-    )
-    return (
-        level.join(siblings, ["user_session", "prefix"])
-        .where(F.col("product_id") < F.col("added"))
-        .select(
-            "user_session",
-            F.array_append("prefix", F.col("product_id")).alias("prefix"),
-            F.col("added").alias("product_id"),
-            F.col("mask").bitwiseAND(F.col("added_mask")).alias("mask"),
-        )
-    )
-
-
-def _audiences(events: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
-    """Rows of `user_id`, their `activity` in products, and a `product` that they touched.
-
-    The product carries its audience's `size`, and that `held` users, those with an activity of
-    `held_from` or more, stay out of the pairing. Holding back only half of a large product's
-    required overlap lets the count of the others rule out nearly all false candidates.
-    """
-    members = events.where(filled("user_id", "product_id")).select("user_id", "product_id").distinct()
-    active = join_on(members, members.groupBy("user_id").agg(F.count("*").alias("activity")), ["user_id"])
-    product = Window.partitionBy("product_id")
-    allowance = F.greatest(F.lit(min_shared - 1), F.sum("count").over(product) * min_similarity / 2)
-    as_active = F.sum("count").over(product.orderBy(F.desc("activity")))
-    products = (
-        active.groupBy("product_id", "activity")
-        .count()
-        .withColumn("is_held", as_active <= allowance)
-        .groupBy("product_id")
-        .agg(
-            F.sum("count").alias("size"),
-            F.sum(F.when(F.col("is_held"), F.col("count")).otherwise(0)).alias("held"),
-            F.max(F.when(~F.col("is_held"), F.col("activity") + 1)).alias("held_from"),
-        )
-        .where(F.col("size") >= min_shared)
-    )
-    return join_on(active, products, ["product_id"]).select(
-        "user_id", "activity", F.struct("held_from", "product_id", "size", "held").alias("product")
-    )
+def _best_partners(counts: DataFrame, owner: Sequence[str], k: int) -> DataFrame:
+    return top_k(counts, owner, product_order("sessions", "other_product_id"), k)

@@ -16,6 +16,7 @@ from aislepulse.operators.scores import (
     rolling_preferences,
 )
 from aislepulse.rules import TOP_CATEGORIES, TOP_PRODUCTS
+from aislepulse.scratch import materialize
 
 
 def favorite_shifts(events: DataFrame) -> DataFrame:
@@ -52,9 +53,10 @@ def personal_picks(events: DataFrame, run_date: date) -> DataFrame:
         "product_position",
     )
     purchases = known.where(is_type("purchase") & (F.col("event_time") < midnight(run_date)))
+    bought = purchases.select("user_id", "product_id").distinct()
     return (
         join_on(categories, products, ["category_code"])
-        .join(purchases.select("user_id", "product_id").distinct(), ["user_id", "product_id"], "anti")
+        .join(bought, ["user_id", "product_id"], "anti")
         .select("user_id", "category_position", "product_position", "category_code", "product_id")
     )
 
@@ -85,14 +87,18 @@ def top_users(events: DataFrame, run_date: date, percent: int = 10) -> DataFrame
 def hit_rates(events: DataFrame) -> DataFrame:
     """Per day, how often a purchase fell into the buyer's top categories of the night before."""
     known = events.where(is_timed() & filled("user_id"))
-    top = top_k(rolling_preferences(known), ["user_id", "run_date"], category_order("final_score"), 3)
-    lists = top.groupBy("user_id", F.col("run_date").alias("event_day")).agg(
+    user_day = ["user_id", "event_day"]
+    purchases = known.where(is_type("purchase"))
+    cases = materialize(purchases.select("user_id", event_day(), "category_code").distinct())
+    preferences = rolling_preferences(known).withColumnRenamed("run_date", "event_day")
+    tested = preferences.join(cases, user_day, "semi")
+    top = top_k(tested, user_day, category_order("final_score"), 3)
+    lists = top.groupBy(*user_day).agg(
         F.map_from_entries(F.collect_list(F.struct("category_code", "position"))).alias("positions")
     )
-    cases = known.where(is_type("purchase")).select("user_id", event_day(), "category_code").distinct()
     position = F.try_element_at("positions", F.col("category_code"))
     return (
-        cases.join(lists, ["user_id", "event_day"], "left")
+        cases.join(lists, user_day, "left")
         .groupBy("event_day")
         .agg(
             F.count("*").alias("cases"),
@@ -108,6 +114,7 @@ def retention(events: DataFrame) -> DataFrame:
     """For each weekly cohort of new users, how many are active and buy in every later week."""
     week = F.trunc(utc_day("event_time"), "week").alias("week")
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    # All members are active in their first week, so that week is the greatest.
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (
         events.where(is_timed() & filled("user_id"))
@@ -116,6 +123,7 @@ def retention(events: DataFrame) -> DataFrame:
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", weeks_later)
         .agg(F.count("*").alias("active_users"), F.count_if("bought").alias("buyers"))
-        .select("cohort_week", "weeks_later", cohort_users.alias("cohort_users"), "active_users", "buyers")
+        .withColumn("cohort_users", cohort_users)
+        .select("cohort_week", "weeks_later", "cohort_users", "active_users", "buyers")
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )

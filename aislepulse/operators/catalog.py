@@ -3,17 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislepulse.functions.events import (
-    category_path,
-    event_day,
-    event_weight,
-    is_timed,
-    top_level,
-)
+from aislepulse.functions.events import category_path, event_day, event_weight, is_timed, top_level
 from aislepulse.functions.text import empty_as_null, filled
 from aislepulse.operators.ranking import category_order, top_k
 from aislepulse.operators.relational import join_on
-from aislepulse.storage.scratch import checkpoint
+from aislepulse.scratch import checkpoint
 
 
 def inferred_categories(raw: DataFrame) -> DataFrame:
@@ -21,11 +15,9 @@ def inferred_categories(raw: DataFrame) -> DataFrame:
 
     Takes decoded messages, since enriching hides a missing code behind the default.
     """
-    claims = checkpoint(
-        raw.where(filled("product_id", "category_id"))
-        .select("product_id", "category_id", top_level(empty_as_null("category_code")).alias("claim"))
-        .distinct()
-    )
+    ids = ("product_id", "category_id")
+    claim = top_level(empty_as_null("category_code")).alias("claim")
+    claims = checkpoint(raw.where(filled(*ids)).select(*ids, claim).distinct())
     winners = (
         claims.where(F.col("claim").isNotNull())
         .groupBy("category_id", "claim")
@@ -48,9 +40,10 @@ def tree_scores(raw: DataFrame) -> DataFrame:
     """
     path = category_path()
     depths = F.sequence(F.lit(1), F.regexp_count(path, F.lit(r"\.")) + 1)
+    node = F.call_function("substring_index", path, F.lit("."), "depth")
     return (
         raw.withColumn("depth", F.explode(depths))
-        .groupBy(F.call_function("substring_index", path, F.lit("."), "depth").alias("category_path"), "depth")
+        .groupBy(node.alias("category_path"), "depth")
         .agg(
             F.count("*").alias("events"),
             F.sum(event_weight()).alias("score"),

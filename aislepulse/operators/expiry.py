@@ -12,25 +12,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.functions.times import later_by, period_number
+from aislepulse.layouts import StoreLayout
 from aislepulse.operators.relational import join_on, last_per_key
 
 
-def apply_writes(
-    writes: DataFrame, key: str, member: str, lifetime: timedelta, ties: Sequence[str] = ()
-) -> DataFrame:
+def apply_writes(writes: DataFrame, layout: StoreLayout, ties: Sequence[str] = ()) -> DataFrame:
     """The entries left by writes that are applied in order of `revision`, `renewed_at`, `ties`.
 
     Each entry comes with the `renewed_at` of its key's newest write.
     """
-    entries = last_per_key(writes, [key, member], ["revision", "renewed_at", *ties])
-    return since_fresh_start(entries, writes, key, lifetime)
+    entries = last_per_key(writes, layout.entry, ["revision", "renewed_at", *ties])
+    return since_fresh_start(entries, writes, layout)
 
 
-def since_fresh_start(rows: DataFrame, writes: DataFrame, key: str, lifetime: timedelta) -> DataFrame:
+def since_fresh_start(rows: DataFrame, writes: DataFrame, layout: StoreLayout) -> DataFrame:
     """Those of `rows`, a part of `writes`, that were written after their key last lapsed.
 
     Their `renewed_at` becomes that of the key's newest write.
     """
+    key, lifetime = layout.key, layout.lifetime
     # A key cannot lapse inside a period as long as its lifetime, so the first and last write of
     # each period tell all that matters. Even the busiest key is down to a few rows by then.
     stretch = F.struct("revision", period_number("renewed_at", lifetime).alias("period"))
@@ -64,16 +64,13 @@ def alive(entries: DataFrame, lifetime: timedelta, now: datetime) -> DataFrame:
     return entries.withColumn("expires_at", expires_at).where(F.col("expires_at") > now)
 
 
-def live_from_snapshot(
-    entries: DataFrame, key: str, lifetime: timedelta, as_of: datetime
-) -> DataFrame:
+def live_from_snapshot(entries: DataFrame, layout: StoreLayout, as_of: datetime) -> DataFrame:
     """The entries of a store snapshot that are alive at `as_of`; later writes are ignored."""
-    return alive(with_renewal(_written_by(entries, as_of), key), lifetime, as_of).drop("renewed_at")
+    renewed = with_renewal(_written_by(entries, as_of), layout.key)
+    return alive(renewed, layout.lifetime, as_of).drop("renewed_at")
 
 
-def live_from_log(
-    log: DataFrame, key: str, member: str, score: str, lifetime: timedelta, as_of: datetime
-) -> DataFrame:
+def live_from_log(log: DataFrame, layout: StoreLayout, as_of: datetime) -> DataFrame:
     """What a store held at `as_of`, rebuilt from the log of all its writes.
 
     The time of a write decides before its batch id, since ids restart with a lost checkpoint.
@@ -81,17 +78,17 @@ def live_from_log(
     writes = _written_by(log, as_of).withColumns(
         {"renewed_at": F.col("written_at"), "revision": F.lit(0)}
     )
-    entries = apply_writes(writes, key, member, lifetime, ties=["batch_id", score])
-    return alive(entries, lifetime, as_of).drop("renewed_at", "revision")
+    entries = apply_writes(writes, layout, ties=["batch_id", layout.score])
+    return alive(entries, layout.lifetime, as_of).drop("renewed_at", "revision")
 
 
-def key_expiries(writes: DataFrame, key: str, lifetime: timedelta, as_of: datetime) -> DataFrame:
+def key_expiries(writes: DataFrame, layout: StoreLayout, as_of: datetime) -> DataFrame:
     """Each key's `last_write` up to `as_of`, its `expires_at`, and whether it is `alive`."""
     return (
         _written_by(writes, as_of)
-        .groupBy(F.col(key).alias("store_key"))
+        .groupBy(F.col(layout.key).alias("store_key"))
         .agg(F.max("written_at").alias("last_write"))
-        .withColumn("expires_at", later_by("last_write", lifetime))
+        .withColumn("expires_at", later_by("last_write", layout.lifetime))
         .withColumn("alive", F.col("expires_at") > as_of)
     )
 

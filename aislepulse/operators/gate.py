@@ -49,7 +49,6 @@ def run_states(objects: DataFrame, events: DataFrame, first: date, last: date) -
     return (
         calendar.join(markers, "run_date", "left")
         .join(inputs, "run_date", "left")
-        .select(
-            "run_date", state.alias("state"), "marked_at", F.zeroifnull("input_rows").alias("input_rows")
-        )
+        .fillna(0, "input_rows")
+        .select("run_date", state.alias("state"), "marked_at", "input_rows")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aislepulse.functions.text import filled
 from aislepulse.functions.times import HOUR, parse_export_time, period_number, utc_day
 from aislepulse.operators.refine import enrich_timed
+from aislepulse.operators.relational import with_costly_column
 from aislepulse.rules import PUBLISHED_HOURS
 from aislepulse.schemas import RAW_FIELDS
 
@@ -15,33 +16,32 @@ REJECT_REASONS = ("no_time", "bad_time")
 
 
 def triage(records: DataFrame, hours: int = PUBLISHED_HOURS) -> DataFrame:
-    """Add each record's `event_time`, `source_day` and `outcome`.
+    """Add each record's `valid_time`, `source_day` and `outcome`.
 
     The outcome is 'published' in the first `hours` hours of a day and 'skipped' after them;
     'no_time' and 'bad_time' mark a missing and an unreadable time.
     """
-    hour = F.pmod(period_number("event_time", HOUR), F.lit(24))
+    hour = F.pmod(period_number("valid_time", HOUR), F.lit(24))
     outcome = (
-        F.when(~filled("time_text"), "no_time")
-        .when(F.col("event_time").isNull(), "bad_time")
-        .when(hour < hours, "published")
-        .otherwise("skipped")
-    )
-    return (
-        records.withColumn("time_text", F.col("record")["event_time"])
-        .withColumn("event_time", parse_export_time("time_text"))
-        .withColumns({"source_day": utc_day("event_time"), "outcome": outcome})
-        .drop("time_text")
+        F.when(hour < hours, "published")
+        .when(F.col("valid_time").isNotNull(), "skipped")
+        .when(filled("event_time"), "bad_time")
+        .otherwise("no_time")
     )
+    timed = with_costly_column(records, "valid_time", parse_export_time("event_time"))
+    return timed.withColumns({"source_day": utc_day("valid_time"), "outcome": outcome})
 
 
-def without_unused_text(triaged: DataFrame) -> DataFrame:
-    """Keep the fields of published records only, and the lines of rejected ones only."""
-    return triaged.withColumns(
-        {
-            "record": F.when(F.col("outcome") == "published", F.col("record")),
-            "line_text": F.when(F.col("outcome").isin(*REJECT_REASONS), F.col("line_text")),
-        }
+def for_publishing(triaged: DataFrame) -> DataFrame:
+    """Keep only the fields of published records, the lines of rejected ones, and all outcomes."""
+    outcome = F.col("outcome")
+    return triaged.select(
+        "file_name",
+        "line_no",
+        "source_day",
+        "outcome",
+        F.when(outcome == "published", F.col("record")).alias("record"),
+        F.when(outcome.isin(*REJECT_REASONS), F.col("line_text")).alias("line_text"),
     )
 
 
@@ -53,8 +53,9 @@ def to_messages(triaged: DataFrame) -> DataFrame:
 
 def to_events(triaged: DataFrame) -> DataFrame:
     """The records with a valid time, at any hour, as enriched events."""
-    fields = [F.col("record")[name].alias(name) for name in RAW_FIELDS if name != "event_time"]
-    return enrich_timed(triaged.where(F.col("event_time").isNotNull()).select("event_time", *fields))
+    valid_time = F.col("valid_time")
+    timed = triaged.where(valid_time.isNotNull()).withColumn("event_time", valid_time)
+    return enrich_timed(timed.select(*RAW_FIELDS))
 
 
 def rejects(triaged: DataFrame) -> DataFrame:

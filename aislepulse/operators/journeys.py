@@ -10,26 +10,38 @@ from aislepulse.functions.text import empty_as_null, filled
 from aislepulse.functions.times import DAY, MICROSECOND, later_by, seconds_between
 from aislepulse.operators.relational import join_on, stack
 from aislepulse.operators.timelines import accumulate, with_next
+from aislepulse.scratch import materialize
 
 _USER_PRODUCT = ("user_id", "product_id")
 
 
 def session_summaries(events: DataFrame) -> DataFrame:
-    """Each session's span, activity, score and the product that it began with."""
-    entry = F.min(F.when(filled("product_id"), F.struct("event_time", "product_id")))
-    return (
-        events.where(is_timed() & filled("user_session"))
-        .groupBy("user_session")
-        .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("events"),
-            F.count_if(is_type("purchase")).alias("purchases"),
-            F.count_distinct(empty_as_null("user_id")).alias("users"),
-            F.count_distinct(empty_as_null("product_id")).alias("products"),
-            F.sum("event_weight").alias("score"),
-            entry["product_id"].alias("entry_product"),
-        )
+    """Each session's span, activity, score and the product that it began with.
+
+    Users and products are counted apart: two distinct counts in one aggregate triple its input.
+    """
+    usable = events.where(is_timed() & filled("user_session"))
+    users = usable.groupBy("user_session").agg(
+        F.count_distinct(empty_as_null("user_id")).alias("users")
+    )
+    per_product = usable.groupBy("user_session", "product_id").agg(
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        F.count("*").alias("events"),
+        F.count_if(is_type("purchase")).alias("purchases"),
+        F.sum("event_weight").alias("score"),
+    )
+    entry = F.min(F.when(filled("product_id"), F.struct("started_at", "product_id")))
+    sessions = per_product.groupBy("user_session").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *(F.sum(name).alias(name) for name in ("events", "purchases", "score")),
+        F.count_if(filled("product_id")).alias("products"),
+        entry["product_id"].alias("entry_product"),
+    )
+    counts = ("events", "purchases", "users", "products")
+    return sessions.join(users, "user_session").select(
+        "user_session", "started_at", "ended_at", *counts, "score", "entry_product"
     )
 
 
@@ -37,12 +49,16 @@ def funnel(events: DataFrame) -> DataFrame:
     """Per category, how many products viewed in a session were then carted, and then bought."""
     journey = ("user_session", "category_code", "product_id")
     usable = events.where(is_timed() & filled("user_session", "product_id"))
-    viewed = usable.where(is_type("view")).groupBy(*journey).agg(F.min("event_time").alias("viewed_at"))
+    views = usable.where(is_type("view"))
+    viewed = views.groupBy(*journey).agg(F.min("event_time").alias("viewed_at"))
     followed_up = (
         join_on(usable.where(is_type("cart", "purchase")), viewed, journey)
         .where(F.col("event_time") >= F.col("viewed_at"))
         .groupBy(*journey)
-        .agg(F.min(time_of("cart")).alias("carted_at"), F.max(time_of("purchase")).alias("bought_at"))
+        .agg(
+            F.min(time_of("cart")).alias("carted_at"),
+            F.max(time_of("purchase")).alias("bought_at"),
+        )
     )
     return (
         stack(viewed, followed_up)
@@ -60,7 +76,7 @@ def open_carts(events: DataFrame, as_of: datetime, patience: timedelta = DAY) ->
     """Products carted at least `patience` ago and neither bought nor removed since."""
     usable = events.where((F.col("event_time") <= as_of) & filled(*_USER_PRODUCT))
     carted_at, closed_at = F.col("carted_at"), F.col("closed_at")
-    carts = (
+    carts = materialize(
         usable.where(is_type("cart", "purchase", "remove_from_cart"))
         .groupBy(*_USER_PRODUCT)
         .agg(
@@ -85,7 +101,9 @@ def views_before_purchases(events: DataFrame, lookback: timedelta = 3 * DAY) ->
     span instead, which keeps the work linear for a user who has many of both.
     """
     usable = events.where(is_timed() & filled(*_USER_PRODUCT))
-    purchases = usable.where(is_type("purchase")).select(*_USER_PRODUCT, "event_time").distinct()
+    purchases = materialize(
+        usable.where(is_type("purchase")).select(*_USER_PRODUCT, "event_time").distinct()
+    )
     bought = purchases.select(*_USER_PRODUCT).distinct()
     time, purchased_at = F.col("event_time"), F.col("purchased_at")
     views = (
@@ -124,7 +142,8 @@ def category_moves(events: DataFrame) -> DataFrame:
     all_moves = F.sum("moves").over(Window.partitionBy("from_category"))
     return (
         with_next(usable, "user_session", "event_time", "category_code")
-        .groupBy(F.col("category_code").alias("from_category"), F.col("following").alias("to_category"))
+        .withColumnsRenamed({"category_code": "from_category", "following": "to_category"})
+        .groupBy("from_category", "to_category")
         .agg(F.count("*").alias("moves"))
         .withColumn("share", F.col("moves") / all_moves)
     )

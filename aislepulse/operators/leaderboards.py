@@ -11,8 +11,10 @@ from aislepulse.operators.ranking import product_order, top_k
 from aislepulse.operators.relational import join_on, last_per_key
 from aislepulse.operators.scores import daily_totals
 from aislepulse.rules import TOP_PRODUCTS
+from aislepulse.scratch import materialize
 
 _BOARD = ("event_day", "category_code")
+_PRODUCT = ("product_id", "category_code")
 
 
 def daily_leaders(totals: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
@@ -26,10 +28,10 @@ def rank_moves(events: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
 
     That position is found by counting the products ahead, so no full ranking is ever sorted.
     """
-    totals = _product_days(events)
-    leaders = daily_leaders(totals, k)
+    totals = materialize(_product_days(events))
+    leaders = materialize(daily_leaders(totals, k))
     day_before = totals.withColumn("event_day", F.date_add("event_day", 1))
-    returning = leaders.drop("score").join(day_before, [*_BOARD, "product_id"])
+    returning = materialize(leaders.drop("score").join(day_before, [*_BOARD, "product_id"]))
     standing = F.struct("score", "product_id")
     previous = (
         join_on(day_before.select(*_BOARD, standing.alias("rival")), returning, _BOARD)
@@ -43,11 +45,8 @@ def rank_moves(events: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
 
 def trending(events: DataFrame, days: int = 3, k: int = TOP_PRODUCTS) -> DataFrame:
     """Per day and category, the products that most exceed their average of the `days` before."""
-    before = (
-        Window.partitionBy("category_code", "product_id")
-        .orderBy(F.unix_date("event_day"))
-        .rangeBetween(-days, -1)
-    )
+    by_day = Window.partitionBy(*_PRODUCT).orderBy(F.unix_date("event_day"))
+    before = by_day.rangeBetween(-days, -1)
     gains = (
         _product_days(events)
         .withColumn("prior_score", F.coalesce(F.sum("score").over(before), F.lit(0)))
@@ -58,7 +57,9 @@ def trending(events: DataFrame, days: int = 3, k: int = TOP_PRODUCTS) -> DataFra
     return top.select(*_BOARD, "position", "product_id", "score", "prior_score", "gain")
 
 
-def hourly_leaders(log: DataFrame, first: datetime, last: datetime, k: int = TOP_PRODUCTS) -> DataFrame:
+def hourly_leaders(
+    log: DataFrame, first: datetime, last: datetime, k: int = TOP_PRODUCTS
+) -> DataFrame:
     """Each category's top products at every full hour from `first` to `last`, from the score log.
 
     A score stands for a span of hours. Among scores with the same span only the best `k` can ever
@@ -67,18 +68,15 @@ def hourly_leaders(log: DataFrame, first: datetime, last: datetime, k: int = TOP
     first_hour, last_hour = (period_number(F.lit(moment), HOUR) for moment in (first, last))
     next_full_hour = period_number(later_by("written_at", -MICROSECOND), HOUR) + 1
     writes = log.where(F.col("written_at") <= last).select(
-        "category_code",
-        "product_id",
+        *_PRODUCT,
         F.greatest(next_full_hour, first_hour).alias("from_hour"),
         "written_at",
         "batch_id",
         F.col("pop_score").alias("score"),
     )
-    standing = last_per_key(
-        writes, ["category_code", "product_id", "from_hour"], ["written_at", "batch_id", "score"]
-    )
-    by_hour = Window.partitionBy("category_code", "product_id").orderBy("from_hour")
-    spans = standing.withColumn("to_hour", F.coalesce(F.lead("from_hour").over(by_hour) - 1, last_hour))
+    standing = last_per_key(writes, [*_PRODUCT, "from_hour"], ["written_at", "batch_id", "score"])
+    replaced_in = F.lead("from_hour").over(Window.partitionBy(*_PRODUCT).orderBy("from_hour"))
+    spans = standing.withColumn("to_hour", F.coalesce(replaced_in - 1, last_hour))
     order = product_order("score")
     contenders = (
         top_k(spans, ["category_code", "from_hour", "to_hour"], order, k)
@@ -90,4 +88,4 @@ def hourly_leaders(log: DataFrame, first: datetime, last: datetime, k: int = TOP
 
 
 def _product_days(events: DataFrame) -> DataFrame:
-    return daily_totals(events.where(filled("product_id")), "category_code", "product_id")
+    return daily_totals(events.where(filled("product_id")), *_PRODUCT)

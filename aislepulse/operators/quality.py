@@ -1,30 +1,20 @@
-"""Reports on how far the events can be trusted: gaps, repeats, lateness and robots."""
-
-from datetime import timedelta
+"""Reports on how far the events can be trusted: missing values and repeats."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislepulse.functions.events import event_day, is_timed, is_type
-from aislepulse.functions.text import empty_as_null, filled
-from aislepulse.functions.times import (
-    HOUR,
-    MICROSECOND,
-    MINUTE,
-    later_by,
-    period_number,
-    seconds_between,
-)
+from aislepulse.functions.events import event_day, is_type
+from aislepulse.functions.text import filled
 from aislepulse.operators.ranking import product_order, rank_all
-from aislepulse.operators.relational import join_on
-from aislepulse.operators.timelines import accumulate
-from aislepulse.rules import ALLOWED_LATENESS, DEFAULT_CATEGORY, EVENT_KEY, EVENT_WEIGHTS
+from aislepulse.rules import DEFAULT_CATEGORY, EVENT_KEY, EVENT_WEIGHTS
 from aislepulse.schemas import MESSAGE_ID
-from aislepulse.storage.scratch import checkpoint, materialize
+from aislepulse.scratch import checkpoint
+
+_PAIR = ("category_code", "product_id")
 
 
 def daily_profile(events: DataFrame) -> DataFrame:
-    """Per day: volume, repeats, missing ids, unknown types, defaults and the busiest user's rows."""
+    """Per day: volume, repeats, missing ids, unknown types, defaults and the top user's rows."""
     flaws = {
         "no_user": ~filled("user_id"),
         "no_product": ~filled("product_id"),
@@ -48,90 +38,35 @@ def daily_profile(events: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """The messages that trailed the newest event time received so far by `lateness` or more.
-
-    `at_risk` marks those whose event has no copy that came in time, so a stream may have lost it.
-    """
-    arrivals = materialize(events.where(is_timed()).select(*MESSAGE_ID, "received_at", *EVENT_KEY))
-    compared = accumulate(
-        arrivals.withColumn("newest_time", F.col("event_time")),
-        keys=[],
-        time="received_at",
-        until_now={"newest_time": F.max},
-        width=MINUTE,
-    )
-    is_late = later_by("event_time", lateness) <= F.col("newest_time")
-    in_time = compared.where(~is_late).groupBy(*EVENT_KEY).agg(F.lit(True).alias("safe"))
-    return join_on(compared.where(is_late), in_time, EVENT_KEY, "left").select(
-        *MESSAGE_ID,
-        "event_time",
-        "newest_time",
-        seconds_between("event_time", "newest_time").alias("seconds_behind"),
-        F.col("safe").isNull().alias("at_risk"),
-    )
-
-
 def score_inflation(events: DataFrame) -> DataFrame:
     """The products whose score repeated messages changed, with score and rank both ways."""
-    pair = ("category_code", "product_id")
-    # Copies of an event may name different categories, and only the first copy's category counts.
-    claims = (
-        events.where(filled("product_id"))
-        .groupBy(*EVENT_KEY, "category_code", "event_weight")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("received_at", *MESSAGE_ID)).alias("first"))
-    )
-    is_first = F.col("first") == F.min("first").over(Window.partitionBy(*EVENT_KEY))
-    scores = checkpoint(
-        claims.withColumn("clean", F.when(is_first, F.col("event_weight")).otherwise(0))
-        .groupBy(*pair)
-        .agg(F.sum(F.col("event_weight") * F.col("copies")).alias("live"), F.sum("clean").alias("clean"))
-    )
     kinds = ["live", "clean"]
-    ranked = rank_all(
-        scores.unpivot(pair, kinds, "kind", "score"), ["kind", "category_code"], product_order("score")
-    )
+    scores = checkpoint(_live_and_clean_scores(events)).unpivot(_PAIR, kinds, "kind", "score")
     side_by_side = [
         F.max(F.when(F.col("kind") == kind, F.col(measure))).alias(f"{kind}_{measure}")
         for measure in ("score", "position")
         for kind in kinds
     ]
-    return ranked.groupBy(*pair).agg(*side_by_side).where(F.col("live_score") != F.col("clean_score"))
-
-
-def robot_days(events: DataFrame, day_limit: int = 200, minute_limit: int = 30) -> DataFrame:
-    """The days on which a user reached `day_limit` events, or `minute_limit` in any 60 seconds."""
-    counted = events.where(is_timed() & filled("user_id")).select("*", event_day())
-    volumes = counted.groupBy("user_id", "event_day").agg(
-        F.count("*").alias("events"),
-        F.count_distinct(empty_as_null("product_id")).alias("products"),
-        F.sum("event_weight").alias("score"),
-    )
-    suspects = materialize(volumes.where(F.col("events") >= min(day_limit, minute_limit)))
-    peaks = _peak_minutes(join_on(counted, suspects, ["user_id", "event_day"], "semi"))
     return (
-        suspects.join(peaks, ["user_id", "event_day"])
-        .where((F.col("events") >= day_limit) | (F.col("peak_minute") >= minute_limit))
-        .select("user_id", "event_day", "events", "peak_minute", "products", "score")
+        rank_all(scores, ["category_code", "kind"], product_order("score"))
+        .groupBy(*_PAIR)
+        .agg(*side_by_side)
+        .where(F.col("live_score") != F.col("clean_score"))
     )
 
 
-def _peak_minutes(events: DataFrame) -> DataFrame:
-    """The most events of each user and day in any 60 seconds.
-
-    Each hour is searched on its own, together with the last minute of the hour before.
-    """
-    hours = F.sequence(
-        period_number("event_time", HOUR), period_number(later_by("event_time", MINUTE), HOUR)
-    )
-    timeline = Window.partitionBy("user_id", "event_day", "hour").orderBy("micros")
-    older = timeline.rangeBetween(Window.unboundedPreceding, -(MINUTE // MICROSECOND))
-    in_minute = F.sum("count").over(timeline) - F.coalesce(F.sum("count").over(older), F.lit(0))
+def _live_and_clean_scores(events: DataFrame) -> DataFrame:
+    # Copies of an event may name different categories, and only the first copy's category counts.
+    first, weight = F.col("first"), F.col("event_weight")
+    is_first = first == F.min(first).over(Window.partitionBy(*EVENT_KEY))
     return (
-        events.groupBy("user_id", "event_day", "event_time")
-        .count()
-        .withColumns({"hour": F.explode(hours), "micros": F.unix_micros("event_time")})
-        .withColumn("in_minute", in_minute)
-        .groupBy("user_id", "event_day")
-        .agg(F.max("in_minute").alias("peak_minute"))
+        events.where(filled("product_id"))
+        .groupBy(*EVENT_KEY, "category_code", "event_weight")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min(F.struct("received_at", *MESSAGE_ID)).alias("first"),
+        )
+        .withColumn("clean", F.when(is_first, weight).otherwise(0))
+        .groupBy(*_PAIR)
+        .agg(F.sum(weight * F.col("copies")).alias("live"), F.sum("clean").alias("clean"))
     )

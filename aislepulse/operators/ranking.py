@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.operators.relational import join_on
-from aislepulse.storage.scratch import checkpoint
+from aislepulse.scratch import checkpoint
 
 
 def product_order(score: str, product: str = "product_id") -> list[Column]:

@@ -1,6 +1,6 @@
 """From messages to events. Decoding and enriching work on streams and batches alike."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,17 @@ from aislepulse.functions.text import filled
 from aislepulse.functions.times import MICROSECOND, date_parts, parse_event_time
 from aislepulse.operators.relational import with_costly_column
 from aislepulse.rules import ALLOWED_LATENESS, DEFAULT_CATEGORY, EVENT_KEY, EVENT_WEIGHTS
-from aislepulse.schemas import MESSAGE_ID, RAW_EVENT, RAW_FIELDS, REFINED_FIELDS, REQUIRED_FIELDS
+from aislepulse.schemas import EVENT_DETAILS, MESSAGE_ID, RAW_FIELDS, REQUIRED_FIELDS
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Replace each JSON `payload` by the raw text fields; all are null if it is no JSON object."""
-    fields = F.from_json(F.col("payload").cast("string"), RAW_EVENT)
-    return with_costly_column(messages, "payload", fields).select("*", "payload.*").drop("payload")
+def decode(messages: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """Replace each JSON `payload` by text `fields`, which are all null if it is no JSON object.
+
+    For flat text fields `json_tuple` is faster than `from_json`, and later filters on the fields
+    do not make Spark parse the payload again.
+    """
+    values = F.json_tuple(F.col("payload").cast("string"), *fields).alias(*fields)
+    return messages.select("*", values).drop("payload")
 
 
 def enrich(
@@ -71,15 +75,13 @@ def validate(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"reason": reason, "field_name": F.when(~undecodable, missing)})
 
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """Each event as its first message told it, with the number of its `copies`."""
-    details = [name for name in REFINED_FIELDS if name not in EVENT_KEY]
+def first_copies(events: DataFrame, details: Sequence[str] = EVENT_DETAILS) -> DataFrame:
+    """Each event with the `details` that its first message told, and its number of `copies`."""
     return (
         events.groupBy(*EVENT_KEY)
         .agg(
             F.min(F.struct("received_at", *MESSAGE_ID, *details)).alias("first"),
             F.count("*").alias("copies"),
         )
-        .select(*EVENT_KEY, "first.*", "copies")
-        .select(*REFINED_FIELDS, "copies")
+        .select(*EVENT_KEY, *(f"first.{name}" for name in details), "copies")
     )

@@ -1,13 +1,16 @@
 """Small relational building blocks that treat null as a value and tolerate hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join on equal keys, in which null matches null.
 
     Use it wherever one key may hold much of `left`. A null-safe key never inherits the
@@ -20,15 +23,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def for_key(rows: DataFrame, key: str, value: str | None) -> DataFrame:
+    """The rows of one user or category, or all rows if none is named."""
+    return rows if value is None else rows.where(F.col(key) == value)
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of the parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def both_ways(first: str, second: str) -> Column:
+    """For `select`: two columns, in one row as they are and in another swapped."""
+    return F.stack(F.lit(2), first, second, second, first).alias(first, second)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Each key's greatest row by `order`, then by its other columns, with nulls lowest.
 
-    As an aggregate, unlike a window, this reduces a hot key before the shuffle.
+    As an aggregate, unlike a window, this reduces a hot key before the shuffle. It sorts by
+    `keys`, which is fastest if the first of them has many values.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     last = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
@@ -42,3 +56,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     a single row stops that.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows cached inside the block. They keep their lineage, so a lost part is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

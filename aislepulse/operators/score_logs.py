@@ -1,4 +1,4 @@
-"""Shrinking and rebuilding the append-only log of running product scores."""
+"""Shrinking, rebuilding and auditing the append-only logs of running scores."""
 
 from datetime import timedelta
 
@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.functions.times import MINUTE, period_number, period_start
+from aislepulse.layouts import PRODUCT_SCORES, StoreLayout
 from aislepulse.operators.scores import running_totals
 
-_PAIR = ("category_code", "product_id")
-
 
 def last_product_writes(log: DataFrame) -> DataFrame:
     """Each product's last row, and its number of `writes` not counting replayed batches."""
     return (
-        log.groupBy(*_PAIR)
+        log.groupBy(*PRODUCT_SCORES.entry)
         .agg(
             F.max(F.struct("written_at", "batch_id", "pop_score", "event_time")).alias("last"),
             F.count_distinct("written_at", "batch_id").alias("writes"),
         )
-        .select(*_PAIR, "last.pop_score", "last.event_time", "last.batch_id", "last.written_at", "writes")
+        .select("*", "last.*")
+        .select(*log.columns, "writes")
     )
 
 
@@ -28,8 +28,36 @@ def replayed_product_log(events: DataFrame, trigger: timedelta = MINUTE) -> Data
 
     The window sees one row per product and trigger, however many messages a product gets.
     """
-    trigger_at = period_start(period_number("received_at", trigger) + 1, trigger).alias("trigger_at")
-    so_far = Window.partitionBy(*_PAIR).orderBy("trigger_at")
-    return running_totals(events, [trigger_at, *_PAIR], "pop_score").withColumns(
-        {"pop_score": F.sum("pop_score").over(so_far), "event_time": F.max("event_time").over(so_far)}
+    trigger_at = period_start(period_number("received_at", trigger) + 1, trigger)
+    keys = [trigger_at.alias("trigger_at"), "category_code", "product_id"]
+    so_far = Window.partitionBy(*PRODUCT_SCORES.entry).orderBy("trigger_at")
+    return running_totals(events, keys, "pop_score").withColumns(
+        {
+            "pop_score": F.sum("pop_score").over(so_far),
+            "event_time": F.max("event_time").over(so_far),
+        }
+    )
+
+
+def stream_runs(log: DataFrame, layout: StoreLayout) -> DataFrame:
+    """The runs of the stream that wrote a log, and how many of their rows were written again.
+
+    A new run begins where the batch id falls: the checkpoint was lost, and with it all totals.
+    The window sees one row per trigger.
+    """
+    in_order = Window.orderBy("written_at", "batch_id")
+    replayed_rows = F.count("*") - F.count_distinct(F.struct(*layout.entry))
+    return (
+        log.groupBy("written_at", "batch_id")
+        .agg(F.count("*").alias("row_count"), replayed_rows.alias("replayed_rows"))
+        .withColumn("restarts", F.col("batch_id") < F.lag("batch_id").over(in_order))
+        .withColumn("run", F.count_if("restarts").over(in_order) + 1)
+        .groupBy("run")
+        .agg(
+            F.min("written_at").alias("first_write"),
+            F.max("written_at").alias("last_write"),
+            F.count("*").alias("batches"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("replayed_rows").alias("replayed_rows"),
+        )
     )

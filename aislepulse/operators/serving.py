@@ -23,7 +23,7 @@ def merged_preferences(history: DataFrame, today: DataFrame) -> DataFrame:
     )
     return (
         sides.groupBy(*pair)
-        .agg(F.sum("history_score").alias("history_score"), F.sum("today_score").alias("today_score"))
+        .agg(*(F.sum(side).alias(side) for side in ("history_score", "today_score")))
         .withColumn("score", F.zeroifnull("history_score") + F.zeroifnull("today_score"))
     )
 
@@ -71,8 +71,3 @@ def category_menu(
         .where(is_live | ~F.col("any_live"))
         .select("as_of", "position", "category_code")
     )
-
-
-def for_key(rows: DataFrame, key: str, value: str | None) -> DataFrame:
-    """The rows of one user or category, or all rows if none is named."""
-    return rows if value is None else rows.where(F.col(key) == value)

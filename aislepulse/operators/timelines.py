@@ -6,38 +6,41 @@ slices through one or two rows each.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislepulse.functions.times import HOUR, period_number
+from aislepulse.functions.times import MINUTE, period_number
 from aislepulse.operators.relational import stack
 
+# Short enough to spread one key's month over thousands of tasks. No result depends on it.
+SLICE = 10 * MINUTE
+
 # An aggregate that can be applied to its own results: F.sum, F.min or F.max.
 Aggregate = Callable[[str], Column]
 
 
 def with_next(
-    stops: DataFrame, key: str, time: str, value: str, width: timedelta = HOUR
+    stops: DataFrame, key: str, time: str, value: str, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Pair each distinct (key, time, value) with the `following` value of its key.
 
     The order is by time, then value. `following` is null at the end; the input has no nulls.
+    `carry` names further columns to keep, which must be the same in all rows of a key.
     """
-    sliced = (
-        stops.select(key, time, value).distinct().withColumn("_slice", period_number(time, width))
-    )
+    columns = (key, time, value, *carry)
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, value)
+    sliced = stops.select(*columns).distinct().withColumn("_slice", period_number(time, SLICE))
     linked = sliced.withColumns(
         {"following": F.lead(value).over(in_slice), "_opens": F.lag(value).over(in_slice).isNull()}
     )
+    # Among the first and last stops alone, each slice's last is followed by the next one's first.
     closes = F.col("following").isNull()
     across = F.lead(value).over(Window.partitionBy(key).orderBy(time, value))
     ends = linked.where(F.col("_opens") | closes).withColumn("_across", across).where(closes)
     return stack(
-        linked.where(~closes).select(key, time, value, "following"),
-        ends.select(key, time, value, F.col("_across").alias("following")),
+        linked.where(~closes).select(*columns, "following"),
+        ends.select(*columns, F.col("_across").alias("following")),
     )
 
 
@@ -47,7 +50,6 @@ def accumulate(
     time: str,
     until_now: Mapping[str, Aggregate] | None = None,
     from_now: Mapping[str, Aggregate] | None = None,
-    width: timedelta = HOUR,
 ) -> DataFrame:
     """Replace columns by their running aggregates along each key's timeline.
 
@@ -68,7 +70,7 @@ def accumulate(
             carried[name] = aggregate(name).over(other_slices)
             running[name] = aggregate(name).over(own_slice)
 
-    sliced = rows.withColumn("_slice", period_number(time, width))
+    sliced = rows.withColumn("_slice", period_number(time, SLICE))
     # What a slice inherits joins it as one extra row, which sorts first as it has no time.
     inherited = sliced.groupBy(*keys, "_slice").agg(*totals).withColumns(carried)
     accumulated = stack(sliced, inherited).withColumns(running)

@@ -1,6 +1,8 @@
 """Named queries over a folder of table extracts.
 
 Each is a function of a session and that folder, and returns a DataFrame. A query that stores
-something does so in a fresh folder under `spark.checkpoint.dir` and answers from what it stored.
+something answers from what it stored. It writes below its `out_dir` if it is given one, and else to
+a fresh folder under `spark.checkpoint.dir`; the extracts are never changed.
+
 The `*_sql` modules state the same results as plain DuckDB SQL, which the tests compare with.
 """

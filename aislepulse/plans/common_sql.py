@@ -46,7 +46,8 @@ documents AS (
            body ->> '$.event_time' AS event_time, body ->> '$.event_type' AS event_type,
            body ->> '$.product_id' AS product_id, body ->> '$.category_id' AS category_id,
            body ->> '$.category_code' AS category_code, body ->> '$.user_id' AS user_id,
-           body ->> '$.user_session' AS user_session
+           body ->> '$.user_session' AS user_session,
+           body ->> '$.brand' AS brand, body ->> '$.price' AS price
     FROM documents
 )"""
 
@@ -68,7 +69,8 @@ first_copies AS (
     QUALIFY row_number() OVER (same_event ORDER BY received_at, partition_id, msg_offset) = 1
 )"""
 
-DATED = "dated AS (SELECT *, event_time::DATE AS event_day FROM lake_events WHERE event_time NOTNULL)"
+DATED = """
+dated AS (SELECT *, event_time::DATE AS event_day FROM lake_events WHERE event_time NOTNULL)"""
 
 PREFERENCES = f"""{DATED},
 preferences AS (

@@ -1,15 +1,20 @@
 """The dates that the named queries use unless they are given others, and their working space."""
 
+import logging
 import math
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from aislepulse.scratch import scratch_path
 from aislepulse.sources import tables
-from aislepulse.storage.scratch import scratch_path
+from aislepulse.storage.table import save_table
 from aislepulse.storage.warehouse import Warehouse
 from aislepulse.streaming.runner import Pace
 
+log = logging.getLogger(__name__)
+
 # The moment at which the extracts were taken, the run that was due then, and the lake's first day.
 AS_OF = datetime(2024, 3, 3, 2, tzinfo=UTC)
 RUN_DATE = date(2024, 3, 2)
@@ -21,15 +26,29 @@ HOLDOUT_FROM = datetime(2024, 2, 25, tzinfo=UTC)
 _BYTES_WORTH_A_TASK = 1024**2
 
 
+def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """Where to write something: below `out_dir`, or else in a fresh working folder."""
+    path = f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(spark, name)
+    log.info("writing %s to %s", name, path)
+    return path
+
+
+def stored(
+    rows: DataFrame, name: str, out_dir: str | None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Save rows as a table, replacing what an earlier run wrote there, and read them back."""
+    return save_table(rows, output_path(rows.sparkSession, name, out_dir), partition_by).read()
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse in a fresh working folder."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+    return Warehouse(spark, output_path(spark, "warehouse"))
 
 
-def warehouse_with_lake(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A fresh warehouse whose lake holds the extract's refined events."""
-    warehouse = empty_warehouse(spark)
-    warehouse.lake.import_events(tables.lake_events(spark, data_dir))
+def warehouse_with_lake(events: DataFrame) -> Warehouse:
+    """A fresh warehouse whose lake holds a copy of some refined events."""
+    warehouse = empty_warehouse(events.sparkSession)
+    warehouse.lake.import_events(events)
     return warehouse
 
 

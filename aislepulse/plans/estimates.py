@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislepulse.operators import estimates
+from aislepulse.plans.context import stored
 from aislepulse.sources import tables
-from aislepulse.storage.scratch import scratch_path
-from aislepulse.storage.table import save_table
 
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,10 +12,12 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.daily_users(estimates.user_sketches(tables.lake_events(spark, data_dir)))
 
 
-def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_reach(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a small sketch per day and category, and estimate weekly users from those alone."""
     sketches = estimates.user_sketches(tables.lake_events(spark, data_dir))
-    return estimates.rolling_reach(save_table(sketches, scratch_path(spark, "user_sketches")).read())
+    return estimates.rolling_reach(stored(sketches, "user_sketches", out_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

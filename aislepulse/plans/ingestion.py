@@ -2,20 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislepulse.jobs.ingestion import add_missing_events, screen_messages
+from aislepulse.jobs.ingestion import add_missing_events, quarantine_records, screen_messages
 from aislepulse.operators import ingest, refine
-from aislepulse.plans.context import warehouse_with_lake
+from aislepulse.plans.context import output_path, warehouse_with_lake
 from aislepulse.schemas import MESSAGE_ID, RAW_FIELDS, REFINED_FIELDS
 from aislepulse.sources import tables
 from aislepulse.sources.exports import parse_records
-from aislepulse.storage.scratch import scratch_path
-from aislepulse.storage.table import save_table
 
 
-def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the export records that have no readable time, with their place and reason."""
     triaged = ingest.triage(parse_records(tables.export_lines(spark, data_dir)))
-    return save_table(ingest.rejects(triaged), scratch_path(spark, "export_rejects")).read()
+    return quarantine_records(triaged, output_path(spark, "export_rejects", out_dir)).read()
 
 
 def ingest_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +33,25 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select(*MESSAGE_ID, *REFINED_FIELDS)
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store valid messages as events and quarantine the others, each with its reason."""
     quarantine = screen_messages(
         tables.topic_messages(spark, data_dir),
-        scratch_path(spark, "accepted_events"),
-        scratch_path(spark, "quarantined_messages"),
+        output_path(spark, "accepted_events", out_dir),
+        output_path(spark, "quarantined_messages", out_dir),
     )
     return quarantine.read().select(*MESSAGE_ID, "reason", "field_name")
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the refined events from the whole topic, keeping each event's first copy."""
-    return refine.first_copies(refine.message_events(tables.topic_messages(spark, data_dir)))
+    events = refine.message_events(tables.topic_messages(spark, data_dir))
+    return refine.first_copies(events).select(*REFINED_FIELDS, "copies")
 
 
 def merge_topic_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert into the lake every topic event that it lacks, and return those events."""
-    lake = warehouse_with_lake(spark, data_dir).lake
+    lake = warehouse_with_lake(tables.lake_events(spark, data_dir)).lake
     return add_missing_events(tables.topic_messages(spark, data_dir), lake)

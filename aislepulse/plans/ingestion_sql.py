@@ -17,7 +17,7 @@ SELECT file_name, valid_time::DATE AS source_day, count(*) AS records,
 FROM records GROUP BY ALL
 """
 
-DECODED_MESSAGES = f"WITH {DECODED} SELECT * EXCLUDE (received_at) FROM decoded"
+DECODED_MESSAGES = f"WITH {DECODED} SELECT * EXCLUDE (received_at, brand, price) FROM decoded"
 
 ENRICHED_EVENTS = f"WITH {MESSAGE_EVENTS} SELECT * EXCLUDE (received_at) FROM message_events"
 

@@ -9,42 +9,41 @@ from pyspark.sql import functions as F
 from aislepulse.functions.times import DAY
 from aislepulse.learning import calibration, forecast, propensity, segments, vectors
 from aislepulse.learning.recommendations import Recommender
-from aislepulse.plans.context import HOLDOUT_FROM, RUN_DATE
+from aislepulse.plans.context import HOLDOUT_FROM, RUN_DATE, output_path, stored
 from aislepulse.sources import tables
-from aislepulse.storage.scratch import scratch_path
-from aislepulse.storage.table import save_table
 
 log = logging.getLogger(__name__)
 
 
 def learn_product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM, out_dir: str | None = None
 ) -> DataFrame:
     """Recommend to each user five products that are new to them."""
     events, is_past = tables.lake_events(spark, data_dir), F.col("event_time") < cutoff
     recommender = Recommender(events.where(is_past))
-    stored = save_table(recommender.recommend(), scratch_path(spark, "recommendations")).read()
-    log.info("recommendations: %s", recommender.evaluate(stored, events.where(~is_past)))
-    return stored
+    recommended = stored(recommender.recommend(), "recommendations", out_dir)
+    log.info("recommendations: %s", recommender.evaluate(recommended, events.where(~is_past)))
+    return recommended
 
 
 def learn_purchase_propensity(
-    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM, out_dir: str | None = None
 ) -> DataFrame:
     """Estimate each user's probability of buying in the coming week, and save the model."""
-    events, path = tables.lake_events(spark, data_dir), scratch_path(spark, "propensity")
-    model = propensity.train(events, cutoff)
-    model.save(f"{path}/model")
-    predictions = save_table(propensity.predict(model, events, cutoff), f"{path}/predictions").read()
-    log.info("propensity model in %s: %s", path, propensity.evaluate(predictions))
+    events, path = tables.lake_events(spark, data_dir), output_path(spark, "propensity", out_dir)
+    propensity.save(spark, propensity.train(events, cutoff), path)
+    model = propensity.load(spark, path)
+    predictions = stored(propensity.predict(model, events, cutoff), "purchase_chances", out_dir)
+    log.info("purchase propensity: %s", propensity.evaluate(predictions))
     return predictions
 
 
-def learn_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_user_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Group users into eight segments by their mix of categories, and save the mean profiles."""
     segmentation = segments.segment_users(tables.lake_events(spark, data_dir))
-    profiles = save_table(segmentation.mean_profiles, scratch_path(spark, "segment_profiles"))
-    log.info("segment profiles in %s", profiles.root.path)
+    stored(segmentation.mean_profiles, "segment_profiles", out_dir)
     return segmentation.users
 
 
@@ -56,7 +55,9 @@ def learn_decay_factors(
     return calibration.fit_decay_factors(events, last - (days - 1) * DAY, last)
 
 
-def learn_event_weights(spark: SparkSession, data_dir: str, last: date = RUN_DATE - 3 * DAY) -> DataFrame:
+def learn_event_weights(
+    spark: SparkSession, data_dir: str, last: date = RUN_DATE - 3 * DAY
+) -> DataFrame:
     """Fit how strongly each event type foretells a purchase in its category within three days."""
     return calibration.fit_event_weights(tables.lake_events(spark, data_dir), last)
 
@@ -68,7 +69,9 @@ def learn_product_forecast(spark: SparkSession, data_dir: str, day: date = RUN_D
     return forecasts
 
 
-def learn_product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_product_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Learn and store a vector for each product from the order of views in sessions."""
     learned = vectors.product_vectors(tables.lake_events(spark, data_dir))
-    return save_table(learned, scratch_path(spark, "product_vectors")).read()
+    return stored(learned, "product_vectors", out_dir)

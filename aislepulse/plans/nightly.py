@@ -5,23 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislepulse.functions.times import DAY, later_by, utc_day
+from aislepulse.functions.times import DAY, later_by, on_days, utc_day
 from aislepulse.jobs import nightly
 from aislepulse.operators import scores
 from aislepulse.operators.gate import run_states
 from aislepulse.operators.ranking import product_order, rank_all
 from aislepulse.operators.relational import stack
-from aislepulse.plans.context import FIRST_DAY, RUN_DATE, empty_warehouse, warehouse_with_lake
+from aislepulse.plans.context import (
+    FIRST_DAY,
+    RUN_DATE,
+    empty_warehouse,
+    stored,
+    warehouse_with_lake,
+)
 from aislepulse.rules import NIGHTLY_DELAY
 from aislepulse.sources import tables
-from aislepulse.storage.scratch import scratch_path
-from aislepulse.storage.table import save_table
 from aislepulse.storage.warehouse import Warehouse
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the nightly job for one date, and return the entries that it stored."""
-    warehouse = warehouse_with_lake(spark, data_dir)
+    is_touched = on_days("event_time", nightly.input_days(run_date, run_date)[0], run_date)
+    warehouse = warehouse_with_lake(tables.lake_events(spark, data_dir).where(is_touched))
     nightly.run_nightly(warehouse, run_date, nightly.due_at(run_date))
     return _stored_after(warehouse, run_date).drop("written_at")
 
@@ -32,7 +37,7 @@ def daily_batch_catchup(
     """Catch up on the nightly runs of all closed dates, and return what the stores then hold."""
     warehouse = empty_warehouse(spark)
     events, objects = tables.lake_events(spark, data_dir), tables.status_objects(spark, data_dir)
-    nightly.catch_up(events, objects, warehouse, first, last)
+    nightly.catch_up(warehouse, first, last, events, objects)
     run_date = utc_day(later_by("written_at", -NIGHTLY_DELAY))
     return _stored_after(warehouse, last).withColumn("run_date", run_date).drop("written_at")
 
@@ -64,7 +69,9 @@ def upsert_user_history(spark: SparkSession, data_dir: str, run_date: date = RUN
     return store.read(now)
 
 
-def upsert_yesterday_ranks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def upsert_yesterday_ranks(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Merge one day's product totals into the existing store, purging expired categories."""
     store, now = empty_warehouse(spark).product_ranks, nightly.due_at(run_date)
     store.load(tables.product_rank_store(spark, data_dir))
@@ -72,10 +79,10 @@ def upsert_yesterday_ranks(spark: SparkSession, data_dir: str, run_date: date =
     return store.read(now)
 
 
-def decay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def decay_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the decayed preferences of every run date, one partition for each."""
     preferences = scores.rolling_preferences(tables.lake_events(spark, data_dir))
-    return save_table(preferences, scratch_path(spark, "preference_snapshots"), ["run_date"]).read()
+    return stored(preferences, "preference_snapshots", out_dir, ["run_date"])
 
 
 def _stored_after(warehouse: Warehouse, run_date: date) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from aislepulse.functions.times import HOUR
-from aislepulse.operators import affinity, catalog, graphs, leaderboards
+from aislepulse.operators import affinity, catalog, leaderboards, sales, similarity, walks
 from aislepulse.operators.refine import decode
 from aislepulse.plans.context import AS_OF
 from aislepulse.sources import tables
@@ -21,6 +21,11 @@ def category_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.tree_scores(decode(tables.topic_messages(spark, data_dir)))
 
 
+def brand_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up purchases and revenue per day, category and brand, counting repeated messages once."""
+    return sales.brand_revenue(tables.topic_messages(spark, data_dir))
+
+
 def product_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the periods in which each product belonged to each category."""
     return catalog.category_periods(tables.lake_events(spark, data_dir))
@@ -56,14 +61,14 @@ def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of products that attract largely the same users."""
-    return affinity.similar_audiences(tables.lake_events(spark, data_dir))
+    return similarity.similar_audiences(tables.lake_events(spark, data_dir))
 
 
 def product_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by how central they are in shoppers' browsing paths."""
-    return graphs.walk_ranks(tables.lake_events(spark, data_dir))
+    return walks.walk_ranks(tables.lake_events(spark, data_dir))
 
 
 def purchase_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each product the chance that browsing on from it ends in a purchase."""
-    return graphs.purchase_chances(tables.lake_events(spark, data_dir))
+    return walks.purchase_chances(tables.lake_events(spark, data_dir))

@@ -1,6 +1,14 @@
 """The product queries' results, stated in DuckDB SQL."""
 
-from aislepulse.plans.common_sql import AS_OF, DATED, DECODED, PRODUCT_DAYS, WEIGHT, top_products
+from aislepulse.plans.common_sql import (
+    AS_OF,
+    DATED,
+    DECODED,
+    MESSAGE_EVENTS,
+    PRODUCT_DAYS,
+    WEIGHT,
+    top_products,
+)
 
 INFERRED_CATEGORIES = f"""
 WITH {DECODED},
@@ -31,6 +39,22 @@ SELECT array_to_string(segments[:depth], '.') AS category_path, depth::INT AS de
 FROM (SELECT *, generate_subscripts(segments, 1) AS depth FROM paths) GROUP BY ALL
 """
 
+BRAND_REVENUE = rf"""
+WITH {MESSAGE_EVENTS},
+purchases AS (
+    SELECT e.event_time::DATE AS event_day, e.category_code, nullif(brand, '') AS brand,
+           CASE WHEN regexp_full_match(price, '\d{{1,9}}(\.\d\d?)?')
+                THEN price::DECIMAL(11, 2) * 100 END AS cents
+    FROM message_events e JOIN parsed USING (partition_id, msg_offset, received_at)
+    WHERE e.event_type = 'purchase' AND e.event_time NOTNULL
+    QUALIFY row_number() OVER (PARTITION BY e.user_id, e.event_time, e.product_id
+                               ORDER BY received_at, partition_id, msg_offset) = 1
+)
+SELECT event_day, category_code, brand, count(*) AS purchases, count(*) - count(cents) AS unpriced,
+       coalesce(sum(cents), 0)::BIGINT AS revenue_cents
+FROM purchases GROUP BY ALL
+"""
+
 CATEGORY_PERIODS = f"""
 WITH {DATED},
 days AS (
@@ -40,7 +64,8 @@ days AS (
                                ORDER BY count(*) DESC, category_code) = 1
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY event_day)
-            - row_number() OVER (PARTITION BY product_id, category_code ORDER BY event_day) AS island
+            - row_number() OVER (PARTITION BY product_id, category_code ORDER BY event_day)
+            AS island
     FROM days
 )
 SELECT product_id, min(event_day) AS valid_from,

@@ -3,14 +3,16 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislepulse.jobs import maintenance
-from aislepulse.operators import quality
+from aislepulse.layouts import PRODUCT_SCORES, USER_SCORES
+from aislepulse.operators import arrivals, quality, robots, score_logs
 from aislepulse.operators.refine import message_events
-from aislepulse.plans.context import empty_warehouse
+from aislepulse.operators.relational import stack
+from aislepulse.plans.context import empty_warehouse, warehouse_with_lake
 from aislepulse.rules import EVENT_WEIGHTS
 from aislepulse.sources import tables
-from aislepulse.storage.lake import Lake
 
 
 def lake_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +22,27 @@ def lake_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robot_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag users whose daily volume or pace suggests a robot, with the score they inject."""
-    return quality.robot_days(tables.lake_events(spark, data_dir))
+    return robots.robot_days(tables.lake_events(spark, data_dir))
+
+
+def robot_free_top5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each day's top five products per category, leaving out the robots' events."""
+    return robots.leaders_without_robots(tables.lake_events(spark, data_dir))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages behind the lateness allowance, and which events the stream may lose."""
-    return quality.late_arrivals(message_events(tables.topic_messages(spark, data_dir)))
+    return arrivals.late_arrivals(message_events(tables.topic_messages(spark, data_dir)))
+
+
+def lateness_allowance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what the refined stream may lose under allowances from a minute to a day."""
+    return arrivals.losses_by_allowance(message_events(tables.topic_messages(spark, data_dir)))
+
+
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each topic partition for uneven load, lost offsets and delayed messages."""
+    return arrivals.partition_health(message_events(tables.topic_messages(spark, data_dir)))
 
 
 def duplicate_score_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +50,25 @@ def duplicate_score_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_inflation(message_events(tables.topic_messages(spark, data_dir)))
 
 
+def score_log_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find in both score logs when the totals were lost, and how many rows were replayed."""
+    users = score_logs.stream_runs(tables.user_score_log(spark, data_dir), USER_SCORES)
+    products = score_logs.stream_runs(tables.product_score_log(spark, data_dir), PRODUCT_SCORES)
+    return stack(
+        users.select(F.lit("user").alias("log"), "*"),
+        products.select(F.lit("product").alias("log"), "*"),
+    )
+
+
 def reweight_lake(
     spark: SparkSession, data_dir: str, weights: Mapping[str, int] = EVENT_WEIGHTS
 ) -> DataFrame:
     """Apply the event weights to the whole refined table, and report what changed."""
-    return maintenance.reweight(_copy_of_lake(spark, data_dir), weights)
+    lake = empty_warehouse(spark).lake
+    lake.append(tables.lake_events(spark, data_dir))
+    return maintenance.reweight(lake, weights)
 
 
 def repair_lake_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the repeats that replays left in the refined table, and list them."""
-    return maintenance.remove_repeats(_copy_of_lake(spark, data_dir))
-
-
-def _copy_of_lake(spark: SparkSession, data_dir: str) -> Lake:
-    lake = empty_warehouse(spark).lake
-    lake.append(tables.lake_events(spark, data_dir))
-    return lake
+    return maintenance.remove_repeats(warehouse_with_lake(tables.lake_events(spark, data_dir)).lake)

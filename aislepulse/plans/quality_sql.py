@@ -1,6 +1,6 @@
 """The quality queries' results, stated in DuckDB SQL."""
 
-from aislepulse.plans.common_sql import DATED, FIRST_COPIES, MESSAGE_EVENTS, WEIGHT
+from aislepulse.plans.common_sql import DATED, FIRST_COPIES, MESSAGE_EVENTS, WEIGHT, top_products
 
 DAILY_PROFILE = """
 SELECT event_day, count(*) AS row_count,
@@ -30,6 +30,65 @@ SELECT user_id, event_day, count(*) AS events, max(in_minute) AS peak_minute,
 FROM paced GROUP BY ALL HAVING events >= 200 OR peak_minute >= 30
 """
 
+LEADERS_WITHOUT_ROBOTS = f"""
+WITH robots AS ({ROBOT_DAYS}), {DATED},
+totals AS (
+    SELECT event_day, category_code, product_id,
+           (sum(event_weight) FILTER (robots.events ISNULL))::BIGINT AS score,
+           sum(if(robots.events NOTNULL, event_weight, 0))::BIGINT AS robot_score
+    FROM dated LEFT JOIN robots USING (user_id, event_day)
+    WHERE product_id <> '' GROUP BY ALL HAVING count(robots.events) < count(*)
+)
+SELECT * FROM ({top_products("totals", "event_day, category_code")}) NATURAL JOIN totals
+"""
+
+LOSSES_BY_ALLOWANCE = f"""
+WITH {MESSAGE_EVENTS},
+best_copies AS (
+    SELECT event_weight, min(epoch_us(newest_time) - epoch_us(event_time)) // 60000000 AS behind
+    FROM (SELECT *, max(event_time) OVER (ORDER BY received_at) AS newest_time FROM message_events)
+    WHERE event_time NOTNULL GROUP BY user_id, event_time, product_id, event_type, event_weight
+)
+SELECT allowance_minutes, count(*) FILTER (behind >= allowance_minutes) AS events_at_risk,
+       events_at_risk / count(*) AS share_at_risk,
+       sum(if(behind >= allowance_minutes, event_weight, 0))::BIGINT AS score_at_risk
+FROM (SELECT *, unnest([1, 5, 10, 30, 60, 360, 1440]) AS allowance_minutes FROM best_copies)
+GROUP BY allowance_minutes
+"""
+
+PARTITION_HEALTH = f"""
+WITH {MESSAGE_EVENTS}
+SELECT partition_id, count(*) AS messages, sum(coalesce(step, 1) - 1)::BIGINT AS missing_offsets,
+       count(*) - count(event_time) AS untimed,
+       count(*) FILTER (received_at - event_time >= INTERVAL 10 MINUTES) AS delayed,
+       max(received_at) AS last_received_at
+FROM (
+    SELECT *, msg_offset - lag(msg_offset) OVER (PARTITION BY partition_id ORDER BY msg_offset)
+                  AS step
+    FROM message_events
+)
+GROUP BY partition_id
+"""
+
+STREAM_RUNS = """
+WITH writes AS (
+    SELECT 'user' AS log, user_id AS id, category_code, batch_id, written_at FROM user_score_log
+    UNION ALL
+    SELECT 'product', product_id, category_code, batch_id, written_at FROM product_score_log
+), compared AS (
+    SELECT *, lag(batch_id) OVER (PARTITION BY log ORDER BY written_at, batch_id) AS previous
+    FROM writes
+), numbered AS (
+    SELECT *, 1 + count(*) FILTER (batch_id < previous)
+                      OVER (PARTITION BY log ORDER BY written_at, batch_id) AS run
+    FROM compared
+)
+SELECT log, run, min(written_at) AS first_write, max(written_at) AS last_write,
+       count(DISTINCT (written_at, batch_id)) AS batches, count(*) AS row_count,
+       count(*) - count(DISTINCT (written_at, batch_id, id, category_code)) AS replayed_rows
+FROM numbered GROUP BY log, run
+"""
+
 LATE_MESSAGES = f"""
 WITH {MESSAGE_EVENTS},
 compared AS (

@@ -1,10 +1,13 @@
-"""All named queries, for the command line."""
+"""Finding named queries, and reading their parameters from text, for the command line."""
 
 import inspect
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from aislepulse.functions.times import parse_instant
 from aislepulse.plans import (
     estimates,
     ingestion,
@@ -17,10 +20,21 @@ from aislepulse.plans import (
     streams,
 )
 
+Query = Callable[..., DataFrame]
+
 _MODULES = (ingestion, streams, nightly, serving, quality, products, shoppers, estimates, models)
 
+_READERS = {
+    int: int,
+    str | None: str,
+    date: date.fromisoformat,
+    datetime: parse_instant,
+    Sequence[datetime]: lambda text: [parse_instant(part) for part in text.split(",")],
+    Mapping[str, int]: json.loads,
+}
+
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries() -> dict[str, Query]:
     """The public functions of the query modules, by name."""
     return {
         name: function
@@ -28,3 +42,20 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parameters_of(query: Query) -> dict[str, Callable[[str], object]]:
+    """A query's optional parameters, each with the function that reads its value from text."""
+    return {
+        name: _READERS[parameter.annotation]
+        for name, parameter in inspect.signature(query).parameters.items()
+        if parameter.default is not parameter.empty
+    }
+
+
+def read_arguments(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for a query from their text."""
+    readers = parameters_of(query)
+    if unknown := sorted(texts.keys() - readers.keys()):
+        raise ValueError(f"{query.__name__} takes {sorted(readers)}, not {unknown}")
+    return {name: readers[name](text) for name, text in texts.items()}

@@ -7,30 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislepulse.functions.times import DAY
+from aislepulse.layouts import PRODUCT_RANKS, PRODUCT_SCORES, USER_HISTORY, USER_SCORES
 from aislepulse.operators import expiry, score_logs, serving
 from aislepulse.operators.refine import message_events
-from aislepulse.operators.relational import stack
-from aislepulse.plans.context import AS_OF, empty_warehouse
-from aislepulse.rules import NIGHTLY_LIFETIME, RUNNING_LIFETIME
+from aislepulse.operators.relational import for_key, stack
+from aislepulse.plans.context import AS_OF, output_path, stored
 from aislepulse.sources import tables
-from aislepulse.storage.scratch import scratch_path
-from aislepulse.storage.table import save_table
-from aislepulse.storage.warehouse import PRODUCT_RANKS, PRODUCT_SCORES, USER_HISTORY, USER_SCORES
+from aislepulse.storage.keyed import ExpiringStore
 
 
-def merge_history_today(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Give each user's full profile: live nightly and running scores, apart and added."""
-    snapshot = tables.user_history_store(spark, data_dir)
-    history = expiry.live_from_snapshot(snapshot, "user_id", NIGHTLY_LIFETIME, as_of)
-    return serving.merged_preferences(history, _live_user_scores(spark, data_dir, as_of))
+def merge_history_today(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, user_id: str | None = None
+) -> DataFrame:
+    """Give the full profile of every user or of one: nightly and running scores, and their sum."""
+    snapshot = for_key(tables.user_history_store(spark, data_dir), "user_id", user_id)
+    log = for_key(tables.user_score_log(spark, data_dir), "user_id", user_id)
+    return serving.merged_preferences(
+        expiry.live_from_snapshot(snapshot, USER_HISTORY, as_of),
+        expiry.live_from_log(log, USER_SCORES, as_of),
+    )
 
 
 def serve_user_top3(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, user_id: str | None = None
 ) -> DataFrame:
     """Give the three favorite categories of every user, or of one."""
-    preferences = merge_history_today(spark, data_dir, as_of)
-    return serving.top_categories(serving.for_key(preferences, "user_id", user_id))
+    return serving.top_categories(merge_history_today(spark, data_dir, as_of, user_id))
 
 
 def serve_preference_shares(
@@ -51,28 +53,42 @@ def serve_category_top5(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, category: str | None = None
 ) -> DataFrame:
     """Give the five most popular products of every live category, or of one."""
-    log = serving.for_key(tables.product_score_log(spark, data_dir), "category_code", category)
-    live = expiry.live_from_log(log, "category_code", "product_id", "pop_score", RUNNING_LIFETIME, as_of)
-    return serving.top_products(live)
+    log = for_key(tables.product_score_log(spark, data_dir), "category_code", category)
+    return serving.top_products(expiry.live_from_log(log, PRODUCT_SCORES, as_of))
+
+
+def serve_yesterday_top5(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, category: str | None = None
+) -> DataFrame:
+    """Give the five best products by the nightly totals, of every live category or of one."""
+    totals = for_key(tables.product_rank_store(spark, data_dir), "category_code", category)
+    live = expiry.live_from_snapshot(totals, PRODUCT_RANKS, as_of)
+    return serving.top_products(live, PRODUCT_RANKS.score)
 
 
-def restore_user_store(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def restore_user_store(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild the store of running user scores from its log, honoring expiry."""
-    store = empty_warehouse(spark).user_scores
-    store.load(_live_user_scores(spark, data_dir, as_of))
+    store = ExpiringStore(spark, output_path(spark, "user_scores", out_dir), USER_SCORES)
+    store.load(expiry.live_from_log(tables.user_score_log(spark, data_dir), USER_SCORES, as_of))
     return store.read(as_of).drop("event_time", "batch_id")
 
 
-def latest_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_product_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Shrink the product score log to a snapshot of each product's last write."""
     latest = score_logs.last_product_writes(tables.product_score_log(spark, data_dir))
-    return save_table(latest, scratch_path(spark, "latest_product_scores")).read()
+    return stored(latest, "latest_product_scores", out_dir)
 
 
-def product_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_score_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild from the topic the product score log that one-minute triggers would have written."""
     log = score_logs.replayed_product_log(message_events(tables.topic_messages(spark, data_dir)))
-    return save_table(log, scratch_path(spark, "product_score_changes")).read()
+    return stored(log, "product_score_changes", out_dir)
 
 
 def expire_store_keys(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -84,14 +100,9 @@ def expire_store_keys(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
         ("product_yesterday", tables.product_rank_store, PRODUCT_RANKS),
     )
     expiries = [
-        expiry.key_expiries(read(spark, data_dir), layout.key, layout.lifetime, as_of).select(
+        expiry.key_expiries(read(spark, data_dir), layout, as_of).select(
             F.lit(name).alias("store"), "*"
         )
         for name, read, layout in stores
     ]
     return stack(*expiries)
-
-
-def _live_user_scores(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    log = tables.user_score_log(spark, data_dir)
-    return expiry.live_from_log(log, "user_id", "category_code", "total_score", RUNNING_LIFETIME, as_of)

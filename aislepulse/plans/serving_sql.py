@@ -47,6 +47,14 @@ WITH live AS ({_live("product_score_log", "category_code", "product_id", "pop_sc
 {top_products("(SELECT *, pop_score AS score FROM live)")}
 """
 
+YESTERDAY_TOP_PRODUCTS = f"""
+WITH live AS (
+    SELECT *, daily_score AS score FROM product_rank_store WHERE written_at <= {AS_OF}
+    QUALIFY max(written_at) OVER (PARTITION BY category_code) > {AS_OF} - INTERVAL 48 HOURS
+)
+{top_products("live")}
+"""
+
 CATEGORY_MENU = f"""
 WITH moments AS (SELECT unnest([{AS_OF}, {AS_OF} + INTERVAL 48 HOURS]) AS as_of),
 live AS (
@@ -87,5 +95,5 @@ WITH writes (store, store_key, written_at, lifetime) AS (
 )
 SELECT store, store_key, max(written_at) AS last_write,
        last_write + to_hours(lifetime) AS expires_at, expires_at > {AS_OF} AS alive
-FROM writes GROUP BY store, store_key, lifetime
+FROM writes WHERE written_at <= {AS_OF} GROUP BY store, store_key, lifetime
 """

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislepulse.operators import audiences, graphs, journeys
+from aislepulse.operators import audiences, components, journeys
 from aislepulse.plans.context import AS_OF, RUN_DATE
 from aislepulse.sources import tables
 
@@ -14,7 +14,9 @@ def favorite_category_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.favorite_shifts(tables.lake_events(spark, data_dir))
 
 
-def personal_product_picks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def personal_product_picks(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Offer each user the top products of their top categories that they have not bought."""
     return audiences.personal_picks(tables.lake_events(spark, data_dir), run_date)
 
@@ -36,7 +38,7 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join accounts that share sessions into groups, such as a person or a household."""
-    return graphs.account_groups(tables.lake_events(spark, data_dir))
+    return components.account_groups(tables.lake_events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Queries that replay the archived topic through a streaming job and return what it stored."""
+"""Queries that drain the archived topic through a streaming job and return what it stored.
+
+A job whose result does not depend on the order of messages reads the archive where it lies. For
+the others, the archive is first replayed into a topic in its order of arrival.
+"""
 
 from collections.abc import Callable
 from datetime import UTC, date, datetime
@@ -12,9 +16,9 @@ from aislepulse.jobs.storefront import favorite_categories
 from aislepulse.operators.gate import closed_days
 from aislepulse.operators.relational import stack
 from aislepulse.plans.context import RUN_DATE, empty_warehouse, replay_pace, warehouse_with_lake
+from aislepulse.scratch import scratch_path
 from aislepulse.sources import tables
 from aislepulse.sources.topic import FileTopic, Topic
-from aislepulse.storage.scratch import scratch_path
 from aislepulse.storage.warehouse import Warehouse
 from aislepulse.streaming import application, incremental, windows
 from aislepulse.streaming.runner import LiveView, Pace
@@ -25,19 +29,24 @@ REPLAY_BATCHES = 3
 
 def stream_refined_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into the refined table, dropping repeats and late events."""
-    return _drain_sink(spark, data_dir, application.start_refined_events).lake.read()
+    warehouse = empty_warehouse(spark)
+    topic, pace = _replay(spark, data_dir)
+    application.start_refined_events(topic, warehouse, pace).awaitTermination()
+    return warehouse.lake.read()
 
 
 def stream_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's running score per category, in a keyed store and a log."""
     store = _drain_sink(spark, data_dir, application.start_user_scores).user_scores
-    return store.read(datetime.now(UTC)).select("user_id", "category_code", "total_score", "event_time")
+    scores = store.read(datetime.now(UTC))
+    return scores.select("user_id", "category_code", "total_score", "event_time")
 
 
 def stream_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each product's running score per category, in a keyed store and a log."""
     store = _drain_sink(spark, data_dir, application.start_product_scores).product_scores
-    return store.read(datetime.now(UTC)).select("category_code", "product_id", "pop_score", "event_time")
+    scores = store.read(datetime.now(UTC))
+    return scores.select("category_code", "product_id", "pop_score", "event_time")
 
 
 def stream_day_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +67,9 @@ def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
         "product": warehouse.product_scores.read(now).withColumnRenamed("pop_score", "score"),
     }
     rows = stack(*(content.withColumn("sink", F.lit(name)) for name, content in sinks.items()))
-    return rows.select("sink", "user_id", "category_code", "product_id", "event_type", "event_time", "score")
+    return rows.select(
+        "sink", "user_id", "category_code", "product_id", "event_type", "event_time", "score"
+    )
 
 
 def events_to_user_top3(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -101,7 +112,7 @@ def stream_expiring_user_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_lake_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the refined table commit by commit and keep daily product totals current."""
-    job = incremental.DailyProductTotals(warehouse_with_lake(spark, data_dir))
+    job = incremental.DailyProductTotals(warehouse_with_lake(tables.lake_events(spark, data_dir)))
     job.start(Pace(intake=1)).awaitTermination()
     return job.read()
 
@@ -116,7 +127,7 @@ def _drain_sink(
     spark: SparkSession, data_dir: str, start: Callable[[Topic, Warehouse, Pace], StreamingQuery]
 ) -> Warehouse:
     warehouse = empty_warehouse(spark)
-    topic, pace = _replay(spark, data_dir)
+    topic, pace = tables.archived_topic(spark, data_dir), replay_pace(spark, data_dir)
     start(topic, warehouse, pace).awaitTermination()
     return warehouse
 

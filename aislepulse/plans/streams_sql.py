@@ -15,6 +15,14 @@ punctual AS (
       AND event_time < received_at + INTERVAL 10 MINUTES
 )"""
 
+# The rows that the refined table may hold. It must hold one of each event with a copy not late.
+REFINED_COPIES = f"""
+WITH {MESSAGE_EVENTS}
+SELECT * EXCLUDE (partition_id, msg_offset, received_at),
+       event_time + INTERVAL 10 MINUTES <= max(event_time) OVER (ORDER BY received_at) AS is_late
+FROM message_events
+"""
+
 USER_SCORES = f"""
 WITH {MESSAGE_EVENTS}
 SELECT user_id, category_code, sum(event_weight)::BIGINT AS total_score,

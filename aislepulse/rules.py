@@ -14,7 +14,7 @@ DEFAULT_CATEGORY = "accessories"
 FALLBACK_CATEGORIES = ("electronics", "appliances")
 
 # Two messages describe the same event if they agree on these fields.
-EVENT_KEY = ("user_id", "event_time", "product_id", "event_type")
+EVENT_KEY = ("event_time", "user_id", "product_id", "event_type")
 
 # Hours at the start of each exported day that are published to the topic.
 PUBLISHED_HOURS = 3

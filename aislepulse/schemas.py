@@ -1,5 +1,7 @@
 """Layouts of the records and tables that the jobs exchange."""
 
+from aislepulse.rules import EVENT_KEY
+
 EXPORT_FIELDS = (
     "event_time",
     "event_type",
@@ -15,11 +17,12 @@ RAW_FIELDS = tuple(name for name in EXPORT_FIELDS if name not in ("brand", "pric
 REQUIRED_FIELDS = ("event_time", "event_type", "product_id", "category_id", "user_id")
 DATE_PARTS = ("year", "month", "day")
 REFINED_FIELDS = (*RAW_FIELDS, *DATE_PARTS, "event_weight")
+EVENT_DETAILS = tuple(name for name in REFINED_FIELDS if name not in EVENT_KEY)
 MESSAGE_ID = ("partition_id", "msg_offset")
 
 EXPORT_LINES = "file_name string, line_no bigint, line_text string"
+EXPORT_REJECTS = "file_name string, line_no bigint, reason string, line_text string"
 MESSAGES = "partition_id bigint, msg_offset bigint, received_at timestamp, payload binary"
-RAW_EVENT = ", ".join(f"{name} string" for name in RAW_FIELDS)
 REFINED_EVENTS = (
     "event_time timestamp, event_type string, product_id string, category_id string, "
     "category_code string, user_id string, user_session string, "

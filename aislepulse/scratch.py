@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislepulse.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,8 +35,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that later plans prune columns and know the size."""
+    """Like `checkpoint`, but as Parquet, so that later plans prune columns and know the size.
+
+    The files last until the application ends.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    path = Folder(spark, shared_folder(spark)).make_temporary("stage")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,36 +2,69 @@
 
 Files order their columns differently, and rejects are reported with their line number. Spark's CSV
 reader offers neither, so exports are read as numbered lines and matched to each file's own header.
+
+The headers are written out before that join. Spark then knows their size, and while they are small
+enough to broadcast, the lines are never shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislepulse.functions.text import csv_fields
+from aislepulse.functions.text import csv_field, csv_tokens, unquote
 from aislepulse.operators.relational import join_on, with_costly_column
 from aislepulse.schemas import EXPORT_FIELDS
-from aislepulse.storage.scratch import materialize
+from aislepulse.scratch import materialize
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the gzip and plain CSV files below a folder, as text columns."""
-    fields = [F.col("record")[name].alias(name) for name in EXPORT_FIELDS]
-    return read_records(spark, folder).select("file_name", *fields)
+    return read_records(spark, folder).select("file_name", *EXPORT_FIELDS)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `parse_records`, for the files below a folder."""
-    lines = read_lines(spark, folder)
-    return _match_to_headers(lines, lines.where(F.col("line_no") == 1))
+    """Like `parse_records`, for the files below a folder. Their lines are numbered from 1."""
+    lines = _land_lines(spark, folder)
+    blocks_so_far = Window.partitionBy("file_name").orderBy("block")
+    blocks = (
+        lines.groupBy("file_name", "block")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("row").alias("last_row"),
+            F.min_by("line_text", "row").alias("first_line"),
+        )
+        .select(
+            "file_name",
+            "block",
+            (F.sum("lines").over(blocks_so_far) - F.col("last_row")).alias("shift"),
+            F.first("first_line").over(blocks_so_far).alias("header"),
+        )
+    )
+    headed = join_on(lines, materialize(_with_layout(blocks)), ["file_name", "block"])
+    numbered = headed.withColumn("line_no", F.col("row") + F.col("shift"))
+    return _split(numbered.where(F.col("line_no") > 1))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line below a folder, as `file_name` (its path), `line_no` (from 1) and `line_text`.
+def parse_records(lines: DataFrame) -> DataFrame:
+    """The non-empty lines after each file's first, split into fields.
+
+    Each known field becomes a text column, and `record` maps all names in the header to their
+    text. An empty field is '', a field missing from the line or the header is null, and surplus
+    fields are ignored. Of two columns with one name, the later counts.
+    """
+    headers = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("header")
+    )
+    headed = join_on(lines, materialize(_with_layout(headers)), ["file_name"])
+    return _split(headed.where(F.col("line_no") > F.col("header_line")))
+
+
+def _land_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line below a folder, with a `row` that counts up inside each `block` of its file.
 
     A gzip file can only be read by one task, so that task does nothing but land its lines as
     Parquet. All later work is spread evenly, whatever the sizes of the files.
     """
-    landed = materialize(
+    return materialize(
         spark.read.text(folder, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -39,39 +72,31 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    blocks = landed.groupBy("file_name", "block").agg(
-        F.count("*").alias("lines"), F.max("row").alias("last_row")
-    )
-    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line - F.col("last_row")).alias("shift"))
-    return join_on(landed, shifts, ["file_name", "block"]).select(
-        "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
-    )
-
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """The non-empty lines after each file's first, with a `record` that maps header names to text.
 
-    An empty field is '', a field missing from a short line is null, and surplus fields are
-    ignored. Of two columns with one name, the later counts.
-    """
-    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return _match_to_headers(lines, lines.join(first_lines, ["file_name", "line_no"], "semi"))
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Replace a `header` line by the `indexes` of all its names and of the `known` fields."""
+    header = F.col("header")
 
+    def last_index(name: Column) -> Column:
+        return (F.size(header) - F.array_position(F.reverse(header), name)).cast("int")
 
-def _match_to_headers(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
-    header = F.col("header")
     names = F.array_distinct(header)
-    last_index = F.transform(names, lambda name: F.size(header) - F.array_position(F.reverse(header), name))
-    headers = header_lines.withColumn("header", csv_fields(F.col("line_text"))).select(
-        "file_name",
-        F.col("line_no").alias("header_line"),
-        names.alias("names"),
-        last_index.cast("array<int>").alias("indexes"),
+    known = [F.col("indexes")[name].alias(name) for name in EXPORT_FIELDS]
+    return (
+        with_costly_column(files, "header", F.transform(csv_tokens(header), unquote))
+        .withColumn("indexes", F.map_from_arrays(names, F.transform(names, last_index)))
+        .withColumn("known", F.struct(*known))
+        .drop("header")
     )
-    body = join_on(lines.where(F.col("line_text") != ""), headers, ["file_name"]).where(
-        F.col("line_no") != F.col("header_line")
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    text, tokens = F.col("line_text"), F.col("tokens")
+    return with_costly_column(lines.where(text != ""), "tokens", csv_tokens(text)).select(
+        "file_name",
+        "line_no",
+        "line_text",
+        *(csv_field(tokens, F.col("known")[name]).alias(name) for name in EXPORT_FIELDS),
+        F.transform_values("indexes", lambda _, index: csv_field(tokens, index)).alias("record"),
     )
-    split = with_costly_column(body, "fields", csv_fields(F.col("line_text")))
-    record = F.map_from_arrays("names", F.transform("indexes", lambda index: F.get("fields", index)))
-    return with_costly_column(split, "record", record).select(*lines.columns, "record")

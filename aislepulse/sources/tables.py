@@ -1,9 +1,14 @@
-"""Parquet extracts of the shop's systems, laid out as `<data_dir>/<table>.parquet`."""
+"""Parquet extracts of the shop's systems, laid out as `<data_dir>/<table>.parquet`.
+
+For the refined events and the two score logs, `data_dir` may also be the root of a warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislepulse import schemas
-from aislepulse.storage.folder import Folder
+from aislepulse.folder import Folder
+from aislepulse.sources.topic import FileTopic
+from aislepulse.storage.table import is_table, open_table
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +21,12 @@ def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "topic_messages", schemas.MESSAGES)
 
 
+def archived_topic(spark: SparkSession, data_dir: str) -> FileTopic:
+    """The archive as a topic to stream from where it lies, file by file in no particular order."""
+    # A file stream refuses the path of a single file, but takes a pattern that matches just that.
+    return FileTopic(spark, f"{data_dir}/{{topic_messages.parquet}}")
+
+
 def lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refined events."""
     return _read(spark, data_dir, "lake_events", schemas.REFINED_EVENTS)
@@ -48,8 +59,10 @@ def status_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_of(spark: SparkSession, data_dir: str, table: str) -> int:
     """The bytes that a table takes on disk."""
-    return Folder(spark, data_dir).size(f"{table}.parquet")
+    return Folder(spark, data_dir).usage(f"{table}.parquet").size
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
+    if is_table(spark, f"{data_dir}/{table}"):
+        return open_table(spark, f"{data_dir}/{table}").read()
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")

@@ -12,8 +12,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislepulse.schemas import MESSAGE_ID, MESSAGES
-from aislepulse.storage.folder import Entry, Folder
+from aislepulse.folder import Entry, Folder
+from aislepulse.schemas import MESSAGES, MESSAGE_ID
 
 _TASK_AND_FILE_NUMBER = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
@@ -73,7 +73,10 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 class FileTopic:
-    """A topic kept as Parquet files in a folder, whose intake is counted in files."""
+    """A topic kept as Parquet files in a folder, whose intake is counted in files.
+
+    Each call to `publish` numbers its messages anew and gives them all one `received_at`.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -112,7 +115,9 @@ class FileTopic:
         return self.spark.readStream.schema(MESSAGES).options(**limit).parquet(self.folder.path)
 
 
-def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> Topic:
     """The topic at `kafka://<servers>/<name>`, or else in the folder at `address`."""
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")

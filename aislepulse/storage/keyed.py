@@ -7,14 +7,14 @@ a stream keeps running. Each table has one writer at a time.
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislepulse.layouts import StoreLayout
 from aislepulse.operators.expiry import alive, apply_writes, with_renewal
-from aislepulse.operators.relational import join_on, last_per_key
+from aislepulse.operators.relational import for_key, join_on, last_per_key, persisted, stack
 from aislepulse.storage.table import Batch, Partition, Table, partition_of
 
 MAX_REVISIONS = 24
@@ -54,18 +54,11 @@ class KeyedTable:
         return last_per_key(revisions, self.keys, ["revision"])
 
 
-@dataclass(frozen=True)
-class StoreLayout:
-    """A store maps each `key` to its `member`s. Its schema includes `written_at`."""
-
-    schema: str
-    key: str
-    member: str
-    lifetime: timedelta
-
-
 class ExpiringStore:
-    """A keyed store in which any write renews a key, and a lapsed key loses all its members."""
+    """A keyed store in which any write renews a key, and a lapsed key loses all its members.
+
+    On disk it is at most one 'snapshot' of all entries, plus the 'changes' upserted since.
+    """
 
     def __init__(
         self,
@@ -74,38 +67,46 @@ class ExpiringStore:
         layout: StoreLayout,
         max_revisions: int = MAX_REVISIONS,
     ):
-        schema = f"{layout.schema}, renewed_at timestamp, revision bigint"
-        self.revisions = Table(spark, path, schema)
+        schema = f"{layout.schema}, renewed_at timestamp, revision bigint, kind string"
+        self.revisions = Table(spark, path, schema, partition_by=["kind"])
         self.layout = layout
         self.max_revisions = max_revisions
         self._purged_at: datetime | None = None
 
-    def read(self, now: datetime) -> DataFrame:
-        """The entries of the keys that are alive at `now`, each with its key's `expires_at`."""
-        manifest = self.revisions.manifest()
-        rows = self.revisions.read_folders(manifest.folders)
-        if manifest.appended or len(manifest.folders) > 1:
-            rows = self._fold(rows)
-        return alive(rows, self.layout.lifetime, now).drop("renewed_at", "revision")
+    def read(self, now: datetime, key: str | None = None) -> DataFrame:
+        """The entries of one key or of all that are alive at `now`, with the key's `expires_at`."""
+        return self._live(self.revisions.folders(), now, key).drop("renewed_at", "revision")
 
     def entries_of(self, keys: DataFrame) -> DataFrame:
         """The entries that some keys had after their last write, whose time is `renewed_at`."""
-        return self._fold(join_on(self.revisions.read(), keys, [self.layout.key], "semi"))
+        writes = join_on(self.revisions.read().drop("kind"), keys, [self.layout.key], "semi")
+        return apply_writes(writes, self.layout)
 
     def load(self, entries: DataFrame) -> None:
         """Replace the content by a snapshot, in which one key's entries may differ in age."""
-        table = self.revisions
-        table.overwrite(_as_next_revision(with_renewal(entries, self.layout.key), table))
+        with persisted(entries):
+            self._replace(self.revisions.folders(), with_renewal(entries, self.layout.key))
 
     def upsert(self, entries: DataFrame, batch: Batch | None = None) -> None:
-        """Insert or replace entries in order of `written_at`, renewing their keys."""
-        writes = entries.withColumn("renewed_at", F.col("written_at"))
-        self.revisions.append(_as_next_revision(writes, self.revisions), batch)
+        """Insert or replace entries in order of `written_at`, writing nothing but them."""
+        changes = entries.withColumns({"renewed_at": F.col("written_at"), "kind": F.lit("changes")})
+        self.revisions.append(_as_next_revision(changes, self.revisions), batch)
+
+    def merge(self, entries: DataFrame, now: datetime) -> None:
+        """Purge, and upsert entries as written `now`, in one step that writes a new snapshot."""
+        layout, folders = self.layout, self.revisions.folders()
+        fresh = entries.withColumn("written_at", F.lit(now))
+        if not folders:
+            self._replace(folders, fresh.withColumn("renewed_at", F.lit(now)))
+            return
+        kept = join_on(self._live(folders, now).drop("renewed_at"), fresh, layout.entry, "anti")
+        with persisted(stack(kept, fresh)) as merged:
+            self._replace(folders, with_renewal(merged, layout.key))
 
     def purge(self, now: datetime) -> None:
         """Fold all revisions into one and leave out the keys that have expired by `now`."""
-        table, lifetime = self.revisions, self.layout.lifetime
-        table.rewrite(table.folders(), lambda rows: alive(self._fold(rows), lifetime, now))
+        folders = self.revisions.folders()
+        self._replace(folders, self._live(folders, now))
 
     def purge_if_due(self, now: datetime) -> None:
         """Purge once per lifetime, and whenever more than `max_revisions` have piled up."""
@@ -115,9 +116,15 @@ class ExpiringStore:
             self.purge(now)
             self._purged_at = now
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        layout = self.layout
-        return apply_writes(rows, layout.key, layout.member, layout.lifetime)
+    def _live(self, folders: Sequence[str], now: datetime, key: str | None = None) -> DataFrame:
+        rows = for_key(self.revisions.read_folders(folders).drop("kind"), self.layout.key, key)
+        if "kind=changes" in map(partition_of, folders):
+            rows = apply_writes(rows, self.layout)
+        return alive(rows, self.layout.lifetime, now)
+
+    def _replace(self, folders: Sequence[str], renewed: DataFrame) -> None:
+        table, snapshot = self.revisions, renewed.withColumn("kind", F.lit("snapshot"))
+        table.commit(table.stage(_as_next_revision(snapshot, table)), replaced=folders)
 
 
 def _as_next_revision(rows: DataFrame, table: Table) -> DataFrame:

@@ -1,25 +1,14 @@
 """The refined table: one row per event, partitioned by the UTC date of its time."""
 
-import math
 from collections.abc import Iterable
 from datetime import date
 from itertools import batched
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislepulse.functions.times import date_parts
 from aislepulse.schemas import DATE_PARTS, REFINED_EVENTS
-from aislepulse.storage.table import Partition, Table
-
-TARGET_FILE_BYTES = 256 * 1024**2
-
-
-class Compaction(NamedTuple):
-    """How many files a day had before and after it was compacted."""
-
-    files_before: int
-    files_after: int
+from aislepulse.storage.table import Compaction, Partition, Table
 
 
 class Lake(Table):
@@ -42,17 +31,9 @@ class Lake(Table):
         for folders in batched(staged, days_per_commit):
             self.commit(folders)
 
-    def compact(self, day: date, file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-        """Merge a day's files into as few as its size allows, without changing a row."""
-        folders = self.folders([_partition(day)])
-        sizes = self._file_sizes(folders)
-        needed = math.ceil(sum(sizes) / file_bytes)
-        if len(sizes) > needed:
-            self.rewrite(folders, lambda events: events.coalesce(needed))
-        return Compaction(len(sizes), len(self._file_sizes(self.folders([_partition(day)]))))
-
-    def _file_sizes(self, folders: list[str]) -> list[int]:
-        return [file.size for folder in folders for file in self.root.glob(f"{folder}/*.parquet")]
+    def compact_day(self, day: date) -> Compaction:
+        """Merge the small files that a stream has left in one day's partition."""
+        return self.compact(_partition(day))
 
 
 def clustered_by_day(events: DataFrame) -> DataFrame:

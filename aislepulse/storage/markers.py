@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislepulse.folder import Folder
 from aislepulse.functions.events import day_closed_by
 from aislepulse.rules import MARKER_KEY
 from aislepulse.schemas import STATUS_OBJECTS
-from aislepulse.storage.folder import Folder
 
 log = logging.getLogger(__name__)
 

@@ -1,12 +1,15 @@
 """Parquet tables whose changes appear all at once.
 
-Spark writes every change to a new folder, `write=<id>/<partition>/`. A numbered manifest then
-names the folders that make up the table. Readers go by the newest manifest, so a job that stops
-midway changes nothing, and a rewrite can run next to an appending stream. Nothing is deleted.
-Like Spark's own streaming checkpoints, this needs a file system with an atomic rename.
+Spark's own overwrite deletes a partition before the new files are in place: readers can miss rows,
+and a stream's appends are lost. So Spark writes every change to a new folder,
+`write=<id>/<partition>/`, and a numbered manifest then names the folders that make up the table.
+A job that stops midway changes nothing, and a rewrite can run next to an appending stream.
+
+Nothing is deleted. Like Spark's streaming checkpoints, this needs an atomic rename.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -16,10 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from aislepulse.storage.folder import Folder
+from aislepulse.folder import Folder
+
+TARGET_FILE_BYTES = 256 * 1024**2
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The manifest is what marks a write as finished, so its folder holds data files only.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # Values of the partition columns: whole numbers, dates, plain words or nulls.
 Partition = tuple
 
@@ -31,15 +39,30 @@ class Batch(NamedTuple):
     number: int
 
 
+class Compaction(NamedTuple):
+    """How many small files were merged, and into how many."""
+
+    files_merged: int = 0
+    files_written: int = 0
+
+
 class ConflictError(RuntimeError):
     """Another job replaced the same folders first. The table is intact; run the job again."""
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table."""
+    """One version of a table.
+
+    Attributes:
+        folders: all folders that hold its rows.
+        appended: those that this version added, if it replaced none.
+        last_batches: the number of each writer's latest batch.
+    """
 
     version: int = 0
+    schema: dict = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
@@ -74,7 +97,7 @@ class Table:
             else:
                 stride //= 2
         if version > self._newest.version:
-            self._newest = Manifest(**json.loads(self.root.read_text(_manifest_name(version))))
+            self._newest = _read_manifest(self.root, version)
         return self._newest
 
     def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
@@ -134,11 +157,26 @@ class Table:
         if not self.manifest().holds(batch):
             self.commit(self.stage(change(self.read_folders(folders))), folders, batch)
 
+    def compact(self, partition: Partition = (), file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+        """Merge a partition's small files into files of about `file_bytes`, changing no row.
+
+        Folders whose files are half that size already stay, so a few late rows cost little.
+        """
+        usages = {name: self.root.usage(name) for name in self.folders([partition])}
+        small = {name: use for name, use in usages.items() if use.size < use.files * file_bytes / 2}
+        files = sum(use.files for use in small.values())
+        needed = math.ceil(sum(use.size for use in small.values()) / file_bytes)
+        if files <= needed:
+            return Compaction()
+        merged = self.stage(self.read_folders(list(small)).coalesce(needed))
+        self.commit(merged, small)
+        return Compaction(files, sum(self.root.usage(name).files for name in merged))
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader sees them yet, and return the new folders."""
         name = f"write={uuid.uuid4().hex}"
         writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-        writer.parquet(self.root.child(name))
+        writer.options(**_WRITE_OPTIONS).parquet(self.root.child(name))
         return self._list(name)
 
     def commit(
@@ -151,6 +189,8 @@ class Table:
                 raise ConflictError(f"{self.root.path} was rewritten by another job")
             following = Manifest(
                 version=current.version + 1,
+                schema=self.schema.jsonValue(),
+                partition_by=list(self.partition_by),
                 folders=[*(kept for kept in current.folders if kept not in replaced), *staged],
                 appended=[] if replaced else list(staged),
                 last_batches=current.last_batches | dict([batch] if batch else []),
@@ -175,6 +215,19 @@ def partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at a path."""
+    return Folder(spark, path).exists(_manifest_name(1))
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """A table that has been written, with the columns and partitions that it was created with."""
+    if not is_table(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
+    first = _read_manifest(Folder(spark, path), 1)
+    return Table(spark, path, StructType.fromJson(first.schema), first.partition_by)
+
+
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
     """Store a result, replacing what an earlier run wrote for the same partitions."""
     table = Table(rows.sparkSession, path, rows.schema, partition_by)
@@ -182,5 +235,9 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return table
 
 
+def _read_manifest(root: Folder, version: int) -> Manifest:
+    return Manifest(**json.loads(root.read_text(_manifest_name(version))))
+
+
 def _manifest_name(version: int) -> str:
     return f"manifests/{version:012d}.json"

@@ -2,20 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-from aislepulse import schemas
-from aislepulse.rules import NIGHTLY_LIFETIME, RUNNING_LIFETIME
-from aislepulse.storage.keyed import ExpiringStore, StoreLayout
+from aislepulse.layouts import PRODUCT_RANKS, PRODUCT_SCORES, USER_HISTORY, USER_SCORES
+from aislepulse.storage.cache import ScoreCache
+from aislepulse.storage.keyed import ExpiringStore
 from aislepulse.storage.lake import Lake
 from aislepulse.storage.markers import DayMarkers
 from aislepulse.storage.table import Table
 
-USER_SCORES = StoreLayout(schemas.USER_SCORE_LOG, "user_id", "category_code", RUNNING_LIFETIME)
-PRODUCT_SCORES = StoreLayout(
-    schemas.PRODUCT_SCORE_LOG, "category_code", "product_id", RUNNING_LIFETIME
-)
-USER_HISTORY = StoreLayout(schemas.USER_HISTORY, "user_id", "category_code", NIGHTLY_LIFETIME)
-PRODUCT_RANKS = StoreLayout(schemas.PRODUCT_RANKS, "category_code", "product_id", NIGHTLY_LIFETIME)
-
 
 class Warehouse:
     """The shop's tables, stores, markers and stream progress.
@@ -26,12 +19,14 @@ class Warehouse:
         user_scores, product_scores: running scores, kept by the stream.
         user_score_log, product_score_log: every running score ever written.
         user_history, product_ranks: decayed preferences and one-day totals, kept nightly.
+        cache: if given, the jobs also send it what they write to the four stores.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, cache: ScoreCache | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.lake = Lake(spark, self.path("refined_events"))
+        self.cache = cache
+        self.lake = Lake(spark, self.path("lake_events"))
         self.markers = DayMarkers(spark, self.root)
         self.user_scores = ExpiringStore(spark, self.path("user_scores"), USER_SCORES)
         self.product_scores = ExpiringStore(spark, self.path("product_scores"), PRODUCT_SCORES)
@@ -40,6 +35,16 @@ class Warehouse:
         self.user_history = ExpiringStore(spark, self.path("user_history"), USER_HISTORY)
         self.product_ranks = ExpiringStore(spark, self.path("product_ranks"), PRODUCT_RANKS)
 
+    @property
+    def running_stores(self) -> tuple[ExpiringStore, ...]:
+        """The stores that the stream keeps."""
+        return self.user_scores, self.product_scores
+
+    @property
+    def nightly_stores(self) -> tuple[ExpiringStore, ...]:
+        """The stores that the nightly job keeps."""
+        return self.user_history, self.product_ranks
+
     def path(self, name: str) -> str:
         """Where the table of that name lies."""
         return f"{self.root}/{name}"

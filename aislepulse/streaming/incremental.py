@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from aislepulse.functions.events import event_day, is_timed, is_type, time_of
 from aislepulse.functions.text import filled
 from aislepulse.functions.times import HOUR, later_by
+from aislepulse.layouts import StoreLayout
 from aislepulse.operators.expiry import since_fresh_start
 from aislepulse.operators.refine import message_events, punctual
-from aislepulse.operators.relational import stack
+from aislepulse.operators.relational import persisted, stack
 from aislepulse.operators.timelines import accumulate
 from aislepulse.rules import ALLOWED_LATENESS, RUNNING_LIFETIME
 from aislepulse.sources.topic import Topic
-from aislepulse.storage.keyed import ExpiringStore, StoreLayout
+from aislepulse.storage.keyed import ExpiringStore
 from aislepulse.storage.table import Batch, Table
 from aislepulse.storage.warehouse import Warehouse
 from aislepulse.streaming.runner import Pace, start_stream
@@ -95,12 +96,11 @@ class ExpiringUserScores:
 
     def __init__(self, warehouse: Warehouse, lifetime: timedelta = RUNNING_LIFETIME):
         schema = "user_id string, category_code string, total_score bigint, written_at timestamp"
-        self.lifetime = lifetime
         self.progress_path = warehouse.progress_path("expiring_user_scores")
         self.store = ExpiringStore(
             warehouse.spark,
             warehouse.path("expiring_user_scores"),
-            StoreLayout(schema, "user_id", "category_code", lifetime),
+            StoreLayout(schema, "user_id", "category_code", "total_score", lifetime),
         )
 
     def start(self, topic: Topic, pace: Pace) -> StreamingQuery:
@@ -115,17 +115,18 @@ class ExpiringUserScores:
 
     def read(self) -> DataFrame:
         """The scores that are remembered at the arrival of the newest message."""
-        return self.store.read(_newest(self.store.revisions.read(), "written_at")).drop("written_at")
+        now = _newest(self.store.revisions.read(), "written_at")
+        return self.store.read(now).drop("written_at")
 
     def _merge(self, increments: DataFrame, batch: Batch) -> None:
-        stored = self.store.entries_of(increments.select("user_id").distinct())
-        parts = stack(stored, increments).withColumn("revision", F.lit(0))
-        totals = (
-            since_fresh_start(parts, parts, "user_id", self.lifetime)
-            .groupBy("user_id", "category_code")
-            .agg(F.sum("total_score").alias("total_score"), F.max("renewed_at").alias("written_at"))
-        )
-        self.store.upsert(totals, batch)
+        users = increments.select("user_id").distinct()
+        with persisted(self.store.entries_of(users)) as stored:
+            parts = stack(stored, increments).withColumn("revision", F.lit(0))
+            remembered = since_fresh_start(parts, parts, self.store.layout)
+            totals = remembered.groupBy("user_id", "category_code").agg(
+                F.sum("total_score").alias("total_score"), F.max("renewed_at").alias("written_at")
+            )
+            self.store.upsert(totals, batch)
         self.store.purge_if_due(_newest(increments, "renewed_at"))
 
 
@@ -149,7 +150,8 @@ class DailyProductTotals:
 
     def start(self, pace: Pace) -> StreamingQuery:
         """Merge new rows into the totals of their days. The intake is counted in lake commits."""
-        return start_stream(self.lake.appended_folders(pace.intake), self._merge, self.progress_path, pace)
+        appended = self.lake.appended_folders(pace.intake)
+        return start_stream(appended, self._merge, self.progress_path, pace)
 
     def read(self) -> DataFrame:
         """The totals of all days."""

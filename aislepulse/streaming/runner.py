@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aislepulse.folder import Folder
 from aislepulse.functions.times import interval_text
+from aislepulse.operators.relational import persisted
 from aislepulse.session import temporary_settings
 from aislepulse.sources.topic import Topic
-from aislepulse.storage.folder import Folder
 from aislepulse.storage.table import Batch
 
 log = logging.getLogger(__name__)
@@ -84,29 +85,20 @@ def start_stream(
 
     def handle(batch_rows: DataFrame, number: int) -> None:
         nonlocal may_be_repeat
-        batch_rows.persist()
-        try:
+        with persisted(batch_rows):
             if may_be_repeat:
                 # Spark saves a batch's state only if it is computed, and `write` may skip it.
                 batch_rows.count()
                 may_be_repeat = False
             write(batch_rows, Batch(writer, number))
-            log.info("%s: wrote batch %d", progress_path, number)
-        finally:
-            batch_rows.unpersist()
+        log.info("%s: wrote batch %d", progress_path, number)
 
-    settings = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if progress.is_local else {})
-    if output_mode == "update":
-        # A batch without input would emit nothing; the next one with input evicts the state.
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    if pace.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     stream = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
     if pace.interval is None:
         stream = stream.trigger(availableNow=True)
     else:
         stream = stream.trigger(processingTime=interval_text(pace.interval))
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, _settings(spark, progress, pace, output_mode)):
         return stream.option("checkpointLocation", progress_path).start()
 
 
@@ -124,3 +116,17 @@ def dropped_as_late(stream: StreamingQuery) -> int:
         for progress in stream.recentProgress
         for operator in progress.stateOperators
     )
+
+
+def _settings(
+    spark: SparkSession, progress: Folder, pace: Pace, output_mode: str
+) -> dict[str, str]:
+    """What to start a stream with. Defaults give way to whatever the session sets itself."""
+    defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if progress.is_local else {})
+    if output_mode == "update":
+        # A batch without input would emit nothing; the next one with input evicts the state.
+        defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+    if pace.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
+    return settings

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aislepulse.folder import Folder
 from aislepulse.functions.events import is_type
 from aislepulse.functions.text import filled
 from aislepulse.functions.times import HOUR, MINUTE, interval_text, later_by, utc_day
@@ -18,7 +19,6 @@ from aislepulse.operators.refine import message_events, punctual
 from aislepulse.operators.scores import running_totals
 from aislepulse.rules import ALLOWED_LATENESS
 from aislepulse.sources.topic import Topic
-from aislepulse.storage.folder import Folder
 from aislepulse.storage.keyed import KeyedTable
 from aislepulse.storage.table import Batch, Table
 from aislepulse.storage.warehouse import Warehouse
@@ -35,13 +35,14 @@ class DailyUserScores:
             warehouse.path("daily_user_scores"),
             "event_day date, user_id string, category_code string, total_score bigint, "
             "event_time timestamp",
-            keys=["event_day", "user_id", "category_code"],
+            keys=["user_id", "category_code", "event_day"],
             partition_by=["event_day"],
         )
 
     def start(self, topic: Topic, pace: Pace) -> StreamingQuery:
         """Upsert the scores that each batch changes."""
-        totals = _per_day(_punctual_events(topic, pace), ["user_id", "category_code"], "total_score")
+        events = _punctual_events(topic, pace)
+        totals = _per_day(events, ["user_id", "category_code"], "total_score")
         return start_stream(totals, self.scores.upsert, self.progress_path, pace)
 
     def read(self) -> DataFrame:
@@ -58,7 +59,7 @@ class DailyTopProducts:
             warehouse.spark,
             warehouse.path("daily_product_scores"),
             "event_day date, category_code string, product_id string, score bigint",
-            keys=["event_day", "category_code", "product_id"],
+            keys=["product_id", "category_code", "event_day"],
             partition_by=["event_day"],
         )
         self.leaders = Table(
@@ -81,13 +82,16 @@ class DailyTopProducts:
     def _write(self, changed: DataFrame, batch: Batch) -> None:
         # A leader's score can fall and let an unchanged product in, so the whole day is ranked.
         self.scores.upsert(changed, batch)
-        self.leaders.overwrite(daily_leaders(self.scores.read(self.leaders.partitions_in(changed))))
+        days = self.leaders.partitions_in(changed)
+        self.leaders.overwrite(daily_leaders(self.scores.read(days)))
 
 
 class CategoryTrends:
     """Each category's activity in overlapping windows."""
 
-    def __init__(self, warehouse: Warehouse, length: timedelta = HOUR, step: timedelta = 10 * MINUTE):
+    def __init__(
+        self, warehouse: Warehouse, length: timedelta = HOUR, step: timedelta = 10 * MINUTE
+    ):
         self.length, self.step = length, step
         self.progress_path = warehouse.progress_path("category_trends")
         self.windows = KeyedTable(
@@ -95,7 +99,7 @@ class CategoryTrends:
             warehouse.path("category_trends"),
             "start_day date, window_start timestamp, category_code string, events bigint, "
             "purchases bigint, score bigint",
-            keys=["start_day", "window_start", "category_code"],
+            keys=["window_start", "category_code", "start_day"],
             partition_by=["start_day"],
         )
 
@@ -110,7 +114,8 @@ class CategoryTrends:
                 F.count_if(is_type("purchase")).alias("purchases"),
                 F.sum("event_weight").alias("score"),
             )
-            .withColumns({"window_start": F.col("window.start"), "start_day": utc_day("window.start")})
+            .withColumn("window_start", F.col("window.start"))
+            .withColumn("start_day", utc_day("window_start"))
         )
         return start_stream(activity, self._write, self.progress_path, pace)
 

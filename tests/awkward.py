@@ -16,23 +16,25 @@ import pyarrow.parquet as pq
 from aislepulse import schemas
 from aislepulse.functions.times import DAY, HOUR, MICROSECOND, MINUTE
 from aislepulse.plans.context import AS_OF
-from tests.support import arrow_table, at
+from tests.support import arrow_table, at, event
 
 # The last two ids sort one way as UTF-8 and the other way as UTF-16.
 PRODUCTS = [None, "", "9", "10", "11", "2", "300", "41", "5", "6", "77", "8", "～", "\U0001f600"]
 USERS = [None, "", " ", *(f"u{number}" for number in range(12))]
 CATEGORIES = ["", " ", "toys", "Toys", "accessories", "a:b", "café", "문구"]
-CODES = [None, "", " ", ".a", "toys", "toys.cars", "toys..red", "Toys.x", "a:b.c.d.e", "café.", "문구"]
+CODES = [None, "", " ", ".a", "toys", "toys.cars", "toys..red", "Toys.x", "a:b.c.d", "é.", "문구"]
 TYPES = [None, "", "VIEW", "cart ", "remove_from_cart", *["view"] * 6, *["cart", "purchase"] * 3]
+PRICES = [None, "", "free", "-1", "1e3", "0.999", "7", "1.5", "19.99", "999999999.99"]
+FRACTIONS = [-0.5, 7.9, 0, -3]
 BROKEN_PAYLOADS = [None, b"", b"{}", b"[]", b"17", b"null", b"ping", b'[{"user_id": "u1"}]']
-BAD_TIMES = [None, "", "n/a", "1709431200", "03/03/2024 10:00", "2024-02-30 01:00:00 UTC", "12:00:00"]
+BAD_TIMES = [None, "", "n/a", "1709431200", "03/03/2024 10:00", "2024-02-30 01:00:00 UTC", "12:00"]
 
 # Sums of these land on, just before and just after the limits that the jobs use.
 STEPS = [MINUTE * minutes for minutes in (0, 0, 1, 10, 20, 30, 60, 120, 180)]
 NUDGES = [timedelta(0)] * 4 + [MICROSECOND, -MICROSECOND, timedelta(seconds=-1)]
 
 
-def write_tables(folder: Path, seed: int = 0) -> str:
+def write_tables(folder: Path, seed: int = 0, with_rows: bool = True) -> str:
     """Write all tables into a folder and return its path."""
     rng = random.Random(seed)
     tables = {
@@ -41,12 +43,12 @@ def write_tables(folder: Path, seed: int = 0) -> str:
         "lake_events": _lake_events(rng),
         "user_score_log": _log(rng, schemas.USER_SCORE_LOG, USERS, CATEGORIES),
         "product_score_log": _log(rng, schemas.PRODUCT_SCORE_LOG, CATEGORIES, PRODUCTS),
-        "user_history_store": _store(rng, schemas.USER_HISTORY, USERS, CATEGORIES, [-0.5, 7.9, 0, -3]),
+        "user_history_store": _store(rng, schemas.USER_HISTORY, USERS, CATEGORIES, FRACTIONS),
         "product_rank_store": _store(rng, schemas.PRODUCT_RANKS, CATEGORIES, PRODUCTS, [-3, 0, 4]),
         "status_objects": _status_objects(rng),
     }
     for name, table in tables.items():
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(table if with_rows else table.slice(0, 0), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -71,7 +73,7 @@ def _raw_event(rng: random.Random, event_time: str | None) -> dict:
         "category_id": rng.choice([None, "", *map(str, range(20))]),
         "category_code": rng.choice(CODES),
         "brand": rng.choice(["", " plain ", "a, b", 'say "hi"', "back\\slash", '"' * 9_000]),
-        "price": "1.50",
+        "price": rng.choice(PRICES),
         "user_id": _skewed(rng, USERS),
         "user_session": rng.choice([None, "", "s1", "s2"]),
     }
@@ -83,16 +85,20 @@ def _lake_events(rng: random.Random) -> pa.Table:
         time = _moment(rng, *rng.choice([("2024-02-04", 30), ("2024-02-27", 6)]))
         user, product = _skewed(rng, USERS), _skewed(rng, PRODUCTS)
         if number % 2:
-            user, product = f"rare{rng.randrange(150)}", rng.choice([product, str(rng.randrange(60))])
+            user = f"rare{rng.randrange(150)}"
+            product = rng.choice([product, str(rng.randrange(60))])
         if number % 25 == 0:
             user, time = "burst", at("2024-03-01 00:59:30") + rng.randrange(7) * MINUTE / 6
         if number % 40 == 1:
             time = None
         own_sessions = [f"{user}-{visit}" for visit in range(3)]
-        session = rng.choice([None, "", f"shared{rng.randrange(200)}", *own_sessions, *own_sessions])
+        session = rng.choice([None, "", f"shared{rng.randrange(200)}", *own_sessions * 2])
         parts = (time.year, time.month, time.day) if time else (None, None, None)
         ids = (product, rng.choice([None, "1"]), _skewed(rng, CATEGORIES), user, session)
         rows.append((time, rng.choice(TYPES), *ids, *parts, rng.choice([1, 1, 3, 10, -3, -7, 0])))
+    # Audiences that are alike on, above and below the limits of 3 users and a share of 0.4.
+    for size in (2, 3, 4, 10, 11):
+        rows += [event(None, product=f"kit{size}", user=f"fan{fan}") for fan in range(size)]
     return arrow_table(_with_repeats(rng, rows), schemas.REFINED_EVENTS)
 
 
@@ -103,14 +109,19 @@ def _messages(rng: random.Random) -> pa.Table:
         delays = [0, 0, 0, 0, 0, 9, -9, 10, -10, 30, 3_000]
         time = (received - rng.choice(delays) * MINUTE + rng.choice(NUDGES)).replace(tzinfo=None)
         spellings = [f"{time} UTC", f" {time} ", f"{time.isoformat()}Z", f"{time + 2 * HOUR}+02:00"]
-        event = _raw_event(rng, rng.choice([*spellings * 3, str(time.date()), rng.choice(BAD_TIMES)]))
+        spelling = rng.choice([*spellings * 3, str(time.date()), rng.choice(BAD_TIMES)])
+        fields = _raw_event(rng, spelling)
         if number % 4 == 0:
-            event["user_id"] = rng.randrange(40)
-        payload = json.dumps(event | {"nested": {"user_id": "x"}}, ensure_ascii=number % 2).encode()
+            fields["user_id"] = rng.randrange(40)
+        fields["nested"] = {"user_id": "x"}
+        payload = json.dumps(fields, ensure_ascii=number % 2).encode()
         if number % 15 == 0:
-            payload = rng.choice([payload[: rng.randrange(len(payload))], rng.choice(BROKEN_PAYLOADS)])
-        arrivals += [(received + rng.choice(STEPS) * copy, payload) for copy in range(1 + (number % 6 == 0))]
-    rows = [(offset % 3, offset // 3, *arrival) for offset, arrival in enumerate(arrivals)]
+            cut_off = payload[: rng.randrange(len(payload))]
+            payload = rng.choice([cut_off, rng.choice(BROKEN_PAYLOADS)])
+        arrivals.append((received, payload))
+        if number % 6 == 0:
+            arrivals.append((received + rng.choice(STEPS), payload))
+    rows = [(number % 3, number // 2, *arrival) for number, arrival in enumerate(arrivals)]
     return arrow_table(rows, schemas.MESSAGES)
 
 
@@ -118,11 +129,14 @@ def _export_lines(rng: random.Random) -> pa.Table:
     fields = list(schemas.EXPORT_FIELDS)
     headers = {
         "plain.csv": fields,
-        "turned round.csv.gz": fields[::-1],
+        "back to front.csv.gz": fields[::-1],
         "_narrow=1%.csv.gz": ["user_id", "coupon", "event_time", "event_type"],
         "timeless.csv": ["user_id", "Event_Time"],
     }
-    files = {"only header.csv": [",".join(fields)], "headless.csv": ["", "2024-01-22 00:00:00,view"]}
+    files = {
+        "only header.csv": [",".join(fields)],
+        "headless.csv": ["", "2024-01-22 00:00:00,view"],
+    }
     events = []
     for _ in range(80):
         time = _moment(rng, "2024-01-22", 3).replace(tzinfo=None, microsecond=0)
@@ -130,10 +144,10 @@ def _export_lines(rng: random.Random) -> pa.Table:
         events.append(_raw_event(rng, rng.choice([f"{time} UTC"] * 3 + [rng.choice(odd)])))
     for name, header in headers.items():
         lines = ["", " ", ",", ",".join(header)]
-        for event in rng.sample(events, 60):
-            values = [*map(event.get, header), "surplus"][: rng.choice([3, 9, 9, 9, 10])]
-            line = io.StringIO()
-            csv.writer(line, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(values)
+        for record in rng.sample(events, 60):
+            values = [*map(record.get, header), "surplus"][: rng.choice([3, 9, 9, 9, 10])]
+            line, quoting = io.StringIO(), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            csv.writer(line, quoting=quoting).writerow(values)
             lines.append(line.getvalue().removesuffix("\r\n"))
         files[name] = [",".join(header), *_with_repeats(rng, lines)]
     rows = [
@@ -145,7 +159,8 @@ def _export_lines(rng: random.Random) -> pa.Table:
 
 
 def _written_at(rng: random.Random):
-    return AS_OF - rng.choice([-60, -1, 0, 1, 24, 30, 48, 54, 72, 96, 100]) * HOUR + rng.choice(NUDGES)
+    hours_ago = rng.choice([-60, -1, 0, 1, 24, 30, 48, 54, 72, 96, 100])
+    return AS_OF - hours_ago * HOUR + rng.choice(NUDGES)
 
 
 def _log(rng: random.Random, schema: str, keys: list, members: list) -> pa.Table:
@@ -176,6 +191,7 @@ def _status_objects(rng: random.Random) -> pa.Table:
     days = [(AS_OF - age * DAY).date() for age in range(1, 31)]
     keys = ["status/", "status/streaming_done_2024-02-30.done", "status/streaming_done_null.done"]
     for day in days:
-        near_misses = [f"status/old/streaming_done_{day}.done", f"status/streaming_done_{day}.done\n"]
-        keys.append(rng.choice([f"status/streaming_done_{day}.done"] * 8 + near_misses))
+        marker = f"status/streaming_done_{day}.done"
+        near_misses = [marker.replace("status/", "status/old/"), f"{marker}\n"]
+        keys.append(rng.choice([marker] * 8 + near_misses))
     return arrow_table([(key, _written_at(rng)) for key in keys], schemas.STATUS_OBJECTS)

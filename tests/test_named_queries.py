@@ -7,6 +7,7 @@ from aislepulse.plans import (
     estimates_sql,
     ingestion,
     ingestion_sql,
+    models,
     nightly,
     nightly_sql,
     products,
@@ -20,7 +21,8 @@ from aislepulse.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from aislepulse.plans.registry import named_queries
+from tests.support import assert_matches_sql, rows_of
 
 STATEMENTS = {
     ingestion.export_rejects: ingestion_sql.EXPORT_REJECTS,
@@ -53,6 +55,7 @@ STATEMENTS = {
     serving.serve_preference_shares: serving_sql.PREFERENCE_SHARES,
     serving.serve_categories: serving_sql.CATEGORY_MENU,
     serving.serve_category_top5: serving_sql.CATEGORY_TOP_PRODUCTS,
+    serving.serve_yesterday_top5: serving_sql.YESTERDAY_TOP_PRODUCTS,
     serving.merge_history_today: serving_sql.MERGED_PREFERENCES,
     serving.restore_user_store: serving_sql.LIVE_USER_SCORES,
     serving.latest_product_scores: serving_sql.LATEST_PRODUCT_SCORES,
@@ -60,12 +63,17 @@ STATEMENTS = {
     serving.expire_store_keys: serving_sql.KEY_EXPIRIES,
     quality.lake_quality_by_day: quality_sql.DAILY_PROFILE,
     quality.robot_user_days: quality_sql.ROBOT_DAYS,
+    quality.robot_free_top5: quality_sql.LEADERS_WITHOUT_ROBOTS,
     quality.late_messages: quality_sql.LATE_MESSAGES,
+    quality.lateness_allowance_losses: quality_sql.LOSSES_BY_ALLOWANCE,
+    quality.topic_partition_health: quality_sql.PARTITION_HEALTH,
+    quality.score_log_runs: quality_sql.STREAM_RUNS,
     quality.duplicate_score_inflation: quality_sql.SCORE_INFLATION,
     quality.reweight_lake: quality_sql.WEIGHT_CHANGES,
     quality.repair_lake_duplicates: quality_sql.REPEATED_EVENTS,
     products.infer_missing_categories: products_sql.INFERRED_CATEGORIES,
     products.category_tree_scores: products_sql.CATEGORY_TREE_SCORES,
+    products.brand_revenue_by_day: products_sql.BRAND_REVENUE,
     products.product_category_history: products_sql.CATEGORY_PERIODS,
     products.daily_rank_moves: products_sql.RANK_MOVES,
     products.trending_products: products_sql.TRENDING_PRODUCTS,
@@ -98,6 +106,14 @@ MAIN_PATH = [
     serving.serve_category_top5,
 ]
 
+# Rows that exist whatever the input: one per date, menu entry, allowance or model term.
+FIXED_ROWS = {
+    nightly.closed_day_gate: 28,
+    serving.serve_categories: 4,
+    quality.lateness_allowance_losses: 7,
+    models.learn_event_weights: 5,
+}
+
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_matches_sql_on_awkward_rows(spark, awkward_dir, query):
@@ -107,3 +123,8 @@ def test_matches_sql_on_awkward_rows(spark, awkward_dir, query):
 @pytest.mark.parametrize("query", MAIN_PATH)
 def test_matches_sql_on_realistic_traffic(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), sample_dir, STATEMENTS[query])
+
+
+@pytest.mark.parametrize("query", named_queries().values())
+def test_takes_empty_tables(spark, empty_dir, query):
+    assert len(rows_of(query(spark, empty_dir))) == FIXED_ROWS.get(query, 0)
