@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import event_day, event_weight
-from aislepulse.operators.relational import join_on
+from aislepulse.functions.times import date_parts
+from aislepulse.operators.relational import BROADCAST_BYTES, bytes_in_memory, join_on, stack
 from aislepulse.rules import EVENT_KEY, EVENT_WEIGHTS
 from aislepulse.schemas import DATE_PARTS, EVENT_DETAILS
 from aislepulse.scratch import checkpoint, materialize
@@ -34,16 +35,37 @@ def reweight(lake: Lake, weights: Mapping[str, int] = EVENT_WEIGHTS) -> DataFram
     return changes.groupBy("event_day", "event_type").agg(*totals)
 
 
-def remove_repeats(lake: Lake) -> DataFrame:
+def remove_repeats(lake: Lake, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Keep one row of each event, and list the events that had more.
 
     `removed` counts an event's surplus rows; `conflicting` says that they differed in content.
+    The repeated events are found by their keys alone. While those are few enough to broadcast,
+    the other rows of their days are copied without a shuffle.
     """
     folders = lake.folders()
+    counts = lake.read_folders(folders).groupBy(*EVENT_KEY).count()
+    repeated = materialize(counts.where(F.col("count") > 1))
+    days = lake.partitions_in(repeated.withColumns(date_parts("event_time")))
+    # Folders that a stream has appended since the start were not counted, so they must stay.
+    affected = sorted(set(lake.folders(days)) & set(folders))
+
+    rows, passed_through = lake.read_folders(affected), []
+    (size,) = repeated.agg(bytes_in_memory("user_id", "product_id", "event_type")).first()
+    if size <= broadcast_bytes:
+        passed_through.append(join_on(rows, F.broadcast(repeated), EVENT_KEY, "anti"))
+        rows = join_on(rows, F.broadcast(repeated), EVENT_KEY, "semi")
+    merged = materialize(_merge_copies(rows))
+    if affected:
+        lake.commit(lake.stage(stack(*passed_through, clustered_by_day(merged))), affected)
+    return merged.where(F.col("removed") > 0).select(
+        "user_id", "event_time", "product_id", "event_type", "removed", "conflicting"
+    )
+
+
+def _merge_copies(rows: DataFrame) -> DataFrame:
     details = F.struct(*EVENT_DETAILS)
-    events = materialize(
-        lake.read_folders(folders)
-        .groupBy(*EVENT_KEY)
+    return (
+        rows.groupBy(*EVENT_KEY)
         .agg(
             F.min(details).alias("kept"),
             (F.count("*") - 1).alias("removed"),
@@ -51,13 +73,3 @@ def remove_repeats(lake: Lake) -> DataFrame:
         )
         .select(*EVENT_KEY, "kept.*", "removed", "conflicting")
     )
-    repeated = events.where(F.col("removed") > 0)
-    days = materialize(repeated.select(*DATE_PARTS).distinct())
-    # Folders that a stream has appended since the start were not read, so they must stay.
-    replaced = set(lake.folders(lake.partitions_in(days))) & set(folders)
-    if replaced:
-        repaired = clustered_by_day(join_on(events, days, DATE_PARTS, "semi"))
-        lake.commit(lake.stage(repaired), replaced)
-    return repeated.select(
-        "user_id", "event_time", "product_id", "event_type", "removed", "conflicting"
-    )

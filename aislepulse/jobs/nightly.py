@@ -16,6 +16,7 @@ from aislepulse.operators.gate import closed_days
 from aislepulse.operators.relational import persisted
 from aislepulse.rules import DECAY_FACTORS, NIGHTLY_DELAY
 from aislepulse.storage.keyed import ExpiringStore
+from aislepulse.storage.lake import UNTIMED
 from aislepulse.storage.table import Batch, Compaction
 from aislepulse.storage.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ class NightlyReport(NamedTuple):
 
 
 class CatchUpReport(NamedTuple):
-    """The dates that ran, that lack a marker, and that an earlier catch-up had already passed."""
+    """The dates that ran, that lack a marker, and that earlier runs had already passed."""
 
     ran: list[date]
     not_ready: list[date]
@@ -51,7 +52,7 @@ def input_days(first_run: date, last_run: date) -> list[date]:
 def run_nightly(warehouse: Warehouse, run_date: date, now: datetime) -> NightlyReport:
     """Score the days before `run_date` into both nightly stores, then compact `run_date` itself.
 
-    The score logs' small files are merged as well. Running a date again writes the same scores.
+    Running a date again writes the same scores.
     """
     events = warehouse.lake.read_days(input_days(run_date, run_date))
     preferences = store_preferences(events, warehouse.user_history, run_date, now)
@@ -59,6 +60,8 @@ def run_nightly(warehouse: Warehouse, run_date: date, now: datetime) -> NightlyR
     refresh_cache(warehouse, warehouse.nightly_stores, now)
 
     report = NightlyReport(preferences, product_totals, warehouse.lake.compact_day(run_date))
+    # The stream also adds to these with every batch, and no day's compaction covers them.
+    warehouse.lake.compact(UNTIMED)
     warehouse.user_score_log.compact()
     warehouse.product_score_log.compact()
     log.info("nightly run for %s: %s", run_date, report)
@@ -69,14 +72,14 @@ def store_preferences(
     events: DataFrame, store: ExpiringStore, run_date: date, now: datetime
 ) -> int:
     """Upsert the decayed preferences of a run date, and return how many there are."""
-    return _write(store, scores.decayed_preferences(events, run_date), now)
+    return _write(store, scores.decayed_preferences(events, run_date), run_date, now)
 
 
 def store_product_totals(
     events: DataFrame, store: ExpiringStore, run_date: date, now: datetime
 ) -> int:
     """Upsert the product totals of the day before a run date, and return how many there are."""
-    return _write(store, scores.previous_day_totals(events, run_date), now)
+    return _write(store, scores.previous_day_totals(events, run_date), run_date, now)
 
 
 def catch_up(
@@ -92,9 +95,9 @@ def catch_up(
     `events` and `status_objects` default to the warehouse's own lake and markers.
 
     Neighboring runs read the same days, so one pass scores many dates from a single scan and the
-    stores apply the writes in date order. Each store records the last date of a pass along with
-    its entries. A stopped catch-up resumes from there, and never goes back behind it, which would
-    replace newer scores by older ones.
+    stores apply the writes in date order. Each store records its newest run date along with its
+    entries. A catch-up resumes from there, and never goes back behind it, which would replace
+    newer scores by older ones.
     """
     if events is None:
         events = warehouse.lake.read_days(input_days(first, last))
@@ -104,19 +107,22 @@ def catch_up(
     report = _sort_dates(warehouse, status_objects, first, last)
     for day in report.not_ready:
         log.warning("%s is not closed; its nightly run is left out", day)
+    for day in report.passed:
+        log.info("%s is not scored, since the stores are that far already", day)
     for run_dates in batched(report.ran, dates_per_pass):
-        # Compaction goes first, since the stores' writes are what marks a pass as done.
-        for run_date in run_dates:
-            warehouse.lake.compact_day(run_date)
         _score_on_schedule(events, warehouse, run_dates)
         log.info("caught up to %s", run_dates[-1])
     refresh_cache(warehouse, warehouse.nightly_stores, due_at(last))
+    for day in report.passed + report.ran:
+        warehouse.lake.compact_day(day)
     return report
 
 
-def _write(store: ExpiringStore, entries: DataFrame, now: datetime) -> int:
+def _write(store: ExpiringStore, entries: DataFrame, run_date: date, now: datetime) -> int:
+    # A date that is run again must still be written, but does not move the progress.
+    is_rerun = store.revisions.manifest().holds(_progress(run_date))
     with persisted(entries.select(*store.layout.entry, store.layout.score)) as scored:
-        store.merge(scored, now)
+        store.merge(scored, now, None if is_rerun else _progress(run_date))
         return scored.count()
 
 

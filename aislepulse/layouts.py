@@ -25,6 +25,11 @@ class StoreLayout(NamedTuple):
         """The columns that identify an entry: the user or product, then the category."""
         return sorted([self.key, self.member], key=lambda name: name == "category_code")
 
+    @property
+    def has_small_keys(self) -> bool:
+        """Whether a key's members are top-level categories, of which a shop has only a few."""
+        return self.member == "category_code"
+
 
 USER_SCORES = StoreLayout(
     schemas.USER_SCORE_LOG, "user_id", "category_code", "total_score", RUNNING_LIFETIME

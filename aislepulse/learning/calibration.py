@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aislepulse.functions.events import event_day, is_timed, is_type
 from aislepulse.functions.text import filled
 from aislepulse.functions.times import DAY, on_days
+from aislepulse.operators.relational import small_table
 from aislepulse.operators.scores import daily_totals
 from aislepulse.rules import DECAY_FACTORS, EVENT_WEIGHTS
 
@@ -81,16 +82,9 @@ def fit_event_weights(events: DataFrame, last: date, horizon_days: int = 3) -> D
     if 0 < buyers.sum() < examples.sum():
         penalties = np.array([float(term != "intercept") for term in terms])
         coefficients = _fit_logistic(inputs, examples, buyers, penalties).tolist()
-    with_input = (examples @ inputs).tolist()
-    rows = [
-        F.struct(
-            F.lit(term).alias("term"),
-            F.lit(coefficient).cast("double").alias("coefficient"),
-            F.lit(count).cast("bigint").alias("examples"),
-        )
-        for term, coefficient, count in zip(terms, coefficients, with_input, strict=True)
-    ]
-    return events.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    rows = zip(terms, coefficients, (examples @ inputs).tolist(), strict=True)
+    schema = "term string, coefficient double, examples bigint"
+    return small_table(events.sparkSession, rows, schema)
 
 
 def _eliminated(row: int, column: int, pivot: int) -> Column:

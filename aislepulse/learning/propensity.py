@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aislepulse.functions.events import is_type
 from aislepulse.functions.text import filled
 from aislepulse.functions.times import DAY
+from aislepulse.operators.relational import small_table
 from aislepulse.scratch import checkpoint
 from aislepulse.storage.table import open_table, save_table
 
@@ -47,14 +48,13 @@ def train(events: DataFrame, cutoff: datetime) -> Model:
 
 
 def save(spark: SparkSession, model: Model, path: str) -> None:
-    """Store a model as a table of one row, replacing the one before."""
-    terms = [F.lit(value).alias(term) for term, value in model.items()]
-    save_table(spark.range(1, numPartitions=1).select(*terms), path)
+    """Store a model as a table of its terms, replacing the one before."""
+    save_table(small_table(spark, model.items(), "term string, weight double").coalesce(1), path)
 
 
 def load(spark: SparkSession, path: str) -> Model:
     """The model that was last saved at a path."""
-    return open_table(spark, path).read().first().asDict()
+    return dict(open_table(spark, path).read().collect())
 
 
 def predict(model: Model, events: DataFrame, cutoff: datetime) -> DataFrame:

@@ -95,7 +95,9 @@ class Recommender:
         starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ARRAY))
         run = F.sequence(start, F.least(start + _PLACES_PER_ARRAY - 1, last))
         places = users.withColumn("start", F.explode(starts)).withColumn("place", F.explode(run))
-        unseen = join_on(places, self.chart, ["place"]).join(self.interests, _PAIR, "anti")
+        # Spark sizes exploded rows as if they were not, so without a hint it might broadcast them.
+        offers = join_on(places, self.chart.hint("shuffle_hash"), ["place"])
+        unseen = offers.join(self.interests, _PAIR, "anti")
         return self._best(unseen.withColumn("affinity", -F.col("place").cast("double")))
 
     def _best(self, scored: DataFrame) -> DataFrame:

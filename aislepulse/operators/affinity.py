@@ -116,8 +116,8 @@ def _set_aside_largest(
         .groupBy("product_id")
         .agg(F.bit_or(bits[session].cast("bigint")).alias("mask"))
     )
-    others = members.where(~session.isin(aside))
-    return join_on(others, masks, ["product_id"], "left").fillna(0, "mask"), masks
+    others = join_on(members.where(~session.isin(aside)), masks, ["product_id"], "left")
+    return materialize(others.fillna(0, "mask")), masks
 
 
 def _with_greater_partners(members: DataFrame, group: Sequence[str]) -> DataFrame:

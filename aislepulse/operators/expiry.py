@@ -3,12 +3,15 @@
 A key is a user or a category, and its entries are the scores filed under it. Any write renews the
 whole key. Once a lifetime or more passes without one, the key loses all its entries, and a later
 write starts it afresh.
+
+A user has at most one entry per category, so a window can take all of them. A category can hold
+much of the catalog, so its lifetime is worked out apart from its entries and then joined to them.
 """
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.functions.times import later_by, period_number
@@ -21,41 +24,62 @@ def apply_writes(writes: DataFrame, layout: StoreLayout, ties: Sequence[str] = (
 
     Each entry comes with the `renewed_at` of its key's newest write.
     """
-    entries = last_per_key(writes, layout.entry, ["revision", "renewed_at", *ties])
-    return since_fresh_start(entries, writes, layout)
-
-
-def since_fresh_start(rows: DataFrame, writes: DataFrame, layout: StoreLayout) -> DataFrame:
-    """Those of `rows`, a part of `writes`, that were written after their key last lapsed.
-
-    Their `renewed_at` becomes that of the key's newest write.
+    order = ["revision", "renewed_at", *ties]
+    if layout.has_small_keys:
+        values = [*order, *(name for name in writes.columns if name not in (*layout.entry, *order))]
+        entries = (
+            current_life(writes, layout, layout.entry, F.max(F.struct(*values)).alias("last"))
+            .groupBy(*layout.entry, "key_renewed_at")
+            .agg(F.max("last").alias("last"))
+            .select("*", "last.*")
+        )
+    else:
+        entries = join_on(
+            last_per_key(writes, layout.entry, order).select("*", _period(layout)),
+            current_life(writes, layout, [layout.key]),
+            [layout.key, "revision", "period"],
+        )
+    return entries.withColumn("renewed_at", F.col("key_renewed_at")).select(*writes.columns)
+
+
+def current_life(
+    writes: DataFrame, layout: StoreLayout, group: Sequence[str], *measures: Column
+) -> DataFrame:
+    """The writes since each key last lapsed, as `measures` per `group`, `revision` and `period`.
+
+    `key_renewed_at` is the time of the key's newest write. A period is as long as a lifetime, so
+    no key can lapse inside one, and its first and last write tell all that matters. Even the
+    busiest key is thus down to a few rows before it reaches the window.
     """
-    key, lifetime = layout.key, layout.lifetime
-    # A key cannot lapse inside a period as long as its lifetime, so the first and last write of
-    # each period tell all that matters. Even the busiest key is down to a few rows by then.
-    stretch = F.struct("revision", period_number("renewed_at", lifetime).alias("period"))
-    stretches = writes.groupBy(key, stretch.alias("stretch")).agg(
-        F.min("renewed_at").alias("first_write"), F.max("renewed_at").alias("last_write")
-    )
-    earlier = Window.partitionBy(key).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    in_time = F.col("first_write") < later_by(F.max("last_write").over(earlier), lifetime)
-    lives = (
-        stretches.withColumn("fresh_start", F.when(in_time, None).otherwise(F.col("stretch")))
-        .groupBy(key)
-        .agg(F.max("fresh_start").alias("fresh_start"), F.max("last_write").alias("last_write"))
-    )
+    whole_key, order = Window.partitionBy(layout.key), ("revision", "first_write")
+    earlier = whole_key.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_time = F.col("first_write") < later_by(F.max("last_write").over(earlier), layout.lifetime)
+    start = F.struct(*order)
     return (
-        join_on(rows, lives, [key])
-        .where(stretch >= F.col("fresh_start"))
-        .withColumn("renewed_at", F.col("last_write"))
-        .select(*rows.columns)
+        writes.groupBy(*group, "revision", _period(layout))
+        .agg(
+            F.min("renewed_at").alias("first_write"),
+            F.max("renewed_at").alias("last_write"),
+            *measures,
+        )
+        .withColumn("fresh_start", F.when(in_time, None).otherwise(start))
+        .withColumns(
+            {
+                "fresh_start": F.max("fresh_start").over(whole_key),
+                "key_renewed_at": F.max("last_write").over(whole_key),
+            }
+        )
+        .where(start >= F.col("fresh_start"))
     )
 
 
-def with_renewal(entries: DataFrame, key: str) -> DataFrame:
+def with_renewal(entries: DataFrame, layout: StoreLayout) -> DataFrame:
     """Add `renewed_at`, the newest `written_at` among the entries of the same key."""
-    renewals = entries.groupBy(key).agg(F.max("written_at").alias("renewed_at"))
-    return join_on(entries, renewals, [key])
+    newest = F.max("written_at")
+    if layout.has_small_keys:
+        return entries.withColumn("renewed_at", newest.over(Window.partitionBy(layout.key)))
+    renewals = entries.groupBy(layout.key).agg(newest.alias("renewed_at"))
+    return join_on(entries, renewals, [layout.key])
 
 
 def alive(entries: DataFrame, lifetime: timedelta, now: datetime) -> DataFrame:
@@ -66,7 +90,7 @@ def alive(entries: DataFrame, lifetime: timedelta, now: datetime) -> DataFrame:
 
 def live_from_snapshot(entries: DataFrame, layout: StoreLayout, as_of: datetime) -> DataFrame:
     """The entries of a store snapshot that are alive at `as_of`; later writes are ignored."""
-    renewed = with_renewal(_written_by(entries, as_of), layout.key)
+    renewed = with_renewal(_written_by(entries, as_of), layout)
     return alive(renewed, layout.lifetime, as_of).drop("renewed_at")
 
 
@@ -93,5 +117,9 @@ def key_expiries(writes: DataFrame, layout: StoreLayout, as_of: datetime) -> Dat
     )
 
 
+def _period(layout: StoreLayout) -> Column:
+    return period_number("renewed_at", layout.lifetime).alias("period")
+
+
 def _written_by(writes: DataFrame, as_of: datetime) -> DataFrame:
     return writes.where(F.col("written_at") <= as_of)

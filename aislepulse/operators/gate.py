@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import event_day, is_timed
-from aislepulse.functions.times import later_by, utc_day
+from aislepulse.functions.times import date_range, later_by, utc_day
+from aislepulse.operators.relational import small_table
 from aislepulse.rules import ALLOWED_LATENESS, DECAY_FACTORS, MARKER_KEY
+from aislepulse.scratch import checkpoint
 
 
 def closed_days(objects: DataFrame) -> DataFrame:
@@ -24,30 +26,31 @@ def run_states(objects: DataFrame, events: DataFrame, first: date, last: date) -
     A date is 'ready' once it has a marker. Without one it is 'marker_missing' if the events show
     that the day is over, and 'open' otherwise.
     """
-    calendar = events.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date")
-    )
+    run_dates = [(day,) for day in date_range(first, last)]
     markers = closed_days(objects).select(
         F.col("closed_day").alias("run_date"), F.col("modified_at").alias("marked_at")
     )
     ages = range(1, len(DECAY_FACTORS) + 1)
     readers = F.explode(F.array(*(F.date_add("event_day", age) for age in ages)))
-    inputs = (
+    days = checkpoint(
         events.where(is_timed())
         .groupBy(event_day())
-        .count()
-        .select(readers.alias("run_date"), "count")
+        .agg(F.count("*").alias("count"), F.max("event_time").alias("newest"))
+    )
+    inputs = (
+        days.select(readers.alias("run_date"), "count")
         .groupBy("run_date")
         .agg(F.sum("count").alias("input_rows"))
     )
-    open_day = events.agg(utc_day(later_by(F.max("event_time"), -ALLOWED_LATENESS))).scalar()
+    open_day = days.agg(utc_day(later_by(F.max("newest"), -ALLOWED_LATENESS))).scalar()
     state = (
         F.when(F.col("marked_at").isNotNull(), "ready")
         .when(F.col("run_date") < open_day, "marker_missing")
         .otherwise("open")
     )
     return (
-        calendar.join(markers, "run_date", "left")
+        small_table(events.sparkSession, run_dates, "run_date date")
+        .join(markers, "run_date", "left")
         .join(inputs, "run_date", "left")
         .fillna(0, "input_rows")
         .select("run_date", state.alias("state"), "marked_at", "input_rows")

@@ -38,6 +38,7 @@ def for_publishing(triaged: DataFrame) -> DataFrame:
     return triaged.select(
         "file_name",
         "line_no",
+        "valid_time",
         "source_day",
         "outcome",
         F.when(outcome == "published", F.col("record")).alias("record"),
@@ -46,9 +47,12 @@ def for_publishing(triaged: DataFrame) -> DataFrame:
 
 
 def to_messages(triaged: DataFrame) -> DataFrame:
-    """One `payload` per published record: a JSON object of its header's names and its text."""
-    published = triaged.where(F.col("outcome") == "published")
-    return published.select(F.to_json("record").cast("binary").alias("payload"))
+    """Each published record's time, line and `payload`: a JSON object of its names and text."""
+    return triaged.where(F.col("outcome") == "published").select(
+        F.col("valid_time").alias("event_time"),
+        "line_no",
+        F.to_json("record").cast("binary").alias("payload"),
+    )
 
 
 def to_events(triaged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislepulse.functions.events import is_timed, is_type, time_of
 from aislepulse.functions.text import empty_as_null, filled
-from aislepulse.functions.times import DAY, MICROSECOND, later_by, seconds_between
+from aislepulse.functions.times import DAY, later_by, seconds_between
 from aislepulse.operators.relational import join_on, stack
 from aislepulse.operators.timelines import accumulate, with_next
 from aislepulse.scratch import materialize
@@ -112,9 +112,9 @@ def views_before_purchases(events: DataFrame, lookback: timedelta = 3 * DAY) ->
         .distinct()
         .withColumns({"views": F.lit(1), "last_view": time, "next_view": time})
     )
-    just_before_span = later_by("purchased_at", -lookback - MICROSECOND)
+    span_start = later_by("purchased_at", -lookback)
     readings = purchases.withColumnRenamed("event_time", "purchased_at").withColumns(
-        {"event_time": F.explode(F.array(just_before_span, purchased_at)), "views": F.lit(0)}
+        {"event_time": F.explode(F.array(span_start, purchased_at)), "views": F.lit(0)}
     )
     timeline = accumulate(
         stack(views, readings),
@@ -123,7 +123,9 @@ def views_before_purchases(events: DataFrame, lookback: timedelta = 3 * DAY) ->
         until_now={"views": F.sum, "last_view": F.max},
         from_now={"next_view": F.min},
     )
-    in_span = F.max("views") - F.min("views")
+    # A view at the very start is in both readings, but belongs to the span.
+    at_start = F.min("next_view").eqNullSafe(span_start).cast("int")
+    in_span = F.max("views") - F.min("views") + at_start
     return (
         timeline.where(purchased_at.isNotNull())
         .groupBy(*_USER_PRODUCT, "purchased_at")

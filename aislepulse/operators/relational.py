@@ -1,11 +1,19 @@
 """Small relational building blocks that treat null as a value and tolerate hot keys."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Rows are broadcast up to this measured size, and shuffled beyond it.
+BROADCAST_BYTES = 32 * 1024**2
+
+_ROW_OVERHEAD_BYTES = 48
 
 
 def join_on(
@@ -23,6 +31,19 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def bytes_in_memory(*texts: str) -> Column:
+    """An aggregate: about how much memory rows take that have these text columns and few others."""
+    lengths = [F.zeroifnull(F.octet_length(name)) for name in texts]
+    return F.zeroifnull(F.sum(sum(lengths, F.lit(_ROW_OVERHEAD_BYTES))))
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame of known size. Unlike a list, Arrow needs no Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def for_key(rows: DataFrame, key: str, value: str | None) -> DataFrame:
     """The rows of one user or category, or all rows if none is named."""
     return rows if value is None else rows.where(F.col(key) == value)

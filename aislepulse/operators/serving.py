@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.operators.ranking import category_order, product_order, top_k
-from aislepulse.operators.relational import stack
+from aislepulse.operators.relational import small_table, stack
 from aislepulse.rules import FALLBACK_CATEGORIES, RUNNING_LIFETIME, TOP_CATEGORIES, TOP_PRODUCTS
 
 
 def merged_preferences(history: DataFrame, today: DataFrame) -> DataFrame:
     """Each user's nightly and running score per category, side by side and added as `score`.
 
-    The nightly score is truncated toward zero before it is added.
+    The nightly score is truncated toward zero before it is added. Both sides have one row per user
+    and category, so one shuffle by user is safe, and also serves the rankings that follow.
     """
     pair = ("user_id", "category_code")
     sides = stack(
@@ -22,7 +23,8 @@ def merged_preferences(history: DataFrame, today: DataFrame) -> DataFrame:
         today.select(*pair, F.col("total_score").alias("today_score")),
     )
     return (
-        sides.groupBy(*pair)
+        sides.repartition("user_id")
+        .groupBy(*pair)
         .agg(*(F.sum(side).alias(side) for side in ("history_score", "today_score")))
         .withColumn("score", F.zeroifnull("history_score") + F.zeroifnull("today_score"))
     )
@@ -57,9 +59,10 @@ def category_menu(
         for moment in moments
     ]
     live = writes.select(F.explode(F.array(*kept_alive_at)).alias("as_of"), "category_code")
-    defaults = writes.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(moments))).alias("as_of"),
-        F.posexplode(F.lit(list(fallback))).alias("fallback_order", "category_code"),
+    defaults = small_table(
+        writes.sparkSession,
+        [(moment, order, name) for moment in moments for order, name in enumerate(fallback)],
+        "as_of timestamp, fallback_order int, category_code string",
     )
     menu = Window.partitionBy("as_of")
     is_live = F.col("fallback_order").isNull()

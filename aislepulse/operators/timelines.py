@@ -11,36 +11,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.functions.times import MINUTE, period_number
-from aislepulse.operators.relational import stack
+from aislepulse.operators.relational import join_on, stack
+from aislepulse.scratch import materialize
 
 # Short enough to spread one key's month over thousands of tasks. No result depends on it.
 SLICE = 10 * MINUTE
 
+# A key with more rows than this is not left to one task. No result depends on it.
+CROWD = 100_000
+
 # An aggregate that can be applied to its own results: F.sum, F.min or F.max.
 Aggregate = Callable[[str], Column]
 
 
-def with_next(
-    stops: DataFrame, key: str, time: str, value: str, carry: Sequence[str] = ()
-) -> DataFrame:
+def with_next(stops: DataFrame, key: str, time: str, value: str, crowd: int = CROWD) -> DataFrame:
     """Pair each distinct (key, time, value) with the `following` value of its key.
 
-    The order is by time, then value. `following` is null at the end; the input has no nulls.
-    `carry` names further columns to keep, which must be the same in all rows of a key.
+    The order is by time, then value. `following` and its time, `following_at`, are null at the
+    end; the input has no nulls. Only crowded keys are sliced; the others need a single shuffle.
     """
-    columns = (key, time, value, *carry)
-    in_slice = Window.partitionBy(key, "_slice").orderBy(time, value)
-    sliced = stops.select(*columns).distinct().withColumn("_slice", period_number(time, SLICE))
-    linked = sliced.withColumns(
-        {"following": F.lead(value).over(in_slice), "_opens": F.lag(value).over(in_slice).isNull()}
-    )
-    # Among the first and last stops alone, each slice's last is followed by the next one's first.
-    closes = F.col("following").isNull()
-    across = F.lead(value).over(Window.partitionBy(key).orderBy(time, value))
-    ends = linked.where(F.col("_opens") | closes).withColumn("_across", across).where(closes)
+    stops = stops.select(key, time, value)
+    crowded = materialize(stops.groupBy(key).count().where(F.col("count") > crowd))
+    others = join_on(stops, crowded, [key], "anti").repartition(key).distinct()
     return stack(
-        linked.where(~closes).select(*columns, "following"),
-        ends.select(*columns, F.col("_across").alias("following")),
+        others.withColumns(_next_stop([key], time, value)),
+        _with_next_by_slice(join_on(stops, crowded, [key], "semi").distinct(), key, time, value),
     )
 
 
@@ -75,3 +70,21 @@ def accumulate(
     inherited = sliced.groupBy(*keys, "_slice").agg(*totals).withColumns(carried)
     accumulated = stack(sliced, inherited).withColumns(running)
     return accumulated.where(F.col(time).isNotNull()).drop("_slice")
+
+
+def _with_next_by_slice(stops: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    opens = F.lag(value).over(Window.partitionBy(key, "_slice").orderBy(time, value)).isNull()
+    linked = (
+        stops.withColumn("_slice", period_number(time, SLICE))
+        .withColumns({"_opens": opens, **_next_stop([key, "_slice"], time, value)})
+        .withColumn("_closes", F.col("following").isNull())
+    )
+    # Among the first and last stops alone, each slice's last is followed by the next one's first.
+    ends = linked.where("_opens OR _closes").withColumns(_next_stop([key], time, value))
+    joined = stack(linked.where("NOT _closes"), ends.where("_closes"))
+    return joined.drop("_slice", "_opens", "_closes")
+
+
+def _next_stop(group: Sequence[str], time: str, value: str) -> dict[str, Column]:
+    in_order = Window.partitionBy(*group).orderBy(time, value)
+    return {"following": F.lead(value).over(in_order), "following_at": F.lead(time).over(in_order)}

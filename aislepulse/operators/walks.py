@@ -4,19 +4,15 @@ The events are first reduced to one weighted link per pair of neighboring produc
 then sends one value per product along those links.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import is_timed, is_type
 from aislepulse.functions.text import filled
-from aislepulse.operators.relational import join_on, stack
+from aislepulse.operators.relational import BROADCAST_BYTES, bytes_in_memory, join_on, stack
 from aislepulse.operators.timelines import with_next
 from aislepulse.scratch import checkpoint, materialize
 
-# One value per product is broadcast up to this measured size, and shuffled beyond it.
-BROADCAST_BYTES = 32 * 1024**2
-
-_ROW_OVERHEAD_BYTES = 48
 _LINKS_PER_PARTITION = 200_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -67,9 +63,8 @@ class _Network:
     """
 
     def __init__(self, links: DataFrame, broadcast_bytes: int):
-        row_bytes = F.octet_length("product_id") + _ROW_OVERHEAD_BYTES
         receivers = links.groupBy("product_id").count()
-        totals = receivers.agg(F.count("*"), F.sum(row_bytes), F.sum("count"))
+        totals = receivers.agg(F.count("*"), bytes_in_memory("product_id"), F.sum("count"))
         self.products, value_bytes, link_count = totals.first()
         self.is_small = self.products > 0 and value_bytes <= broadcast_bytes
         if self.is_small:
@@ -119,24 +114,26 @@ def _purchase_links(events: DataFrame) -> DataFrame:
     Chances flow against the direction of browsing, so the later product is the sender. A path's
     last step, to a purchase or out of the shop, is filed under its own product.
     """
-    bought_at, at_end = F.col("bought_at"), F.col("following").isNull()
+    bought, at_end = F.col("bought_at").isNotNull(), F.col("following").isNull()
+
+    def on_path(time: str) -> Column:
+        return ~bought | (F.col(time) <= F.col("bought_at"))
+
+    views = with_next(_session_events(events, "view"), "user_session", "event_time", "product_id")
     purchases = (
         _session_events(events, "purchase")
         .groupBy("user_session")
         .agg(F.min("event_time").alias("bought_at"))
     )
-    paths = (
-        join_on(_session_events(events, "view"), purchases, ["user_session"], "left")
-        .where(bought_at.isNull() | (F.col("event_time") <= bought_at))
-        .withColumn("bought", bought_at.isNotNull())
-    )
     return materialize(
-        with_next(paths, "user_session", "event_time", "product_id", carry=["bought"])
+        join_on(views, purchases, ["user_session"], "left")
+        .where(on_path("event_time"))
+        .withColumn("following", F.when(on_path("following_at"), F.col("following")))
         .groupBy(F.coalesce("following", "product_id").alias("sender"), "product_id")
         .agg(
             F.count("*").alias("steps"),
             F.count_if(~at_end).alias("moves"),
-            F.count_if(at_end & F.col("bought")).alias("purchases"),
+            F.count_if(at_end & bought).alias("purchases"),
         )
     )
 

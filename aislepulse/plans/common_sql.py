@@ -39,7 +39,7 @@ split_lines AS (
 
 DECODED = """
 documents AS (
-    SELECT *, CASE WHEN json_valid(decode(payload)) THEN decode(payload) END AS body
+    SELECT *, try(decode(payload)) AS utf8, CASE WHEN json_valid(utf8) THEN utf8 END AS body
     FROM topic_messages
 ), decoded AS (
     SELECT partition_id, msg_offset, received_at,
@@ -75,7 +75,7 @@ dated AS (SELECT *, event_time::DATE AS event_day FROM lake_events WHERE event_t
 PREFERENCES = f"""{DATED},
 preferences AS (
     SELECT event_day + age AS run_date, user_id, category_code,
-           sum(event_weight * tenths)::DOUBLE / 10 AS final_score
+           sum(event_weight::BIGINT * tenths)::DOUBLE / 10 AS final_score
     FROM (SELECT *, unnest([1, 2, 3]) AS age, unnest([10, 7, 4]) AS tenths FROM dated)
     GROUP BY ALL
 )"""

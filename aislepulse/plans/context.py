@@ -23,7 +23,9 @@ FIRST_DAY = date(2024, 2, 5)
 # Models learn from the events before this moment and are judged on the rest.
 HOLDOUT_FROM = datetime(2024, 2, 25, tzinfo=UTC)
 
-_BYTES_WORTH_A_TASK = 1024**2
+# Bounds on the share of a replayed table that one state partition handles.
+_FEWEST_BYTES_PER_TASK = 1024**2
+_MOST_BYTES_PER_TASK = 8 * 1024**3
 
 
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
@@ -54,6 +56,7 @@ def warehouse_with_lake(events: DataFrame) -> Warehouse:
 
 def replay_pace(spark: SparkSession, data_dir: str, table: str = "topic_messages") -> Pace:
     """Drain a file topic with as many files and state partitions as the table keeps busy."""
-    busy = math.ceil(tables.size_of(spark, data_dir, table) / _BYTES_WORTH_A_TASK)
-    tasks = min(max(busy, 2), spark.sparkContext.defaultParallelism)
+    size, cores = tables.size_of(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    busy_cores = min(cores, size / _FEWEST_BYTES_PER_TASK)
+    tasks = math.ceil(max(2, busy_cores, size / _MOST_BYTES_PER_TASK))
     return Pace(intake=tasks, state_partitions=tasks)

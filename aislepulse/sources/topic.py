@@ -5,7 +5,7 @@ Either kind yields rows of `partition_id`, `msg_offset`, `received_at` and `payl
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislepulse.folder import Entry, Folder
+from aislepulse.functions.times import period_number
+from aislepulse.rules import ALLOWED_LATENESS
 from aislepulse.schemas import MESSAGES, MESSAGE_ID
+from aislepulse.scratch import materialize
 
+MESSAGES_PER_FILE = 2_000_000
+
+_PUBLISH_ORDER = ("event_time", "line_no")
 _TASK_AND_FILE_NUMBER = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
 
@@ -22,7 +28,10 @@ class Topic(Protocol):
     """Somewhere to publish messages to and read them from."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Add one keyless message for each `payload`."""
+        """Add one keyless message for each row of `event_time`, `line_no` and `payload`.
+
+        They go out in order of time, since a stream drops the events that trail the newest one.
+        """
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
@@ -46,8 +55,9 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame) -> None:
-        writer = messages.select(F.col("payload").alias("value")).write.format("kafka")
-        writer.options(**self.options).option("topic", self.name).save()
+        for portion in in_time_order(messages):
+            writer = portion.select(F.col("payload").alias("value")).write.format("kafka")
+            writer.options(**self.options).option("topic", self.name).save()
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
@@ -62,6 +72,17 @@ class KafkaTopic:
         return {"subscribe": self.name, "startingOffsets": "earliest", **limit, **self.options}
 
 
+def in_time_order(messages: DataFrame, span: timedelta = ALLOWED_LATENESS) -> Iterator[DataFrame]:
+    """The messages in consecutive portions, within which no order can make one of them late."""
+    sorted_once = materialize(
+        messages.withColumn("portion", period_number("event_time", span))
+        .repartitionByRange(*_PUBLISH_ORDER)
+        .sortWithinPartitions(*_PUBLISH_ORDER)
+    )
+    for (portion,) in sorted(sorted_once.select("portion").distinct().collect()):
+        yield sorted_once.where(F.col("portion") == portion).drop("portion")
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of the Kafka connector as messages."""
     return records.select(
@@ -78,34 +99,26 @@ class FileTopic:
     Each call to `publish` numbers its messages anew and gives them all one `received_at`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, messages_per_file: int = MESSAGES_PER_FILE):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.messages_per_file = messages_per_file
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select(
-            F.spark_partition_id().cast("bigint").alias("partition_id"),
-            F.monotonically_increasing_id().alias("msg_offset"),
-            F.current_timestamp().alias("received_at"),
-            "payload",
-        ).write.mode("append").parquet(self.folder.path)
-
-    def replay(self, archive: DataFrame, files: int, messages_per_file: int = 2_000_000) -> None:
-        """Add archived messages unchanged, so that streams get them in their order of arrival.
-
-        A file stream takes files by modification time. The archive is therefore sorted into
-        hidden files, which are then moved into view one after the other.
-        """
+        ordered = messages.repartitionByRange(*_PUBLISH_ORDER).sortWithinPartitions(*_PUBLISH_ORDER)
+        self._add_in_order(
+            ordered.select(
+                F.spark_partition_id().cast("bigint").alias("partition_id"),
+                F.monotonically_increasing_id().alias("msg_offset"),
+                F.current_timestamp().alias("received_at"),
+                "payload",
+            )
+        )
+
+    def replay(self, archive: DataFrame, files: int) -> None:
+        """Add archived messages unchanged, so that streams get them in their order of arrival."""
         order = ("received_at", *MESSAGE_ID)
-        hidden = f"_replay-{uuid.uuid4().hex}"
-        writer = archive.repartitionByRange(files, *order).sortWithinPartitions(*order).write
-        writer.option("maxRecordsPerFile", messages_per_file).parquet(self.folder.child(hidden))
-
-        present = [file.modified_at for file in self.folder.glob("*.parquet")]
-        clock = max([datetime.now(UTC), *present])
-        for file in sorted(self.folder.glob(f"{hidden}/*.parquet"), key=_write_order):
-            clock += timedelta(milliseconds=2)
-            self.folder.move(file.name, file.name.removeprefix(f"{hidden}/"), clock)
+        self._add_in_order(archive.repartitionByRange(files, *order).sortWithinPartitions(*order))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGES).parquet(self.folder.path)
@@ -114,6 +127,21 @@ class FileTopic:
         limit = {"maxFilesPerTrigger": intake} if intake else {}
         return self.spark.readStream.schema(MESSAGES).options(**limit).parquet(self.folder.path)
 
+    def _add_in_order(self, sorted_messages: DataFrame) -> None:
+        """Write hidden files, then move them into view one after the other.
+
+        A file stream takes files by modification time, which tasks would set as they finish.
+        """
+        hidden = f"_pending-{uuid.uuid4().hex}"
+        writer = sorted_messages.write.option("maxRecordsPerFile", self.messages_per_file)
+        writer.parquet(self.folder.child(hidden))
+
+        present = [file.modified_at for file in self.folder.glob("*.parquet")]
+        clock = max([datetime.now(UTC), *present])
+        for file in sorted(self.folder.glob(f"{hidden}/*.parquet"), key=_write_order):
+            clock += timedelta(milliseconds=2)
+            self.folder.move(file.name, file.name.removeprefix(f"{hidden}/"), clock)
+
 
 def open_topic(
     spark: SparkSession, address: str, options: Mapping[str, str] | None = None

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aislepulse.layouts import StoreLayout
 from aislepulse.operators.expiry import alive, apply_writes, with_renewal
-from aislepulse.operators.relational import for_key, join_on, last_per_key, persisted, stack
+from aislepulse.operators.relational import for_key, join_on, last_per_key, stack
 from aislepulse.storage.table import Batch, Partition, Table, partition_of
 
 MAX_REVISIONS = 24
@@ -84,24 +84,23 @@ class ExpiringStore:
 
     def load(self, entries: DataFrame) -> None:
         """Replace the content by a snapshot, in which one key's entries may differ in age."""
-        with persisted(entries):
-            self._replace(self.revisions.folders(), with_renewal(entries, self.layout.key))
+        self._replace(self.revisions.folders(), with_renewal(entries, self.layout))
 
     def upsert(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace entries in order of `written_at`, writing nothing but them."""
         changes = entries.withColumns({"renewed_at": F.col("written_at"), "kind": F.lit("changes")})
         self.revisions.append(_as_next_revision(changes, self.revisions), batch)
 
-    def merge(self, entries: DataFrame, now: datetime) -> None:
+    def merge(self, entries: DataFrame, now: datetime, batch: Batch | None = None) -> None:
         """Purge, and upsert entries as written `now`, in one step that writes a new snapshot."""
         layout, folders = self.layout, self.revisions.folders()
         fresh = entries.withColumn("written_at", F.lit(now))
-        if not folders:
-            self._replace(folders, fresh.withColumn("renewed_at", F.lit(now)))
-            return
-        kept = join_on(self._live(folders, now).drop("renewed_at"), fresh, layout.entry, "anti")
-        with persisted(stack(kept, fresh)) as merged:
-            self._replace(folders, with_renewal(merged, layout.key))
+        if folders:
+            kept = join_on(self._live(folders, now).drop("renewed_at"), fresh, layout.entry, "anti")
+            merged = with_renewal(stack(kept, fresh), layout)
+        else:
+            merged = fresh.withColumn("renewed_at", F.lit(now))
+        self._replace(folders, merged, batch)
 
     def purge(self, now: datetime) -> None:
         """Fold all revisions into one and leave out the keys that have expired by `now`."""
@@ -122,9 +121,9 @@ class ExpiringStore:
             rows = apply_writes(rows, self.layout)
         return alive(rows, self.layout.lifetime, now)
 
-    def _replace(self, folders: Sequence[str], renewed: DataFrame) -> None:
+    def _replace(self, folders: list[str], renewed: DataFrame, batch: Batch | None = None) -> None:
         table, snapshot = self.revisions, renewed.withColumn("kind", F.lit("snapshot"))
-        table.commit(table.stage(_as_next_revision(snapshot, table)), replaced=folders)
+        table.commit(table.stage(_as_next_revision(snapshot, table)), folders, batch)
 
 
 def _as_next_revision(rows: DataFrame, table: Table) -> DataFrame:

@@ -1,22 +1,34 @@
 """The refined table: one row per event, partitioned by the UTC date of its time."""
 
 from collections.abc import Iterable
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislepulse.functions.times import date_parts
 from aislepulse.schemas import DATE_PARTS, REFINED_EVENTS
-from aislepulse.storage.table import Compaction, Partition, Table
+from aislepulse.storage.table import Compaction, Partition, Table, partition_of
+
+UNTIMED: Partition = (None, None, None)
 
 
 class Lake(Table):
-    """The refined events. Events without a time share the null partition."""
+    """The refined events. Events without a time share the partition `UNTIMED`."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, REFINED_EVENTS, DATE_PARTS)
 
+    def days(self) -> set[date]:
+        """The days that have events."""
+        days = set()
+        for partition in set(map(partition_of, self.folders())):
+            # The partition of untimed events is no day.
+            with suppress(ValueError):
+                days.add(datetime.strptime(partition, "year=%Y/month=%m/day=%d").date())
+        return days
+
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The events in the partitions of the given days."""
         return self.read(map(_partition, days))

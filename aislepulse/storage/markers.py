@@ -1,13 +1,15 @@
 """Day markers: empty objects by which the stream tells the nightly job that a day is over."""
 
 import logging
-from datetime import date
+from collections.abc import Iterable
+from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislepulse.folder import Folder
 from aislepulse.functions.events import day_closed_by
+from aislepulse.operators.relational import small_table
 from aislepulse.rules import MARKER_KEY
 from aislepulse.schemas import STATUS_OBJECTS
 
@@ -20,24 +22,31 @@ class DayMarkers:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._marked: set[date] = set()
 
-    def is_closed(self, day: date | str) -> bool:
+    def is_closed(self, day: date) -> bool:
         """Whether the day has its marker."""
         return self.root.exists(MARKER_KEY % day)
 
-    def mark(self, day: date | str) -> None:
+    def mark(self, day: date) -> None:
         """Close a day. A day that is closed already keeps its marker as it is."""
         if not self.is_closed(day) and self.root.put_if_absent(MARKER_KEY % day):
             log.info("closed day %s", day)
+        self._marked.add(day)
 
-    def mark_days_closed_by(self, events: DataFrame) -> None:
-        """Close every day for which `events` reach far enough into the following day."""
+    def mark_days_closed_by(self, events: DataFrame, stored_days: Iterable[date] = ()) -> None:
+        """Close every day for which `events` reach far enough into the following day.
+
+        Earlier `stored_days` are closed too, so none stays open because a silent day followed it.
+        """
         days = events.select(day_closed_by(F.col("event_time")).alias("day")).distinct()
-        for (day,) in days.select(F.col("day").cast("string")).collect():
-            if day is not None:
-                self.mark(day)
+        closed = {day for (day,) in days.where(F.year("day").between(MINYEAR, MAXYEAR)).collect()}
+        newest = max(closed, default=date.min)
+        closed.update(day for day in stored_days if day < newest)
+        for day in sorted(closed - self._marked):
+            self.mark(day)
 
     def listing(self) -> DataFrame:
         """The markers as rows of `object_key` and `modified_at`."""
         markers = [(entry.name, entry.modified_at) for entry in self.root.glob(MARKER_KEY % "*")]
-        return self.spark.createDataFrame(markers, STATUS_OBJECTS)
+        return small_table(self.spark, markers, STATUS_OBJECTS)

@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from aislepulse.folder import Folder
 
 TARGET_FILE_BYTES = 256 * 1024**2
+BATCHES_PER_COMPACTION = 100
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -172,6 +173,11 @@ class Table:
         self.commit(merged, small)
         return Compaction(files, sum(self.root.usage(name).files for name in merged))
 
+    def compact_if_due(self, batch: Batch, partition: Partition = ()) -> None:
+        """Compact now and then, for a stream whose table no other job looks after."""
+        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+            self.compact(partition)
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader sees them yet, and return the new folders."""
         name = f"write={uuid.uuid4().hex}"

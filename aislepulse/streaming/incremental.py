@@ -15,9 +15,9 @@ from aislepulse.functions.events import event_day, is_timed, is_type, time_of
 from aislepulse.functions.text import filled
 from aislepulse.functions.times import HOUR, later_by
 from aislepulse.layouts import StoreLayout
-from aislepulse.operators.expiry import since_fresh_start
+from aislepulse.operators.expiry import current_life
 from aislepulse.operators.refine import message_events, punctual
-from aislepulse.operators.relational import persisted, stack
+from aislepulse.operators.relational import stack
 from aislepulse.operators.timelines import accumulate
 from aislepulse.rules import ALLOWED_LATENESS, RUNNING_LIFETIME
 from aislepulse.sources.topic import Topic
@@ -86,6 +86,7 @@ class CartConversions:
             )
 
         self.moments.rewrite(self.moments.folders([("open",)]), match, batch)
+        self.moments.compact_if_due(batch, ("settled",))
 
 
 class ExpiringUserScores:
@@ -119,14 +120,15 @@ class ExpiringUserScores:
         return self.store.read(now).drop("written_at")
 
     def _merge(self, increments: DataFrame, batch: Batch) -> None:
-        users = increments.select("user_id").distinct()
-        with persisted(self.store.entries_of(users)) as stored:
-            parts = stack(stored, increments).withColumn("revision", F.lit(0))
-            remembered = since_fresh_start(parts, parts, self.store.layout)
-            totals = remembered.groupBy("user_id", "category_code").agg(
-                F.sum("total_score").alias("total_score"), F.max("renewed_at").alias("written_at")
-            )
-            self.store.upsert(totals, batch)
+        layout, total = self.store.layout, F.sum("total_score").alias("total_score")
+        stored = self.store.entries_of(increments.select("user_id").distinct())
+        parts = stack(stored, increments).withColumn("revision", F.lit(0))
+        totals = (
+            current_life(parts, layout, layout.entry, total)
+            .groupBy(*layout.entry)
+            .agg(total, F.max("key_renewed_at").alias("written_at"))
+        )
+        self.store.upsert(totals, batch)
         self.store.purge_if_due(_newest(increments, "renewed_at"))
 
 

@@ -1,6 +1,7 @@
 """Starting streams so that they can be stopped and resumed at any point."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -40,6 +41,9 @@ LOCAL_DISK_SETTINGS = {
 
 _POLL_SECONDS = 0.1
 
+# A stream copies the session's settings as it starts, so threads take turns in changing them.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -98,7 +102,7 @@ def start_stream(
         stream = stream.trigger(availableNow=True)
     else:
         stream = stream.trigger(processingTime=interval_text(pace.interval))
-    with temporary_settings(spark, _settings(spark, progress, pace, output_mode)):
+    with _STARTING, temporary_settings(spark, _settings(spark, progress, pace, output_mode)):
         return stream.option("checkpointLocation", progress_path).start()
 
 

@@ -149,7 +149,7 @@ class UserVisits:
             .agg(F.count("*").alias("count"), F.sum("event_weight").alias("sum"))
         )
         visits = self._as_visits(sessions)
-        return start_stream(visits, self.finished.append, self.progress_path, pace, "append")
+        return start_stream(visits, self._write, self.progress_path, pace, "append")
 
     def read(self) -> DataFrame:
         """All visits of a stream at rest. The open ones come from its saved state."""
@@ -159,7 +159,12 @@ class UserVisits:
         sessions = spark.read.format("statestore").load(self.progress_path).select("value.*")
         return finished.unionByName(self._as_visits(sessions))
 
+    def _write(self, visits: DataFrame, batch: Batch) -> None:
+        self.finished.append(visits, batch)
+        self.finished.compact_if_due(batch)
+
     def _as_visits(self, sessions: DataFrame) -> DataFrame:
+        # `count` and `sum` are also what Spark calls these aggregates in its saved state.
         return sessions.select(
             "user_id",
             F.col("session_window.start").alias("started_at"),

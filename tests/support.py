@@ -68,8 +68,7 @@ def messages_frame(spark: SparkSession, payloads: Iterable, received="2024-03-03
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples in a fixed order, with times as UTC instants."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
+    columns = [map(_plain, column.to_pylist()) for column in _as_arrow(result).columns]
     return ordered(zip(*columns, strict=True))
 
 
@@ -101,9 +100,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = _as_arrow(result), run_sql(data_dir, statement)
     assert expected.num_rows, "the input gives the statement nothing to return"
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
@@ -115,6 +114,10 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _plain(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 

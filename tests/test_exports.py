@@ -13,6 +13,8 @@ from aislepulse.session import temporary_settings
 from aislepulse.sources.exports import read_exports, read_records
 from aislepulse.sources.topic import FileTopic
 from aislepulse.storage.table import open_table
+from aislepulse.streaming.application import start_refined_events
+from aislepulse.streaming.runner import Pace
 from tests.support import event, events_frame, executed_plan, ordered, rows_of
 
 
@@ -74,6 +76,19 @@ def test_publishing_keeps_early_hours_and_accounts_for_the_rest(spark, source, t
     ]
 
 
+def test_a_slow_stream_loses_nothing_of_exports_that_are_out_of_order(spark, source, warehouse):
+    for name, day in (("a.csv", 24), ("b.csv", 22), ("c.csv", 23)):
+        times = [f"2024-01-{day} 0{hour}:30:00" for hour in (2, 0, 1)]
+        (source / name).write_text("\n".join(["event_time", *times]))
+    topic = FileTopic(spark, warehouse.path("topic"), messages_per_file=2)
+
+    publish_exports(spark, str(source), topic, warehouse.path("rejects"))
+    stream = start_refined_events(topic, warehouse, Pace(intake=1, state_partitions=2))
+    stream.awaitTermination()
+
+    assert (len(stream.recentProgress), warehouse.lake.read().count()) == (5, 9)
+
+
 @pytest.mark.parametrize(
     ("days", "old_days_left"), [(None, [21]), ([date(2024, 1, 23)], [21, 22])], ids=["all", "named"]
 )

@@ -152,10 +152,12 @@ def timeline(spark):
     return frame(spark, rows, "key string, time timestamp, value bigint")
 
 
-def test_sliced_neighbors_equal_a_plain_window(timeline):
-    following = F.lead("value").over(Window.partitionBy("key").orderBy("time", "value"))
-    expected = timeline.distinct().withColumn("following", following)
-    assert rows_of(with_next(timeline, "key", "time", "value")) == rows_of(expected)
+@pytest.mark.parametrize("crowd", [0, 100, 1_000], ids=["all sliced", "hot sliced", "none sliced"])
+def test_sliced_neighbors_equal_a_plain_window(timeline, crowd):
+    in_order = Window.partitionBy("key").orderBy("time", "value")
+    following = [F.lead(name).over(in_order) for name in ("value", "time")]
+    expected = timeline.distinct().select("*", *following)
+    assert rows_of(with_next(timeline, "key", "time", "value", crowd)) == rows_of(expected)
 
 
 def test_sliced_running_totals_equal_a_plain_window(timeline):

@@ -1,5 +1,7 @@
 """Every named query that has one right result gives what its SQL statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from aislepulse.plans import (
@@ -22,7 +24,7 @@ from aislepulse.plans import (
     streams_sql,
 )
 from aislepulse.plans.registry import named_queries
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql
 
 STATEMENTS = {
     ingestion.export_rejects: ingestion_sql.EXPORT_REJECTS,
@@ -115,9 +117,24 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir, empty_dir, request):
+    """The selected tests' queries, run a few at a time, since one tiny job leaves cores idle."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    inputs = {test_matches_sql_on_awkward_rows: awkward_dir, test_takes_empty_tables: empty_dir}
+    tests = [item for item in request.session.items if item.function in inputs]
+    runs = [(item.callspec.params["query"], inputs[item.function]) for item in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {arguments: pool.submit(run, *arguments) for arguments in runs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_matches_sql_on_awkward_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
+def test_matches_sql_on_awkward_rows(results, awkward_dir, query):
+    assert_matches_sql(results[query, awkward_dir].result(), awkward_dir, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", MAIN_PATH)
@@ -125,6 +142,6 @@ def test_matches_sql_on_realistic_traffic(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), sample_dir, STATEMENTS[query])
 
 
-@pytest.mark.parametrize("query", named_queries().values())
-def test_takes_empty_tables(spark, empty_dir, query):
-    assert len(rows_of(query(spark, empty_dir))) == FIXED_ROWS.get(query, 0)
+@pytest.mark.parametrize("query", list(named_queries().values()))
+def test_takes_empty_tables(results, empty_dir, query):
+    assert results[query, empty_dir].result().num_rows == FIXED_ROWS.get(query, 0)

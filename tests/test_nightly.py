@@ -37,6 +37,16 @@ def test_a_run_scores_three_days_and_compacts_its_own(spark, warehouse):
     assert nightly_entries(warehouse) == [preferences, totals]
 
 
+def test_a_rerun_picks_up_late_events_and_a_catch_up_does_not_undo_it(spark, warehouse):
+    for weight in (1, 10):
+        warehouse.lake.append(events_frame(spark, [event("2024-02-29", weight=weight)]))
+        run_nightly(warehouse, LAST, due_at(LAST))
+    warehouse.markers.mark(date(2024, 3, 1))
+
+    assert catch_up(warehouse, FIRST, LAST).passed == [date(2024, 3, 1)]
+    assert rows_of(warehouse.user_history.read(due_at(LAST)).select("final_score")) == [(7.7,)]
+
+
 def test_a_run_without_events_writes_nothing(warehouse):
     assert run_nightly(warehouse, LAST, due_at(LAST)) == NightlyReport(0, 0, Compaction())
 
@@ -100,15 +110,19 @@ def test_reweighting_rewrites_only_the_days_that_change(spark, warehouse):
     assert lake.manifest().version == version
 
 
-def test_repair_keeps_one_whole_row_of_each_event(spark, warehouse):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
+def test_repair_keeps_one_whole_row_of_each_event(spark, warehouse, broadcast_bytes):
     lake, single, untimed = warehouse.lake, event("2024-03-01"), event(None, user=None)
     copies = [event("2024-03-02", category=code, session=token) for code, token in ("az", "za")]
     lake.append(events_frame(spark, [single, *copies, *[untimed] * 3]))
     untouched = lake.folders([(2024, 3, 1)])
 
-    report = maintenance.remove_repeats(lake).select("user_id", "removed", "conflicting")
+    report = maintenance.remove_repeats(lake, broadcast_bytes)
 
-    assert rows_of(report) == [(None, 2, False), ("u", 1, True)]
+    assert rows_of(report) == [
+        (None, None, "p", "view", 2, False),
+        ("u", at("2024-03-02"), "p", "view", 1, True),
+    ]
     assert rows_of(lake.read()) in ([untimed, single, copy] for copy in copies)
     assert lake.folders([(2024, 3, 1)]) == untouched
     assert rows_of(maintenance.remove_repeats(lake)) == []

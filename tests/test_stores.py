@@ -82,7 +82,7 @@ def test_the_stream_and_the_nightly_job_fill_the_cache(spark, warehouse, tmp_pat
     warehouse.cache = ScoreCache(recording_client(tmp_path), entries_per_request=1)
     topic = FileTopic(spark, warehouse.path("topic"))
     bodies = [payload("2024-03-01 10:00:00"), payload("2024-02-29 10:00:00", "purchase", None)]
-    topic.publish(messages_frame(spark, bodies))
+    topic.replay(messages_frame(spark, bodies), files=1)
 
     run_application(topic, warehouse, Pace(state_partitions=2))
     run_nightly(warehouse, at("2024-03-02").date(), START)

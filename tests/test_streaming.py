@@ -1,12 +1,13 @@
 """Streams across batches, stops and crashes."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from aislepulse.operators.gate import closed_days
 from aislepulse.plans import streams, streams_sql
 from aislepulse.sources import tables
 from aislepulse.sources.topic import FileTopic
@@ -92,13 +93,21 @@ def test_a_marker_appears_only_after_its_day_is_in_the_lake(topic, warehouse, mo
     send(topic, payload("2024-03-04 00:10:00"))
     application.start_refined_events(topic, warehouse, FILE_BY_FILE).awaitTermination()
 
-    assert rows_when_marked == {"2024-03-03": 2}
+    assert rows_when_marked == {date(2024, 3, 3): 2}
     marker = Path(warehouse.root, "status/streaming_done_2024-03-03.done")
     written = marker.stat()
-    mark("2024-03-03")
+    mark(date(2024, 3, 3))
     assert (marker.stat().st_mtime_ns, written.st_size) == (written.st_mtime_ns, 0)
 
 
+def test_a_day_that_a_silent_day_follows_is_closed_by_later_events(topic, warehouse):
+    send(topic, payload("2024-03-03 00:05:00"), payload(None), payload("0001-01-01 12:00:00"))
+    send(topic, payload("2024-03-06 00:10:00"))
+    application.start_refined_events(topic, warehouse, FILE_BY_FILE).awaitTermination()
+    closed = closed_days(warehouse.markers.listing()).select("closed_day")
+    assert rows_of(closed) == [(date(2024, 3, 3),), (date(2024, 3, 5),)]
+
+
 def test_the_application_recovers_from_a_crash(spark, awkward_dir, topic, warehouse):
     def run(current):
         application.run_application(topic, current, FILE_BY_FILE)
@@ -153,10 +162,13 @@ def test_all_sinks_agree_on_each_categorys_score(spark, awkward_dir):
         pytest.param(incremental.ExpiringUserScores, streams_sql.EXPIRING_USER_SCORES, id="expiry"),
     ],
 )
-def test_a_live_view_recovers_from_a_crash(spark, awkward_dir, topic, warehouse, view, statement):
+def test_a_live_view_recovers_from_a_crash(
+    spark, awkward_dir, topic, warehouse, view, statement, monkeypatch
+):
     def run(current):
         view(current).start(topic, FILE_BY_FILE).awaitTermination()
 
+    monkeypatch.setattr("aislepulse.storage.table.BATCHES_PER_COMPACTION", 2)
     run_with_crash(spark, awkward_dir, topic, warehouse, run)
     assert_matches_sql(view(warehouse).read(), awkward_dir, statement)
 

@@ -4,7 +4,7 @@ import pytest
 
 from aislepulse import schemas
 from aislepulse.functions.times import MINUTE
-from aislepulse.sources.topic import FileTopic, from_kafka, open_topic
+from aislepulse.sources.topic import FileTopic, from_kafka, in_time_order, open_topic
 from aislepulse.streaming.runner import Pace, start_stream
 from tests.support import at, frame, rows_of
 
@@ -32,10 +32,17 @@ def test_kafka_records_become_messages(spark):
     assert rows_of(messages) == [(2, 7, at("2024-03-03"), b"{}")]
 
 
+def test_kafka_gets_messages_in_portions_shorter_than_the_allowed_lateness(spark):
+    rows = [(at("2024-03-03") + minute * MINUTE, minute, None) for minute in (900, 10, 0, 19, 9)]
+    messages = frame(spark, rows, "event_time timestamp, line_no bigint, payload binary")
+    portions = [rows_of(portion.select("line_no")) for portion in in_time_order(messages)]
+    assert portions == [[(0,), (9,)], [(10,), (19,)], [(900,)]]
+
+
 def test_a_replayed_archive_streams_in_order_of_arrival(spark, tmp_path):
     archive = [(0, offset, at("2024-03-03") - offset * MINUTE, None) for offset in range(40)]
-    topic, batches = FileTopic(spark, str(tmp_path / "topic")), []
-    topic.replay(frame(spark, archive, schemas.MESSAGES), files=2, messages_per_file=5)
+    topic, batches = FileTopic(spark, str(tmp_path / "topic"), messages_per_file=5), []
+    topic.replay(frame(spark, archive, schemas.MESSAGES), files=2)
 
     start_stream(
         topic.stream(intake=3).select("received_at"),
