@@ -13,8 +13,8 @@ from aislepulse.functions.times import DAY, date_range, later_by, midnight, on_d
 from aislepulse.jobs.storefront import refresh_cache
 from aislepulse.operators import scores
 from aislepulse.operators.gate import closed_days
-from aislepulse.operators.relational import persisted
 from aislepulse.rules import DECAY_FACTORS, NIGHTLY_DELAY
+from aislepulse.scratch import checkpoint
 from aislepulse.storage.keyed import ExpiringStore
 from aislepulse.storage.lake import UNTIMED
 from aislepulse.storage.table import Batch, Compaction
@@ -121,9 +121,9 @@ def catch_up(
 def _write(store: ExpiringStore, entries: DataFrame, run_date: date, now: datetime) -> int:
     # A date that is run again must still be written, but does not move the progress.
     is_rerun = store.revisions.manifest().holds(_progress(run_date))
-    with persisted(entries.select(*store.layout.entry, store.layout.score)) as scored:
-        store.merge(scored, now, None if is_rerun else _progress(run_date))
-        return scored.count()
+    scored = checkpoint(entries.select(*store.layout.entry, store.layout.score))
+    store.merge(scored, now, None if is_rerun else _progress(run_date))
+    return scored.count()
 
 
 def _sort_dates(

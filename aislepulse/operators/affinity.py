@@ -11,6 +11,8 @@ catalog. Sessions are therefore treated by size, and all of them count exactly:
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,16 @@ from aislepulse.functions.events import is_type
 from aislepulse.functions.text import filled
 from aislepulse.operators.ranking import product_order, top_k
 from aislepulse.operators.relational import both_ways, join_on, stack
+from aislepulse.operators.tiles import dealt_out, every_tile, join_by_tile, own_tile
 from aislepulse.rules import TOP_PRODUCTS
 from aislepulse.scratch import materialize
 
 # A session with more distinct products than this counts as long. No result depends on it.
 LONG_SESSION = 256
 
+# About how many masks one task compares with as many others at a time.
+MASKS_PER_TILE = 2_048
+
 _MASK_BITS = 63
 _PAIR = ("product_id", "other_product_id")
 
@@ -122,21 +128,18 @@ def _set_aside_largest(
 
 def _with_greater_partners(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """Give each member every greater `other_product_id` of its group, and their common `mask`."""
-    own_tile = F.pmod(F.xxhash64("product_id"), F.col("tiles"))
-    partners = members.select(
-        *group,
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.col("product_id").alias("other_product_id"),
-        F.col("mask").alias("other_mask"),
-    )
     return (
-        members.withColumn("tile", own_tile)
-        .join(partners, [*group, "tile"])
+        join_by_tile(members, _as_partners(members, *group, "tiles"), group, "product_id")
         .where(F.col("product_id") < F.col("other_product_id"))
         .withColumn("mask", F.col("mask").bitwiseAND(F.col("other_mask")))
     )
 
 
+def _as_partners(members: DataFrame, *kept: str) -> DataFrame:
+    others = [F.col(name).alias(f"other_{name}") for name in ("product_id", "mask")]
+    return members.select(*kept, *others)
+
+
 def _partners_by_mask(masks: DataFrame, k: int) -> DataFrame:
     """At least each product's best `k` partners if only the sessions in the masks are counted.
 
@@ -152,15 +155,8 @@ def _partners_by_mask(masks: DataFrame, k: int) -> DataFrame:
     ]
     seats = masks.select("product_id", F.posexplode(F.array(*up_to_each_bit)).alias(*seat)).dropna()
     # Ties go to the greater id, and a product is not its own partner: k + 1 ids stand for a mask.
-    delegates = top_k(seats, seat, [F.desc("product_id")], k + 1).select(
-        "bit", mask.alias("other_mask"), F.col("product_id").alias("other_product_id")
-    )
-    meetings = (
-        seats.select(*seat)
-        .distinct()
-        .join(delegates, "bit")
-        .withColumn("sessions", F.bit_count(mask.bitwiseAND(F.col("other_mask"))))
-    )
+    delegates = materialize(top_k(seats, seat, [F.desc("product_id")], k + 1))
+    meetings = _meet_in_tiles(delegates, k + 1)
     return (
         join_on(seats, _best_partners(meetings, seat, k + 1), seat)
         .where(F.col("product_id") != F.col("other_product_id"))
@@ -168,5 +164,38 @@ def _partners_by_mask(masks: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _meet_in_tiles(delegates: DataFrame, keep: int) -> DataFrame:
+    """For each mask, the `keep` delegates of each tile that share the most `sessions` with it.
+
+    Each session is a grid with its masks as rows (hosts) and its delegates as columns (guests).
+    One cell of the grid is compared in memory, and only its best partners become rows.
+    """
+
+    def meet(hosts: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
+        guests = guests.sort_values("other_product_id")
+        common = np.bitwise_and.outer(hosts["mask"].to_numpy(), guests["other_mask"].to_numpy())
+        shared = np.bitwise_count(common)
+        best = np.argsort(shared, axis=1, kind="stable")[:, -keep:]
+        return hosts.loc[hosts.index.repeat(best.shape[1]), ["bit", "mask"]].assign(
+            other_product_id=guests["other_product_id"].to_numpy()[best].ravel(),
+            sessions=np.take_along_axis(shared, best, axis=1).ravel(),
+        )
+
+    tiles = delegates.groupBy("bit").agg(F.ceil(F.count("*") / MASKS_PER_TILE).alias("tiles"))
+    delegates = join_on(delegates, tiles, ["bit"])
+    hosts = delegates.where(F.col("position") == 1).select(
+        "bit", "mask", own_tile("product_id").alias("row"), every_tile().alias("column")
+    )
+    # `bit` is defined anew, since the two sides of a cogroup may not share a column.
+    cell = {"bit": F.col("bit"), "row": every_tile(), "column": own_tile("product_id")}
+    guests = _as_partners(delegates.withColumns(cell), *cell)
+    return (
+        dealt_out(hosts, *cell)
+        .groupBy(*cell)
+        .cogroup(dealt_out(guests, *cell).groupBy(*cell))
+        .applyInPandas(meet, "bit int, mask bigint, other_product_id string, sessions bigint")
+    )
+
+
 def _best_partners(counts: DataFrame, owner: Sequence[str], k: int) -> DataFrame:
     return top_k(counts, owner, product_order("sessions", "other_product_id"), k)

@@ -101,16 +101,15 @@ def views_before_purchases(events: DataFrame, lookback: timedelta = 3 * DAY) ->
     span instead, which keeps the work linear for a user who has many of both.
     """
     usable = events.where(is_timed() & filled(*_USER_PRODUCT))
-    purchases = materialize(
-        usable.where(is_type("purchase")).select(*_USER_PRODUCT, "event_time").distinct()
-    )
+
+    def moments(event_type: str) -> DataFrame:
+        return usable.where(is_type(event_type)).select(*_USER_PRODUCT, "event_time").distinct()
+
+    purchases = materialize(moments("purchase"))
     bought = purchases.select(*_USER_PRODUCT).distinct()
     time, purchased_at = F.col("event_time"), F.col("purchased_at")
-    views = (
-        join_on(usable.where(is_type("view")), bought, _USER_PRODUCT, "semi")
-        .select(*_USER_PRODUCT, "event_time")
-        .distinct()
-        .withColumns({"views": F.lit(1), "last_view": time, "next_view": time})
+    views = join_on(moments("view"), bought, _USER_PRODUCT, "semi").withColumns(
+        {"views": F.lit(1), "last_view": time, "next_view": time}
     )
     span_start = later_by("purchased_at", -lookback)
     readings = purchases.withColumnRenamed("event_time", "purchased_at").withColumns(

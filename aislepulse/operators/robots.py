@@ -21,13 +21,16 @@ def robot_days(events: DataFrame, day_limit: int = 200, minute_limit: int = 30)
     volumes = counted.groupBy(*_USER_DAY).count()
     # Few users reach even the lower limit in a whole day, and only theirs need a closer look.
     suspects = materialize(volumes.where(F.col("count") >= min(day_limit, minute_limit)))
-    suspicious = join_on(counted, suspects, _USER_DAY, "semi")
+    moments = counted.groupBy(*_USER_DAY, "event_time", "product_id").agg(
+        F.count("*").alias("events"), F.sum("event_weight").alias("score")
+    )
+    suspicious = join_on(moments, suspects, _USER_DAY, "semi")
     return (
         suspicious.groupBy(*_USER_DAY)
         .agg(
-            F.count("*").alias("events"),
+            F.sum("events").alias("events"),
             F.count_distinct(empty_as_null("product_id")).alias("products"),
-            F.sum("event_weight").alias("score"),
+            F.sum("score").alias("score"),
         )
         .join(_peak_minutes(suspicious), _USER_DAY)
         .where((F.col("events") >= day_limit) | (F.col("peak_minute") >= minute_limit))
@@ -54,8 +57,8 @@ def leaders_without_robots(events: DataFrame, k: int = TOP_PRODUCTS) -> DataFram
     return top.select(*board, "position", "product_id", "score", "robot_score")
 
 
-def _peak_minutes(events: DataFrame) -> DataFrame:
-    """The most events of each user and day in any 60 seconds.
+def _peak_minutes(moments: DataFrame) -> DataFrame:
+    """The most `events` of each user and day in any 60 seconds.
 
     Each slice of time is searched on its own, together with the last minute of the slice before.
     """
@@ -64,10 +67,10 @@ def _peak_minutes(events: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy(*_USER_DAY, "slice").orderBy("micros")
     older = so_far.rangeBetween(Window.unboundedPreceding, -(MINUTE // MICROSECOND))
-    in_minute = F.sum("count").over(so_far) - F.coalesce(F.sum("count").over(older), F.lit(0))
+    in_minute = F.sum("events").over(so_far) - F.coalesce(F.sum("events").over(older), F.lit(0))
     return (
-        events.groupBy(*_USER_DAY, "event_time")
-        .count()
+        moments.groupBy(*_USER_DAY, "event_time")
+        .agg(F.sum("events").alias("events"))
         .withColumns({"slice": F.explode(slices), "micros": F.unix_micros("event_time")})
         .withColumn("in_minute", in_minute)
         .groupBy(*_USER_DAY)

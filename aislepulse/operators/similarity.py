@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from aislepulse.functions.text import filled
 from aislepulse.operators.relational import join_on
+from aislepulse.operators.tiles import join_by_tile
 from aislepulse.scratch import materialize
 
-# A user with more distinct products than this is held back wherever that is safe.
+# A user with more distinct products than this is held back wherever that is safe, and is spread
+# over several tasks elsewhere. No result depends on it.
 BUSY_USER = 256
 
+_MOST_TILES = 1_024
+
 
 def similar_audiences(
     events: DataFrame, min_similarity: float = 0.4, min_shared: int = 3, busy_user: int = BUSY_USER
@@ -30,10 +34,11 @@ def similar_audiences(
     is_held = F.col("activity") >= F.col("product.held_from")
 
     # Products sort by `held_from`, so every shared user that the search misses is held by `a`.
-    searched = audiences.where(~is_held).select("user_id", "product")
+    tiles = F.least(F.ceil(F.col("activity") / busy_user), F.lit(_MOST_TILES)).alias("tiles")
+    searched = audiences.where(~is_held).select("user_id", tiles, "product")
+    a, b = (searched.withColumnRenamed("product", side) for side in "ab")
     candidates = (
-        searched.toDF("user_id", "a")
-        .join(searched.toDF("user_id", "b"), "user_id")
+        join_by_tile(a, b, ["user_id"], "a.product_id")
         .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_similarity)
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")

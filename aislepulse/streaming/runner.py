@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislepulse.folder import Folder
 from aislepulse.functions.times import interval_text
-from aislepulse.operators.relational import persisted
 from aislepulse.session import temporary_settings
 from aislepulse.sources.topic import Topic
 from aislepulse.storage.table import Batch
@@ -89,12 +88,15 @@ def start_stream(
 
     def handle(batch_rows: DataFrame, number: int) -> None:
         nonlocal may_be_repeat
-        with persisted(batch_rows):
+        batch_rows.persist()
+        try:
             if may_be_repeat:
                 # Spark saves a batch's state only if it is computed, and `write` may skip it.
                 batch_rows.count()
                 may_be_repeat = False
             write(batch_rows, Batch(writer, number))
+        finally:
+            batch_rows.unpersist()
         log.info("%s: wrote batch %d", progress_path, number)
 
     stream = rows.writeStream.outputMode(output_mode).foreachBatch(handle)

@@ -16,6 +16,7 @@ from aislepulse.functions.text import filled
 from aislepulse.functions.times import HOUR, MINUTE, interval_text, later_by, utc_day
 from aislepulse.operators.leaderboards import daily_leaders
 from aislepulse.operators.refine import message_events, punctual
+from aislepulse.operators.relational import stack
 from aislepulse.operators.scores import running_totals
 from aislepulse.rules import ALLOWED_LATENESS
 from aislepulse.sources.topic import Topic
@@ -80,10 +81,22 @@ class DailyTopProducts:
         return self.leaders.read()
 
     def _write(self, changed: DataFrame, batch: Batch) -> None:
-        # A leader's score can fall and let an unchanged product in, so the whole day is ranked.
         self.scores.upsert(changed, batch)
-        days = self.leaders.partitions_in(changed)
-        self.leaders.overwrite(daily_leaders(self.scores.read(days)))
+        folders = self.leaders.folders(self.leaders.partitions_in(changed))
+        self.leaders.rewrite(folders, lambda leaders: self._rerank(leaders, changed), batch)
+
+    def _rerank(self, leaders: DataFrame, changed: DataFrame) -> DataFrame:
+        """The new leaders, from among the old ones and the changed products.
+
+        Only if a leader's score fell can another product get in. Then its whole day is ranked.
+        """
+        product = list(self.scores.keys)
+        new_scores = changed.select(*product, F.col("score").alias("new_score"))
+        fallen = leaders.join(new_scores, product).where(F.col("new_score") < F.col("score"))
+        open_days = self.leaders.partitions_in(fallen)
+        is_open = F.col("event_day").isin([day for (day,) in open_days])
+        contenders = stack(leaders.join(new_scores, product, "anti"), changed).where(~is_open)
+        return daily_leaders(stack(contenders, self.scores.read(open_days)))
 
 
 class CategoryTrends:

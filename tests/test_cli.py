@@ -10,6 +10,7 @@ from aislepulse.cli import main
 from aislepulse.plans.registry import named_queries
 from tests.support import rows_of
 
+# Made up for the tests.
 EXPORT = """\
 event_time,event_type,product_id,category_code,user_id
 2024-03-01 01:00:00 UTC,view,1,toys.cars,ann

@@ -23,7 +23,9 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def random_groups(sizes, products):
     rng = random.Random(0)
-    return [{str(product) for product in rng.sample(range(products), size)} for size in sizes]
+    # The last two ids sort one way as UTF-8 and the other way as UTF-16.
+    ids = [*map(str, range(products - 2)), "\uff5e", "\U0001f600"]
+    return [set(rng.sample(ids, size)) for size in sizes]
 
 
 def group_events(spark, groups, kind):
@@ -37,11 +39,12 @@ def group_events(spark, groups, kind):
 
 
 @pytest.mark.parametrize(
-    "sizes",
-    [[70, 50, 30, 9, *[1, 2, 3] * 15], [70, *[4, 7, 12] * 25, *[1, 2, 3] * 10]],
+    ("sizes", "masks_per_tile"),
+    [([70, 50, 30, 9, *[1, 2, 3] * 15], 1), ([70, *[4, 7, 12] * 25, *[1, 2, 3] * 10], 9)],
     ids=["few long sessions", "more long sessions than mask bits"],
 )
-def test_viewed_together(spark, sizes):
+def test_viewed_together(spark, sizes, masks_per_tile, monkeypatch):
+    monkeypatch.setattr(affinity, "MASKS_PER_TILE", masks_per_tile)
     sessions = random_groups(sizes, 80)
     partners = {}
     pairs = Counter(pair for session in sessions for pair in permutations(session, 2))

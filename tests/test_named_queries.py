@@ -1,6 +1,7 @@
 """Every named query that has one right result gives what its SQL statement gives."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -145,3 +146,9 @@ def test_matches_sql_on_realistic_traffic(spark, sample_dir, query):
 @pytest.mark.parametrize("query", list(named_queries().values()))
 def test_takes_empty_tables(results, empty_dir, query):
     assert results[query, empty_dir].result().num_rows == FIXED_ROWS.get(query, 0)
+
+
+def test_the_catalog_describes_every_query():
+    catalog = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in named_queries().items():
+        assert f"### {name}\n\n{query.__doc__}\n" in catalog

@@ -173,6 +173,19 @@ def test_a_live_view_recovers_from_a_crash(
     assert_matches_sql(view(warehouse).read(), awkward_dir, statement)
 
 
+def test_a_falling_leader_lets_an_unchanged_product_back_in(topic, warehouse):
+    view, time = windows.DailyTopProducts(warehouse), "2024-03-03 00:00:00"
+
+    def leaders_after(kind, products):
+        send(topic, *(payload(time, kind, product) for product in products))
+        view.start(topic, FILE_BY_FILE).awaitTermination()
+        return "".join(row[1] for row in rows_of(view.read().select("position", "product_id")))
+
+    assert leaders_after("view", "abcdef") == "fedcb"
+    assert leaders_after("cart", "a") == "afedc"
+    assert leaders_after("remove_from_cart", "e") == "afdcb"
+
+
 def send_one_cart_every_other_day(topic):
     for day in (3, 5, 7):
         time = f"2024-03-0{day} 12:00:00"
