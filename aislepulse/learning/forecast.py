@@ -17,6 +17,9 @@ from aislepulse.scratch import materialize
 # How much of its weight a day keeps as it gets one day older: a short and a long memory.
 MEMORIES = (0.5, 0.85)
 
+# From this many events a day on, chance hardly moves a product's daily score.
+BEST_SELLER_EVENTS = 250
+
 _PAIR = ("category_code", "product_id")
 
 
@@ -33,10 +36,13 @@ def forecast_scores(events: DataFrame, day: date, training_days: int = 4) -> Dat
 
     A linear model over smoothed scores and event counts is fitted on the `training_days` before
     `day`. A score's variance grows with the product's traffic, so examples are weighted by its
-    inverse; otherwise the few best sellers would decide the fit alone.
+    inverse; otherwise the few best sellers would decide the fit alone. The fit thus says little
+    about those, and they have little noise to smooth away, so they keep their previous score.
     """
     examples = materialize(_examples(events, date_range(day - training_days * DAY, day)))
-    examples = examples.withColumn("features", array_to_vector("averages"))
+    examples = examples.withColumns(
+        {"features": array_to_vector("averages"), "precision": 1 / (1 + F.col("daily_events"))}
+    )
     training, wanted = (examples.where(rule) for rule in (examples.day < day, examples.day == day))
     if training.where(F.col("actual_score") != 0).isEmpty():
         forecasts = wanted.withColumn("forecast", F.col("previous_score").cast("double"))
@@ -49,7 +55,9 @@ def forecast_scores(events: DataFrame, day: date, training_days: int = 4) -> Dat
             solver="normal",
         )
         forecasts = learner.fit(training).transform(wanted)
-    return forecasts.select(*_PAIR, "forecast", "actual_score", "previous_score")
+    is_best_seller = F.col("daily_events") >= BEST_SELLER_EVENTS
+    forecast = F.when(is_best_seller, F.col("previous_score")).otherwise(F.col("forecast"))
+    return forecasts.select(*_PAIR, forecast.alias("forecast"), "actual_score", "previous_score")
 
 
 def evaluate(forecasts: DataFrame) -> ForecastReport:
@@ -76,9 +84,9 @@ def _examples(events: DataFrame, days: Sequence[date]) -> DataFrame:
         .groupBy(*_PAIR, "day")
         .agg(
             F.array(*averages).alias("averages"),
-            (1 / (1 + averages[-1])).alias("precision"),
+            averages[-1].alias("daily_events"),
             F.sum(F.when(age == 0, F.col("score")).otherwise(0)).alias("actual_score"),
             F.sum(F.when(age == 1, F.col("score")).otherwise(0)).alias("previous_score"),
         )
-        .where(F.col("precision").isNotNull())
+        .where(F.col("daily_events").isNotNull())
     )

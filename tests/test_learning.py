@@ -15,7 +15,7 @@ from aislepulse.plans.context import HOLDOUT_FROM, RUN_DATE
 from aislepulse.rules import EVENT_WEIGHTS
 from aislepulse.sources import tables
 from aislepulse.storage.table import open_table
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, event, events_frame, rows_of, run_sql
 
 
 def select(data_dir, columns, condition="user_id <> '' AND event_time NOTNULL"):
@@ -168,6 +168,19 @@ def test_the_forecast_beats_yesterday_and_zero(spark, sample_dir):
     assert forecast.evaluate(forecasts) == pytest.approx(errors)
 
 
+def test_one_dominant_product_does_not_spoil_the_forecast(spark, sample_dir):
+    days = date_range(RUN_DATE - 9 * DAY, RUN_DATE)
+    volumes = [900, 800, 700, 600, 500, 400, 300, 300, 1_500, 1_500]
+    hit = [
+        event(midnight(day), product="hit")
+        for day, volume in zip(days, volumes, strict=True)
+        for _ in range(volume)
+    ]
+    events = tables.lake_events(spark, sample_dir).union(events_frame(spark, hit))
+    report = forecast.evaluate(forecast.forecast_scores(events, RUN_DATE))
+    assert report.forecast_error < min(report.previous_day_error, report.zero_error)
+
+
 def test_the_forecast_covers_all_known_products_and_ignores_its_own_day(spark, awkward_dir):
     sums = defaultdict(Counter)
     columns = "category_code, product_id, event_time::DATE, event_weight"

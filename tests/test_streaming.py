@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from aislepulse.jobs.maintenance import remove_repeats
 from aislepulse.operators.gate import closed_days
-from aislepulse.plans import streams, streams_sql
+from aislepulse.plans import serving, streams, streams_sql
 from aislepulse.sources import tables
 from aislepulse.sources.topic import FileTopic
 from aislepulse.storage.warehouse import Warehouse
@@ -130,6 +131,23 @@ def test_the_application_recovers_from_a_crash(spark, awkward_dir, topic, wareho
     assert set(Path(warehouse.root).glob("*/manifests/*")) == manifests
 
 
+def test_after_losing_its_progress_the_application_rebuilds_its_totals(
+    spark, topic, warehouse, monkeypatch
+):
+    send(topic, payload("2024-03-03 10:00:00"))
+    application.run_application(topic, warehouse, FILE_BY_FILE)
+    monkeypatch.setattr(warehouse, "progress_path", lambda name: warehouse.path(f"_anew/{name}"))
+    send(topic, payload("2024-03-03 10:01:00", "cart"))
+    application.run_application(topic, warehouse, Pace(state_partitions=2))
+
+    now = datetime.now(UTC)
+    assert rows_of(warehouse.user_scores.read(now).select("total_score")) == [(4,)]
+    assert rows_of(remove_repeats(warehouse.lake).select("event_type", "removed")) == [("view", 1)]
+    intact = rows_of(warehouse.user_scores.read(now))
+    serving.restore_user_store(spark, warehouse.root, now, out_dir=warehouse.root)
+    assert rows_of(warehouse.user_scores.read(now)) == intact
+
+
 def test_one_failing_sink_ends_the_application(spark, topic, warehouse, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
