@@ -39,6 +39,11 @@ class Folder:
         """Whether the folder is on a mounted disk rather than in a cluster or object store."""
         return self._fs.getUri().getScheme() == "file"
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with the scheme of its file system, for tools other than Spark."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         """The full path of something inside the folder."""
         return f"{self.path}/{name}"
@@ -71,12 +76,12 @@ class Folder:
         finally:
             stream.close()
 
-    def put_if_absent(self, name: str, text: str = "") -> bool:
+    def put_if_absent(self, name: str, content: str | bytes = "") -> bool:
         """Make a small file appear whole. Returns False, changing nothing, if the name is taken."""
         draft, target = self._locate(f".draft-{uuid.uuid4().hex}"), self._locate(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not self._fs.exists(target.getParent()):
