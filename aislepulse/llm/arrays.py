@@ -37,11 +37,23 @@ class Ragged(NamedTuple):
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[start:stop] for start, stop in pairwise(self.offsets.tolist()))
 
+    def sums(self) -> np.ndarray:
+        """The sum of each row, which does not depend on the other rows."""
+        filled = np.flatnonzero(self.lengths)
+        sums = np.zeros(len(self.offsets) - 1)
+        sums[filled] = np.add.reduceat(self.values, self.offsets[filled], dtype=np.float64)
+        return sums
+
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same rows with only the marked values."""
         places = np.flatnonzero(keep)
         return Ragged(self.values[places], np.searchsorted(places, self.offsets))
 
+    def with_last(self, value: int) -> "Ragged":
+        """The same rows with one more value at the end of each."""
+        values = np.insert(self.values, self.offsets[1:], value)
+        return Ragged(values, self.offsets + np.arange(len(self.offsets)))
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
@@ -89,7 +101,7 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: f
     return np.where(keys[places] == wanted, values[places], default)
 
 
-def utf8_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> Ragged:
+def raw_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> Ragged:
     """The bytes of each text, none of which is null, between those given."""
     texts = texts.cast(pa.large_binary())
     if before or after:
@@ -110,7 +122,7 @@ def hash_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Ragged:
         string.ascii_uppercase.encode() + separators,
         string.ascii_lowercase.encode() + b" " * len(separators),
     )
-    raw = utf8_bytes(texts, before=b" ")
+    raw = raw_bytes(texts, before=b" ")
     folded = raw.values.tobytes().translate(folding) + b" " * 8
     in_word = np.frombuffer(folded, np.uint8) != _SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1

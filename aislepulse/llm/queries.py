@@ -1,15 +1,33 @@
 """Each corpus operator applied to a whole table with the settings of a production run."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislepulse.folder import Folder
 from aislepulse.llm import tables
+from aislepulse.llm.context_mixing import fit_mixing_model, mixing_scores
+from aislepulse.llm.decontamination import contamination
 from aislepulse.llm.exact_dedup import exact_duplicates
-from aislepulse.llm.frames import text_or_empty
+from aislepulse.llm.frames import one_row_per_id, text_or_empty
+from aislepulse.llm.language_id import fit_languages, identify_languages
 from aislepulse.llm.license_scan import scan_licenses
+from aislepulse.llm.near_dedup import near_duplicates
+from aislepulse.llm.packing import pack_documents
 from aislepulse.llm.sharding import assign_shards
+from aislepulse.llm.token_store import read_token_ids, write_token_ids
+from aislepulse.llm.unigram import unigram_scores
 from aislepulse.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, split_urls
 from aislepulse.operators.relational import join_on
+from aislepulse.scratch import shared_folder
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 0
+SEQUENCE_TOKENS = 2048
+
+NEAR_COPY_SIMILARITY = 0.85
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -24,6 +42,49 @@ SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
 
+def tokenizer_path() -> str:
+    """The production tokenizer, in the folder that the variable `TOKENIZER_DIR` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability under context mixing, beside that under a unigram model.
+
+    Both learn from six sevenths of the documents; the others are marked as held out.
+    """
+    docs = one_row_per_id(tables.documents(spark, data_dir))
+    held_out = _in_fold(2, of=7)
+    training = docs.where(~held_out)
+    baseline = unigram_scores(docs, training)
+    return baseline.join(mixing_scores(docs, fit_mixing_model(training)), "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        (-math.log10(2) * F.col("bits")).alias("score"),
+        "bits_per_byte",
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's language, learned from four fifths of the documents; the others are held out."""
+    docs = one_row_per_id(tables.documents(spark, data_dir))
+    held_out = _in_fold(0, of=5)
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected", "cross_entropy"
+    )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as files of token ids, and report where and what they hold per document."""
+    path = Folder(spark, shared_folder(spark)).make_temporary("token-ids")
+    write_token_ids(tables.documents(spark, data_dir), path, tokenizer_path(), END_ID)
+    stored = read_token_ids(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the longest fitting rule or else by its host's reputation.
 
@@ -38,6 +99,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, outcomes.select("page_id", bad.alias("bad")), URL_RULES)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one that stays."""
+    return near_duplicates(tables.documents(spark, data_dir), NEAR_COPY_SIMILARITY)
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, with the size and checksum of the text that lies there."""
     return assign_shards(tables.documents(spark, data_dir), SHARDS).select(
@@ -62,3 +128,17 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of all those with the very same text."""
     copies = exact_duplicates(tables.documents(spark, data_dir))
     return copies.withColumnRenamed("digest", "text_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains an item of the benchmark, and the closest one."""
+    return contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences that hold no source or text twice."""
+    return pack_documents(tables.documents(spark, data_dir), tokenizer_path(), SEQUENCE_TOKENS)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ Columns = Mapping[str, object]
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 
+_HELD_COUNTS = 1 << 19
 _SUM_BLOCK = 1 << 15
 _ARCHIVE = "aislepulse-tasks.zip"
 
@@ -77,6 +79,39 @@ def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
             start += length
 
 
+def count_in_texts(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], Iterable[Columns]], keys: str
+) -> DataFrame:
+    """The total `count` of each of the `keys`, given partial counts for each slice of texts.
+
+    A task merges its partial counts for as long as that keeps them few, and only then emits them.
+    """
+    schema = f"{keys}, count long"
+    fields = _arrow_schema(schema)
+    names = fields.names[:-1]
+
+    def merged(parts: list[pa.RecordBatch]) -> Columns:
+        groups = pa.Table.from_batches(parts, fields).group_by(names, use_threads=False)
+        sums = groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        return {name: sums[name].combine_chunks() for name in fields.names}
+
+    def count_partition(batches: Batches) -> Iterator[Columns]:
+        held = []
+        for batch in text_slices(batches):
+            held += [pa.RecordBatch.from_pydict(part, fields) for part in count(batch)]
+            if sum(map(len, held)) > _HELD_COUNTS:
+                counts, held = merged(held), []
+                if 2 * len(counts["count"]) > _HELD_COUNTS:
+                    yield counts
+                else:
+                    held.append(pa.RecordBatch.from_pydict(counts, fields))
+        if held:
+            yield merged(held)
+
+    partial = map_partitions(rows, count_partition, schema)
+    return partial.groupBy(*names).agg(F.sum("count").alias("count"))
+
+
 def sum_over_partitions(
     rows: DataFrame, add: Callable[[np.ndarray, Batches], None], shape: tuple[int, ...]
 ) -> np.ndarray:
