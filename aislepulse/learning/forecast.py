@@ -1,24 +1,23 @@
 """Each product's score on the coming day."""
 
-from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import event_day
 from aislepulse.functions.text import filled
-from aislepulse.functions.times import DAY, date_range, midnight
+from aislepulse.functions.times import DAY, midnight
 from aislepulse.scratch import materialize
 
 # How much of its weight a day keeps as it gets one day older: a short and a long memory.
 MEMORIES = (0.5, 0.85)
 
-# From this many events a day on, chance hardly moves a product's daily score.
-BEST_SELLER_EVENTS = 250
+# At this many times the mean traffic, a product gets half of the correction that others would.
+LOPSIDED_TRAFFIC = 50
 
 _PAIR = ("category_code", "product_id")
 
@@ -31,33 +30,36 @@ class ForecastReport(NamedTuple):
     zero_error: float | None
 
 
-def forecast_scores(events: DataFrame, day: date, training_days: int = 4) -> DataFrame:
+def forecast_scores(events: DataFrame, day: date) -> DataFrame:
     """A `forecast` for `day` of each product seen before it, beside the real and previous score.
 
-    A linear model over smoothed scores and event counts is fitted on the `training_days` before
-    `day`. A score's variance grows with the product's traffic, so examples are weighted by its
-    inverse; otherwise the few best sellers would decide the fit alone. The fit thus says little
-    about those, and they have little noise to smooth away, so they keep their previous score.
+    One linear model, fitted on all earlier days, predicts the change from the previous score out of
+    smoothed scores and event counts. A score's variance grows with the product's traffic, so
+    examples are weighted by its inverse. A product that dwarfs the others lies far outside what
+    the fit has seen, so its features fade smoothly, and with them the change. Traffic is measured
+    against the shop's own mean, which makes the model the same for shops of any size.
     """
-    examples = materialize(_examples(events, date_range(day - training_days * DAY, day)))
+    examples = materialize(_examples(events, day))
+    traffic, previous = F.col("daily_events"), F.col("previous_score")
+    (mean_traffic,) = examples.agg(F.avg(traffic)).first()
+    relative = traffic / (mean_traffic or 1)
     examples = examples.withColumns(
-        {"features": array_to_vector("averages"), "precision": 1 / (1 + F.col("daily_events"))}
+        {
+            "features": _features(relative),
+            "change": F.col("actual_score") - previous,
+            "precision": 1 / (1 + relative),
+        }
     )
     training, wanted = (examples.where(rule) for rule in (examples.day < day, examples.day == day))
-    if training.where(F.col("actual_score") != 0).isEmpty():
-        forecasts = wanted.withColumn("forecast", F.col("previous_score").cast("double"))
+    if training.where(F.col("change") != 0).isEmpty():
+        forecasts = wanted.withColumn("prediction", F.lit(0.0))
     else:
-        learner = LinearRegression(
-            labelCol="actual_score",
-            predictionCol="forecast",
-            weightCol="precision",
-            regParam=1e-4,
-            solver="normal",
+        learner = GeneralizedLinearRegression(
+            labelCol="change", weightCol="precision", regParam=1e-4, fitIntercept=False
         )
         forecasts = learner.fit(training).transform(wanted)
-    is_best_seller = F.col("daily_events") >= BEST_SELLER_EVENTS
-    forecast = F.when(is_best_seller, F.col("previous_score")).otherwise(F.col("forecast"))
-    return forecasts.select(*_PAIR, forecast.alias("forecast"), "actual_score", "previous_score")
+    forecast = (previous + F.col("prediction")).alias("forecast")
+    return forecasts.select(*_PAIR, forecast, "actual_score", "previous_score")
 
 
 def evaluate(forecasts: DataFrame) -> ForecastReport:
@@ -67,20 +69,36 @@ def evaluate(forecasts: DataFrame) -> ForecastReport:
     return ForecastReport(*forecasts.agg(*errors).first())
 
 
-def _examples(events: DataFrame, days: Sequence[date]) -> DataFrame:
-    """For each of `days` and each product seen before it: moving `averages` and the outcome."""
-    age = F.datediff("day", "event_day")
+def _features(relative_traffic: Column) -> Column:
+    """How far the averages lie apart, and their levels, which tell less the more is sold."""
+    short_score, long_score, short_events, long_events = (F.col("averages")[n] for n in range(4))
+    previous = F.col("previous_score")
+    gaps = [short_score - previous, long_score - previous, short_events - long_events]
+    levels = [level / (1 + relative_traffic) for level in (long_score, long_events, F.lit(1))]
+    fade = 1 / (1 + (relative_traffic / LOPSIDED_TRAFFIC) ** 2)
+    return array_to_vector(F.array(*(feature * fade for feature in gaps + levels)))
+
+
+def _examples(events: DataFrame, last: date) -> DataFrame:
+    """For each day up to `last` and each product seen before it: `averages` and the outcome."""
+    daily = materialize(
+        events.where(filled("product_id") & (F.col("event_time") < midnight(last + DAY)))
+        .groupBy(*_PAIR, event_day())
+        .agg(F.sum("event_weight").alias("score"), F.count("*").alias("events"))
+    )
+    days = sorted({last, *(day for (day,) in daily.select("event_day").distinct().collect())})
+    age, history = F.datediff("day", "event_day"), F.datediff("day", F.lit(days[0]))
+    # The weights of the days that the shop has had so far add up to 1.
+    weights = [(1 - kept) * F.pow(kept, age - 1) / (1 - F.pow(kept, history)) for kept in MEMORIES]
     averages = [
-        F.sum(F.when(age > 0, F.col(measure) * (1 - memory) * F.pow(memory, age - 1)))
+        F.sum(F.when(age > 0, F.col(measure) * weight))
         for measure in ("score", "events")
-        for memory in MEMORIES
+        for weight in weights
     ]
     return (
-        events.where(filled("product_id") & (F.col("event_time") < midnight(max(days) + DAY)))
-        .groupBy(*_PAIR, event_day())
-        .agg(F.sum("event_weight").alias("score"), F.count("*").alias("events"))
-        .repartition(*_PAIR)
-        .withColumn("day", F.explode(F.lit(list(days))))
+        daily.repartition(*_PAIR)
+        .withColumn("day", F.explode(F.lit(days)))
+        .where((age >= 0) & (history > 0))
         .groupBy(*_PAIR, "day")
         .agg(
             F.array(*averages).alias("averages"),

@@ -3,12 +3,12 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.functions.text import filled
-from aislepulse.operators.ranking import category_order
 from aislepulse.operators.relational import join_on
 from aislepulse.scratch import checkpoint, materialize
 
@@ -20,13 +20,10 @@ class Segmentation(NamedTuple):
     mean_profiles: DataFrame
 
 
-def segment_users(
-    events: DataFrame, segments: int = 8, dimensions: int = 64, seed: int = 0
-) -> Segmentation:
-    """Cluster users by the shares that categories have in their positive scores.
+def segment_users(events: DataFrame, segments: int = 8, seed: int = 0) -> Segmentation:
+    """Cluster users by the shares that all categories have in their positive scores.
 
-    k-means sees the `dimensions` largest categories, which bounds its model. Mean profiles and
-    each user's squared `distance` to their own are then computed exactly, over all categories.
+    Each user gets their squared `distance` to the exact mean profile of their segment.
     """
     shares = materialize(
         events.where(filled("user_id"))
@@ -35,7 +32,7 @@ def segment_users(
         .where(F.col("score") > 0)
         .withColumn("share", F.col("score") / F.sum("score").over(Window.partitionBy("user_id")))
     )
-    members = checkpoint(shares.join(_cluster(shares, segments, dimensions, seed), "user_id"))
+    members = checkpoint(shares.join(_cluster(shares, segments, seed), "user_id"))
 
     # A user's shares add up to 1, so a segment's add up to its number of users.
     segment, mean = Window.partitionBy("segment"), F.col("mean_share")
@@ -58,15 +55,17 @@ def segment_users(
     return Segmentation(users, means.select("segment", "category_code", "mean_share"))
 
 
-def _cluster(shares: DataFrame, segments: int, dimensions: int, seed: int) -> DataFrame:
-    sizes = shares.groupBy("category_code").count().orderBy(*category_order("count"))
-    entries = [
-        F.sum(F.when(F.col("category_code") == category, F.col("share")).otherwise(0.0))
-        for category, _ in sizes.take(dimensions)
-    ]
-    if not entries:
+def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
+    if shares.isEmpty():
         return shares.select("user_id", F.lit(0).alias("segment"))
-    features = array_to_vector(F.array(*entries)).alias("features")
-    profiles = checkpoint(shares.groupBy("user_id").agg(features))
+    numbering = StringIndexer(inputCol="category_code", outputCol="place").fit(shares)
+    entries = F.map_from_entries(F.collect_list(F.struct(F.col("place").cast("int"), "share")))
+    users = numbering.transform(shares).groupBy("user_id").agg(entries.alias("entries"))
+    places = F.sequence(F.lit(0), F.lit(len(numbering.labels) - 1))
+    profile = F.transform(places, lambda place: F.zeroifnull(F.col("entries")[place]))
+    # The assembler turns each profile into a sparse vector wherever that is smaller.
+    assembler = VectorAssembler(inputCols=["profile"], outputCol="features")
+    dense = users.select("user_id", array_to_vector(profile).alias("profile"))
+    profiles = checkpoint(assembler.transform(dense).drop("profile"))
     model = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(profiles)
     return model.transform(profiles).select("user_id", "segment")
