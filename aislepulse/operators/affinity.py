@@ -3,34 +3,35 @@
 Matching a session's products with each other is quadratic, and a crawler's session can span the
 catalog. Sessions are therefore treated by size, and all of them count exactly:
 
-- The largest are never matched. Each product carries a bit `mask` of the ones it occurs in, and the
-  bits that two masks have in common are the sessions that their products share.
+- Long sessions give no pair rows. Each product carries a `mask`, the ranks of those that it occurs
+  in, and what two masks have in common are the sessions that their products share.
 - A short session is matched in one piece, which gives a product a bounded number of partners.
-- If there are more long sessions than bits, the rest are cut into tiles that different tasks match.
+- If there are thousands of long sessions, the least long are cut into tiles that many tasks match.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import is_type
 from aislepulse.functions.text import filled
 from aislepulse.operators.ranking import product_order, top_k
-from aislepulse.operators.relational import both_ways, join_on, stack
+from aislepulse.operators.relational import both_ways, join_on, small_table, stack
 from aislepulse.operators.tiles import dealt_out, every_tile, join_by_tile, own_tile
 from aislepulse.rules import TOP_PRODUCTS
 from aislepulse.scratch import materialize
+from aislepulse.shipping import ship_library
 
 # A session with more distinct products than this counts as long. No result depends on it.
 LONG_SESSION = 256
 
-# About how many masks one task compares with as many others at a time.
+# The most sessions in a mask, and about how many masks one task compares with as many others.
+MASKED_SESSIONS = 4_096
 MASKS_PER_TILE = 2_048
 
-_MASK_BITS = 63
 _PAIR = ("product_id", "other_product_id")
 
 
@@ -38,14 +39,13 @@ def viewed_together(
     events: DataFrame, k: int = TOP_PRODUCTS, long_session: int = LONG_SESSION
 ) -> DataFrame:
     """For each product, the `k` others that were viewed in the most sessions along with it."""
-    viewed = _session_products(events.where(is_type("view")))
-    members, masks = _set_aside_largest(viewed, _MASK_BITS, long_session)
-    counts = (
-        _with_greater_partners(members, ["user_session"])
-        .groupBy(*_PAIR)
-        .agg((F.count("*") + F.bit_count(F.max("mask"))).alias("sessions"))
-        .select(both_ways(*_PAIR), "sessions")
-    )
+    members, masks = session_members(events.where(is_type("view")), long_session)
+    counts = unmasked_pairs(members).groupBy(*_PAIR).agg(F.count("*").alias("sessions"))
+    if masks is not None:
+        others = masks.toDF("other_product_id", "other_mask")
+        masked = join_on(join_on(counts, masks, _PAIR[:1], "left"), others, _PAIR[1:], "left")
+        counts = masked.withColumn("sessions", F.col("sessions") + F.size(_common_mask()))
+    counts = counts.select(both_ways(*_PAIR), "sessions")
     if masks is not None:
         # A partner on both lists has its full count on the first, which is then the greater.
         counts = (
@@ -63,23 +63,33 @@ def frequent_sets(
     """All sets of two or more products that at least `min_baskets` sessions carted or bought.
 
     A set is a `prefix` plus one greater product. In each pass, two frequent sets with one prefix
-    are united, but only inside the baskets that hold both. Fewer than `min_baskets` baskets are
-    set aside, so every frequent set also lies in some other basket and is found there.
+    are united, but only inside the baskets that hold both. Masked baskets count through the masks.
+    They are searched only for sets that are frequent among them alone, and each only in those
+    products that enough larger ones hold too.
     """
-    chosen = _session_products(events.where(is_type("cart", "purchase")))
-    members, _ = _set_aside_largest(chosen, min(min_baskets - 1, _MASK_BITS), long_session)
-    product_ids = F.array_append("prefix", F.col("product_id"))
+    members, masks = session_members(events.where(is_type("cart", "purchase")), long_session)
+    rank, product_ids = F.col("rank"), F.array_append("prefix", F.col("product_id"))
+    if masks is None:
+        members = members.withColumn("mask", _no_mask())
+    else:
+        members = materialize(
+            join_on(members, masks, ["product_id"], "left")
+            .withColumn("mask", F.coalesce("mask", _no_mask()))
+            .where(rank.isNull() | (F.get("mask", min_baskets - 1) <= rank))
+        )
 
     candidates, levels = members.withColumn("prefix", F.array().cast("array<string>")), []
     while not levels or not levels[-1].isEmpty():
         frequent = (
             candidates.groupBy("product_id", "prefix")
-            .agg((F.count("*") + F.bit_count(F.max("mask"))).alias("baskets"))
+            .agg((F.count_if(rank.isNull()) + F.max(F.size("mask"))).alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
         levels.append(materialize(join_on(candidates, frequent, ["product_id", "prefix"])))
         candidates = (
-            _with_greater_partners(levels[-1], ["user_session", "prefix"])
+            _with_greater_partners(levels[-1], ["user_session", "prefix"], "mask")
+            .withColumn("mask", _common_mask())
+            .where(rank.isNull() | (F.size("mask") >= min_baskets))
             .withColumns({"prefix": product_ids, "product_id": F.col("other_product_id")})
             .select(*candidates.columns)
         )
@@ -91,52 +101,51 @@ def frequent_sets(
     )
 
 
-def _session_products(events: DataFrame) -> DataFrame:
-    member = ("user_session", "product_id")
-    return materialize(events.where(filled(*member)).select(*member).distinct())
-
-
-def _set_aside_largest(
-    members: DataFrame, at_most: int, long_session: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Take the largest long sessions out of `members`; bit 0 of a mask is the largest of all.
+def session_members(events: DataFrame, long_session: int) -> tuple[DataFrame, DataFrame | None]:
+    """Each session's products, and the masks of those in masked sessions, if there are any.
 
-    Returns the other sessions' members with their `mask` and their session's number of `tiles`,
-    and the masks of all products in the sessions taken out, if there are any.
+    A member carries its session's number of `tiles` and, if that is masked, its `rank` by size.
     """
+    member = ("user_session", "product_id")
+    members = materialize(events.where(filled(*member)).select(*member).distinct())
     long = members.groupBy("user_session").count().where(F.col("count") > long_session)
-    largest = [row.user_session for row in long.orderBy(F.desc("count")).take(at_most + 1)]
-    if len(largest) > at_most:
-        tiles = long.select("user_session", F.ceil(F.col("count") / long_session).alias("tiles"))
-        members = join_on(members, tiles, ["user_session"], "left").fillna(1, "tiles")
-    else:
-        members = members.withColumn("tiles", F.lit(1))
-
-    aside = largest[:at_most]
-    if not aside:
-        return members.withColumn("mask", F.lit(0).cast("bigint")), None
-    session = F.col("user_session")
-    bits = F.map_from_arrays(F.lit(aside), F.lit([1 << bit for bit in range(len(aside))]))
-    masks = materialize(
-        members.where(session.isin(aside))
-        .groupBy("product_id")
-        .agg(F.bit_or(bits[session].cast("bigint")).alias("mask"))
+    largest = long.orderBy(F.desc("count"), "user_session").take(MASKED_SESSIONS)
+    if not largest:
+        return members.withColumns({"tiles": F.lit(1), "rank": F.lit(None).cast("smallint")}), None
+
+    names = enumerate(row.user_session for row in largest)
+    ranks = small_table(events.sparkSession, names, "rank smallint, user_session string")
+    sessions = long.join(ranks, "user_session", "left").select(
+        "user_session", "rank", F.ceil(F.col("count") / long_session).alias("tiles")
     )
-    others = join_on(members.where(~session.isin(aside)), masks, ["product_id"], "left")
-    return materialize(others.fillna(0, "mask")), masks
+    members = materialize(join_on(members, sessions, ["user_session"], "left").fillna(1, "tiles"))
+    masked = members.where(F.col("rank").isNotNull()).groupBy("product_id")
+    return members, materialize(masked.agg(F.sort_array(F.collect_list("rank")).alias("mask")))
 
 
-def _with_greater_partners(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Give each member every greater `other_product_id` of its group, and their common `mask`."""
-    return (
-        join_by_tile(members, _as_partners(members, *group, "tiles"), group, "product_id")
-        .where(F.col("product_id") < F.col("other_product_id"))
-        .withColumn("mask", F.col("mask").bitwiseAND(F.col("other_mask")))
-    )
+def unmasked_pairs(members: DataFrame) -> DataFrame:
+    """One row for every two products of each session that no mask stands for."""
+    return _with_greater_partners(members.where(F.col("rank").isNull()), ["user_session"])
+
+
+def _no_mask() -> Column:
+    return F.array().cast("array<smallint>")
+
 
+def _common_mask() -> Column:
+    both_have_one = (F.size("mask") > 0) & (F.size("other_mask") > 0)
+    return F.when(both_have_one, F.array_intersect("mask", "other_mask")).otherwise(_no_mask())
 
-def _as_partners(members: DataFrame, *kept: str) -> DataFrame:
-    others = [F.col(name).alias(f"other_{name}") for name in ("product_id", "mask")]
+
+def _with_greater_partners(members: DataFrame, group: Sequence[str], *shown: str) -> DataFrame:
+    """Give each member every greater `other_product_id` of its group, with the `shown` columns."""
+    partners = _as_partners(members, [*group, "tiles"], *shown)
+    pairs = join_by_tile(members, partners, group, "product_id")
+    return pairs.where(F.col("product_id") < F.col("other_product_id"))
+
+
+def _as_partners(members: DataFrame, kept: Sequence[str], *shown: str) -> DataFrame:
+    others = [F.col(name).alias(f"other_{name}") for name in ("product_id", *shown)]
     return members.select(*kept, *others)
 
 
@@ -144,16 +153,14 @@ def _partners_by_mask(masks: DataFrame, k: int) -> DataFrame:
     """At least each product's best `k` partners if only the sessions in the masks are counted.
 
     Products with the same mask are interchangeable but for their ids, so masks are compared in
-    their stead. Two masks meet in the smallest session they share, and there only the bits of
-    that session and the larger ones matter. The largest session thus holds one mask, the second
-    largest two, and so on, however many products they have.
+    their stead. Two masks meet in the smallest session they share, and there only that session and
+    the larger ones matter. The largest session thus holds one mask, the second largest two, and so
+    on, however many products they have.
     """
-    mask, seat = F.col("mask"), ["bit", "mask"]
-    up_to_each_bit = [
-        F.when(F.bit_get(mask, F.lit(bit)) == 1, mask.bitwiseAND((2 << bit) - 1))
-        for bit in range(_MASK_BITS)
-    ]
-    seats = masks.select("product_id", F.posexplode(F.array(*up_to_each_bit)).alias(*seat)).dropna()
+    seat = ["rank", "mask"]
+    seats = masks.select("*", F.posexplode("mask").alias("place", "rank")).select(
+        "product_id", "rank", F.slice("mask", 1, F.col("place") + 1).alias("mask")
+    )
     # Ties go to the greater id, and a product is not its own partner: k + 1 ids stand for a mask.
     delegates = materialize(top_k(seats, seat, [F.desc("product_id")], k + 1))
     meetings = _meet_in_tiles(delegates, k + 1)
@@ -170,32 +177,47 @@ def _meet_in_tiles(delegates: DataFrame, keep: int) -> DataFrame:
     Each session is a grid with its masks as rows (hosts) and its delegates as columns (guests).
     One cell of the grid is compared in memory, and only its best partners become rows.
     """
-
-    def meet(hosts: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
-        guests = guests.sort_values("other_product_id")
-        common = np.bitwise_and.outer(hosts["mask"].to_numpy(), guests["other_mask"].to_numpy())
-        shared = np.bitwise_count(common)
-        best = np.argsort(shared, axis=1, kind="stable")[:, -keep:]
-        return hosts.loc[hosts.index.repeat(best.shape[1]), ["bit", "mask"]].assign(
-            other_product_id=guests["other_product_id"].to_numpy()[best].ravel(),
-            sessions=np.take_along_axis(shared, best, axis=1).ravel(),
-        )
-
-    tiles = delegates.groupBy("bit").agg(F.ceil(F.count("*") / MASKS_PER_TILE).alias("tiles"))
-    delegates = join_on(delegates, tiles, ["bit"])
+    ship_library(delegates.sparkSession)
+    tiles = delegates.groupBy("rank").agg(F.ceil(F.count("*") / MASKS_PER_TILE).alias("tiles"))
+    delegates = join_on(delegates, tiles, ["rank"])
     hosts = delegates.where(F.col("position") == 1).select(
-        "bit", "mask", own_tile("product_id").alias("row"), every_tile().alias("column")
+        "rank", "mask", own_tile("product_id").alias("row"), every_tile().alias("column")
     )
-    # `bit` is defined anew, since the two sides of a cogroup may not share a column.
-    cell = {"bit": F.col("bit"), "row": every_tile(), "column": own_tile("product_id")}
-    guests = _as_partners(delegates.withColumns(cell), *cell)
+    # `rank` is defined anew, since the two sides of a cogroup may not share a column.
+    cell = {"rank": F.col("rank"), "row": every_tile(), "column": own_tile("product_id")}
+    guests = _as_partners(delegates.withColumns(cell), list(cell), "mask")
     return (
         dealt_out(hosts, *cell)
         .groupBy(*cell)
         .cogroup(dealt_out(guests, *cell).groupBy(*cell))
-        .applyInPandas(meet, "bit int, mask bigint, other_product_id string, sessions bigint")
+        .applyInPandas(
+            lambda hosts, guests: _meet(hosts, guests, keep),
+            "rank smallint, mask array<smallint>, other_product_id string, sessions bigint",
+        )
+    )
+
+
+def _meet(hosts: pd.DataFrame, guests: pd.DataFrame, keep: int) -> pd.DataFrame:
+    if hosts.empty or guests.empty:
+        return pd.DataFrame()
+    guests = guests.sort_values("other_product_id")
+    left, right = (_incidence(masks) for masks in (hosts["mask"], guests["other_mask"]))
+    in_both = left.any(axis=0) & right.any(axis=0)
+    shared = (left[:, in_both].astype(np.float32) @ right[:, in_both].T).astype(np.int16)
+    best = np.argsort(shared, axis=1, kind="stable")[:, -keep:]
+    return hosts.loc[hosts.index.repeat(best.shape[1]), ["rank", "mask"]].assign(
+        other_product_id=guests["other_product_id"].to_numpy()[best].ravel(),
+        sessions=np.take_along_axis(shared, best, axis=1).ravel(),
     )
 
 
+def _incidence(masks: pd.Series) -> np.ndarray:
+    """A row for each mask that marks its sessions. All masks of a cell end in the same one."""
+    ranks = np.concatenate(masks.to_numpy())
+    marks = np.zeros((len(masks), ranks[-1] + 1), bool)
+    marks[np.repeat(np.arange(len(masks)), masks.map(len)), ranks] = True
+    return marks
+
+
 def _best_partners(counts: DataFrame, owner: Sequence[str], k: int) -> DataFrame:
     return top_k(counts, owner, product_order("sessions", "other_product_id"), k)

@@ -43,7 +43,12 @@ def leaders_without_robots(events: DataFrame, k: int = TOP_PRODUCTS) -> DataFram
     board = ["event_day", "category_code"]
     is_robot, weight = F.col("is_robot"), F.col("event_weight")
     robots = materialize(robot_days(events).select(*_USER_DAY, F.lit(True).alias("is_robot")))
-    counted = events.where(is_timed() & filled("product_id")).select("*", event_day())
+    # Robots are the hot keys of this join, so they enter it with one row per product.
+    counted = (
+        events.where(is_timed() & filled("product_id"))
+        .groupBy("user_id", event_day(), "category_code", "product_id")
+        .agg(F.sum(weight).alias("event_weight"))
+    )
     totals = (
         join_on(counted, robots, _USER_DAY, "left")
         .groupBy(*board, "product_id")

@@ -14,6 +14,7 @@ from aislepulse.operators.timelines import with_next
 from aislepulse.scratch import checkpoint, materialize
 
 _LINKS_PER_PARTITION = 200_000
+_LINKS_PER_SALT = 20_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -24,7 +25,7 @@ def walk_ranks(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """PageRank of the products, linked by how often one is viewed right after another."""
-    with _Network(_view_links(events), broadcast_bytes) as network:
+    with Network(_view_links(events), broadcast_bytes) as network:
         ranks = network.everywhere(1 / max(network.products, 1))
         followed = damping * F.sum(F.col("share") * F.col("value"))
         for _ in range(iterations if network.products else 0):
@@ -41,7 +42,7 @@ def purchase_chances(
     events: DataFrame, iterations: int = 20, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The chance that browsing on from each product reaches a purchase in `iterations` steps."""
-    with _Network(_purchase_links(events), broadcast_bytes) as network:
+    with Network(_purchase_links(events), broadcast_bytes) as network:
         chances = network.everywhere(0.0)
         worth = F.sum(F.col("moves") * F.col("value") + F.col("purchases"))
         for remaining in reversed(range(iterations)):
@@ -55,11 +56,12 @@ def purchase_chances(
     return chances.withColumnRenamed("value", "probability")
 
 
-class _Network:
+class Network:
     """Links from a `sender` to a `product_id`, among which every product receives at least one.
 
-    While the products' values are small enough to broadcast, the links stay cached and
-    partitioned by receiver, and an iteration needs no shuffle.
+    The links are shuffled once and stay cached. While the products' values are small enough to
+    broadcast, they are partitioned by receiver, and an iteration needs no shuffle. Beyond that they
+    are partitioned by sender, a busy one over several salts, and only values travel.
     """
 
     def __init__(self, links: DataFrame, broadcast_bytes: int):
@@ -67,16 +69,25 @@ class _Network:
         totals = receivers.agg(F.count("*"), bytes_in_memory("product_id"), F.sum("count"))
         self.products, value_bytes, link_count = totals.first()
         self.is_small = self.products > 0 and value_bytes <= broadcast_bytes
+        partitions = 2 + (link_count or 0) // _LINKS_PER_PARTITION
         if self.is_small:
-            partitions = 2 + link_count // _LINKS_PER_PARTITION
-            links = links.repartition(partitions, "product_id").persist()
-        self.links = links
-
-    def __enter__(self) -> "_Network":
+            self.links = links.repartition(partitions, "product_id").persist()
+            self._cached = [self.links]
+        else:
+            salts = F.ceil(F.count("*") / _LINKS_PER_SALT).alias("salts")
+            senders = materialize(links.groupBy("sender").agg(salts))
+            salt = F.pmod(F.xxhash64("product_id"), F.col("salts"))
+            salted = join_on(links, senders, ["sender"]).withColumn("salt", salt).drop("salts")
+            self.links = _cached_in_order(salted, partitions, "sender", "salt")
+            self._senders = _cached_in_order(senders, partitions, "sender")
+            self._cached = [self.links, self._senders]
+
+    def __enter__(self) -> "Network":
         return self
 
     def __exit__(self, *_) -> None:
-        self.links.unpersist()
+        for rows in self._cached:
+            rows.unpersist()
 
     def everywhere(self, value: float) -> DataFrame:
         """The same `value` for every product."""
@@ -87,7 +98,16 @@ class _Network:
         sent = values.select(F.col("product_id").alias("sender"), "value")
         if self.is_small:
             return self.links.join(F.broadcast(sent), "sender")
-        return join_on(self.links, sent, ["sender"])
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+        copies = self._senders.join(sent, "sender").withColumn("salt", every_salt)
+        return self.links.join(copies, ["sender", "salt"])
+
+
+def _cached_in_order(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """Rows cached the way a merge join wants them. Spark sees that only once they are computed."""
+    cached = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    cached.count()
+    return cached
 
 
 def _view_links(events: DataFrame) -> DataFrame:

@@ -16,7 +16,16 @@ from aislepulse.operators.similarity import similar_audiences
 from aislepulse.operators.timelines import accumulate, with_next
 from aislepulse.session import temporary_settings
 from aislepulse.sources import tables
-from tests.support import assert_same_rows, at, event, events_frame, frame, ordered, rows_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    events_frame,
+    executed_plan,
+    frame,
+    ordered,
+    rows_of,
+)
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -41,10 +50,11 @@ def group_events(spark, groups, kind):
 @pytest.mark.parametrize(
     ("sizes", "masks_per_tile"),
     [([70, 50, 30, 9, *[1, 2, 3] * 15], 1), ([70, *[4, 7, 12] * 25, *[1, 2, 3] * 10], 9)],
-    ids=["few long sessions", "more long sessions than mask bits"],
+    ids=["few long sessions", "more long sessions than a mask holds"],
 )
 def test_viewed_together(spark, sizes, masks_per_tile, monkeypatch):
     monkeypatch.setattr(affinity, "MASKS_PER_TILE", masks_per_tile)
+    monkeypatch.setattr(affinity, "MASKED_SESSIONS", 63)
     sessions = random_groups(sizes, 80)
     partners = {}
     pairs = Counter(pair for session in sessions for pair in permutations(session, 2))
@@ -60,7 +70,9 @@ def test_viewed_together(spark, sizes, masks_per_tile, monkeypatch):
     )
 
 
-def test_frequent_sets(spark):
+@pytest.mark.parametrize("masked", [2, 63])
+def test_frequent_sets(spark, monkeypatch, masked):
+    monkeypatch.setattr(affinity, "MASKED_SESSIONS", masked)
     baskets = random_groups([13, 11, 9, 7, 6, *[1, 2, 4] * 5], 15)
     counts = Counter(
         subset
@@ -109,6 +121,20 @@ def test_two_crawlers_that_span_the_catalog_are_not_matched_product_by_product(s
     assert similar_audiences(events).isEmpty()
 
 
+def test_two_hundred_long_sessions_give_no_pair_rows(spark):
+    """Pairing them would take nine million rows. Neighboring sessions share half their products."""
+    events = spark.range(60_000).selectExpr(
+        "string(id div 300) AS user_session",
+        "string(id div 300 * 150 + id % 300) AS product_id",
+        "explode(array('view', 'cart')) AS event_type",
+    )
+    members, _ = affinity.session_members(events, affinity.LONG_SESSION)
+    assert affinity.unmasked_pairs(members).count() == 0
+    counts = affinity.viewed_together(events).groupBy("sessions").count()
+    assert rows_of(counts) == [(1, 5 * 300), (2, 5 * 199 * 150)]
+    assert affinity.frequent_sets(events).isEmpty()
+
+
 def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(0).sample(range(200), 200)
     edges = [
@@ -132,6 +158,19 @@ def test_walks_do_not_depend_on_whether_values_are_broadcast(spark, awkward_dir,
     assert_same_rows(shuffled, rows_of(walk(events, iterations=3)))
 
 
+def test_a_large_network_spreads_a_busy_sender_and_shuffles_only_values(spark):
+    links = spark.range(420_000).selectExpr(
+        "if(id % 3 = 0, '0', string(id % 1000)) AS sender", "string(id) AS product_id", "1 AS moves"
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings), walks.Network(links, broadcast_bytes=0) as network:
+        values = spark.range(1_000).selectExpr("string(id) AS product_id", "1.0 AS value")
+        loads = network.send(values).groupBy(F.spark_partition_id()).sum("moves")
+        plan = executed_plan(loads)
+        assert "Exchange" not in plan.split("SortMergeJoin")[1].split("InMemoryTableScan")[0]
+        assert max(load for _, load in loads.collect()) < 200_000
+
+
 def test_ranks_continue_across_the_slices_of_a_large_group(spark):
     rng = random.Random(0)
     rows = [
