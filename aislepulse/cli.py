@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 
 from aislepulse.functions.times import parse_instant
 from aislepulse.jobs import ingestion, maintenance, nightly, storefront
+from aislepulse.operators.relational import stack
 from aislepulse.plans.registry import named_queries, parameters_of, read_arguments
 from aislepulse.rules import EVENT_WEIGHTS, PUBLISHED_HOURS
 from aislepulse.session import build_session
-from aislepulse.sources.topic import Topic, open_topic
+from aislepulse.sources.topic import BackdatedTopic, Topic, open_topic
 from aislepulse.storage.cache import ScoreCache
-from aislepulse.storage.table import open_table
+from aislepulse.storage.table import FILE_FORMATS
 from aislepulse.storage.warehouse import Warehouse
-from aislepulse.streaming import incremental, windows
-from aislepulse.streaming.application import run_application
-from aislepulse.streaming.runner import Pace
+from aislepulse.streaming import application, windows
+from aislepulse.streaming.carts import CartConversions
+from aislepulse.streaming.catalog import ProductCatalog
+from aislepulse.streaming.expiring import ExpiringUserScores
+from aislepulse.streaming.lake_totals import DailyProductTotals
+from aislepulse.streaming.recovery import ScoresFromLake
+from aislepulse.streaming.runner import DroppedEvents, Pace, await_streams
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +35,9 @@ LIVE_VIEWS = {
     "daily-top-products": windows.DailyTopProducts,
     "category-trends": windows.CategoryTrends,
     "user-visits": windows.UserVisits,
-    "cart-conversions": incremental.CartConversions,
-    "expiring-user-scores": incremental.ExpiringUserScores,
+    "cart-conversions": CartConversions,
+    "expiring-user-scores": ExpiringUserScores,
+    "product-catalog": ProductCatalog,
 }
 QUESTIONS = {
     "top-categories": storefront.favorite_categories,
@@ -60,82 +66,114 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the refined table, the running scores and the day markers."""
     pace = _pace(args)
     score_pace = pace if args.drain else replace(pace, interval=args.score_every)
-    run_application(_topic(spark, args), _cached_warehouse(spark, args), pace, score_pace)
+    application.run_application(_topic(spark, args), _warehouse(spark, args), pace, score_pace)
+
+
+def stream_nights(spark: SparkSession, args: Namespace) -> None:
+    """Keep the refined table, and run the nightly job for each day as it closes."""
+    application.run_with_nights(_topic(spark, args), _warehouse(spark, args), _pace(args))
+
+
+def stream_from_lake(spark: SparkSession, args: Namespace) -> None:
+    """Like stream, after its progress was lost: the scores start from the lake's totals."""
+    topic, warehouse, pace = _topic(spark, args), _warehouse(spark, args), _pace(args)
+    scores = ScoresFromLake(warehouse)
+    scores.seed(warehouse.lake.read())
+    scores.run(topic, pace, application.start_refined_events(topic, warehouse, pace))
 
 
 def view(spark: SparkSession, args: Namespace) -> None:
     """Keep one further live view of the topic."""
-    live = LIVE_VIEWS[args.name](Warehouse(spark, args.warehouse))
-    live.start(_topic(spark, args), _pace(args)).awaitTermination()
+    live = LIVE_VIEWS[args.name](_warehouse(spark, args))
+    running = live.start(_topic(spark, args), _pace(args))
+    await_streams([running], until_all_end=True, meanwhile=DroppedEvents(running).update)
     _deliver(live.read(), args)
 
 
 def follow_lake(spark: SparkSession, args: Namespace) -> None:
     """Keep daily product totals as the refined table grows."""
-    totals = incremental.DailyProductTotals(Warehouse(spark, args.warehouse))
+    totals = DailyProductTotals(_warehouse(spark, args))
     totals.start(_pace(args)).awaitTermination()
     _deliver(totals.read(), args)
 
 
 def run_night(spark: SparkSession, args: Namespace) -> int:
     """Run the nightly job for one date. Exits with 75 while the date is not closed."""
-    warehouse, run_date = _cached_warehouse(spark, args), date(args.year, args.month, args.day)
+    warehouse, run_date = _warehouse(spark, args), date(args.year, args.month, args.day)
     if not (args.force or warehouse.markers.is_closed(run_date)):
         log.warning("%s is not closed yet", run_date)
+        warehouse.run_dates.note_waiting([run_date])
         return os.EX_TEMPFAIL
     nightly.run_nightly(warehouse, run_date, args.now)
     return os.EX_OK
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Run the nightly job for the closed dates of a range."""
-    nightly.catch_up(_cached_warehouse(spark, args), args.first, args.last)
+    """Run the nightly job for the closed dates of a range, and for those that had to wait."""
+    nightly.catch_up(_warehouse(spark, args), args.first, args.last)
 
 
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Answer one of the shop front's questions."""
-    _deliver(QUESTIONS[args.question](Warehouse(spark, args.warehouse), args.now, args.key), args)
+    _deliver(QUESTIONS[args.question](_warehouse(spark, args), args.now, args.key), args)
+
+
+def publish_answers(spark: SparkSession, args: Namespace) -> None:
+    """Store the finished answer for every user and category."""
+    storefront.publish_answers(_warehouse(spark, args), args.now)
+
+
+def answer(spark: SparkSession, args: Namespace) -> None:
+    """Read one key's published answer."""
+    _deliver(_warehouse(spark, args).answers.look_up(args.request, args.key), args)
 
 
 def fill_cache(spark: SparkSession, args: Namespace) -> None:
     """Send all live scores to the cache, for instance after it was lost."""
-    warehouse = _cached_warehouse(spark, args)
+    warehouse = _warehouse(spark, args)
     stores = warehouse.running_stores + warehouse.nightly_stores
     storefront.refresh_cache(warehouse, stores, args.now)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load whole days of CSV exports straight into the refined table."""
-    lake = Warehouse(spark, args.warehouse).lake
-    ingestion.backfill_from_exports(args.source, lake, args.rejects, args.days)
+    lake = _warehouse(spark, args).lake
+    ingestion.backfill_from_exports(args.source, lake, args.rejects, args.replace)
 
 
 def merge_topic(spark: SparkSession, args: Namespace) -> None:
     """Add the topic's events that the refined table lacks, such as late ones."""
-    lake = Warehouse(spark, args.warehouse).lake
+    lake = _warehouse(spark, args).lake
     inserted = ingestion.add_missing_events(_topic(spark, args).read(), lake)
     _deliver(inserted.groupBy(*lake.partition_by).agg(F.count("*").alias("inserted")), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of one day of the refined table."""
-    log.info("%s: %s", args.date, Warehouse(spark, args.warehouse).lake.compact_day(args.date))
+    log.info("%s: %s", args.date, _warehouse(spark, args).lake.compact_day(args.date))
 
 
 def reweight(spark: SparkSession, args: Namespace) -> None:
     """Apply the event weights to the whole refined table."""
     weights = EVENT_WEIGHTS | {name: int(weight) for name, weight in args.weight}
-    _deliver(maintenance.reweight(Warehouse(spark, args.warehouse).lake, weights), args)
+    _deliver(maintenance.reweight(_warehouse(spark, args).lake, weights), args)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Remove repeated events from the refined table."""
-    _deliver(maintenance.remove_repeats(Warehouse(spark, args.warehouse).lake), args)
+    _deliver(maintenance.remove_repeats(_warehouse(spark, args).lake), args)
+
 
+def anonymise(spark: SparkSession, args: Namespace) -> None:
+    """Remove the ids of long-inactive users from the refined table."""
+    warehouse, silent_since = _warehouse(spark, args), args.now - timedelta(days=args.days)
+    writes = stack(warehouse.user_score_log.read(), warehouse.user_history.revisions.read())
+    _deliver(maintenance.anonymise_inactive(warehouse.lake, writes, silent_since), args)
 
-def table(spark: SparkSession, args: Namespace) -> None:
-    """Read any table that a job has stored, such as the rejected records."""
-    _deliver(open_table(spark, args.path).read(), args)
+
+def replaced(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of replaced files, which no job reads any more and you may delete."""
+    print(*_warehouse(spark, args).replaced_folders(), sep="\n")
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -159,44 +197,58 @@ def _parser() -> ArgumentParser:
     command = add(publish, _export_options, _topic_options)
     command.add_argument("--hours", type=int, default=PUBLISHED_HOURS, help="hours kept per day")
 
-    command = add(stream, _topic_options, _warehouse_option, _cache_option, _pace_options)
+    command = add(stream, _topic_options, _warehouse_options, _cache_option, _pace_options)
     command.add_argument("--score-every", type=_seconds, default="60", help="the same for scores")
 
-    command = add(view, _topic_options, _warehouse_option, _pace_options, _output_option)
+    add(stream_nights, _topic_options, _warehouse_options, _cache_option, _pace_options)
+    add(stream_from_lake, _topic_options, _warehouse_options, _cache_option, _pace_options)
+
+    command = add(view, _topic_options, _warehouse_options, _pace_options, _output_option)
     command.add_argument("name", choices=LIVE_VIEWS)
 
-    add(follow_lake, _warehouse_option, _pace_options, _output_option)
+    add(follow_lake, _warehouse_options, _pace_options, _output_option)
 
-    command = add(run_night, _warehouse_option, _cache_option, _now_option)
+    command = add(run_night, _warehouse_options, _cache_option, _now_option)
     command.add_argument("--force", action="store_true", help="run even without a marker")
     for part in ("year", "month", "day"):
         command.add_argument(part, type=int)
 
-    command = add(catch_up, _warehouse_option, _cache_option)
+    command = add(catch_up, _warehouse_options, _cache_option)
     command.add_argument("first", type=date.fromisoformat)
     command.add_argument("last", type=date.fromisoformat)
 
-    command = add(serve, _warehouse_option, _now_option, _output_option)
+    command = add(serve, _warehouse_options, _now_option, _output_option)
     command.add_argument("question", choices=QUESTIONS)
     command.add_argument("--key", help="one user or category instead of all")
 
-    command = add(fill_cache, _warehouse_option, _now_option)
+    add(publish_answers, _warehouse_options, _now_option)
+    command = add(answer, _warehouse_options, _output_option)
+    command.add_argument("request", choices=("preference", "rank"))
+    command.add_argument("key", help="a user or a category")
+
+    command = add(fill_cache, _warehouse_options, _now_option)
     command.add_argument("cache", help="redis://<host>:<port>")
 
-    command = add(backfill, _export_options, _warehouse_option)
-    command.add_argument("--days", type=date.fromisoformat, nargs="+", help="replace only these")
+    command = add(backfill, _export_options, _warehouse_options)
+    command.add_argument(
+        "--replace", type=date.fromisoformat, nargs="+", default=(), help="days to load anew"
+    )
 
-    add(merge_topic, _topic_options, _warehouse_option, _output_option)
-    add(compact, _warehouse_option).add_argument("date", type=date.fromisoformat)
-    _add_assignments(add(reweight, _warehouse_option, _output_option), "--weight", "of one type")
-    add(repair, _warehouse_option, _output_option)
-    add(table, _output_option).add_argument("path")
+    add(merge_topic, _topic_options, _warehouse_options, _output_option)
+    add(compact, _warehouse_options).add_argument("date", type=date.fromisoformat)
+    _add_assignments(add(reweight, _warehouse_options, _output_option), "--weight", "of one type")
+    add(repair, _warehouse_options, _output_option)
+    command = add(anonymise, _warehouse_options, _now_option, _output_option)
+    command.add_argument("--days", type=int, required=True, help="of silence that make inactive")
+    add(replaced, _warehouse_options)
     add(query, _query_options, _output_option)
     return parser
 
 
-def _warehouse_option(command: ArgumentParser) -> None:
+def _warehouse_options(command: ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="root folder of tables and stores")
+    command.add_argument("--lake", help="the refined table, if it lies outside the warehouse")
+    command.add_argument("--lake-format", choices=FILE_FORMATS, default=FILE_FORMATS[0])
 
 
 def _cache_option(command: ArgumentParser) -> None:
@@ -206,6 +258,7 @@ def _cache_option(command: ArgumentParser) -> None:
 def _topic_options(command: ArgumentParser) -> None:
     command.add_argument("--topic", required=True, help="kafka://<servers>/<name>, or a folder")
     _add_assignments(command, "--topic-option", "passed to the Kafka connector")
+    command.add_argument("--backdated", action="store_true", help="take event time for arrival")
 
 
 def _export_options(command: ArgumentParser) -> None:
@@ -215,7 +268,7 @@ def _export_options(command: ArgumentParser) -> None:
 
 def _pace_options(command: ArgumentParser) -> None:
     command.add_argument("--drain", action="store_true", help="process what is there, then end")
-    command.add_argument("--intake", type=int, help="most messages, files or commits per trigger")
+    command.add_argument("--intake", type=int, help="most messages or files per trigger")
     command.add_argument("--state-partitions", type=int, help="fixed at the first start")
     command.add_argument("--every", type=_seconds, default="30", help="seconds between triggers")
 
@@ -246,12 +299,14 @@ def _add_assignments(command: ArgumentParser, flag: str, meaning: str) -> None:
     )
 
 
-def _cached_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, ScoreCache.from_url(args.cache) if args.cache else None)
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    cache = ScoreCache.from_url(args.cache) if vars(args).get("cache") else None
+    return Warehouse(spark, args.warehouse, cache, args.lake, args.lake_format)
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.topic, dict(args.topic_option))
+    topic = open_topic(spark, args.topic, dict(args.topic_option))
+    return BackdatedTopic(topic) if args.backdated else topic
 
 
 def _pace(args: Namespace) -> Pace:

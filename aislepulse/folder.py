@@ -3,12 +3,11 @@
 PySpark has no file system API, so this is the one module that calls Hadoop's through the JVM.
 """
 
-import os
 import uuid
-from contextlib import suppress
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,12 +16,6 @@ class Entry(NamedTuple):
 
     name: str
     modified_at: datetime
-
-
-class Usage(NamedTuple):
-    """A number of files and their bytes."""
-
-    files: int
     size: int
 
 
@@ -52,10 +45,9 @@ class Folder:
         """Whether the folder holds something of that name."""
         return self._fs.exists(self._locate(name))
 
-    def usage(self, name: str) -> Usage:
-        """What a file takes, or everything below a folder."""
-        summary = self._fs.getContentSummary(self._locate(name))
-        return Usage(summary.getFileCount(), summary.getLength())
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of everything below a folder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
 
     def glob(self, pattern: str) -> list[Entry]:
         """The entries that match a pattern such as `*/day=*`, ordered by name."""
@@ -64,6 +56,7 @@ class Folder:
             Entry(
                 "/".join(status.getPath().toString().split("/")[-depth:]),
                 datetime.fromtimestamp(status.getModificationTime() / 1000, UTC),
+                status.getLen(),
             )
             for status in self._fs.globStatus(self._locate(pattern)) or ()
         )
@@ -76,21 +69,35 @@ class Folder:
         finally:
             stream.close()
 
+    def read_text_if_present(self, name: str) -> str | None:
+        """Like `read_text`, for a file that another job may move away at any moment."""
+        try:
+            return self.read_text(name)
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return None
+
     def put_if_absent(self, name: str, content: str | bytes = "") -> bool:
-        """Make a small file appear whole. Returns False, changing nothing, if the name is taken."""
-        draft, target = self._locate(f".draft-{uuid.uuid4().hex}"), self._locate(name)
-        stream = self._fs.create(draft, False)
+        """Make a small file appear whole. Returns False, changing nothing, if it is there already.
+
+        This is no lock: two jobs that put the same name at once must put the same content.
+        """
+        if self.exists(name):
+            return False
+        draft = f".draft-{uuid.uuid4().hex}" if content else name
+        stream = self._fs.create(self._locate(draft))
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if not self._fs.exists(target.getParent()):
-            self._fs.mkdirs(target.getParent())
-        is_new = self._claim(draft, target)
-        self._fs.delete(draft, False)
-        if not is_new and not self._fs.exists(target):
-            raise OSError(f"cannot create {self.child(name)}")
-        return is_new
+        if content:
+            self.move(draft, name)
+        return True
+
+    def create(self) -> None:
+        """Make the folder itself, unless it exists."""
+        self._fs.mkdirs(self._hadoop_path(self.path))
 
     def make_temporary(self, purpose: str) -> str:
         """Make a new, empty folder inside this one, which is removed when the application ends."""
@@ -99,20 +106,28 @@ class Folder:
         self._fs.deleteOnExit(self._locate(name))
         return self.child(name)
 
-    def move(self, name: str, new_name: str, modified_at: datetime) -> None:
-        """Rename a file inside the folder and give it a modification time."""
-        self._fs.setTimes(self._locate(name), int(modified_at.timestamp() * 1000), -1)
-        if not self._fs.rename(self._locate(name), self._locate(new_name)):
+    def move(self, name: str, new_name: str, modified_at: datetime | None = None) -> None:
+        """Rename a file inside the folder, and give it a modification time if one is named."""
+        source, target = self._locate(name), self._locate(new_name)
+        if modified_at:
+            self._fs.setTimes(source, int(modified_at.timestamp() * 1000), -1)
+        if not self._fs.exists(target.getParent()):
+            self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(source, target):
             raise OSError(f"cannot move {self.child(name)} to {self.child(new_name)}")
 
-    def _claim(self, draft, target) -> bool:
-        """Give a draft its final name, unless another writer has taken that name."""
-        if self.is_local:
-            # On a mounted disk a rename would replace the other writer's file; a hard link fails.
-            with suppress(OSError):
-                os.link(draft.toUri().getPath(), target.toUri().getPath())
-                return True
-        return not self._fs.exists(target) and self._fs.rename(draft, target)
+    def move_if_present(self, name: str, new_name: str) -> None:
+        """Like `move`, for a step that an earlier attempt or another job may have done already."""
+        try:
+            if self.exists(name):
+                self.move(name, new_name)
+        except (OSError, Py4JJavaError):
+            if self.exists(name):
+                raise
+
+    def remove_own(self, name: str) -> None:
+        """Delete a file or folder. The caller must have made it, and in this very run."""
+        self._fs.delete(self._locate(name), True)
 
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -15,7 +15,7 @@ from aislepulse.schemas import EXPORT_REJECTS, MESSAGE_ID, RAW_FIELDS
 from aislepulse.scratch import materialize
 from aislepulse.sources.exports import read_records
 from aislepulse.sources.topic import Topic
-from aislepulse.storage.lake import Lake, clustered_by_day
+from aislepulse.storage.lake import Lake, clustered_by_day, day_partition
 from aislepulse.storage.table import Table, save_table
 
 log = logging.getLogger(__name__)
@@ -45,28 +45,27 @@ def publish_exports(
 
 
 def backfill_from_exports(
-    source: str, lake: Lake, rejects_path: str, days: Collection[date] | None = None
+    source: str, lake: Lake, rejects_path: str, replace_days: Collection[date] = ()
 ) -> None:
-    """Load all hours of the CSV files below `source`, replacing the lake's `days` by them.
+    """Load all hours of the CSV files below `source` into the lake.
 
-    By default these are all days that the files touch. A file can hold stragglers of the day
-    before, so name the days when reloading only some files: events of other days are then added
-    to what the lake has.
+    Each of `replace_days` is replaced by its records from these files. Every other day keeps its
+    rows and gains the events that it lacks, so stragglers of a neighboring day do no harm.
     """
     triaged = ingest.triage(read_records(lake.spark, source))
     quarantine_records(triaged, rejects_path)
     events = last_per_key(ingest.to_events(triaged), EVENT_KEY)
-    if days is not None:
-        is_replaced = utc_day("event_time").isin(list(days))
-        _insert_missing(events.where(~is_replaced), lake)
-        events = events.where(is_replaced)
-    lake.overwrite(clustered_by_day(events))
+    is_replaced = utc_day("event_time").isin(list(replace_days))
+    _insert_missing(events.where(~is_replaced), lake)
+    if replace_days:
+        old_files = lake.files(map(day_partition, replace_days))
+        lake.replace(old_files, clustered_by_day(events.where(is_replaced)))
 
 
 def quarantine_records(triaged: DataFrame, path: str) -> Table:
     """Add the rejected export records to the table at `path`, unless it has them already."""
     table, rejects = Table(triaged.sparkSession, path, EXPORT_REJECTS), ingest.rejects(triaged)
-    if table.folders():
+    if table.files():
         rejects = rejects.join(table.read(), rejects.columns, "anti")
     table.append(rejects)
     return table
@@ -100,6 +99,4 @@ def add_missing_events(messages: DataFrame, lake: Lake) -> DataFrame:
 def _insert_missing(distinct_events: DataFrame, lake: Lake) -> DataFrame:
     events = materialize(distinct_events)
     known = lake.read(lake.partitions_in(events)).select(*EVENT_KEY).distinct()
-    inserted = lake.stage(clustered_by_day(join_on(events, known, EVENT_KEY, "anti")))
-    lake.commit(inserted)
-    return lake.read_folders(inserted)
+    return lake.read_files(lake.append(clustered_by_day(join_on(events, known, EVENT_KEY, "anti"))))

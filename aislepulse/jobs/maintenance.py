@@ -1,11 +1,14 @@
-"""Corrections to the refined table. Each rewrites only the days it changes, in one commit."""
+"""Corrections to the refined table. Each rewrites only the days it changes."""
 
+import logging
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import event_day, event_weight
+from aislepulse.functions.text import empty_as_null, filled
 from aislepulse.functions.times import date_parts
 from aislepulse.operators.relational import BROADCAST_BYTES, bytes_in_memory, join_on, stack
 from aislepulse.rules import EVENT_KEY, EVENT_WEIGHTS
@@ -13,6 +16,8 @@ from aislepulse.schemas import DATE_PARTS, EVENT_DETAILS
 from aislepulse.scratch import checkpoint, materialize
 from aislepulse.storage.lake import Lake, clustered_by_day
 
+log = logging.getLogger(__name__)
+
 
 def reweight(lake: Lake, weights: Mapping[str, int] = EVENT_WEIGHTS) -> DataFrame:
     """Give every event the weight of its type, and report the change per day and type."""
@@ -30,7 +35,7 @@ def reweight(lake: Lake, weights: Mapping[str, int] = EVENT_WEIGHTS) -> DataFram
     )
     stale = lake.partitions_in(changes.where(F.col("changed_rows") > 0))
     if stale:
-        lake.rewrite(lake.folders(stale), lambda events: events.withColumn("event_weight", new))
+        lake.rewrite(lake.files(stale), lambda events: events.withColumn("event_weight", new))
     totals = [F.sum(name).alias(name) for name in measures]
     return changes.groupBy("event_day", "event_type").agg(*totals)
 
@@ -42,26 +47,74 @@ def remove_repeats(lake: Lake, broadcast_bytes: int = BROADCAST_BYTES) -> DataFr
     The repeated events are found by their keys alone. While those are few enough to broadcast,
     the other rows of their days are copied without a shuffle.
     """
-    folders = lake.folders()
-    counts = lake.read_folders(folders).groupBy(*EVENT_KEY).count()
+    files = lake.files()
+    counts = lake.read_files(files).groupBy(*EVENT_KEY).count()
     repeated = materialize(counts.where(F.col("count") > 1))
     days = lake.partitions_in(repeated.withColumns(date_parts("event_time")))
-    # Folders that a stream has appended since the start were not counted, so they must stay.
-    affected = sorted(set(lake.folders(days)) & set(folders))
+    # Files that a stream has appended since the start were not counted, so they must stay.
+    affected = sorted(lake.files(days).keys() & files.keys())
 
-    rows, passed_through = lake.read_folders(affected), []
+    rows, passed_through = lake.read_files(affected), []
     (size,) = repeated.agg(bytes_in_memory("user_id", "product_id", "event_type")).first()
     if size <= broadcast_bytes:
         passed_through.append(join_on(rows, F.broadcast(repeated), EVENT_KEY, "anti"))
         rows = join_on(rows, F.broadcast(repeated), EVENT_KEY, "semi")
     merged = materialize(_merge_copies(rows))
     if affected:
-        lake.commit(lake.stage(stack(*passed_through, clustered_by_day(merged))), affected)
+        lake.replace(affected, stack(*passed_through, clustered_by_day(merged)))
     return merged.where(F.col("removed") > 0).select(
         "user_id", "event_time", "product_id", "event_type", "removed", "conflicting"
     )
 
 
+def anonymise_inactive(lake: Lake, store_writes: DataFrame, silent_since: datetime) -> DataFrame:
+    """Remove user and session ids from the events of users not seen after `silent_since`.
+
+    A user is seen at the time of each event and at each `written_at` of `store_writes`. The events
+    stay, so product totals do not change. Returns, per day and category, the rows, how many of
+    them changed, and the users, sessions and score that remain.
+
+    Replaced files from earlier runs still hold the ids. They are moved out of the table, and a
+    warning names the folders that must then be deleted.
+    """
+    sightings = stack(
+        lake.read().select("user_id", F.col("event_time").alias("seen_at")),
+        store_writes.select("user_id", F.col("written_at").alias("seen_at")),
+    )
+    is_inactive = ~F.coalesce(F.max("seen_at") > silent_since, F.lit(False))
+    users = sightings.where(filled("user_id")).groupBy("user_id")
+    inactive = materialize(users.agg(is_inactive.alias("is_inactive")).where("is_inactive"))
+
+    board = ["event_day", "category_code"]
+    activity = lake.read().groupBy(*DATE_PARTS, event_day(), "category_code", "user_id").count()
+    changes = materialize(
+        join_on(activity, inactive, ["user_id"], "semi")
+        .groupBy(*DATE_PARTS, *board)
+        .agg(F.sum("count").alias("changed_rows"))
+    )
+
+    def without_ids(events: DataFrame) -> DataFrame:
+        is_kept = F.col("is_inactive").isNull()
+        ids = {name: F.when(is_kept, F.col(name)) for name in ("user_id", "user_session")}
+        return clustered_by_day(join_on(events, inactive, ["user_id"], "left").withColumns(ids))
+
+    if days := lake.partitions_in(changes):
+        lake.rewrite(lake.files(days), without_ids)
+    if leftovers := lake.replaced_folders():
+        log.warning("replaced files may hold removed ids; delete %s", ", ".join(leftovers))
+
+    changed = changes.groupBy(*board).agg(F.sum("changed_rows").alias("changed_rows"))
+    remaining = lake.read().groupBy(event_day(), "category_code")
+    profile = remaining.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(empty_as_null("user_id")).alias("users"),
+        F.count_distinct(empty_as_null("user_session")).alias("sessions"),
+        F.sum("event_weight").alias("score"),
+    )
+    report = join_on(profile, changed, board, "left").fillna(0, "changed_rows")
+    return report.select(*board, "row_count", "changed_rows", "users", "sessions", "score")
+
+
 def _merge_copies(rows: DataFrame) -> DataFrame:
     details = F.struct(*EVENT_DETAILS)
     return (

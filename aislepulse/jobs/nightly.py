@@ -1,7 +1,7 @@
 """The nightly job: decayed user preferences, yesterday's product totals and compaction."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from itertools import batched
 from typing import NamedTuple
@@ -9,15 +9,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislepulse.functions.times import DAY, date_range, later_by, midnight, on_days, period_start
+from aislepulse.functions.times import (
+    DAY,
+    date_range,
+    later_by,
+    midnight,
+    on_days,
+    period_start,
+    utc_day,
+)
 from aislepulse.jobs.storefront import refresh_cache
 from aislepulse.operators import scores
+from aislepulse.operators.expiry import replayed
 from aislepulse.operators.gate import closed_days
+from aislepulse.operators.relational import join_on, last_per_key, stack
 from aislepulse.rules import DECAY_FACTORS, NIGHTLY_DELAY
-from aislepulse.scratch import checkpoint
-from aislepulse.storage.keyed import ExpiringStore
 from aislepulse.storage.lake import UNTIMED
-from aislepulse.storage.table import Batch, Compaction
+from aislepulse.storage.nights import NightlyStore
+from aislepulse.storage.table import Compaction
 from aislepulse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,7 +41,7 @@ class NightlyReport(NamedTuple):
 
 
 class CatchUpReport(NamedTuple):
-    """The dates that ran, that lack a marker, and that earlier runs had already passed."""
+    """The dates that ran, that wait for their marker, and that had run before."""
 
     ran: list[date]
     not_ready: list[date]
@@ -44,39 +53,38 @@ def due_at(run_date: date) -> datetime:
     return midnight(run_date) + NIGHTLY_DELAY
 
 
-def input_days(first_run: date, last_run: date) -> list[date]:
-    """The days whose events the runs of a range of dates read."""
-    return date_range(first_run - len(DECAY_FACTORS) * DAY, last_run - DAY)
+def input_days(*run_dates: date) -> list[date]:
+    """The days whose events the runs of some dates read."""
+    ages = range(1, len(DECAY_FACTORS) + 1)
+    return sorted({run_date - age * DAY for run_date in run_dates for age in ages})
 
 
 def run_nightly(warehouse: Warehouse, run_date: date, now: datetime) -> NightlyReport:
     """Score the days before `run_date` into both nightly stores, then compact `run_date` itself.
 
-    Running a date again writes the same scores.
+    Running a date again writes the same scores. If later dates have run already, the stores end up
+    as if this one had run on schedule.
     """
-    events = warehouse.lake.read_days(input_days(run_date, run_date))
+    events = warehouse.lake.read_days(input_days(run_date))
     preferences = store_preferences(events, warehouse.user_history, run_date, now)
     product_totals = store_product_totals(events, warehouse.product_ranks, run_date, now)
+    warehouse.run_dates.note_finished([run_date])
     refresh_cache(warehouse, warehouse.nightly_stores, now)
 
-    report = NightlyReport(preferences, product_totals, warehouse.lake.compact_day(run_date))
-    # The stream also adds to these with every batch, and no day's compaction covers them.
+    report = NightlyReport(preferences, product_totals, _compact(warehouse, run_date))
+    # The stream also adds to this with every batch, and no day's compaction covers it.
     warehouse.lake.compact(UNTIMED)
-    warehouse.user_score_log.compact()
-    warehouse.product_score_log.compact()
     log.info("nightly run for %s: %s", run_date, report)
     return report
 
 
-def store_preferences(
-    events: DataFrame, store: ExpiringStore, run_date: date, now: datetime
-) -> int:
+def store_preferences(events: DataFrame, store: NightlyStore, run_date: date, now: datetime) -> int:
     """Upsert the decayed preferences of a run date, and return how many there are."""
     return _write(store, scores.decayed_preferences(events, run_date), run_date, now)
 
 
 def store_product_totals(
-    events: DataFrame, store: ExpiringStore, run_date: date, now: datetime
+    events: DataFrame, store: NightlyStore, run_date: date, now: datetime
 ) -> int:
     """Upsert the product totals of the day before a run date, and return how many there are."""
     return _write(store, scores.previous_day_totals(events, run_date), run_date, now)
@@ -92,56 +100,90 @@ def catch_up(
 ) -> CatchUpReport:
     """Leave the warehouse as if each closed date of a range had run on schedule.
 
-    `events` and `status_objects` default to the warehouse's own lake and markers.
+    `events` and `status_objects` default to the warehouse's own lake and markers. A date without a
+    marker is recorded as waiting, and any later catch-up runs it once the marker is there.
 
     Neighboring runs read the same days, so one pass scores many dates from a single scan and the
-    stores apply the writes in date order. Each store records its newest run date along with its
-    entries. A catch-up resumes from there, and never goes back behind it, which would replace
-    newer scores by older ones.
+    stores apply the writes in date order.
     """
-    if events is None:
-        events = warehouse.lake.read_days(input_days(first, last))
     if status_objects is None:
         status_objects = warehouse.markers.listing()
-
-    report = _sort_dates(warehouse, status_objects, first, last)
+    wanted = {*date_range(first, last), *warehouse.run_dates.waiting()}
+    report = _sort_dates(wanted, status_objects, warehouse.run_dates.finished())
+    warehouse.run_dates.note_waiting(report.not_ready)
     for day in report.not_ready:
-        log.warning("%s is not closed; its nightly run is left out", day)
-    for day in report.passed:
-        log.info("%s is not scored, since the stores are that far already", day)
+        log.warning("%s is not closed; its nightly run waits", day)
+
     for run_dates in batched(report.ran, dates_per_pass):
-        _score_on_schedule(events, warehouse, run_dates)
+        source = warehouse.lake.read_days(input_days(*run_dates)) if events is None else events
+        _score_on_schedule(source, warehouse, run_dates)
+        warehouse.run_dates.note_finished(run_dates)
         log.info("caught up to %s", run_dates[-1])
     refresh_cache(warehouse, warehouse.nightly_stores, due_at(last))
     for day in report.passed + report.ran:
-        warehouse.lake.compact_day(day)
+        _compact(warehouse, day)
     return report
 
 
-def _write(store: ExpiringStore, entries: DataFrame, run_date: date, now: datetime) -> int:
-    # A date that is run again must still be written, but does not move the progress.
-    is_rerun = store.revisions.manifest().holds(_progress(run_date))
-    scored = checkpoint(entries.select(*store.layout.entry, store.layout.score))
-    store.merge(scored, now, None if is_rerun else _progress(run_date))
-    return scored.count()
+def both_stores(warehouse: Warehouse, read: Callable[[NightlyStore], DataFrame]) -> DataFrame:
+    """What `read` gives for the stores 'history' and 'yesterday', in one table.
+
+    `member_id` is the user or the product, and `run_date` the date that was due at the write.
+    """
+    names = ("history", "yesterday")
+    entries = [
+        read(store).select(
+            F.lit(name).alias("store"),
+            F.col(store.layout.entry[0]).alias("member_id"),
+            "category_code",
+            F.col(store.layout.score).cast("double").alias("score"),
+            utc_day(later_by("written_at", -NIGHTLY_DELAY)).alias("run_date"),
+        )
+        for name, store in zip(names, warehouse.nightly_stores, strict=True)
+    ]
+    return stack(*entries)
+
+
+def _compact(warehouse: Warehouse, day: date) -> Compaction:
+    warehouse.user_score_log.compact((day,))
+    warehouse.product_score_log.compact((day,))
+    return warehouse.lake.compact_day(day)
+
+
+def _write(store: NightlyStore, entries: DataFrame, run_date: date, now: datetime) -> int:
+    is_late = run_date < store.newest_run()
+    written_at = due_at(run_date) if is_late else now
+    stamps = {"run_date": F.lit(run_date), "written_at": F.lit(written_at)}
+    recorded = store.record(entries.withColumns(stamps), [run_date])
+    if is_late:
+        _fit_in(store, recorded)
+    else:
+        store.merge(recorded, now)
+    return recorded.count()
+
+
+def _fit_in(store: NightlyStore, late_entries: DataFrame) -> None:
+    """Replay all runs in order of time for the keys that a late run has written.
+
+    A further write can only prolong a key's life, so whatever the store holds now stays.
+    """
+    layout = store.layout
+    keys = late_entries.select(layout.key).distinct()
+    history = replayed(join_on(store.runs.read(), keys, [layout.key], "semi"), layout)
+    versions = stack(store.read(due_at(store.newest_run())), history)
+    entries = versions.select(*layout.entry, layout.score, "written_at")
+    store.load(last_per_key(entries, layout.entry, ["written_at"]))
 
 
-def _sort_dates(
-    warehouse: Warehouse, status_objects: DataFrame, first: date, last: date
-) -> CatchUpReport:
-    markers = closed_days(status_objects).where(F.col("closed_day").between(first, last))
+def _sort_dates(wanted: set[date], objects: DataFrame, finished: Collection[date]) -> CatchUpReport:
+    markers = closed_days(objects).where(F.col("closed_day").isin(*wanted))
     closed = {marker.closed_day for marker in markers.collect()}
-    manifests = [store.revisions.manifest() for store in warehouse.nightly_stores]
-    passed = {day for day in closed if all(each.holds(_progress(day)) for each in manifests)}
-    return CatchUpReport(
-        ran=sorted(closed - passed),
-        not_ready=[day for day in date_range(first, last) if day not in closed],
-        passed=sorted(passed),
-    )
+    to_run = wanted.difference(finished)
+    return CatchUpReport(sorted(to_run & closed), sorted(to_run - closed), sorted(wanted - to_run))
 
 
 def _score_on_schedule(events: DataFrame, warehouse: Warehouse, run_dates: Sequence[date]) -> None:
-    days = input_days(run_dates[0], run_dates[-1])
+    days = input_days(*run_dates)
     events = events.where(on_days("event_time", days[0], days[-1]))
     totals = scores.daily_totals(events, "category_code", "product_id").withColumns(
         {"run_date": F.date_add("event_day", 1), "daily_score": F.col("score")}
@@ -151,10 +193,11 @@ def _score_on_schedule(events: DataFrame, warehouse: Warehouse, run_dates: Seque
         (warehouse.user_history, scores.rolling_preferences(events)),
         (warehouse.product_ranks, totals),
     ):
-        writes = entries.where(F.col("run_date").isin(*run_dates))
-        store.upsert(writes.withColumn("written_at", written_at), _progress(run_dates[-1]))
-        store.purge_if_due(due_at(run_dates[-1]))
-
-
-def _progress(run_date: date) -> Batch:
-    return Batch("catch-up", run_date.toordinal())
+        # This also holds for a pass that was stopped, which may or may not have reached the store.
+        is_late = run_dates[0] <= store.newest_run()
+        writes = entries.where(F.col("run_date").isin(*run_dates)).hint("rebalance", "run_date")
+        recorded = store.record(writes.withColumn("written_at", written_at), run_dates)
+        if is_late:
+            _fit_in(store, recorded)
+        else:
+            store.upsert(recorded)

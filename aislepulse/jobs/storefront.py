@@ -41,6 +41,12 @@ def live_categories(warehouse: Warehouse, now: datetime) -> DataFrame:
     return serving.category_menu(warehouse.product_scores.revisions.read(), [now])
 
 
+def publish_answers(warehouse: Warehouse, now: datetime) -> None:
+    """Replace the warehouse's snapshot of answers by those that hold at `now`."""
+    stores = warehouse.user_history, warehouse.user_scores, warehouse.product_scores
+    warehouse.answers.publish(serving.answers(*(store.read(now) for store in stores)))
+
+
 def refresh_cache(warehouse: Warehouse, stores: Iterable[ExpiringStore], now: datetime) -> None:
     """Send all live entries of some stores to the warehouse's cache, if it has one."""
     if warehouse.cache:

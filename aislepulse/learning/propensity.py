@@ -14,10 +14,12 @@ from aislepulse.functions.text import filled
 from aislepulse.functions.times import DAY
 from aislepulse.operators.relational import small_table
 from aislepulse.scratch import checkpoint
-from aislepulse.storage.table import open_table, save_table
+from aislepulse.storage.table import save_table
 
 HORIZON = timedelta(days=7)
-LOOKBACK_DAYS = 14
+
+# How much of its weight a day keeps as it gets one day older. No day is ever left out.
+MEMORY = 0.9
 FEATURES = ("events", "carts", "purchases", "active_days", "buying_days", "idle_days")
 
 # The 'intercept' and, for each feature, the weight of its logarithm in the log odds of buying.
@@ -54,7 +56,7 @@ def save(spark: SparkSession, model: Model, path: str) -> None:
 
 def load(spark: SparkSession, path: str) -> Model:
     """The model that was last saved at a path."""
-    return dict(open_table(spark, path).read().collect())
+    return dict(spark.read.parquet(path).collect())
 
 
 def predict(model: Model, events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -78,23 +80,21 @@ def evaluate(predictions: DataFrame) -> PropensityReport:
 
 def _examples(events: DataFrame, moment: datetime) -> DataFrame:
     """Per user seen before `moment`: the features by then, and `bought` in the week after."""
-    is_past = F.col("event_time") < moment
-    age = F.floor((moment.timestamp() - F.unix_seconds("event_time")) / DAY.total_seconds())
-    is_recent = is_past & (age < LOOKBACK_DAYS)
-    # Distinct days are counted in a bit set, which needs no second shuffle.
-    day_bit = F.when(is_recent, F.pow(2, age).cast("bigint")).otherwise(0)
-    buying_day_bit = F.when(is_type("purchase"), day_bit).otherwise(0)
-    return (
+    days_back = F.floor((moment.timestamp() - F.unix_seconds("event_time")) / DAY.total_seconds())
+    days = (
         events.where(filled("user_id") & (F.col("event_time") < moment + HORIZON))
-        .groupBy("user_id")
+        .groupBy("user_id", F.when(F.col("event_time") < moment, days_back).alias("age"))
         .agg(
-            F.count_if(is_recent).alias("events"),
-            F.count_if(is_recent & is_type("cart")).alias("carts"),
-            F.count_if(is_recent & is_type("purchase")).alias("purchases"),
-            F.bit_count(F.bit_or(day_bit)).alias("active_days"),
-            F.bit_count(F.bit_or(buying_day_bit)).alias("buying_days"),
-            F.min(F.when(is_past, F.least(age, F.lit(LOOKBACK_DAYS)))).alias("idle_days"),
-            (F.count_if(~is_past & is_type("purchase")) > 0).alias("bought"),
+            F.count("*").alias("events"),
+            F.count_if(is_type("cart")).alias("carts"),
+            F.count_if(is_type("purchase")).alias("purchases"),
         )
+        .withColumns({"active_days": F.lit(1), "buying_days": F.signum("purchases")})
+    )
+    decayed = [F.sum(F.col(name) * F.pow(MEMORY, "age")).alias(name) for name in FEATURES[:-1]]
+    bought = F.bool_or(F.col("age").isNull() & (F.col("purchases") > 0))
+    return (
+        days.groupBy("user_id")
+        .agg(*decayed, F.min("age").alias("idle_days"), bought.alias("bought"))
         .where(F.col("idle_days").isNotNull())
     )

@@ -99,11 +99,14 @@ def live_from_log(log: DataFrame, layout: StoreLayout, as_of: datetime) -> DataF
 
     The time of a write decides before its batch id, since ids restart with a lost checkpoint.
     """
-    writes = _written_by(log, as_of).withColumns(
-        {"renewed_at": F.col("written_at"), "revision": F.lit(0)}
-    )
-    entries = apply_writes(writes, layout, ties=["batch_id", layout.score])
-    return alive(entries, layout.lifetime, as_of).drop("renewed_at", "revision")
+    entries = replayed(_written_by(log, as_of), layout, ties=["batch_id", layout.score])
+    return alive(entries, layout.lifetime, as_of).drop("renewed_at")
+
+
+def replayed(log: DataFrame, layout: StoreLayout, ties: Sequence[str] = ()) -> DataFrame:
+    """The entries left by writes that are applied in order of `written_at`, then of `ties`."""
+    writes = log.withColumns({"renewed_at": F.col("written_at"), "revision": F.lit(0)})
+    return apply_writes(writes, layout, ties).drop("revision")
 
 
 def key_expiries(writes: DataFrame, layout: StoreLayout, as_of: datetime) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import category_path, event_weight, top_level
@@ -54,13 +54,13 @@ def message_events(messages: DataFrame) -> DataFrame:
     return enrich(decode(messages))
 
 
-def punctual(events: DataFrame, tolerance: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """The events whose time is less than `tolerance` before or after their arrival.
+def is_punctual(tolerance: timedelta = ALLOWED_LATENESS) -> Column:
+    """Whether an event's time is less than `tolerance` before or after its arrival.
 
     Unlike a watermark, this rule does not depend on how a stream is cut into batches.
     """
     distance = F.abs(F.unix_micros("event_time") - F.unix_micros("received_at"))
-    return events.where(distance < tolerance // MICROSECOND)
+    return distance < tolerance // MICROSECOND
 
 
 def validate(raw: DataFrame) -> DataFrame:

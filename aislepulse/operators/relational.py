@@ -1,6 +1,7 @@
 """Small relational building blocks that treat null as a value and tolerate hot keys."""
 
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 import pyarrow as pa
@@ -36,6 +37,12 @@ def bytes_in_memory(*texts: str) -> Column:
     return F.zeroifnull(F.sum(sum(lengths, F.lit(_ROW_OVERHEAD_BYTES))))
 
 
+def newest_time(rows: DataFrame, column: str) -> datetime:
+    """The greatest instant in a column, or the epoch if there is none."""
+    (micros,) = rows.agg(F.unix_micros(F.max(column))).first()
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0)
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame of known size. Unlike a list, Arrow needs no Python workers."""
     fields = StructType.fromDDL(schema)

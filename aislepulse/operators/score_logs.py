@@ -42,15 +42,24 @@ def replayed_product_log(events: DataFrame, trigger: timedelta = MINUTE) -> Data
 def stream_runs(log: DataFrame, layout: StoreLayout) -> DataFrame:
     """The runs of the stream that wrote a log, and how many of their rows were written again.
 
-    A new run begins where the batch id falls: the checkpoint was lost, and with it all totals.
-    The window sees one row per trigger.
+    A new run begins where the batch id falls, or comes again with other totals: the checkpoint was
+    lost, and with it all totals. The window sees one row per trigger.
     """
     in_order = Window.orderBy("written_at", "batch_id")
-    replayed_rows = F.count("*") - F.count_distinct(F.struct(*layout.entry))
+    replayed_rows = F.sum("count") - F.count_distinct(F.struct(*layout.entry))
+    totals = F.bit_xor(F.xxhash64(F.to_json(F.struct(*layout.entry, layout.score))))
+    step = F.col("batch_id") - F.lag("batch_id").over(in_order)
+    has_other_totals = F.col("totals") != F.lag("totals").over(in_order)
     return (
-        log.groupBy("written_at", "batch_id")
-        .agg(F.count("*").alias("row_count"), replayed_rows.alias("replayed_rows"))
-        .withColumn("restarts", F.col("batch_id") < F.lag("batch_id").over(in_order))
+        log.groupBy("written_at", "batch_id", *layout.entry, layout.score)
+        .count()
+        .groupBy("written_at", "batch_id")
+        .agg(
+            F.sum("count").alias("row_count"),
+            replayed_rows.alias("replayed_rows"),
+            totals.alias("totals"),
+        )
+        .withColumn("restarts", (step < 0) | ((step == 0) & has_other_totals))
         .withColumn("run", F.count_if("restarts").over(in_order) + 1)
         .groupBy("run")
         .agg(

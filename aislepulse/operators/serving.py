@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.operators.ranking import category_order, product_order, top_k
@@ -42,11 +44,28 @@ def preference_shares(top: DataFrame) -> DataFrame:
     return top.where(F.col("score") > 0).withColumn("share", F.col("score") / total)
 
 
-def top_products(entries: DataFrame, score: str = "pop_score", k: int = TOP_PRODUCTS) -> DataFrame:
-    """Each category's `k` products with the highest score."""
-    scores = entries.select("category_code", "product_id", F.col(score).alias("score"))
+def top_products(
+    entries: DataFrame, score: str = "pop_score", k: int = TOP_PRODUCTS, kept: Sequence[str] = ()
+) -> DataFrame:
+    """Each category's `k` products with the highest score, and the `kept` columns of each."""
+    scores = entries.select("category_code", "product_id", F.col(score).alias("score"), *kept)
     top = top_k(scores, ["category_code"], product_order("score"), k)
-    return top.select("category_code", "position", "product_id", "score")
+    return top.select("category_code", "position", "product_id", "score", *kept)
+
+
+def answers(history: DataFrame, today: DataFrame, products: DataFrame) -> DataFrame:
+    """One row for each user's 'preference' and each category's 'rank', with its lists in order.
+
+    An answer is `valid_until` the first of the store keys behind it expires. Nobody can ask for
+    the null user, who therefore has none.
+    """
+    expiries = stack(history, today).groupBy("user_id").agg(F.min("expires_at").alias("expires_at"))
+    favorites = top_categories(merged_preferences(history, today)).join(expiries, "user_id")
+    leaders = top_products(products, kept=["expires_at"])
+    return stack(
+        _as_lists(favorites, "preference", "user_id", "category_code"),
+        _as_lists(leaders, "rank", "category_code", "product_id"),
+    )
 
 
 def category_menu(
@@ -54,11 +73,9 @@ def category_menu(
 ) -> DataFrame:
     """The categories with a live ranking at each of `moments`, in order, or else the fallback."""
     written_at = F.col("written_at")
-    kept_alive_at = [
-        F.when((written_at <= moment) & (written_at > moment - RUNNING_LIFETIME), moment)
-        for moment in moments
-    ]
-    live = writes.select(F.explode(F.array(*kept_alive_at)).alias("as_of"), "category_code")
+    spans = [(written_at <= at) & (written_at > at - RUNNING_LIFETIME) for at in moments]
+    kept_alive_at = F.explode(F.array(*map(F.when, spans, moments))).alias("as_of")
+    live = writes.where(reduce(or_, spans)).select(kept_alive_at, "category_code")
     defaults = small_table(
         writes.sparkSession,
         [(moment, order, name) for moment in moments for order, name in enumerate(fallback)],
@@ -74,3 +91,14 @@ def category_menu(
         .where(is_live | ~F.col("any_live"))
         .select("as_of", "position", "category_code")
     )
+
+
+def _as_lists(ranked: DataFrame, request: str, key: str, member: str) -> DataFrame:
+    def in_order(name: str) -> Column:
+        return F.array_sort(F.collect_list(F.struct("position", name)))[name]
+
+    return ranked.groupBy(F.lit(request).alias("request"), F.col(key).alias("lookup_key")).agg(
+        in_order(member).alias("members"),
+        in_order("score").alias("scores"),
+        F.min("expires_at").alias("valid_until"),
+    )

@@ -88,13 +88,13 @@ product_days AS (
 )"""
 
 
-def top_products(source: str, group: str = "category_code") -> str:
+def top_products(source: str, group: str = "category_code", shown: str = "score") -> str:
     """A statement for the five best products of each group in `source`."""
     return f"""
 SELECT {group},
        row_number() OVER (PARTITION BY {group}
                           ORDER BY score DESC, product_id DESC NULLS FIRST)::INT AS position,
-       product_id, score
+       product_id, {shown}
 FROM {source} QUALIFY position <= 5"""
 
 

@@ -42,14 +42,14 @@ def stored(
     return save_table(rows, output_path(rows.sparkSession, name, out_dir), partition_by).read()
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
+def empty_warehouse(spark: SparkSession, lake_format: str = "parquet") -> Warehouse:
     """A warehouse in a fresh working folder."""
-    return Warehouse(spark, output_path(spark, "warehouse"))
+    return Warehouse(spark, output_path(spark, "warehouse"), lake_format=lake_format)
 
 
-def warehouse_with_lake(events: DataFrame) -> Warehouse:
+def warehouse_with_lake(events: DataFrame, lake_format: str = "parquet") -> Warehouse:
     """A fresh warehouse whose lake holds a copy of some refined events."""
-    warehouse = empty_warehouse(events.sparkSession)
+    warehouse = empty_warehouse(events.sparkSession, lake_format)
     warehouse.lake.import_events(events)
     return warehouse
 

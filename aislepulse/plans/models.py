@@ -16,11 +16,15 @@ log = logging.getLogger(__name__)
 
 
 def learn_product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_FROM, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = HOLDOUT_FROM,
+    out_dir: str | None = None,
+    neighbors: int = 10,
 ) -> DataFrame:
     """Recommend to each user five products that are new to them."""
     events, is_past = tables.lake_events(spark, data_dir), F.col("event_time") < cutoff
-    recommender = Recommender(events.where(is_past))
+    recommender = Recommender(events.where(is_past), neighbors_per_product=neighbors)
     recommended = stored(recommender.recommend(), "recommendations", out_dir)
     log.info("recommendations: %s", recommender.evaluate(recommended, events.where(~is_past)))
     return recommended

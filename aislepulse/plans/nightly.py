@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislepulse.functions.times import DAY, later_by, on_days, utc_day
+from aislepulse.functions.times import DAY, date_range, on_days
 from aislepulse.jobs import nightly
 from aislepulse.operators import scores
 from aislepulse.operators.gate import run_states
 from aislepulse.operators.ranking import product_order, rank_all
-from aislepulse.operators.relational import stack
+from aislepulse.operators.relational import join_on, stack
 from aislepulse.plans.context import (
     FIRST_DAY,
     RUN_DATE,
@@ -18,17 +18,18 @@ from aislepulse.plans.context import (
     stored,
     warehouse_with_lake,
 )
-from aislepulse.rules import NIGHTLY_DELAY
+from aislepulse.scratch import materialize
 from aislepulse.sources import tables
 from aislepulse.storage.warehouse import Warehouse
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the nightly job for one date, and return the entries that it stored."""
-    is_touched = on_days("event_time", nightly.input_days(run_date, run_date)[0], run_date)
-    warehouse = warehouse_with_lake(tables.lake_events(spark, data_dir).where(is_touched))
+    days = [*nightly.input_days(run_date), run_date]
+    events = tables.lake_events(spark, data_dir, days)
+    warehouse = warehouse_with_lake(events.where(on_days("event_time", days[0], run_date)))
     nightly.run_nightly(warehouse, run_date, nightly.due_at(run_date))
-    return _stored_after(warehouse, run_date).drop("written_at")
+    return _stored_after(warehouse, run_date).drop("run_date")
 
 
 def daily_batch_catchup(
@@ -36,10 +37,26 @@ def daily_batch_catchup(
 ) -> DataFrame:
     """Catch up on the nightly runs of all closed dates, and return what the stores then hold."""
     warehouse = empty_warehouse(spark)
+    events = tables.lake_events(spark, data_dir, nightly.input_days(*date_range(first, last)))
+    nightly.catch_up(warehouse, first, last, events, tables.status_objects(spark, data_dir))
+    return _stored_after(warehouse, last)
+
+
+def recover_missed_nights(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = RUN_DATE
+) -> DataFrame:
+    """Catch up, then close the days whose marker is overdue and run them late, as if on time."""
+    warehouse = empty_warehouse(spark)
     events, objects = tables.lake_events(spark, data_dir), tables.status_objects(spark, data_dir)
     nightly.catch_up(warehouse, first, last, events, objects)
-    run_date = utc_day(later_by("written_at", -NIGHTLY_DELAY))
-    return _stored_after(warehouse, last).withColumn("run_date", run_date).drop("written_at")
+    before = materialize(_stored_after(warehouse, last).drop("score"))
+
+    overdue = run_states(objects, events, first, last).where(F.col("state") == "marker_missing")
+    warehouse.markers.mark_all(overdue.withColumnRenamed("run_date", "closed_day"))
+    nightly.catch_up(warehouse, first, last, events, stack(objects, warehouse.markers.listing()))
+    unchanged = before.withColumn("recovered", F.lit(False))
+    after = join_on(_stored_after(warehouse, last), unchanged, before.columns, "left")
+    return after.fillna(True, "recovered")
 
 
 def closed_day_gate(
@@ -52,12 +69,14 @@ def closed_day_gate(
 
 def user_pref_decay(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Score each user's interest per category over three days, older days counting less."""
-    return scores.decayed_preferences(tables.lake_events(spark, data_dir), run_date)
+    events = tables.lake_events(spark, data_dir, nightly.input_days(run_date))
+    return scores.decayed_preferences(events, run_date)
 
 
 def daily_product_ranks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Rank all products of each category by their total on the day before the run date."""
-    totals = scores.previous_day_totals(tables.lake_events(spark, data_dir), run_date)
+    events = tables.lake_events(spark, data_dir, [run_date - DAY])
+    totals = scores.previous_day_totals(events, run_date)
     return rank_all(totals, ["category_code"], product_order("daily_score"))
 
 
@@ -65,7 +84,8 @@ def upsert_user_history(spark: SparkSession, data_dir: str, run_date: date = RUN
     """Merge one night's preferences into the existing store, purging expired users."""
     store, now = empty_warehouse(spark).user_history, nightly.due_at(run_date)
     store.load(tables.user_history_store(spark, data_dir))
-    nightly.store_preferences(tables.lake_events(spark, data_dir), store, run_date, now)
+    events = tables.lake_events(spark, data_dir, nightly.input_days(run_date))
+    nightly.store_preferences(events, store, run_date, now)
     return store.read(now)
 
 
@@ -75,7 +95,8 @@ def upsert_yesterday_ranks(
     """Merge one day's product totals into the existing store, purging expired categories."""
     store, now = empty_warehouse(spark).product_ranks, nightly.due_at(run_date)
     store.load(tables.product_rank_store(spark, data_dir))
-    nightly.store_product_totals(tables.lake_events(spark, data_dir), store, run_date, now)
+    events = tables.lake_events(spark, data_dir, [run_date - DAY])
+    nightly.store_product_totals(events, store, run_date, now)
     return store.read(now)
 
 
@@ -86,18 +107,4 @@ def decay_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _stored_after(warehouse: Warehouse, run_date: date) -> DataFrame:
-    stores = (
-        ("history", warehouse.user_history, "user_id", "final_score"),
-        ("yesterday", warehouse.product_ranks, "product_id", "daily_score"),
-    )
-    entries = [
-        store.read(nightly.due_at(run_date)).select(
-            F.lit(name).alias("store"),
-            F.col(member).alias("member_id"),
-            "category_code",
-            F.col(score).cast("double").alias("score"),
-            "written_at",
-        )
-        for name, store, member, score in stores
-    ]
-    return stack(*entries)
+    return nightly.both_stores(warehouse, lambda store: store.read(nightly.due_at(run_date)))

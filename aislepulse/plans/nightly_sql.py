@@ -17,13 +17,27 @@ WITH {_NIGHTLY_WRITES}
 SELECT store, member_id, category_code, score FROM writes WHERE run_date = '2024-03-02'
 """
 
-CAUGHT_UP_STORES = f"""
+RUN_STATES = f"""
+WITH {DATED}
+SELECT run_date,
+       CASE WHEN modified_at NOTNULL THEN 'ready'
+            WHEN (SELECT max(event_time) FROM dated) >= run_date + INTERVAL '1 day 10 minutes'
+            THEN 'marker_missing' ELSE 'open' END AS state,
+       modified_at AS marked_at,
+       (SELECT count(*) FROM dated WHERE run_date - event_day BETWEEN 1 AND 3) AS input_rows
+FROM (SELECT DATE '2024-02-05' + range::INT AS run_date FROM range(28))
+LEFT JOIN status_objects ON object_key = 'status/streaming_done_' || run_date || '.done'
+"""
+
+
+def _stores_after(states: str) -> str:
+    return f"""
 WITH {_NIGHTLY_WRITES},
 done AS (
     SELECT *, run_date - lag(run_date) OVER (PARTITION BY store, store_key ORDER BY run_date) AS gap
     FROM writes
-    WHERE run_date BETWEEN '2024-02-05' AND '2024-03-02'
-      AND 'status/streaming_done_' || run_date || '.done' IN (SELECT object_key FROM status_objects)
+    WHERE run_date <= '2024-03-02'
+      AND run_date IN (SELECT run_date FROM ({RUN_STATES}) WHERE state IN ({states}))
 )
 SELECT store, member_id, category_code, score, run_date FROM done
 WINDOW same_key AS (PARTITION BY store, store_key)
@@ -32,16 +46,14 @@ QUALIFY max(run_date) OVER same_key >= '2024-03-01'
     AND run_date = max(run_date) OVER (PARTITION BY store, member_id, category_code)
 """
 
-RUN_STATES = f"""
-WITH {DATED}
-SELECT run_date,
-       CASE WHEN modified_at NOTNULL THEN 'ready'
-            WHEN (SELECT max(event_time) FROM dated) >= run_date + INTERVAL '1 day 10 minutes'
-            THEN 'marker_missing' ELSE 'open' END AS state,
-       modified_at AS marked_at,
-       (SELECT count(*) FROM dated WHERE run_date - event_day BETWEEN 1 AND 3) AS input_rows
-FROM (SELECT DATE '2024-02-05' + range::INT AS run_date FROM range(28))
-LEFT JOIN status_objects ON object_key = 'status/streaming_done_' || run_date || '.done'
+
+CAUGHT_UP_STORES = _stores_after("'ready'")
+
+RECOVERED_NIGHTS = f"""
+SELECT later.*, earlier.store ISNULL AS recovered
+FROM ({_stores_after("'ready', 'marker_missing'")}) later LEFT JOIN ({CAUGHT_UP_STORES}) earlier
+  ON later.member_id IS NOT DISTINCT FROM earlier.member_id AND later.store = earlier.store
+ AND later.category_code = earlier.category_code AND later.run_date = earlier.run_date
 """
 
 DECAYED_PREFERENCES = f"""

@@ -1,16 +1,18 @@
 """Queries that find flaws in the events, and that repair the refined table."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislepulse.functions.times import DAY
 from aislepulse.jobs import maintenance
 from aislepulse.layouts import PRODUCT_SCORES, USER_SCORES
 from aislepulse.operators import arrivals, quality, robots, score_logs
 from aislepulse.operators.refine import message_events
 from aislepulse.operators.relational import stack
-from aislepulse.plans.context import empty_warehouse, warehouse_with_lake
+from aislepulse.plans.context import AS_OF, empty_warehouse, warehouse_with_lake
 from aislepulse.rules import EVENT_WEIGHTS
 from aislepulse.sources import tables
 
@@ -72,3 +74,12 @@ def reweight_lake(
 def repair_lake_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the repeats that replays left in the refined table, and list them."""
     return maintenance.remove_repeats(warehouse_with_lake(tables.lake_events(spark, data_dir)).lake)
+
+
+def anonymise_inactive_users(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 14
+) -> DataFrame:
+    """Remove the ids of long-inactive users from the refined table, and report what remains."""
+    lake = warehouse_with_lake(tables.lake_events(spark, data_dir)).lake
+    stores = tables.user_score_log(spark, data_dir), tables.user_history_store(spark, data_dir)
+    return maintenance.anonymise_inactive(lake, stack(*stores), as_of - days * DAY)

@@ -71,22 +71,29 @@ GROUP BY partition_id
 """
 
 STREAM_RUNS = """
-WITH writes AS (
-    SELECT 'user' AS log, user_id AS id, category_code, batch_id, written_at FROM user_score_log
+WITH writes (log, id, category_code, score, batch_id, written_at) AS (
+    SELECT 'user', user_id, category_code, total_score, batch_id, written_at FROM user_score_log
     UNION ALL
-    SELECT 'product', product_id, category_code, batch_id, written_at FROM product_score_log
+    SELECT 'product', product_id, category_code, pop_score, batch_id, written_at
+    FROM product_score_log
+), triggers AS (
+    SELECT log, written_at, batch_id, count(*) AS size,
+           size - count(DISTINCT (id, category_code)) AS repeats,
+           list_sort(list(DISTINCT (id, category_code, score))) AS totals
+    FROM writes GROUP BY log, written_at, batch_id
 ), compared AS (
-    SELECT *, lag(batch_id) OVER (PARTITION BY log ORDER BY written_at, batch_id) AS previous
-    FROM writes
+    SELECT *, batch_id < lag(batch_id) OVER in_order
+              OR batch_id = lag(batch_id) OVER in_order
+              AND totals IS DISTINCT FROM lag(totals) OVER in_order AS restarts
+    FROM triggers WINDOW in_order AS (PARTITION BY log ORDER BY written_at, batch_id)
 ), numbered AS (
-    SELECT *, 1 + count(*) FILTER (batch_id < previous)
-                      OVER (PARTITION BY log ORDER BY written_at, batch_id) AS run
+    SELECT *, 1 + count(*) FILTER (restarts) OVER (PARTITION BY log ORDER BY written_at, batch_id)
+                  AS run
     FROM compared
 )
-SELECT log, run, min(written_at) AS first_write, max(written_at) AS last_write,
-       count(DISTINCT (written_at, batch_id)) AS batches, count(*) AS row_count,
-       count(*) - count(DISTINCT (written_at, batch_id, id, category_code)) AS replayed_rows
-FROM numbered GROUP BY log, run
+SELECT log, run, min(written_at) AS first_write, max(written_at) AS last_write, count(*) AS batches,
+       sum(size)::BIGINT AS row_count, sum(repeats)::BIGINT AS replayed_rows
+FROM numbered GROUP BY ALL
 """
 
 LATE_MESSAGES = f"""
@@ -129,3 +136,22 @@ SELECT user_id, event_time, product_id, event_type, count(*) - 1 AS removed,
        count(DISTINCT (category_id, category_code, user_session, event_weight)) > 1 AS conflicting
 FROM lake_events GROUP BY ALL HAVING removed > 0
 """
+
+ANONYMISED_DAYS = """
+WITH sightings AS (
+    SELECT user_id, event_time AS seen_at FROM lake_events
+    UNION ALL SELECT user_id, written_at FROM user_score_log
+    UNION ALL SELECT user_id, written_at FROM user_history_store
+), marked AS (
+    SELECT *, coalesce(user_id, '') = '' OR user_id IN (
+        SELECT user_id FROM sightings WHERE user_id NOTNULL AND seen_at > '2024-02-18 02:00:00+00'
+    ) AS stays
+    FROM lake_events
+)
+SELECT event_time::DATE AS event_day, category_code, count(*) AS row_count,
+       count(*) FILTER (NOT stays) AS changed_rows,
+       count(DISTINCT nullif(user_id, '')) FILTER (stays) AS users,
+       count(DISTINCT nullif(user_session, '')) FILTER (stays) AS sessions,
+       sum(event_weight)::BIGINT AS score
+FROM marked GROUP BY ALL
+"""

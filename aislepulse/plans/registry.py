@@ -26,6 +26,7 @@ _MODULES = (ingestion, streams, nightly, serving, quality, products, shoppers, e
 
 _READERS = {
     int: int,
+    str: str,
     str | None: str,
     date: date.fromisoformat,
     datetime: parse_instant,

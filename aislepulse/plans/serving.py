@@ -1,18 +1,19 @@
 """Queries that answer the shop front from stored scores, and that look after those stores."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislepulse.functions.times import DAY
+from aislepulse.functions.times import DAY, date_range
 from aislepulse.layouts import PRODUCT_RANKS, PRODUCT_SCORES, USER_HISTORY, USER_SCORES
 from aislepulse.operators import expiry, score_logs, serving
 from aislepulse.operators.refine import message_events
 from aislepulse.operators.relational import for_key, stack
 from aislepulse.plans.context import AS_OF, output_path, stored
 from aislepulse.sources import tables
+from aislepulse.storage.answers import AnswerSnapshot
 from aislepulse.storage.keyed import ExpiringStore
 
 
@@ -46,7 +47,10 @@ def serve_categories(
     spark: SparkSession, data_dir: str, moments: Sequence[datetime] = (AS_OF, AS_OF + 2 * DAY)
 ) -> DataFrame:
     """List the categories with a live ranking, now and after two days without writes."""
-    return serving.category_menu(tables.product_score_log(spark, data_dir), moments)
+    ends = [moment.astimezone(UTC) for moment in moments]
+    spans = [date_range((end - PRODUCT_SCORES.lifetime).date(), end.date()) for end in ends]
+    log = tables.product_score_log(spark, data_dir, {day for span in spans for day in span})
+    return serving.category_menu(log, moments)
 
 
 def serve_category_top5(
@@ -63,7 +67,21 @@ def serve_yesterday_top5(
     """Give the five best products by the nightly totals, of every live category or of one."""
     totals = for_key(tables.product_rank_store(spark, data_dir), "category_code", category)
     live = expiry.live_from_snapshot(totals, PRODUCT_RANKS, as_of)
-    return serving.top_products(live, PRODUCT_RANKS.score)
+    return serving.top_products(live, PRODUCT_RANKS.score, kept=["written_at"])
+
+
+def publish_serving_answers(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Store the finished answer for every user and category, so that one key is read cheaply."""
+    answers = serving.answers(
+        expiry.live_from_snapshot(tables.user_history_store(spark, data_dir), USER_HISTORY, as_of),
+        expiry.live_from_log(tables.user_score_log(spark, data_dir), USER_SCORES, as_of),
+        expiry.live_from_log(tables.product_score_log(spark, data_dir), PRODUCT_SCORES, as_of),
+    )
+    snapshot = AnswerSnapshot(spark, output_path(spark, "answers", out_dir))
+    snapshot.publish(answers)
+    return snapshot.read()
 
 
 def restore_user_store(

@@ -52,7 +52,27 @@ WITH live AS (
     SELECT *, daily_score AS score FROM product_rank_store WHERE written_at <= {AS_OF}
     QUALIFY max(written_at) OVER (PARTITION BY category_code) > {AS_OF} - INTERVAL 48 HOURS
 )
-{top_products("live")}
+{top_products("live", shown="score, written_at")}
+"""
+
+PUBLISHED_ANSWERS = f"""
+WITH ranked (request, lookup_key, position, member, score) AS (
+    SELECT 'preference', * FROM ({USER_TOP_CATEGORIES})
+    UNION ALL SELECT 'rank', * FROM ({CATEGORY_TOP_PRODUCTS})
+), writes (request, lookup_key, written_at, lifetime) AS (
+    SELECT 'preference', user_id, written_at, 24 FROM user_score_log
+    UNION ALL SELECT 'preference', user_id, written_at, 48 FROM user_history_store
+    UNION ALL SELECT 'rank', category_code, written_at, 24 FROM product_score_log
+), live AS (
+    SELECT request, lookup_key, max(written_at) + to_hours(lifetime) AS expires_at
+    FROM writes WHERE written_at <= {AS_OF}
+    GROUP BY request, lookup_key, lifetime HAVING expires_at > {AS_OF}
+)
+SELECT request, lookup_key, list(member ORDER BY position) AS members,
+       list(score ORDER BY position) AS scores, valid_until
+FROM ranked
+NATURAL JOIN (SELECT request, lookup_key, min(expires_at) AS valid_until FROM live GROUP BY ALL)
+GROUP BY ALL
 """
 
 CATEGORY_MENU = f"""

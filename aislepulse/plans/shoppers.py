@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislepulse.jobs.nightly import input_days
 from aislepulse.operators import audiences, components, journeys
 from aislepulse.plans.context import AS_OF, RUN_DATE
 from aislepulse.sources import tables
@@ -23,7 +24,7 @@ def personal_product_picks(
 
 def category_top_users(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build each category's campaign audience: the keenest tenth of its users."""
-    return audiences.top_users(tables.lake_events(spark, data_dir), run_date)
+    return audiences.top_users(tables.lake_events(spark, data_dir, input_days(run_date)), run_date)
 
 
 def preference_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

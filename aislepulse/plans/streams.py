@@ -4,6 +4,7 @@ A job whose result does not depend on the order of messages reads the archive wh
 the others, the archive is first replayed into a topic in its order of arrival.
 """
 
+import math
 from collections.abc import Callable
 from datetime import UTC, date, datetime
 
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislepulse.jobs.nightly import store_preferences
+from aislepulse.functions.times import utc_day
+from aislepulse.jobs.nightly import both_stores, due_at, input_days, store_preferences
 from aislepulse.jobs.storefront import favorite_categories
 from aislepulse.operators.gate import closed_days
 from aislepulse.operators.relational import stack
@@ -20,7 +22,12 @@ from aislepulse.scratch import scratch_path
 from aislepulse.sources import tables
 from aislepulse.sources.topic import FileTopic, Topic
 from aislepulse.storage.warehouse import Warehouse
-from aislepulse.streaming import application, incremental, windows
+from aislepulse.streaming import application, windows
+from aislepulse.streaming.carts import CartConversions
+from aislepulse.streaming.catalog import ProductCatalog
+from aislepulse.streaming.expiring import ExpiringUserScores
+from aislepulse.streaming.lake_totals import DailyProductTotals
+from aislepulse.streaming.recovery import ScoresFromLake
 from aislepulse.streaming.runner import LiveView, Pace
 
 # A small archive is replayed in this many batches. A large one needs more, as files are capped.
@@ -72,11 +79,35 @@ def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_with_nightly_runs(
+    spark: SparkSession, data_dir: str, lake_format: str = "parquet"
+) -> DataFrame:
+    """Stream into an existing lake, running each night as it closes, and list what they wrote."""
+    warehouse = warehouse_with_lake(tables.lake_events(spark, data_dir), lake_format)
+    topic, pace = _replay(spark, data_dir)
+    application.run_with_nights(topic, warehouse, pace, clock=due_at)
+    day_sizes = (
+        warehouse.lake.read_days(warehouse.run_dates.finished())
+        .groupBy(utc_day("event_time").alias("run_date"), "category_code")
+        .agg(F.lit("lake").alias("store"), F.count("*").cast("double").alias("score"))
+    )
+    rows = stack(both_stores(warehouse, lambda store: store.runs.read()), day_sizes)
+    return rows.select("run_date", "store", "member_id", "category_code", "score")
+
+
+def stream_scores_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the running scores from the lake's totals, and add the messages that it lacks."""
+    scores = ScoresFromLake(empty_warehouse(spark))
+    scores.seed(tables.lake_events(spark, data_dir))
+    scores.run(tables.archived_topic(spark, data_dir), replay_pace(spark, data_dir))
+    return scores.read()
+
+
 def events_to_user_top3(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Give each user's top three categories from streamed scores plus one night's history."""
     warehouse = _drain_sink(spark, data_dir, application.start_user_scores)
-    now = datetime.now(UTC)
-    store_preferences(tables.lake_events(spark, data_dir), warehouse.user_history, run_date, now)
+    events, now = tables.lake_events(spark, data_dir, input_days(run_date)), datetime.now(UTC)
+    store_preferences(events, warehouse.user_history, run_date, now)
     return favorite_categories(warehouse, now)
 
 
@@ -102,18 +133,23 @@ def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cart_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each cart event with a purchase in the following hour, if there is one."""
-    return _drain_view(spark, data_dir, incremental.CartConversions)
+    return _drain_view(spark, data_dir, CartConversions)
 
 
 def stream_expiring_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running user scores that are forgotten after a day of silence."""
-    return _drain_view(spark, data_dir, incremental.ExpiringUserScores)
+    return _drain_view(spark, data_dir, ExpiringUserScores)
+
+
+def stream_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each product's newest known category, brand and price."""
+    return _drain_view(spark, data_dir, ProductCatalog)
 
 
 def stream_lake_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the refined table commit by commit and keep daily product totals current."""
-    job = incremental.DailyProductTotals(warehouse_with_lake(tables.lake_events(spark, data_dir)))
-    job.start(Pace(intake=1)).awaitTermination()
+    """Stream the rows of the refined table as it grows, and keep daily product totals current."""
+    job = DailyProductTotals(warehouse_with_lake(tables.lake_events(spark, data_dir)))
+    job.start(Pace(intake=math.ceil(len(job.lake.files()) / REPLAY_BATCHES))).awaitTermination()
     return job.read()
 
 

@@ -127,3 +127,66 @@ SELECT event_day, category_code, product_id, count(*) AS events,
        sum(event_weight)::BIGINT AS daily_score
 FROM dated GROUP BY ALL
 """
+
+NIGHTS_BESIDE_THE_STREAM = f"""
+WITH {_PUNCTUAL},
+closed AS (
+    SELECT DISTINCT event_day - 1 AS run_date FROM punctual
+    WHERE hour(event_time) > 0 OR minute(event_time) >= 10
+), lake AS (
+    SELECT event_time::DATE AS event_day, user_id, product_id, category_code, event_weight
+    FROM lake_events
+    UNION ALL
+    SELECT event_day, user_id, product_id, category_code, event_weight FROM punctual
+    QUALIFY row_number() OVER (PARTITION BY user_id, event_time, product_id, event_type
+                               ORDER BY received_at, partition_id, msg_offset) = 1
+), parts (run_date, store, member_id, category_code, tenths) AS (
+    SELECT event_day + unnest([1, 2, 3]), 'history', user_id, category_code,
+           event_weight::BIGINT * unnest([10, 7, 4])
+    FROM lake
+    UNION ALL
+    SELECT event_day + 1, 'yesterday', product_id, category_code, event_weight::BIGINT * 10
+    FROM lake
+    UNION ALL SELECT event_day, 'lake', NULL, category_code, 10 FROM lake
+)
+SELECT run_date, store, member_id, category_code, sum(tenths)::DOUBLE / 10 AS score
+FROM parts SEMI JOIN closed USING (run_date) GROUP BY ALL
+"""
+
+SCORES_FROM_LAKE = f"""
+WITH {MESSAGE_EVENTS},
+counted AS (
+    SELECT user_id, product_id, category_code, event_time, event_weight, true AS in_lake
+    FROM lake_events
+    UNION ALL
+    SELECT m.user_id, m.product_id, m.category_code, m.event_time, m.event_weight, false
+    FROM message_events m ANTI JOIN lake_events l
+      ON m.event_time = l.event_time AND m.user_id IS NOT DISTINCT FROM l.user_id
+     AND m.product_id IS NOT DISTINCT FROM l.product_id
+     AND m.event_type IS NOT DISTINCT FROM l.event_type
+)
+SELECT store, member_id, category_code, sum(if(in_lake, event_weight, 0))::BIGINT AS lake_score,
+       sum(event_weight)::BIGINT AS score, max(event_time) AS event_time
+FROM (
+    SELECT *, unnest(['user', 'product']) AS store, unnest([user_id, product_id]) AS member_id
+    FROM counted
+)
+GROUP BY ALL
+"""
+
+_NEWEST_FIRST = "ORDER BY event_time DESC, received_at DESC, partition_id DESC, msg_offset DESC"
+
+PRODUCT_CATALOG = rf"""
+WITH {MESSAGE_EVENTS},
+priced AS (
+    SELECT *, CASE WHEN regexp_full_match(price, '[0-9]{{1,12}}(\.[0-9][0-9]?)?')
+                   THEN (price::DECIMAL(18, 2) * 100)::BIGINT END AS cents
+    FROM parsed WHERE event_time NOTNULL AND product_id <> ''
+)
+SELECT product_id, any_value(nullif(category_id, '') {_NEWEST_FIRST}) AS category_id,
+       any_value(nullif(category_code, '') {_NEWEST_FIRST}) AS category_path,
+       any_value(nullif(brand, '') {_NEWEST_FIRST}) AS brand,
+       any_value(cents {_NEWEST_FIRST}) AS price_cents,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM priced GROUP BY product_id
+"""

@@ -3,12 +3,16 @@
 For the refined events and the two score logs, `data_dir` may also be the root of a warehouse.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislepulse import schemas
 from aislepulse.folder import Folder
 from aislepulse.sources.topic import FileTopic
-from aislepulse.storage.table import is_table, open_table
+from aislepulse.storage.lake import Lake
+from aislepulse.storage.warehouse import Warehouse
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,18 +31,32 @@ def archived_topic(spark: SparkSession, data_dir: str) -> FileTopic:
     return FileTopic(spark, f"{data_dir}/{{topic_messages.parquet}}")
 
 
-def lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refined events."""
+def lake_events(
+    spark: SparkSession, data_dir: str, days: Iterable[date] | None = None
+) -> DataFrame:
+    """Refined events. If they are partitioned by date, only the given `days` are listed."""
+    folder = Folder(spark, data_dir)
+    for name in ("lake_events", "lake_events.parquet"):
+        if folder.glob(f"{name}/year=*"):
+            lake = Lake(spark, folder.child(name))
+            return lake.read() if days is None else lake.read_days(days)
     return _read(spark, data_dir, "lake_events", schemas.REFINED_EVENTS)
 
 
 def user_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every write of a user's running score in a category."""
+    if Folder(spark, data_dir).exists("user_score_log"):
+        return Warehouse(spark, data_dir).user_score_log.read().drop("write_day")
     return _read(spark, data_dir, "user_score_log", schemas.USER_SCORE_LOG)
 
 
-def product_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every write of a product's running score in a category."""
+def product_score_log(
+    spark: SparkSession, data_dir: str, days: Iterable[date] | None = None
+) -> DataFrame:
+    """Every write of a product's running score. Of a warehouse, only the given `days` are listed."""
+    if Folder(spark, data_dir).exists("product_score_log"):
+        log = Warehouse(spark, data_dir).product_score_log
+        return (log.read() if days is None else log.read(zip(days))).drop("write_day")
     return _read(spark, data_dir, "product_score_log", schemas.PRODUCT_SCORE_LOG)
 
 
@@ -59,10 +77,8 @@ def status_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_of(spark: SparkSession, data_dir: str, table: str) -> int:
     """The bytes that a table takes on disk."""
-    return Folder(spark, data_dir).usage(f"{table}.parquet").size
+    return Folder(spark, data_dir).size_of(f"{table}.parquet")
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    if is_table(spark, f"{data_dir}/{table}"):
-        return open_table(spark, f"{data_dir}/{table}").read()
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")

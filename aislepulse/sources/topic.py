@@ -5,7 +5,7 @@ Either kind yields rows of `partition_id`, `msg_offset`, `received_at` and `payl
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislepulse.folder import Entry, Folder
-from aislepulse.functions.times import period_number
-from aislepulse.rules import ALLOWED_LATENESS
-from aislepulse.schemas import MESSAGES, MESSAGE_ID
-from aislepulse.scratch import materialize
+from aislepulse.functions.times import parse_event_time
+from aislepulse.operators.relational import with_costly_column
+from aislepulse.schemas import MESSAGE_ID, MESSAGES
 
 MESSAGES_PER_FILE = 2_000_000
 
+# How messages are sent to Kafka unless the caller says otherwise.
+PRODUCER_DEFAULTS = {"kafka.compression.type": "snappy", "kafka.acks": "1", "kafka.linger.ms": "10"}
+
+# `monotonically_increasing_id` counts a task's rows in this many low bits.
+_ROW_BITS = 33
 _PUBLISH_ORDER = ("event_time", "line_no")
 _TASK_AND_FILE_NUMBER = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
@@ -44,7 +48,8 @@ class KafkaTopic:
     """A Kafka topic, whose intake is counted in messages. Needs Spark's Kafka connector.
 
     No consumer group is named: positions live in each stream's checkpoint, and streams that
-    shared a group could each see only a part of the topic.
+    shared a group could each see only a part of the topic. To publish, the option `partitions`
+    must say how many partitions the topic has.
     """
 
     def __init__(
@@ -53,11 +58,13 @@ class KafkaTopic:
         self.spark = spark
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self.partitions = int(self.options.pop("partitions", 0))
 
     def publish(self, messages: DataFrame) -> None:
-        for portion in in_time_order(messages):
-            writer = portion.select(F.col("payload").alias("value")).write.format("kafka")
-            writer.options(**self.options).option("topic", self.name).save()
+        if self.partitions < 1:
+            raise ValueError("to publish, set the topic option partitions=<number>")
+        records = to_kafka(messages, self.partitions)
+        records.write.format("kafka").options(**self.write_options()).save()
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
@@ -71,16 +78,21 @@ class KafkaTopic:
         limit = {"maxOffsetsPerTrigger": str(intake)} if intake else {}
         return {"subscribe": self.name, "startingOffsets": "earliest", **limit, **self.options}
 
+    def write_options(self) -> dict[str, str]:
+        """The connector options for publishing to the topic."""
+        return {"topic": self.name, **PRODUCER_DEFAULTS, **self.options}
 
-def in_time_order(messages: DataFrame, span: timedelta = ALLOWED_LATENESS) -> Iterator[DataFrame]:
-    """The messages in consecutive portions, within which no order can make one of them late."""
-    sorted_once = materialize(
-        messages.withColumn("portion", period_number("event_time", span))
-        .repartitionByRange(*_PUBLISH_ORDER)
-        .sortWithinPartitions(*_PUBLISH_ORDER)
-    )
-    for (portion,) in sorted(sorted_once.select("portion").distinct().collect()):
-        yield sorted_once.where(F.col("portion") == portion).drop("portion")
+
+def to_kafka(messages: DataFrame, partitions: int) -> DataFrame:
+    """Rows for the Kafka connector, by which one task fills each partition in order of time.
+
+    Every partition gets an even share of each moment's messages, so a stream that starts after
+    the job has ended reads all of them in step.
+    """
+    lane = F.pmod(F.xxhash64("line_no", "payload"), F.lit(partitions)).cast("int")
+    lanes = messages.withColumn("partition", lane).repartitionById(partitions, "partition")
+    ordered = lanes.sortWithinPartitions(*_PUBLISH_ORDER)
+    return ordered.select("partition", F.col("payload").alias("value"))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -96,7 +108,8 @@ def from_kafka(records: DataFrame) -> DataFrame:
 class FileTopic:
     """A topic kept as Parquet files in a folder, whose intake is counted in files.
 
-    Each call to `publish` numbers its messages anew and gives them all one `received_at`.
+    A published message counts as received at its event's time, and its offset follows all that the
+    folder holds already.
     """
 
     def __init__(self, spark: SparkSession, path: str, messages_per_file: int = MESSAGES_PER_FILE):
@@ -106,11 +119,14 @@ class FileTopic:
 
     def publish(self, messages: DataFrame) -> None:
         ordered = messages.repartitionByRange(*_PUBLISH_ORDER).sortWithinPartitions(*_PUBLISH_ORDER)
+        self.folder.create()
+        (first_offset,) = self.read().agg(F.zeroifnull(F.max("msg_offset") + 1)).first()
+        row = F.monotonically_increasing_id() % 2**_ROW_BITS
         self._add_in_order(
             ordered.select(
                 F.spark_partition_id().cast("bigint").alias("partition_id"),
-                F.monotonically_increasing_id().alias("msg_offset"),
-                F.current_timestamp().alias("received_at"),
+                (row + first_offset).alias("msg_offset"),
+                F.col("event_time").alias("received_at"),
                 "payload",
             )
         )
@@ -143,6 +159,33 @@ class FileTopic:
             self.folder.move(file.name, file.name.removeprefix(f"{hidden}/"), clock)
 
 
+class BackdatedTopic:
+    """Another topic, whose messages count as received at the time of their event.
+
+    A broker stamps old exports with the day on which they were published, which would make them
+    all late for the views that count only punctual events.
+    """
+
+    def __init__(self, topic: Topic):
+        self.topic = topic
+
+    def publish(self, messages: DataFrame) -> None:
+        self.topic.publish(messages)
+
+    def read(self) -> DataFrame:
+        return self._backdated(self.topic.read())
+
+    def stream(self, intake: int | None = None) -> DataFrame:
+        return self._backdated(self.topic.stream(intake))
+
+    @staticmethod
+    def _backdated(messages: DataFrame) -> DataFrame:
+        text = F.get_json_object(F.col("payload").cast("string"), "$.event_time")
+        arrival = F.coalesce(parse_event_time("event_time"), "received_at")
+        timed = with_costly_column(messages, "event_time", text)
+        return timed.withColumn("received_at", arrival).drop("event_time")
+
+
 def open_topic(
     spark: SparkSession, address: str, options: Mapping[str, str] | None = None
 ) -> Topic:

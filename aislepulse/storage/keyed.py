@@ -1,24 +1,28 @@
 """Tables with one entry per key.
 
-An upsert writes only the changed entries, as a new revision, and readers take the newest revision
-of each. Revisions are folded together now and then, so neither a write nor a read gets dearer as
-a stream keeps running. Each table has one writer at a time.
+An upsert appends only the changed entries, as a new revision, and readers take the newest revision
+of each. Small revisions are merged now and then, and large ones only once as much has been added,
+so a trigger's cost follows its batch and not the table. Each table has one writer at a time.
 """
 
-from collections import Counter
+import time
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislepulse.layouts import StoreLayout
 from aislepulse.operators.expiry import alive, apply_writes, with_renewal
-from aislepulse.operators.relational import for_key, join_on, last_per_key, stack
-from aislepulse.storage.table import Batch, Partition, Table, partition_of
+from aislepulse.operators.relational import join_on, last_per_key, stack
+from aislepulse.storage.swap import Batch
+from aislepulse.storage.table import Partition, Table, by_partition, worth_merging
 
 MAX_REVISIONS = 24
 
+# Keys are dealt into this many folders. The number is fixed for as long as a store exists.
+BUCKETS = 8
+
 
 class KeyedTable:
     """A table in which the last write of each key wins."""
@@ -36,19 +40,17 @@ class KeyedTable:
         self.keys = tuple(keys)
         self.max_revisions = max_revisions
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] = ((),)) -> DataFrame:
         """The current entries of the given partitions, or of the whole table."""
         return self._newest(self.revisions.read(partitions)).drop("revision")
 
     def upsert(self, entries: DataFrame, batch: Batch | None = None) -> None:
-        """Insert or replace entries, then fold the partitions that have too many revisions."""
+        """Insert or replace entries, and fold small revisions where there are now too many."""
         table = self.revisions
-        table.append(_as_next_revision(entries, table), batch)
-        folders = table.folders()
-        revisions = Counter(map(partition_of, folders))
-        crowded = [name for name in folders if revisions[partition_of(name)] > self.max_revisions]
-        if crowded:
-            table.rewrite(crowded, self._newest)
+        for folder in by_partition(dict.fromkeys(table.append(_as_revision(entries), batch), 0)):
+            partition = tuple(part.partition("=")[2] for part in folder.split("/") if part)
+            if small := worth_merging(table.files([partition]), self.max_revisions):
+                table.rewrite(small, self._newest)
 
     def _newest(self, revisions: DataFrame) -> DataFrame:
         return last_per_key(revisions, self.keys, ["revision"])
@@ -57,7 +59,8 @@ class KeyedTable:
 class ExpiringStore:
     """A keyed store in which any write renews a key, and a lapsed key loses all its members.
 
-    On disk it is at most one 'snapshot' of all entries, plus the 'changes' upserted since.
+    Each bucket of keys is at most one 'snapshot' of its entries, plus the 'changes' upserted since.
+    Files are sorted by key, so reading one key opens one bucket and skips most of that.
     """
 
     def __init__(
@@ -66,65 +69,88 @@ class ExpiringStore:
         path: str,
         layout: StoreLayout,
         max_revisions: int = MAX_REVISIONS,
+        buckets: int = BUCKETS,
     ):
-        schema = f"{layout.schema}, renewed_at timestamp, revision bigint, kind string"
-        self.revisions = Table(spark, path, schema, partition_by=["kind"])
+        schema = f"{layout.schema}, renewed_at timestamp, revision bigint, bucket int, kind string"
+        self.revisions = Table(spark, path, schema, partition_by=["bucket", "kind"])
         self.layout = layout
-        self.max_revisions = max_revisions
-        self._purged_at: datetime | None = None
+        self.max_revisions, self.buckets = max_revisions, buckets
+        self._tidied_at: datetime | None = None
 
     def read(self, now: datetime, key: str | None = None) -> DataFrame:
         """The entries of one key or of all that are alive at `now`, with the key's `expires_at`."""
-        return self._live(self.revisions.folders(), now, key).drop("renewed_at", "revision")
-
-    def entries_of(self, keys: DataFrame) -> DataFrame:
-        """The entries that some keys had after their last write, whose time is `renewed_at`."""
-        writes = join_on(self.revisions.read().drop("kind"), keys, [self.layout.key], "semi")
-        return apply_writes(writes, self.layout)
+        rows = self.revisions.read()
+        if key is not None:
+            in_bucket = F.col("bucket") == bucket_of(F.lit(key), self.buckets)
+            rows = rows.where(in_bucket & (F.col(self.layout.key) == key))
+        has_changes = bool(self.revisions.root.glob("bucket=*/kind=changes/[^_.]*"))
+        return self._live(rows, now, has_changes).drop("renewed_at", "revision")
 
     def load(self, entries: DataFrame) -> None:
         """Replace the content by a snapshot, in which one key's entries may differ in age."""
-        self._replace(self.revisions.folders(), with_renewal(entries, self.layout))
+        snapshot = self._filed(with_renewal(entries, self.layout), "snapshot")
+        self.revisions.replace(self.revisions.files(), snapshot)
 
     def upsert(self, entries: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace entries in order of `written_at`, writing nothing but them."""
-        changes = entries.withColumns({"renewed_at": F.col("written_at"), "kind": F.lit("changes")})
-        self.revisions.append(_as_next_revision(changes, self.revisions), batch)
+        changes = entries.withColumn("renewed_at", F.col("written_at"))
+        self.revisions.append(self._filed(changes, "changes"), batch)
 
-    def merge(self, entries: DataFrame, now: datetime, batch: Batch | None = None) -> None:
+    def merge(self, entries: DataFrame, now: datetime) -> None:
         """Purge, and upsert entries as written `now`, in one step that writes a new snapshot."""
-        layout, folders = self.layout, self.revisions.folders()
         fresh = entries.withColumn("written_at", F.lit(now))
-        if folders:
-            kept = join_on(self._live(folders, now).drop("renewed_at"), fresh, layout.entry, "anti")
-            merged = with_renewal(stack(kept, fresh), layout)
+        if self.revisions.files():
+            self.load(stack(join_on(self.read(now), fresh, self.layout.entry, "anti"), fresh))
         else:
-            merged = fresh.withColumn("renewed_at", F.lit(now))
-        self._replace(folders, merged, batch)
-
-    def purge(self, now: datetime) -> None:
-        """Fold all revisions into one and leave out the keys that have expired by `now`."""
-        folders = self.revisions.folders()
-        self._replace(folders, self._live(folders, now))
-
-    def purge_if_due(self, now: datetime) -> None:
-        """Purge once per lifetime, and whenever more than `max_revisions` have piled up."""
-        self._purged_at = self._purged_at or now
-        is_crowded = len(self.revisions.folders()) > self.max_revisions
-        if is_crowded or now - self._purged_at >= self.layout.lifetime:
-            self.purge(now)
-            self._purged_at = now
-
-    def _live(self, folders: Sequence[str], now: datetime, key: str | None = None) -> DataFrame:
-        rows = for_key(self.revisions.read_folders(folders).drop("kind"), self.layout.key, key)
-        if "kind=changes" in map(partition_of, folders):
-            rows = apply_writes(rows, self.layout)
-        return alive(rows, self.layout.lifetime, now)
-
-    def _replace(self, folders: list[str], renewed: DataFrame, batch: Batch | None = None) -> None:
-        table, snapshot = self.revisions, renewed.withColumn("kind", F.lit("snapshot"))
-        table.commit(table.stage(_as_next_revision(snapshot, table)), folders, batch)
-
-
-def _as_next_revision(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumn("revision", F.lit(table.manifest().version + 1).cast("bigint"))
+            renewed = fresh.withColumn("renewed_at", F.lit(now))
+            self.revisions.append(self._filed(renewed, "snapshot"))
+
+    def purge(self, now: datetime, buckets: Iterable[int] | None = None) -> None:
+        """Fold some buckets, or all, into snapshots without the keys that have expired by `now`."""
+        buckets = range(self.buckets) if buckets is None else buckets
+        if files := self.revisions.files((bucket,) for bucket in buckets):
+            live = self._live(self.revisions.read_files(files), now, has_changes=True)
+            self.revisions.replace(files, self._filed(live, "snapshot"))
+
+    def tidy(self, now: datetime, turn: int) -> None:
+        """A stream's upkeep after a batch, for the one bucket whose `turn` it is.
+
+        Its small revisions are merged, and folded into its snapshot only once they are half as
+        large. Besides, each bucket is purged once per lifetime, each at another time of day.
+        """
+        table, bucket = self.revisions, turn % self.buckets
+        small = worth_merging(table.files([(bucket,)]), self.max_revisions)
+        due = self._buckets_due(now)
+        if bucket in due or any("kind=snapshot" in name for name in small):
+            due.add(bucket)
+        elif small:
+            table.rewrite(small, self._in_key_order)
+        self.purge(now, due)
+
+    def _buckets_due(self, now: datetime) -> set[int]:
+        step = self.layout.lifetime.total_seconds() / self.buckets
+        first, last = (int(moment.timestamp() // step) for moment in (self._tidied_at or now, now))
+        self._tidied_at = now
+        return {slot % self.buckets for slot in range(max(first, last - self.buckets), last)}
+
+    def _live(self, rows: DataFrame, now: datetime, has_changes: bool) -> DataFrame:
+        rows = rows.drop("bucket", "kind")
+        entries = apply_writes(rows, self.layout) if has_changes else rows
+        return alive(entries, self.layout.lifetime, now)
+
+    def _filed(self, entries: DataFrame, kind: str) -> DataFrame:
+        place = {"bucket": bucket_of(F.col(self.layout.key), self.buckets), "kind": F.lit(kind)}
+        return self._in_key_order(_as_revision(entries).withColumns(place))
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        by_bucket = rows.hint("rebalance", "bucket")
+        return by_bucket.sortWithinPartitions("bucket", "kind", self.layout.key)
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The bucket of a key. For a constant key, Spark works it out in time to skip the others."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _as_revision(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("revision", F.lit(time.time_ns()))

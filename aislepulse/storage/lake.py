@@ -1,15 +1,13 @@
 """The refined table: one row per event, partitioned by the UTC date of its time."""
 
 from collections.abc import Iterable
-from contextlib import suppress
-from datetime import date, datetime
-from itertools import batched
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislepulse.functions.times import date_parts
 from aislepulse.schemas import DATE_PARTS, REFINED_EVENTS
-from aislepulse.storage.table import Compaction, Partition, Table, partition_of
+from aislepulse.storage.table import Compaction, Partition, Table
 
 UNTIMED: Partition = (None, None, None)
 
@@ -17,35 +15,20 @@ UNTIMED: Partition = (None, None, None)
 class Lake(Table):
     """The refined events. Events without a time share the partition `UNTIMED`."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, REFINED_EVENTS, DATE_PARTS)
-
-    def days(self) -> set[date]:
-        """The days that have events."""
-        days = set()
-        for partition in set(map(partition_of, self.folders())):
-            # The partition of untimed events is no day.
-            with suppress(ValueError):
-                days.add(datetime.strptime(partition, "year=%Y/month=%m/day=%d").date())
-        return days
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        super().__init__(spark, path, REFINED_EVENTS, DATE_PARTS, file_format)
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The events in the partitions of the given days."""
-        return self.read(map(_partition, days))
-
-    def import_events(self, events: DataFrame, days_per_commit: int = 10) -> None:
-        """Take over events that were refined elsewhere, filing each under the date of its time.
+        return self.read(map(day_partition, days))
 
-        They appear a few days at a time, so that a stream that follows the table does not get
-        years of events as one batch.
-        """
-        staged = self.stage(events.withColumns(date_parts("event_time")))
-        for folders in batched(staged, days_per_commit):
-            self.commit(folders)
+    def import_events(self, events: DataFrame) -> None:
+        """Take over events that were refined elsewhere, filing each under the date of its time."""
+        self.append(events.withColumns(date_parts("event_time")))
 
     def compact_day(self, day: date) -> Compaction:
         """Merge the small files that a stream has left in one day's partition."""
-        return self.compact(_partition(day))
+        return self.compact(day_partition(day))
 
 
 def clustered_by_day(events: DataFrame) -> DataFrame:
@@ -53,5 +36,6 @@ def clustered_by_day(events: DataFrame) -> DataFrame:
     return events.hint("rebalance", *DATE_PARTS)
 
 
-def _partition(day: date) -> Partition:
+def day_partition(day: date) -> Partition:
+    """The partition that holds a day's events."""
     return (day.year, day.month, day.day)

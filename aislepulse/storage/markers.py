@@ -1,14 +1,13 @@
 """Day markers: empty objects by which the stream tells the nightly job that a day is over."""
 
 import logging
-from collections.abc import Iterable
 from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislepulse.folder import Folder
-from aislepulse.functions.events import day_closed_by
+from aislepulse.operators.gate import closed_days
 from aislepulse.operators.relational import small_table
 from aislepulse.rules import MARKER_KEY
 from aislepulse.schemas import STATUS_OBJECTS
@@ -34,18 +33,16 @@ class DayMarkers:
             log.info("closed day %s", day)
         self._marked.add(day)
 
-    def mark_days_closed_by(self, events: DataFrame, stored_days: Iterable[date] = ()) -> None:
-        """Close every day for which `events` reach far enough into the following day.
-
-        Earlier `stored_days` are closed too, so none stays open because a silent day followed it.
-        """
-        days = events.select(day_closed_by(F.col("event_time")).alias("day")).distinct()
-        closed = {day for (day,) in days.where(F.year("day").between(MINYEAR, MAXYEAR)).collect()}
-        newest = max(closed, default=date.min)
-        closed.update(day for day in stored_days if day < newest)
-        for day in sorted(closed - self._marked):
+    def mark_all(self, rows: DataFrame) -> None:
+        """Close every `closed_day` of some rows, the earliest first."""
+        days = rows.select("closed_day").where(F.year("closed_day").between(MINYEAR, MAXYEAR))
+        for day in sorted({day for (day,) in days.distinct().collect()} - self._marked):
             self.mark(day)
 
+    def days(self) -> set[date]:
+        """The days that have a marker."""
+        return {marker.closed_day for marker in closed_days(self.listing()).collect()}
+
     def listing(self) -> DataFrame:
         """The markers as rows of `object_key` and `modified_at`."""
         markers = [(entry.name, entry.modified_at) for entry in self.root.glob(MARKER_KEY % "*")]

@@ -1,45 +1,33 @@
-"""Parquet tables whose changes appear all at once.
+"""Plain folders of Parquet or ORC files, partitioned the way Spark and Hive do it.
 
-Spark's own overwrite deletes a partition before the new files are in place: readers can miss rows,
-and a stream's appends are lost. So Spark writes every change to a new folder,
-`write=<id>/<partition>/`, and a numbered manifest then names the folders that make up the table.
-A job that stops midway changes nothing, and a rewrite can run next to an appending stream.
-
-Nothing is deleted. Like Spark's streaming checkpoints, this needs an atomic rename.
+Any tool can read such a table or append to it. This class adds appends that are safe to repeat,
+and rewrites that can run beside a stream; `swap` tells how. One job at a time may rewrite a
+partition. A query that listed a file before it was replaced fails, and can be run again.
 """
 
-import json
 import math
-import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from aislepulse.folder import Folder
+from aislepulse.storage.swap import REPLACED, Batch, FileSwap, write_of
 
+FILE_FORMATS = ("parquet", "orc")
 TARGET_FILE_BYTES = 256 * 1024**2
 BATCHES_PER_COMPACTION = 100
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# The manifest is what marks a write as finished, so its folder holds data files only.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
-# Values of the partition columns: whole numbers, dates, plain words or nulls.
+# Values of the first partition columns: whole numbers, dates, plain words or nulls.
 Partition = tuple
 
 
-class Batch(NamedTuple):
-    """Identifies one write of a writer whose numbers only rise, so that a repeat can be ignored."""
-
-    writer: str
-    number: int
-
-
 class Compaction(NamedTuple):
     """How many small files were merged, and into how many."""
 
@@ -47,34 +35,8 @@ class Compaction(NamedTuple):
     files_written: int = 0
 
 
-class ConflictError(RuntimeError):
-    """Another job replaced the same folders first. The table is intact; run the job again."""
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table.
-
-    Attributes:
-        folders: all folders that hold its rows.
-        appended: those that this version added, if it replaced none.
-        last_batches: the number of each writer's latest batch.
-    """
-
-    version: int = 0
-    schema: dict = field(default_factory=dict)
-    partition_by: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    appended: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether the batch, or a later one of its writer, has been applied."""
-        return batch is not None and self.last_batches.get(batch.writer, -1) >= batch.number
-
-
 class Table:
-    """A Parquet table, optionally partitioned. It is empty until its first write."""
+    """A table, optionally partitioned. It is empty until its first write."""
 
     def __init__(
         self,
@@ -82,168 +44,152 @@ class Table:
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
     ):
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"the format must be one of {FILE_FORMATS}, not {file_format!r}")
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = tuple(partition_by)
-        self._newest = Manifest()
-
-    def manifest(self) -> Manifest:
-        """The newest version, found by probing ahead so that old ones need not be listed."""
-        version, stride = self._newest.version, 1
-        while stride:
-            if self.root.exists(_manifest_name(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version > self._newest.version:
-            self._newest = _read_manifest(self.root, version)
-        return self._newest
-
-    def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
-        """The folders that now hold the given partitions, or the whole table."""
-        folders = self.manifest().folders
-        if partitions is None:
-            return folders
-        wanted = {self._partition_name(partition) for partition in partitions}
-        return [folder for folder in folders if partition_of(folder) in wanted]
+        self.file_format = file_format
+        self._swap = FileSwap(self.root, self._data_pattern(()))
+
+    def files(self, partitions: Iterable[Partition] = ((),)) -> dict[str, int]:
+        """The name and size of each file of the given partitions, for a job that rewrites them."""
+        self._swap.finish_replacements()
+        found = (entry for each in partitions for entry in self.root.glob(self._data_pattern(each)))
+        return {entry.name: entry.size for entry in found}
 
     def partitions_in(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which `rows` would fall."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
-    def unused_folders(self) -> list[str]:
-        """Folders on disk that were replaced or never committed, for a retention policy."""
-        return sorted(set(self._list("write=*")) - set(self.folders()))
+    def replaced_folders(self) -> list[str]:
+        """Where the replaced files of earlier runs are kept. No job reads them again."""
+        return [self.root.child(entry.name) for entry in self.root.glob(f"{REPLACED}/*")]
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] = ((),)) -> DataFrame:
         """The rows of the given partitions, or all rows. Other partitions are not even listed."""
-        return self.read_folders(self.folders(partitions))
+        folders = dict.fromkeys("/".join(self._folder_names(each)) for each in partitions)
+        before, surplus = None, self._swap.surplus()
+        while surplus != before:
+            # Spark lists the files here. If a swap got further meanwhile, it has to list again.
+            rows = self.read_files([folder for folder in folders if self.root.exists(folder)])
+            before, surplus = surplus, self._swap.surplus()
+        if surplus:
+            return self._scan([unquote(at) for at in rows.inputFiles() if not at.endswith(surplus)])
+        return rows
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """The rows in the given files or folders."""
+        return self._scan([self.root.child(name) for name in names])
+
+    def stream(self, files_per_trigger: int | None = None) -> DataFrame:
+        """The rows of every file that appears, with its `file_name` but no partition columns."""
+        self.root.create()
+        stored = StructType([item for item in self.schema if item.name not in self.partition_by])
+        limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+        reader = self.spark.readStream.schema(stored).options(
+            recursiveFileLookup=True, ignoreMissingFiles=True, **limit
+        )
+        return reader.load(self.root.path, self.file_format).select("*", "_metadata.file_name")
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in the given folders."""
-        if not folders:
-            nulls = [F.lit(None).cast(item.dataType).alias(item.name) for item in self.schema]
-            return self.spark.range(0).select(*nulls)
-        on_disk = StructType([*self.schema, StructField("write", StringType())])
-        reader = self.spark.read.schema(on_disk).option("basePath", self.root.path)
-        return reader.parquet(*map(self.root.child, folders)).select(*self.schema.names)
-
-    def appended_folders(self, commits_per_trigger: int | None = None) -> DataFrame:
-        """A stream with one row, `folder`, for each folder that is appended to the table."""
-        limit = {"maxFilesPerTrigger": commits_per_trigger} if commits_per_trigger else {}
-        reader = self.spark.readStream.schema("appended array<string>").options(**limit)
-        manifests = reader.json(self.root.child("manifests/*.json"))
-        return manifests.select(F.explode("appended").alias("folder"))
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless the table already holds their batch."""
-        if not self.manifest().holds(batch):
-            self.commit(self.stage(rows), batch=batch)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall; without partitions, the whole table."""
-        staged = self.stage(rows)
-        touched = set(map(partition_of, staged))
-        self.commit(staged, [old for old in self.folders() if partition_of(old) in touched])
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether a writer's latest batch has been written."""
+        return self._swap.has_applied(batch)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
+        """Add rows, unless the table already holds their batch. Returns the new files."""
+        return [] if self.holds(batch) else self.replace([], rows, batch)
+
+    def replace(
+        self, files: Collection[str], rows: DataFrame, batch: Batch | None = None
+    ) -> list[str]:
+        """Put rows in place of those in `files`, keeping any appended meanwhile, as new files."""
+        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        return self._swap.swap(writer.format(self.file_format).save, files, batch)
 
     def rewrite(
         self,
-        folders: Sequence[str],
+        files: Collection[str],
         change: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
-    ) -> None:
-        """Replace the rows in `folders` by `change(rows)`. Rows appended meanwhile are kept."""
-        if not self.manifest().holds(batch):
-            self.commit(self.stage(change(self.read_folders(folders))), folders, batch)
+    ) -> list[str]:
+        """Replace the rows in `files` by `change(rows)`, unless the table holds that batch."""
+        if self.holds(batch):
+            return []
+        return self.replace(files, change(self.read_files(files)), batch)
 
     def compact(self, partition: Partition = (), file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
         """Merge a partition's small files into files of about `file_bytes`, changing no row.
 
-        Folders whose files are half that size already stay, so a few late rows cost little.
+        Files of half that size stay as they are, so a few late rows cost little.
         """
-        usages = {name: self.root.usage(name) for name in self.folders([partition])}
-        small = {name: use for name, use in usages.items() if use.size < use.files * file_bytes / 2}
-        files = sum(use.files for use in small.values())
-        needed = math.ceil(sum(use.size for use in small.values()) / file_bytes)
-        if files <= needed:
+        sizes = self.files([partition])
+        small = {name: size for name, size in sizes.items() if size < file_bytes / 2}
+        needed = math.ceil(sum(small.values()) / file_bytes)
+        if len(small) <= needed:
             return Compaction()
-        merged = self.stage(self.read_folders(list(small)).coalesce(needed))
-        self.commit(merged, small)
-        return Compaction(files, sum(self.root.usage(name).files for name in merged))
+        return Compaction(len(small), len(self.rewrite(small, lambda rows: rows.coalesce(needed))))
 
     def compact_if_due(self, batch: Batch, partition: Partition = ()) -> None:
         """Compact now and then, for a stream whose table no other job looks after."""
         if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
             self.compact(partition)
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows where no reader sees them yet, and return the new folders."""
-        name = f"write={uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-        writer.options(**_WRITE_OPTIONS).parquet(self.root.child(name))
-        return self._list(name)
-
-    def commit(
-        self, staged: Sequence[str], replaced: Iterable[str] = (), batch: Batch | None = None
-    ) -> None:
-        """Show staged folders and hide the replaced ones in one step."""
-        replaced = set(replaced)
-        while not (current := self.manifest()).holds(batch):
-            if not replaced.issubset(current.folders):
-                raise ConflictError(f"{self.root.path} was rewritten by another job")
-            following = Manifest(
-                version=current.version + 1,
-                schema=self.schema.jsonValue(),
-                partition_by=list(self.partition_by),
-                folders=[*(kept for kept in current.folders if kept not in replaced), *staged],
-                appended=[] if replaced else list(staged),
-                last_batches=current.last_batches | dict([batch] if batch else []),
-            )
-            text = json.dumps(asdict(following))
-            if self.root.put_if_absent(_manifest_name(following.version), text):
-                return
-
-    def _list(self, write: str) -> list[str]:
-        pattern = "/".join([write, *(f"{name}=*" for name in self.partition_by)])
-        return [entry.name for entry in self.root.glob(pattern)]
-
-    def _partition_name(self, partition: Partition) -> str:
-        return "/".join(
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            nulls = [F.lit(None).cast(item.dataType).alias(item.name) for item in self.schema]
+            return self.spark.range(0).select(*nulls)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
+        return reader.load(paths, self.file_format).select(*self.schema.names)
+
+    def _folder_names(self, partition: Partition) -> list[str]:
+        return [
             f"{name}={_NULL_PARTITION if value is None else value}"
-            for name, value in zip(self.partition_by, partition, strict=True)
-        )
+            for name, value in zip(self.partition_by, partition)
+        ]
 
+    def _data_pattern(self, partition: Partition) -> str:
+        any_value = ("*",) * len(self.partition_by)
+        return "/".join([*self._folder_names((*partition, *any_value)), "[^_.]*"])
 
-def partition_of(folder: str) -> str:
-    """The partition part of a folder's name, such as `year=2024/month=3/day=2`."""
-    return folder.partition("/")[2]
 
+def by_partition(files: Mapping[str, int]) -> dict[str, dict[str, int]]:
+    """Files grouped by their folder, such as `year=2024/month=3/day=2`."""
+    return _grouped(files, lambda name: name.rpartition("/")[0])
 
-def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written at a path."""
-    return Folder(spark, path).exists(_manifest_name(1))
 
+def worth_merging(files: Mapping[str, int], max_writes: int) -> list[str]:
+    """If the files stem from more than `max_writes` writes, those of the smallest ones.
 
-def open_table(spark: SparkSession, path: str) -> Table:
-    """A table that has been written, with the columns and partitions that it was created with."""
-    if not is_table(spark, path):
-        raise FileNotFoundError(f"no table at {path}")
-    first = _read_manifest(Folder(spark, path), 1)
-    return Table(spark, path, StructType.fromJson(first.schema), first.partition_by)
+    A write joins only if the smaller ones together are at least half its size. Merging thus costs
+    in proportion to what was added lately, however large the rest has grown.
+    """
+    writes = sorted(_grouped(files, write_of).values(), key=lambda sizes: sum(sizes.values()))
+    if len(writes) <= max_writes:
+        return []
+    chosen = writes[0] | writes[1]
+    for sizes in writes[2:]:
+        if sum(sizes.values()) <= 2 * sum(chosen.values()):
+            chosen |= sizes
+    return list(chosen)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
-    """Store a result, replacing what an earlier run wrote for the same partitions."""
+    """Store a result as plain Parquet, in place of whatever an earlier run stored there."""
     table = Table(rows.sparkSession, path, rows.schema, partition_by)
-    table.overwrite(rows.hint("rebalance", *partition_by) if partition_by else rows)
+    rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+    if table.root.exists(""):
+        table.replace(table.files(), rows)
+    else:
+        rows.write.parquet(path, partitionBy=list(partition_by))
     return table
 
 
-def _read_manifest(root: Folder, version: int) -> Manifest:
-    return Manifest(**json.loads(root.read_text(_manifest_name(version))))
-
-
-def _manifest_name(version: int) -> str:
-    return f"manifests/{version:012d}.json"
+def _grouped(files: Mapping[str, int], key: Callable[[str], str]) -> dict[str, dict[str, int]]:
+    groups = defaultdict(dict)
+    for name, size in files.items():
+        groups[key(name)][name] = size
+    return groups

@@ -2,11 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+from aislepulse.folder import Folder
 from aislepulse.layouts import PRODUCT_RANKS, PRODUCT_SCORES, USER_HISTORY, USER_SCORES
+from aislepulse.storage.answers import AnswerSnapshot
 from aislepulse.storage.cache import ScoreCache
 from aislepulse.storage.keyed import ExpiringStore
 from aislepulse.storage.lake import Lake
 from aislepulse.storage.markers import DayMarkers
+from aislepulse.storage.nights import NightlyStore, RunDates
+from aislepulse.storage.swap import REPLACED
 from aislepulse.storage.table import Table
 
 
@@ -14,26 +18,37 @@ class Warehouse:
     """The shop's tables, stores, markers and stream progress.
 
     Attributes:
-        lake: the refined events.
+        lake: the refined events, which may also be an existing table elsewhere.
         markers: the closed days.
         user_scores, product_scores: running scores, kept by the stream.
-        user_score_log, product_score_log: every running score ever written.
+        user_score_log, product_score_log: every running score ever written, by `write_day`.
         user_history, product_ranks: decayed preferences and one-day totals, kept nightly.
+        run_dates: the dates that the nightly job has finished or is waiting for.
+        answers: the shop front's answers as last published.
         cache: if given, the jobs also send it what they write to the four stores.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cache: ScoreCache | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        cache: ScoreCache | None = None,
+        lake_path: str | None = None,
+        lake_format: str = "parquet",
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.cache = cache
-        self.lake = Lake(spark, self.path("lake_events"))
+        self.lake = Lake(spark, lake_path or self.path("lake_events"), lake_format)
         self.markers = DayMarkers(spark, self.root)
         self.user_scores = ExpiringStore(spark, self.path("user_scores"), USER_SCORES)
         self.product_scores = ExpiringStore(spark, self.path("product_scores"), PRODUCT_SCORES)
-        self.user_score_log = Table(spark, self.path("user_score_log"), USER_SCORES.schema)
-        self.product_score_log = Table(spark, self.path("product_score_log"), PRODUCT_SCORES.schema)
-        self.user_history = ExpiringStore(spark, self.path("user_history"), USER_HISTORY)
-        self.product_ranks = ExpiringStore(spark, self.path("product_ranks"), PRODUCT_RANKS)
+        self.user_score_log = self._log("user_score_log", USER_SCORES.schema)
+        self.product_score_log = self._log("product_score_log", PRODUCT_SCORES.schema)
+        self.user_history = NightlyStore(spark, self.path("user_history"), USER_HISTORY)
+        self.product_ranks = NightlyStore(spark, self.path("product_ranks"), PRODUCT_RANKS)
+        self.run_dates = RunDates(spark, self.path("nightly"))
+        self.answers = AnswerSnapshot(spark, self.path("answers"))
 
     @property
     def running_stores(self) -> tuple[ExpiringStore, ...]:
@@ -41,7 +56,7 @@ class Warehouse:
         return self.user_scores, self.product_scores
 
     @property
-    def nightly_stores(self) -> tuple[ExpiringStore, ...]:
+    def nightly_stores(self) -> tuple[NightlyStore, ...]:
         """The stores that the nightly job keeps."""
         return self.user_history, self.product_ranks
 
@@ -52,3 +67,12 @@ class Warehouse:
     def progress_path(self, stream: str) -> str:
         """Where the stream of that name keeps its source position and state."""
         return self.path(f"_progress/{stream}")
+
+    def replaced_folders(self) -> list[str]:
+        """Where all tables keep the files that later runs have replaced."""
+        entries = Folder(self.spark, self.root).glob(f"*/{REPLACED}/*")
+        inside = {self.path(entry.name) for entry in entries}
+        return sorted(inside.union(self.lake.replaced_folders()))
+
+    def _log(self, name: str, schema: str) -> Table:
+        return Table(self.spark, self.path(name), f"{schema}, write_day date", ["write_day"])

@@ -3,19 +3,22 @@
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislepulse.folder import Folder
 from aislepulse.functions.times import interval_text
+from aislepulse.operators.refine import is_punctual, message_events
 from aislepulse.session import temporary_settings
 from aislepulse.sources.topic import Topic
-from aislepulse.storage.table import Batch
+from aislepulse.storage.swap import Batch
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +42,7 @@ LOCAL_DISK_SETTINGS = {
 }
 
 _POLL_SECONDS = 0.1
+_PUNCTUALITY = "punctuality"
 
 # A stream copies the session's settings as it starts, so threads take turns in changing them.
 _STARTING = threading.Lock()
@@ -108,20 +112,64 @@ def start_stream(
         return stream.option("checkpointLocation", progress_path).start()
 
 
-def await_streams(streams: Sequence[StreamingQuery], until_all_end: bool) -> None:
-    """Wait until one stream has ended, or all have. A failure of any is raised at once."""
+def punctual_events(topic: Topic, pace: Pace) -> DataFrame:
+    """A stream of the topic's punctual events. `DroppedEvents` counts the others."""
+    events = message_events(topic.stream(pace.intake))
+    left_out = (F.count("*") - F.count_if(is_punctual())).alias("left_out")
+    return events.observe(_PUNCTUALITY, left_out).where(is_punctual())
+
+
+@contextmanager
+def stopping(streams: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Stop the streams when the block ends, also those that it has added to the list."""
+    try:
+        yield streams
+    finally:
+        for stream in streams:
+            if stream.isActive:
+                stream.stop()
+
+
+def await_streams(
+    streams: Sequence[StreamingQuery],
+    until_all_end: bool,
+    meanwhile: Callable[[], object] = lambda: None,
+) -> None:
+    """Wait until one stream has ended, or all have. A failure of any is raised at once.
+
+    `meanwhile` is called again and again while they run, and once more at the end.
+    """
     enough = all if until_all_end else any
     while not enough([stream.awaitTermination(_POLL_SECONDS) for stream in streams]):
-        pass
+        meanwhile()
+    meanwhile()
+
 
+class DroppedEvents:
+    """How many events a stream has left out as unpunctual or behind its watermark.
+
+    Spark remembers only the latest batches, so `update` has to be called while the stream runs.
+    Copies of an event that were merged before the shuffle count once.
+    """
 
-def dropped_as_late(stream: StreamingQuery) -> int:
-    """How many pre-aggregated rows the stream's recent batches dropped behind the watermark."""
-    return sum(
-        operator.numRowsDroppedByWatermark
-        for progress in stream.recentProgress
-        for operator in progress.stateOperators
-    )
+    def __init__(self, stream: StreamingQuery):
+        self.total = 0
+        self._stream, self._last_batch = stream, -1
+
+    def update(self) -> int:
+        """Add the batches since the last call, warn of their losses, and return the total."""
+        last = self._stream.lastProgress
+        if last is None or last.batchId <= self._last_batch + (last.numInputRows == 0):
+            return self.total
+        for progress in self._stream.recentProgress:
+            if progress.batchId > self._last_batch and progress.numInputRows:
+                dropped = sum(each.numRowsDroppedByWatermark for each in progress.stateOperators)
+                if _PUNCTUALITY in progress.observedMetrics:
+                    dropped += progress.observedMetrics[_PUNCTUALITY]["left_out"]
+                if dropped:
+                    log.warning("batch %d left out %d late events", progress.batchId, dropped)
+                self.total, self._last_batch = self.total + dropped, progress.batchId
+        return self.total
 
 
 def _settings(

@@ -15,15 +15,15 @@ from aislepulse.functions.events import is_type
 from aislepulse.functions.text import filled
 from aislepulse.functions.times import HOUR, MINUTE, interval_text, later_by, utc_day
 from aislepulse.operators.leaderboards import daily_leaders
-from aislepulse.operators.refine import message_events, punctual
 from aislepulse.operators.relational import stack
 from aislepulse.operators.scores import running_totals
 from aislepulse.rules import ALLOWED_LATENESS
 from aislepulse.sources.topic import Topic
 from aislepulse.storage.keyed import KeyedTable
-from aislepulse.storage.table import Batch, Table
+from aislepulse.storage.swap import Batch
+from aislepulse.storage.table import Table
 from aislepulse.storage.warehouse import Warehouse
-from aislepulse.streaming.runner import Pace, start_stream
+from aislepulse.streaming.runner import Pace, punctual_events, start_stream
 
 
 class DailyUserScores:
@@ -42,7 +42,7 @@ class DailyUserScores:
 
     def start(self, topic: Topic, pace: Pace) -> StreamingQuery:
         """Upsert the scores that each batch changes."""
-        events = _punctual_events(topic, pace)
+        events = _watermarked(topic, pace)
         totals = _per_day(events, ["user_id", "category_code"], "total_score")
         return start_stream(totals, self.scores.upsert, self.progress_path, pace)
 
@@ -60,7 +60,7 @@ class DailyTopProducts:
             warehouse.spark,
             warehouse.path("daily_product_scores"),
             "event_day date, category_code string, product_id string, score bigint",
-            keys=["product_id", "category_code", "event_day"],
+            keys=["category_code", "product_id", "event_day"],
             partition_by=["event_day"],
         )
         self.leaders = Table(
@@ -72,7 +72,7 @@ class DailyTopProducts:
 
     def start(self, topic: Topic, pace: Pace) -> StreamingQuery:
         """Refresh the leaders of the days that each batch touches."""
-        events = _punctual_events(topic, pace).where(filled("product_id"))
+        events = _watermarked(topic, pace).where(filled("product_id"))
         totals = _per_day(events, ["category_code", "product_id"], "score")
         return start_stream(totals, self._write, self.progress_path, pace)
 
@@ -81,22 +81,25 @@ class DailyTopProducts:
         return self.leaders.read()
 
     def _write(self, changed: DataFrame, batch: Batch) -> None:
-        self.scores.upsert(changed, batch)
-        folders = self.leaders.folders(self.leaders.partitions_in(changed))
-        self.leaders.rewrite(folders, lambda leaders: self._rerank(leaders, changed), batch)
+        self.scores.upsert(changed.sortWithinPartitions("event_day", "category_code"), batch)
+        files = self.leaders.files(self.leaders.partitions_in(changed))
+        self.leaders.rewrite(files, lambda leaders: self._rerank(leaders, changed), batch)
 
     def _rerank(self, leaders: DataFrame, changed: DataFrame) -> DataFrame:
         """The new leaders, from among the old ones and the changed products.
 
-        Only if a leader's score fell can another product get in. Then its whole day is ranked.
+        Only if a leader's score fell can another product get in. Then its category is ranked anew.
         """
         product = list(self.scores.keys)
         new_scores = changed.select(*product, F.col("score").alias("new_score"))
         fallen = leaders.join(new_scores, product).where(F.col("new_score") < F.col("score"))
-        open_days = self.leaders.partitions_in(fallen)
-        is_open = F.col("event_day").isin([day for (day,) in open_days])
+        boards = fallen.groupBy("event_day").agg(F.collect_set("category_code")).collect()
+        is_open = F.lit(False)
+        for day, categories in boards:
+            is_open |= (F.col("event_day") == day) & F.col("category_code").isin(categories)
         contenders = stack(leaders.join(new_scores, product, "anti"), changed).where(~is_open)
-        return daily_leaders(stack(contenders, self.scores.read(open_days)))
+        reopened = self.scores.read((day,) for day, _ in boards).where(is_open)
+        return daily_leaders(stack(contenders, reopened))
 
 
 class CategoryTrends:
@@ -120,7 +123,7 @@ class CategoryTrends:
         """Upsert the windows that each batch changes."""
         window = F.window("event_time", interval_text(self.length), interval_text(self.step))
         activity = (
-            _punctual_events(topic, pace)
+            _watermarked(topic, pace)
             .groupBy(window, "category_code")
             .agg(
                 F.count("*").alias("events"),
@@ -156,7 +159,7 @@ class UserVisits:
     def start(self, topic: Topic, pace: Pace) -> StreamingQuery:
         """Append each visit once no event can extend it."""
         sessions = (
-            _punctual_events(topic, pace)
+            _watermarked(topic, pace)
             .where(filled("user_id"))
             .groupBy(F.session_window("event_time", interval_text(self.pause)), "user_id")
             .agg(F.count("*").alias("count"), F.sum("event_weight").alias("sum"))
@@ -187,8 +190,8 @@ class UserVisits:
         )
 
 
-def _punctual_events(topic: Topic, pace: Pace) -> DataFrame:
-    events = punctual(message_events(topic.stream(pace.intake)))
+def _watermarked(topic: Topic, pace: Pace) -> DataFrame:
+    events = punctual_events(topic, pace)
     return events.withWatermark("event_time", interval_text(2 * ALLOWED_LATENESS))
 
 

@@ -32,15 +32,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def extracts():
+    """The folder of sample extracts. The tests that need it are skipped unless it is named."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(extracts):
     """Realistic shop traffic."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(extracts, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
+def large_dir(extracts):
     """Enough shop traffic for sketches to stop being exact."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(extracts, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,8 @@ import pytest
 
 from aislepulse.cli import main
 from aislepulse.plans.registry import named_queries
-from tests.support import rows_of
+from aislepulse.schemas import DATE_PARTS
+from tests.support import event, events_frame, rows_of
 
 # Made up for the tests.
 EXPORT = """\
@@ -49,7 +50,7 @@ TOPIC = "--topic {dir}/topic"
 DRAIN = "--drain --state-partitions 2"
 
 
-def test_from_files_to_the_shop_front(run, result):
+def test_from_files_to_the_shop_front(spark, tmp_path, run, result):
     assert run(f"publish {FILES} {TOPIC}") == os.EX_OK
     assert run(f"run-night 2024 03 02 {SHOP}") == os.EX_TEMPFAIL
     assert run(f"stream {TOPIC} {SHOP} {DRAIN}") == os.EX_OK
@@ -58,10 +59,40 @@ def test_from_files_to_the_shop_front(run, result):
     favorites = [("ann", 1, "accessories", 20), ("ann", 2, "toys", 6)]
     assert result(f"serve top-categories --key ann {SHOP}") == favorites
     assert result(f"serve top-products --key toys {SHOP}") == [("toys", 1, "1", 5)]
-    assert [row[1:3] for row in result("table {dir}/rejects")] == [(7, "no_time")]
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert rows_of(rejects.select("line_no", "reason")) == [(7, "no_time")]
     ranks = result("query daily_product_ranks {dir}/shop --set run_date=2024-03-04")
     assert ranks == [("toys", "1", 3, 1)]
 
+    run(f"publish-answers {SHOP}")
+    assert result(f"answer preference ann {SHOP}")[0][2:4] == (["accessories", "toys"], [20, 6])
+    assert result(f"answer rank ann {SHOP}") == []
+    run(f"publish-answers --now 2999-01-01 {SHOP}")
+    assert result(f"answer preference ann {SHOP}") == []
+
+
+def test_a_view_counts_freshly_published_exports(run, result):
+    run(f"publish {FILES} {TOPIC}")
+    scores = result(f"view daily-user-scores {TOPIC} {SHOP} {DRAIN}")
+    assert [row[3] for row in scores] == [10, 2, 3]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_the_nightly_job_works_on_a_lake_that_another_tool_wrote(
+    spark, tmp_path, run, result, capsys, file_format
+):
+    lake, events = str(tmp_path / "lake"), [event("2024-03-01"), event("2024-03-02")]
+    for _ in range(2):
+        events_frame(spark, events).write.save(lake, file_format, "append", list(DATE_PARTS))
+    shop = f"{SHOP} --lake {lake} --lake-format {file_format}"
+
+    assert run(f"run-night 2024 03 02 --force {shop}") == os.EX_OK
+    assert result(f"serve yesterday {shop}") == [("toys", 1, "p", 2)]
+    plain = spark.read.load(lake, file_format)
+    assert (plain.count(), len(plain.inputFiles())) == (4, 3)
+    run(f"replaced {shop}")
+    assert capsys.readouterr().out.startswith(f"{lake}/_replaced/")
+
 
 def test_maintenance_of_a_backfilled_lake(run, result):
     run(f"backfill {FILES} {SHOP}")

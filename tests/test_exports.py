@@ -12,7 +12,6 @@ from aislepulse.jobs.ingestion import backfill_from_exports, publish_exports
 from aislepulse.session import temporary_settings
 from aislepulse.sources.exports import read_exports, read_records
 from aislepulse.sources.topic import FileTopic
-from aislepulse.storage.table import open_table
 from aislepulse.streaming.application import start_refined_events
 from aislepulse.streaming.runner import Pace
 from tests.support import event, events_frame, executed_plan, ordered, rows_of
@@ -70,7 +69,7 @@ def test_publishing_keeps_early_hours_and_accounts_for_the_rest(spark, source, t
     assert [tuple(day) for day in days] == [(date(2024, 1, 22), 3, 2, 1, 0), (None, 2, 0, 0, 2)]
     sent = [json.loads(body) for (body,) in rows_of(topic.read().select("payload"))]
     assert sent == [{"event_time": early, "coupon": ""}] * 2
-    assert rows_of(open_table(spark, rejects).read().drop("file_name")) == [
+    assert rows_of(spark.read.parquet(rejects).drop("file_name")) == [
         (5, "no_time", ",y"),
         (6, "bad_time", "soon,z"),
     ]
@@ -90,9 +89,11 @@ def test_a_slow_stream_loses_nothing_of_exports_that_are_out_of_order(spark, sou
 
 
 @pytest.mark.parametrize(
-    ("days", "old_days_left"), [(None, [21]), ([date(2024, 1, 23)], [21, 22])], ids=["all", "named"]
+    ("days", "old_days_left"),
+    [([], [21, 22, 23]), ([date(2024, 1, 23)], [21, 22])],
+    ids=["merged", "named"],
 )
-def test_backfill_replaces_only_the_loaded_days_and_can_be_repeated(
+def test_backfill_replaces_only_the_named_days_and_can_be_repeated(
     spark, source, warehouse, days, old_days_left
 ):
     lines = ["event_time,user_id", *["2024-01-23 18:00:00,new"] * 2, "2024-01-22 23:59:59,new", "?"]
@@ -105,4 +106,4 @@ def test_backfill_replaces_only_the_loaded_days_and_can_be_repeated(
 
     expected = [(22, "new"), (23, "new"), *((day, "old") for day in old_days_left)]
     assert rows_of(lake.read().select("day", "user_id")) == ordered(expected)
-    assert open_table(spark, rejects).read().count() == 1
+    assert spark.read.parquet(rejects).count() == 1

@@ -8,14 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislepulse.functions.times import DAY, date_range, midnight
-from aislepulse.learning import calibration, forecast, propensity, vectors
+from aislepulse.learning import calibration, forecast, propensity, segments, vectors
 from aislepulse.learning.recommendations import Recommender
 from aislepulse.plans import models
 from aislepulse.plans.context import HOLDOUT_FROM, RUN_DATE
 from aislepulse.rules import EVENT_WEIGHTS
 from aislepulse.sources import tables
-from aislepulse.storage.table import open_table
-from tests.support import assert_same_rows, event, events_frame, rows_of, run_sql
+from tests.support import assert_same_rows, event, events_frame, frame, rows_of, run_sql
 
 
 def select(data_dir, columns, condition="user_id <> '' AND event_time NOTNULL"):
@@ -108,11 +107,29 @@ def test_segments_explain_the_users_profiles(spark, request, tables_fixture, tmp
     assert set(users.segment) <= set(range(8))
     assert users.distance.to_dict() == pytest.approx(distances.to_dict())
     assert distances.sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    saved = rows_of(open_table(spark, str(tmp_path / "segment_profiles")).read())
+    saved = rows_of(spark.read.parquet(str(tmp_path / "segment_profiles")))
     expected = {place: share for place, share in means.stack().items() if share}
     assert {row[:2]: row[2] for row in saved} == pytest.approx(expected)
 
 
+def test_rare_categories_can_be_what_tells_segments_apart(spark):
+    rows = [
+        event(None, user=str(user), category=category, weight=weight)
+        for user in range(200)
+        for category, weight in [(f"rare{user % 8}", 64), *((f"common{n}", 1) for n in range(64))]
+    ]
+    users = segments.segment_users(events_frame(spark, rows)).users
+    found, distance = users.agg(F.count_distinct("segment"), F.sum("distance")).first()
+    assert (found, distance) == (8, pytest.approx(0, abs=1e-9))
+
+
+def test_a_purchase_long_ago_still_changes_a_propensity(spark):
+    model = {"intercept": 0.0, **dict.fromkeys(propensity.FEATURES, 0.5)}
+    rows = [event(HOLDOUT_FROM - 18 * DAY, kind, user=kind) for kind in ("purchase", "view")]
+    buyer, viewer = rows_of(propensity.predict(model, events_frame(spark, rows), HOLDOUT_FROM))
+    assert buyer[1] > viewer[1]
+
+
 def test_decay_factors_solve_the_ridge_regression(spark, awkward_dir):
     sums = defaultdict(Counter)
     columns = "category_code, user_id, event_time::DATE, event_weight"
@@ -181,6 +198,22 @@ def test_one_dominant_product_does_not_spoil_the_forecast(spark, sample_dir):
     assert report.forecast_error < min(report.previous_day_error, report.zero_error)
 
 
+@pytest.mark.parametrize("dominance", [1, 500], ids=["even", "one product has a third"])
+def test_the_forecast_also_wins_in_a_shop_of_best_sellers(spark, dominance):
+    rng = np.random.default_rng(0)
+    means = rng.uniform(330, 400, 1_000) * ([dominance] + [1] * 999)
+    volumes = [
+        (midnight(day), "toys", str(product), int(volume))
+        for day in date_range(RUN_DATE - 7 * DAY, RUN_DATE)
+        for product, volume in enumerate(rng.poisson(means))
+    ]
+    columns = "event_time timestamp, category_code string, product_id string, volume int"
+    each_event = F.explode(F.array_repeat(F.lit(1), "volume"))
+    events = frame(spark, volumes, columns).withColumn("event_weight", each_event)
+    report = forecast.evaluate(forecast.forecast_scores(events, RUN_DATE))
+    assert report.forecast_error < 0.95 * min(report.previous_day_error, report.zero_error)
+
+
 def test_the_forecast_covers_all_known_products_and_ignores_its_own_day(spark, awkward_dir):
     sums = defaultdict(Counter)
     columns = "category_code, product_id, event_time::DATE, event_weight"

@@ -46,6 +46,10 @@ STATEMENTS = {
     streams.stream_cart_conversions: streams_sql.CART_CONVERSIONS,
     streams.stream_expiring_user_scores: streams_sql.EXPIRING_USER_SCORES,
     streams.stream_lake_daily_totals: streams_sql.DAILY_PRODUCT_TOTALS,
+    streams.stream_with_nightly_runs: streams_sql.NIGHTS_BESIDE_THE_STREAM,
+    streams.stream_scores_from_lake: streams_sql.SCORES_FROM_LAKE,
+    streams.stream_product_catalog: streams_sql.PRODUCT_CATALOG,
+    nightly.recover_missed_nights: nightly_sql.RECOVERED_NIGHTS,
     nightly.daily_batch_run: nightly_sql.NIGHTLY_ENTRIES,
     nightly.daily_batch_catchup: nightly_sql.CAUGHT_UP_STORES,
     nightly.closed_day_gate: nightly_sql.RUN_STATES,
@@ -64,6 +68,8 @@ STATEMENTS = {
     serving.latest_product_scores: serving_sql.LATEST_PRODUCT_SCORES,
     serving.product_score_changes: serving_sql.PRODUCT_SCORE_CHANGES,
     serving.expire_store_keys: serving_sql.KEY_EXPIRIES,
+    serving.publish_serving_answers: serving_sql.PUBLISHED_ANSWERS,
+    quality.anonymise_inactive_users: quality_sql.ANONYMISED_DAYS,
     quality.lake_quality_by_day: quality_sql.DAILY_PROFILE,
     quality.robot_user_days: quality_sql.ROBOT_DAYS,
     quality.robot_free_top5: quality_sql.LEADERS_WITHOUT_ROBOTS,

@@ -1,6 +1,7 @@
 """The nightly job, catching up on it, and corrections to the refined table."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from aislepulse.jobs.nightly import NightlyReport, catch_up, due_at, run_nightly
 from aislepulse.sources import tables
 from aislepulse.storage.table import Compaction
 from aislepulse.storage.warehouse import Warehouse
-from tests.support import at, event, events_frame, messages_frame, payload, rows_of
+from tests.support import at, event, events_frame, frame, messages_frame, payload, rows_of
 
 FIRST, UNMARKED, LAST = date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 2)
 MARKED = [day for day in date_range(FIRST, LAST) if day != UNMARKED]
@@ -43,7 +44,7 @@ def test_a_rerun_picks_up_late_events_and_a_catch_up_does_not_undo_it(spark, war
         run_nightly(warehouse, LAST, due_at(LAST))
     warehouse.markers.mark(date(2024, 3, 1))
 
-    assert catch_up(warehouse, FIRST, LAST).passed == [date(2024, 3, 1)]
+    assert catch_up(warehouse, FIRST, LAST) == ([date(2024, 3, 1)], [FIRST, UNMARKED], [LAST])
     assert rows_of(warehouse.user_history.read(due_at(LAST)).select("final_score")) == [(7.7,)]
 
 
@@ -91,11 +92,45 @@ def test_a_catch_up_stopped_between_the_two_stores_resumes(
     assert nightly_entries(restarted) == entries_on_schedule
 
 
+def test_a_date_whose_marker_comes_late_leaves_the_stores_as_if_on_time(
+    spark, tmp_path, awkward_dir, entries_on_schedule
+):
+    on_time, caught_up, run_alone = (ready_to_run(spark, tmp_path / n, awkward_dir) for n in "abc")
+    on_time.markers.mark(UNMARKED)
+    for warehouse in (on_time, caught_up, run_alone):
+        catch_up(warehouse, FIRST, LAST)
+    assert caught_up.run_dates.waiting() == {UNMARKED}
+
+    caught_up.markers.mark(UNMARKED)
+    assert catch_up(caught_up, LAST, LAST) == ([UNMARKED], [], [LAST])
+    run_nightly(run_alone, UNMARKED, due_at(LAST))
+
+    assert nightly_entries(caught_up) == nightly_entries(on_time) != entries_on_schedule
+    assert nightly_entries(run_alone) == nightly_entries(on_time)
+    assert caught_up.run_dates.waiting() == run_alone.run_dates.waiting() == set()
+
+
+def test_anonymising_keeps_every_event_and_leaves_no_removed_id_in_any_file(spark, warehouse):
+    times = {"gone": "2024-02-18 02:00", "recent": "2024-02-18 02:00:01", "scored": None, "": None}
+    rows = [event(time, user=user, session=user) for user, time in times.items()]
+    warehouse.lake.append(events_frame(spark, [*rows, event(None, user="gone")]))
+    writes = frame(spark, [("scored", at("2024-03-01"))], "user_id string, written_at timestamp")
+
+    def anonymise():
+        return rows_of(maintenance.anonymise_inactive(warehouse.lake, writes, at(times["gone"])))
+
+    day = date(2024, 2, 18)
+    assert anonymise() == [(None, "toys", 3, 1, 1, 1, 3), (day, "toys", 2, 1, 1, 1, 2)]
+    assert anonymise() == [(None, "toys", 3, 0, 1, 1, 3), (day, "toys", 2, 0, 1, 1, 2)]
+    files = [file for file in Path(warehouse.lake.root.path).rglob("*") if file.is_file()]
+    assert not any(b"gone" in file.read_bytes() for file in files)
+
+
 def test_reweighting_rewrites_only_the_days_that_change(spark, warehouse):
     lake, weights = warehouse.lake, {"view": 1, "cart": 5}
     rows = [event("2024-03-01"), event("2024-03-02", "cart"), event(None, "purchase")]
     lake.append(events_frame(spark, rows))
-    untouched = lake.folders([(2024, 3, 1)])
+    untouched = lake.files([(2024, 3, 1)])
 
     assert rows_of(maintenance.reweight(lake, weights)) == [
         (None, "purchase", 1, 1, 10, 0),
@@ -103,11 +138,11 @@ def test_reweighting_rewrites_only_the_days_that_change(spark, warehouse):
         (date(2024, 3, 2), "cart", 1, 1, 3, 5),
     ]
     assert rows_of(lake.read().select("day", "event_weight")) == [(None, 0), (1, 1), (2, 5)]
-    assert lake.folders([(2024, 3, 1)]) == untouched
+    assert lake.files([(2024, 3, 1)]) == untouched
 
-    version = lake.manifest().version
+    files = lake.files()
     maintenance.reweight(lake, weights)
-    assert lake.manifest().version == version
+    assert lake.files() == files
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
@@ -115,7 +150,7 @@ def test_repair_keeps_one_whole_row_of_each_event(spark, warehouse, broadcast_by
     lake, single, untimed = warehouse.lake, event("2024-03-01"), event(None, user=None)
     copies = [event("2024-03-02", category=code, session=token) for code, token in ("az", "za")]
     lake.append(events_frame(spark, [single, *copies, *[untimed] * 3]))
-    untouched = lake.folders([(2024, 3, 1)])
+    untouched = lake.files([(2024, 3, 1)])
 
     report = maintenance.remove_repeats(lake, broadcast_bytes)
 
@@ -124,7 +159,7 @@ def test_repair_keeps_one_whole_row_of_each_event(spark, warehouse, broadcast_by
         ("u", at("2024-03-02"), "p", "view", 1, True),
     ]
     assert rows_of(lake.read()) in ([untimed, single, copy] for copy in copies)
-    assert lake.folders([(2024, 3, 1)]) == untouched
+    assert lake.files([(2024, 3, 1)]) == untouched
     assert rows_of(maintenance.remove_repeats(lake)) == []
 
 

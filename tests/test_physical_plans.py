@@ -1,15 +1,18 @@
 """Properties of the plans that decide whether a job holds up on a large cluster."""
 
 import re
+import shutil
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from aislepulse.operators.relational import join_on
-from aislepulse.plans import ingestion, nightly, serving
+from aislepulse.plans import ingestion, nightly, serving, shoppers, streams
 from aislepulse.scratch import materialize, shared_folder
 from aislepulse.session import temporary_settings
+from aislepulse.sources import tables
+from aislepulse.storage.warehouse import Warehouse
 from tests.support import executed_plan
 
 
@@ -26,6 +29,42 @@ def test_the_nightly_scan_skips_other_days_and_columns(spark, sample_dir):
     assert plan.count("Exchange") == 1
 
 
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, awkward_dir, tmp_path_factory):
+    folder = str(shutil.copytree(awkward_dir, tmp_path_factory.mktemp("partitioned") / "shop"))
+    Warehouse(spark, folder).lake.import_events(tables.lake_events(spark, awkward_dir))
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("query", "days"),
+    [
+        (nightly.user_pref_decay, {28, 29, 1}),
+        (nightly.upsert_user_history, {28, 29, 1}),
+        (shoppers.category_top_users, {28, 29, 1}),
+        (streams.events_to_user_top3, {28, 29, 1}),
+        (nightly.daily_product_ranks, {1}),
+        (nightly.upsert_yesterday_ranks, {1}),
+    ],
+)
+def test_dated_queries_list_only_their_own_days(spark, partitioned_dir, monkeypatch, query, days):
+    lake_events, scans = tables.lake_events, []
+
+    def noting(*arguments):
+        scans.append(lake_events(*arguments))
+        return scans[-1]
+
+    monkeypatch.setattr(tables, "lake_events", noting)
+    assert not query(spark, partitioned_dir).isEmpty()
+    listed = " ".join(file for scan in scans for file in scan.inputFiles())
+    assert set(map(int, re.findall(r"/day=(\w+)/", listed))) == days
+
+
+def test_the_menu_reads_only_recent_writes(spark, sample_dir):
+    plan = executed_plan(serving.serve_categories(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*GreaterThan\(written_at", plan)
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):
     plan = executed_plan(serving.serve_category_top5(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)

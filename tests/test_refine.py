@@ -10,7 +10,6 @@ from aislepulse.functions.times import parse_event_time, parse_export_time
 from aislepulse.jobs.ingestion import screen_messages
 from aislepulse.operators import refine
 from aislepulse.schemas import RAW_FIELDS
-from aislepulse.storage.table import open_table
 from tests.support import at, frame, messages_frame, payload, rows_of
 
 
@@ -107,7 +106,7 @@ def test_every_message_is_either_accepted_or_quarantined_untouched(spark, tmp_pa
     accepted, rejected = str(tmp_path / "accepted"), str(tmp_path / "rejected")
     quarantine = screen_messages(messages_frame(spark, bodies), accepted, rejected)
 
-    assert in_order(open_table(spark, accepted).read(), "event_type", "day") == [("wish", 3)]
+    assert in_order(spark.read.parquet(accepted), "event_type", "day") == [("wish", 3)]
     assert in_order(quarantine.read(), "reason", "field_name", "payload") == [
         ("undecodable", None, bodies[1]),
         ("missing_field", "product_id", bodies[2]),

@@ -2,11 +2,13 @@
 
 import json
 import random
+import re
 import uuid
 from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislepulse.functions.times import HOUR, MICROSECOND
 from aislepulse.jobs.nightly import run_nightly
@@ -14,9 +16,10 @@ from aislepulse.layouts import USER_HISTORY
 from aislepulse.sources.topic import FileTopic
 from aislepulse.storage.cache import ScoreCache
 from aislepulse.storage.keyed import ExpiringStore, KeyedTable
+from aislepulse.storage.swap import write_of
 from aislepulse.streaming.application import run_application
 from aislepulse.streaming.runner import Pace
-from tests.support import at, frame, messages_frame, ordered, payload, rows_of
+from tests.support import at, executed_plan, frame, messages_frame, ordered, payload, rows_of
 
 START = at("2024-03-08")
 LIFETIME = USER_HISTORY.lifetime
@@ -27,7 +30,7 @@ def test_the_last_upsert_wins_and_revisions_do_not_pile_up(spark, tmp_path):
     for rows in ([("a", 9), (None, 9), ("", 9)], [("a", 1)], [(None, 2)], [("b", 3)]):
         table.upsert(frame(spark, rows, "id string, score int"))
     assert rows_of(table.read()) == [(None, 2), ("", 9), ("a", 1), ("b", 3)]
-    assert len(table.revisions.folders()) == 2
+    assert len(set(map(write_of, table.revisions.files()))) == 2
 
 
 @pytest.mark.parametrize("purges", [False, True], ids=["unpurged", "purged"])
@@ -39,7 +42,7 @@ def test_a_store_behaves_like_dictionaries_that_expire(spark, tmp_path, purges):
         writes = [(user, rng.choice("xyz"), rng.random(), now) for user in rng.sample(users, 10)]
         store.upsert(frame(spark, writes, USER_HISTORY.schema))
         if purges:
-            store.purge_if_due(now)
+            store.tidy(now, turn=0)
         for user, category, score, _ in writes:
             if deadlines.get(user, now) <= now:
                 entries[user] = {}
@@ -63,6 +66,44 @@ def test_a_purge_removes_expired_keys_but_not_old_entries_of_live_ones(spark, wa
     assert rows_of(stored) == [("live", "x"), ("live", "y")]
 
 
+def many_users(spark, count):
+    entry = {"category_code": F.lit("x"), "final_score": F.rand(0), "written_at": F.lit(START)}
+    return spark.range(count).select(F.sha1(F.bin("id")).alias("user_id")).withColumns(entry)
+
+
+def test_many_small_batches_neither_read_nor_rewrite_a_large_store(spark, tmp_path, monkeypatch):
+    store = ExpiringStore(spark, str(tmp_path), USER_HISTORY, max_revisions=4, buckets=2)
+    store.load(many_users(spark, 50_000))
+    table, opened = store.revisions, set()
+    snapshot, read_files = table.files().keys(), table.read_files
+    monkeypatch.setattr(table, "read_files", lambda names: opened.update(names) or read_files(names))
+
+    for number in range(32):
+        store.upsert(frame(spark, [(f"u{number % 9}", "x", number, START)], USER_HISTORY.schema))
+        store.tidy(START, number)
+
+    assert opened and all("kind=changes" in name for name in opened)
+    assert snapshot <= table.files().keys() and len(list(tmp_path.rglob("*.parquet"))) <= 10
+    assert store.read(START).count() == 50_009
+    assert rows_of(store.read(START, "u4").select("final_score")) == [(31,)]
+
+
+def test_changes_as_large_as_a_bucket_are_folded_into_it_when_its_turn_comes(spark, tmp_path):
+    store = ExpiringStore(spark, str(tmp_path), USER_HISTORY, max_revisions=2, buckets=2)
+    for write in (store.load, store.upsert, store.upsert):
+        write(many_users(spark, 1_000))
+    store.tidy(START, turn=3)
+    kinds = rows_of(store.revisions.read().select("bucket", "kind").distinct())
+    assert kinds == [(0, "changes"), (0, "snapshot"), (1, "snapshot")]
+
+
+def test_one_key_is_read_from_its_own_bucket_only(spark, warehouse):
+    users = many_users(spark, 100)
+    warehouse.user_history.load(users)
+    plan = executed_plan(warehouse.user_history.read(START, users.first().user_id))
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d", plan)
+
+
 def recording_client(folder):
     """Stands in for a Redis client on the executors, and writes each request to a file."""
 

@@ -8,13 +8,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from aislepulse.jobs.maintenance import remove_repeats
-from aislepulse.operators.gate import closed_days
+from aislepulse.jobs.nightly import both_stores, due_at
 from aislepulse.plans import serving, streams, streams_sql
 from aislepulse.sources import tables
 from aislepulse.sources.topic import FileTopic
 from aislepulse.storage.warehouse import Warehouse
-from aislepulse.streaming import application, incremental, windows
-from aislepulse.streaming.runner import Pace, dropped_as_late
+from aislepulse.streaming import application, windows
+from aislepulse.streaming.carts import CartConversions
+from aislepulse.streaming.catalog import ProductCatalog
+from aislepulse.streaming.expiring import ExpiringUserScores
+from aislepulse.streaming.lake_totals import DailyProductTotals
+from aislepulse.streaming.recovery import ScoresFromLake
+from aislepulse.streaming.runner import DroppedEvents, Pace
 from tests.support import (
     assert_matches_sql,
     at,
@@ -76,8 +81,9 @@ def test_the_lake_drops_repeats_and_late_events_but_scores_count_them(topic, war
 
     kept = [None, *(at(f"2024-03-03 {clock}") for clock in ("10:00", "10:20:01", "10:30"))]
     assert rows_of(warehouse.lake.read().select("event_time")) == [(time,) for time in kept]
-    assert dropped_as_late(refined) == 1
-    assert refined.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert DroppedEvents(refined).update() == 1
+    # Two recent events, the untimed one, and the day that they have closed.
+    assert refined.lastProgress.stateOperators[0].numRowsTotal == 4
     history = warehouse.user_score_log.read().select("batch_id", "total_score")
     assert rows_of(history) == [(0, 3), (1, 5), (2, 6), (3, 9)]
 
@@ -101,12 +107,14 @@ def test_a_marker_appears_only_after_its_day_is_in_the_lake(topic, warehouse, mo
     assert (marker.stat().st_mtime_ns, written.st_size) == (written.st_mtime_ns, 0)
 
 
-def test_a_day_that_a_silent_day_follows_is_closed_by_later_events(topic, warehouse):
+@pytest.mark.parametrize("start", [application.start_refined_events, application.start_day_markers])
+def test_only_a_message_of_the_next_day_closes_a_day_however_late_it_is(topic, warehouse, start):
     send(topic, payload("2024-03-03 00:05:00"), payload(None), payload("0001-01-01 12:00:00"))
-    send(topic, payload("2024-03-06 00:10:00"))
-    application.start_refined_events(topic, warehouse, FILE_BY_FILE).awaitTermination()
-    closed = closed_days(warehouse.markers.listing()).select("closed_day")
-    assert rows_of(closed) == [(date(2024, 3, 3),), (date(2024, 3, 5),)]
+    send(topic, payload("2031-01-02 09:00:00"))
+    send(topic, payload("2024-03-04 00:09:59"))
+    send(topic, payload("2024-02-11 00:10:00"))
+    start(topic, warehouse, FILE_BY_FILE).awaitTermination()
+    assert warehouse.markers.days() == {date(2024, 2, 10), date(2031, 1, 1)}
 
 
 def test_the_application_recovers_from_a_crash(spark, awkward_dir, topic, warehouse):
@@ -122,13 +130,14 @@ def test_the_application_recovers_from_a_crash(spark, awkward_dir, topic, wareho
     ):
         entries = store.read(datetime.now(UTC)).drop("written_at", "expires_at")
         assert_matches_sql(entries.drop("batch_id"), awkward_dir, statement)
-        logged = sorted(rows_of(history.read().drop("written_at")), key=lambda row: row[-1])
+        writes = rows_of(history.read().drop("written_at", "write_day"))
+        logged = sorted(writes, key=lambda row: row[-1])
         assert len(logged) == len({(*row[:2], row[-1]) for row in logged})
         assert set({row[:2]: row for row in logged}.values()) == set(rows_of(entries))
 
-    manifests = set(Path(warehouse.root).glob("*/manifests/*"))
+    files = set(Path(warehouse.root).rglob("*.parquet"))
     run(warehouse)
-    assert set(Path(warehouse.root).glob("*/manifests/*")) == manifests
+    assert set(Path(warehouse.root).rglob("*.parquet")) == files
 
 
 def test_after_losing_its_progress_the_application_rebuilds_its_totals(
@@ -148,6 +157,30 @@ def test_after_losing_its_progress_the_application_rebuilds_its_totals(
     assert rows_of(warehouse.user_scores.read(now)) == intact
 
 
+def test_nights_run_beside_a_stream_that_crashes(spark, awkward_dir, topic, warehouse):
+    def run(current):
+        application.run_with_nights(topic, current, FILE_BY_FILE, clock=due_at)
+
+    warehouse.lake.import_events(tables.lake_events(spark, awkward_dir))
+    run_with_crash(spark, awkward_dir, topic, warehouse, run)
+
+    written = both_stores(warehouse, lambda store: store.runs.read())
+    entries = f"SELECT {', '.join(written.columns)} FROM ({streams_sql.NIGHTS_BESIDE_THE_STREAM})"
+    assert_matches_sql(written, awkward_dir, f"{entries} WHERE store <> 'lake'")
+
+
+def test_scores_from_the_lake_count_nothing_twice(spark, awkward_dir, topic, warehouse):
+    def run(current):
+        scores = ScoresFromLake(current)
+        scores.seed(current.lake.read())
+        refined = application.start_refined_events(topic, current, FILE_BY_FILE)
+        scores.run(topic, FILE_BY_FILE, refined)
+
+    warehouse.lake.import_events(tables.lake_events(spark, awkward_dir))
+    run_with_crash(spark, awkward_dir, topic, warehouse, run)
+    assert_matches_sql(ScoresFromLake(warehouse).read(), awkward_dir, streams_sql.SCORES_FROM_LAKE)
+
+
 def test_one_failing_sink_ends_the_application(spark, topic, warehouse, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
@@ -176,8 +209,9 @@ def test_all_sinks_agree_on_each_categorys_score(spark, awkward_dir):
         pytest.param(windows.DailyTopProducts, streams_sql.DAILY_TOP_PRODUCTS, id="daily top"),
         pytest.param(windows.CategoryTrends, streams_sql.CATEGORY_TRENDS, id="trends"),
         pytest.param(windows.UserVisits, streams_sql.USER_VISITS, id="visits"),
-        pytest.param(incremental.CartConversions, streams_sql.CART_CONVERSIONS, id="carts"),
-        pytest.param(incremental.ExpiringUserScores, streams_sql.EXPIRING_USER_SCORES, id="expiry"),
+        pytest.param(CartConversions, streams_sql.CART_CONVERSIONS, id="carts"),
+        pytest.param(ExpiringUserScores, streams_sql.EXPIRING_USER_SCORES, id="expiry"),
+        pytest.param(ProductCatalog, streams_sql.PRODUCT_CATALOG, id="catalog"),
     ],
 )
 def test_a_live_view_recovers_from_a_crash(
@@ -222,16 +256,34 @@ def test_finished_windows_leave_the_state(topic, warehouse, view, rows_per_event
 
 def test_decided_carts_and_silent_users_take_up_no_state(topic, warehouse):
     send_one_cart_every_other_day(topic)
-    carts = incremental.CartConversions(warehouse)
-    scores = incremental.ExpiringUserScores(warehouse)
+    carts = CartConversions(warehouse)
+    scores = ExpiringUserScores(warehouse)
     for stream in [view.start(topic, FILE_BY_FILE) for view in (carts, scores)]:
         stream.awaitTermination()
     assert rows_of(carts.moments.read([("open",)]).select("user_id")) == [("u7",)]
     assert rows_of(scores.store.revisions.read().select("user_id")) == [("u7",)]
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in stream.recentProgress) >= 1
+
+
+def test_a_view_counts_the_events_that_it_leaves_out(topic, warehouse):
+    send(topic, payload("2024-03-03 00:00:00"), payload("2024-03-01 00:00:00"), payload(None))
+    stream = windows.DailyUserScores(warehouse).start(topic, FILE_BY_FILE)
+    stream.awaitTermination()
+    assert DroppedEvents(stream).update() == 2
+
+
+def test_each_field_of_a_product_comes_from_its_newest_usable_message(topic, warehouse):
+    send(topic, payload("2024-03-03 10:00:00", category="", brand="", price="1e3"))
+    send(topic, payload("2024-03-02 10:00:00", brand="new", price="12.5"))
+    send(topic, payload("2020-01-01 10:00:00", brand="old", price="3"), payload(None, brand="x"))
+    catalog = ProductCatalog(warehouse)
+    catalog.start(topic, FILE_BY_FILE).awaitTermination()
+    seen = at("2020-01-01 10:00"), at("2024-03-03 10:00")
+    assert rows_of(catalog.read()) == [("p", "1", "toys.cars", "new", 1_250, *seen)]
 
 
 def test_lake_totals_count_late_rows_but_not_compaction_or_a_repeated_batch(spark, warehouse):
-    lake, totals = warehouse.lake, incremental.DailyProductTotals(warehouse)
+    lake, totals = warehouse.lake, DailyProductTotals(warehouse)
     for _ in range(2):
         lake.append(events_frame(spark, [event("2024-03-01"), event("2024-03-02"), event(None)]))
     totals.start(FILE_BY_FILE).awaitTermination()
@@ -243,3 +295,19 @@ def test_lake_totals_count_late_rows_but_not_compaction_or_a_repeated_batch(spar
 
     sums = totals.read().select(F.day("event_day"), "events", "purchases", "daily_score")
     assert rows_of(sums) == [(1, 3, 1, 12), (2, 2, 0, 2)]
+
+
+def test_lake_totals_follow_a_load_that_both_replaces_and_adds_days(spark, warehouse):
+    lake, totals = warehouse.lake, DailyProductTotals(warehouse)
+    totals.start(FILE_BY_FILE).awaitTermination()
+    lake.append(events_frame(spark, [event("2024-03-01", product="withdrawn")]))
+    totals.start(FILE_BY_FILE).awaitTermination()
+
+    reloaded = [event(f"2024-03-0{day}", "cart") for day in (1, 2, 3)]
+    lake.replace(lake.files([(2024, 3, 1)]), events_frame(spark, reloaded))
+    lake.append(events_frame(spark, [event("2024-03-03")]))
+    lake.compact_day(date(2024, 3, 3))
+    totals.start(FILE_BY_FILE).awaitTermination()
+
+    sums = totals.read().select(F.day("event_day"), "product_id", "daily_score")
+    assert rows_of(sums) == [(1, "p", 3), (2, "p", 3), (3, "p", 4)]

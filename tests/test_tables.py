@@ -1,14 +1,17 @@
-"""Changes to a table appear whole or not at all, whoever else is writing."""
+"""Tables stay plain files, and no stop or other writer makes them lose or double a row."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aislepulse.storage.lake import Lake
-from aislepulse.storage.table import Batch, Compaction, ConflictError, Table, open_table, save_table
+from aislepulse.storage.swap import Batch, ConflictError
+from aislepulse.storage.table import Compaction, Table, save_table
 from tests.support import event, events_frame, frame, ordered, rows_of
 
 BUSY_DAY = date(2024, 3, 2)
@@ -17,10 +20,26 @@ BATCH = [event("2024-03-02 10:00", user=None, session=""), event("2024-03-01"),
 
 @pytest.fixture
 def lake(spark, warehouse):
-    """Three small files in each of two days and in the partition of untimed events."""
+    """What an earlier run left: three small files in each of two days and among the untimed."""
     for _ in range(3):
         warehouse.lake.append(events_frame(spark, BATCH))
-    return warehouse.lake
+    return reopened(warehouse.lake)
+
+
+def reopened(lake):
+    return Lake(lake.spark, lake.root.path)
+
+
+def stop_before_move(table, number, monkeypatch):
+    """Let the table's next change stop once it has moved that many files."""
+    move, allowed = table.root.move_if_present, iter(range(number))
+
+    def move_or_stop(*names):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*names)
+
+    monkeypatch.setattr(table.root, "move_if_present", move_or_stop)
 
 
 def test_reading_a_day_opens_only_its_files(lake):
@@ -29,66 +48,87 @@ def test_reading_a_day_opens_only_its_files(lake):
     assert all("/year=2024/month=3/day=2/" in file for file in files)
 
 
-def test_compaction_merges_one_day_and_changes_no_row(lake):
+def test_compaction_merges_one_day_and_changes_no_row_for_any_reader(spark, lake):
     other_days = set(lake.read().inputFiles()) - set(lake.read_days([BUSY_DAY]).inputFiles())
 
     assert lake.compact_day(BUSY_DAY) == Compaction(files_merged=3, files_written=1)
     assert lake.compact_day(BUSY_DAY) == lake.compact_day(date(2020, 1, 1)) == Compaction()
 
-    assert rows_of(lake.read()) == ordered(BATCH * 3)
+    plain = spark.read.parquet(lake.root.path).select(lake.schema.names)
+    assert rows_of(lake.read()) == rows_of(plain) == ordered(BATCH * 3)
+    assert len(duckdb.read_parquet(f"{lake.root.path}/**/*.parquet")) == 9
     assert other_days < set(lake.read().inputFiles())
-    assert len(lake.unused_folders()) == 3
+
+
+def test_a_job_deletes_only_the_replaced_files_that_it_wrote_itself(spark, lake):
+    earlier = {Path(name).name for name in lake.files([(2024, 3, 2)])}
+    lake.append(events_frame(spark, BATCH))
+    lake.compact_day(BUSY_DAY)
+
+    (folder,) = lake.replaced_folders()
+    assert {file.stem for file in Path(folder).rglob("*.replaced")} == earlier
 
 
 def test_compaction_leaves_large_files_alone(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
-    for rows in (50_000, 1, 1):
-        table.append(spark.range(rows, numPartitions=1))
-    large = table.folders()[0]
+    (large,), *_ = [table.append(spark.range(rows, numPartitions=1)) for rows in (50_000, 1, 1)]
 
     assert table.compact(file_bytes=100_000) == Compaction(files_merged=2, files_written=1)
-    assert large in table.folders()
+    assert large in table.files()
     assert table.read().count() == 50_002
 
 
-def test_rows_appended_during_a_compaction_are_kept(spark, lake, monkeypatch):
-    stream, stage = Lake(spark, lake.root.path), lake.stage
-    earlier_reader = lake.read()
+def test_rows_appended_during_a_rewrite_are_kept(spark, lake):
+    def merge_while_the_stream_appends(rows):
+        reopened(lake).append(events_frame(spark, BATCH))
+        return rows.coalesce(1)
 
-    def stage_while_the_stream_appends(rows):
-        stream.append(events_frame(spark, BATCH))
-        return stage(rows)
-
-    monkeypatch.setattr(lake, "stage", stage_while_the_stream_appends)
-    lake.compact_day(BUSY_DAY)
-
-    assert rows_of(stream.read()) == ordered(BATCH * 4)
-    assert rows_of(earlier_reader) == ordered(BATCH * 3)
+    lake.rewrite(lake.files(), merge_while_the_stream_appends)
+    assert rows_of(lake.read()) == ordered(BATCH * 4)
 
 
-def test_a_rewrite_that_fails_or_stops_before_its_commit_changes_nothing(lake):
+def test_a_rewrite_that_fails_changes_nothing(lake):
     with pytest.raises(PySparkException, match="disk full"):
-        lake.rewrite(lake.folders(), lambda rows: rows.where(F.raise_error("disk full").isNull()))
-    lake.stage(lake.read())
+        lake.rewrite(lake.files(), lambda rows: rows.where(F.raise_error("disk full").isNull()))
     assert rows_of(lake.read()) == ordered(BATCH * 3)
 
 
-def test_of_two_rewrites_of_the_same_files_only_the_first_counts(lake):
-    folders = lake.folders()
+@pytest.mark.parametrize("moves", [0, 1, 3, 5, 12])
+def test_a_rewrite_stopped_between_any_two_moves_is_read_right_and_finished_later(
+    spark, lake, monkeypatch, moves
+):
+    stop_before_move(lake, moves, monkeypatch)
+    with pytest.raises(InterruptedError):
+        lake.rewrite(lake.files(), lambda rows: rows.coalesce(1))
+
+    assert rows_of(reopened(lake).read()) == ordered(BATCH * 3)
+    assert len(reopened(lake).files()) == 3
+    assert spark.read.parquet(lake.root.path).count() == 9
+
+
+def test_one_day_is_read_right_while_a_rewrite_of_several_is_stopped(lake, monkeypatch):
+    stop_before_move(lake, 4, monkeypatch)
+    with pytest.raises(InterruptedError):
+        lake.rewrite(lake.files(), lambda rows: rows.coalesce(1))
+    assert [lake.read_days([date(2024, 3, day)]).count() for day in (1, 2)] == [3, 3]
+
+
+def test_of_two_rewrites_of_the_same_files_only_the_first_counts(spark, lake):
+    files = lake.files()
     lake.compact_day(BUSY_DAY)
     with pytest.raises(ConflictError):
-        lake.rewrite(folders, lambda rows: rows)
+        lake.replace(files, events_frame(spark, BATCH))
     assert rows_of(lake.read()) == ordered(BATCH * 3)
 
 
-def test_no_commit_is_lost_among_concurrent_writers(spark, tmp_path):
-    def commit(name):
-        Table(spark, str(tmp_path), schema).commit([name])
+def test_no_append_is_lost_among_concurrent_writers(spark, tmp_path):
+    def append(number):
+        Table(spark, str(tmp_path), schema).append(spark.range(number, number + 1))
 
-    schema, names = spark.range(0).schema, [f"write={number}" for number in range(24)]
+    schema = spark.range(0).schema
     with ThreadPoolExecutor(6) as pool:
-        list(pool.map(commit, names))
-    assert sorted(open_table(spark, str(tmp_path)).folders()) == sorted(names)
+        list(pool.map(append, range(12)))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(number,) for number in range(12)]
 
 
 def test_a_batch_delivered_twice_is_stored_once(spark, tmp_path):
@@ -98,14 +138,20 @@ def test_a_batch_delivered_twice_is_stored_once(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (2,), (3,)]
 
 
-def test_saving_again_replaces_only_the_partitions_written(spark, tmp_path):
-    first, second = date(2024, 3, 1), date(2024, 3, 2)
-    for rows in ([(first, 1), (second, 2), (None, 3)], [(second, 4), (None, 5)]):
-        save_table(frame(spark, rows, "run_date date, score int"), str(tmp_path), ["run_date"])
-    assert rows_of(open_table(spark, str(tmp_path)).read()) == [(None, 5), (first, 1), (second, 4)]
+def test_a_batch_stopped_halfway_is_completed_rather_than_repeated(spark, lake, monkeypatch):
+    stop_before_move(lake, 1, monkeypatch)
+    with pytest.raises(InterruptedError):
+        lake.append(events_frame(spark, BATCH), Batch("stream", 7))
+    reopened(lake).append(events_frame(spark, BATCH), Batch("stream", 7))
+    assert rows_of(lake.read()) == ordered(BATCH * 4)
+
+
+def test_a_result_saved_again_is_still_plain_parquet(spark, tmp_path):
+    first, second, path = date(2024, 3, 1), date(2024, 3, 2), str(tmp_path / "result")
+    for rows in ([(1, first), (2, second), (3, None)], [(4, second), (5, None)]):
+        save_table(frame(spark, rows, "score int, run_date date"), path, ["run_date"])
+        assert rows_of(spark.read.parquet(path)) == rows
 
 
-def test_only_a_written_table_can_be_opened_without_its_schema(spark, warehouse):
+def test_a_table_is_empty_until_it_is_written(warehouse):
     assert rows_of(warehouse.lake.read()) == []
-    with pytest.raises(FileNotFoundError):
-        open_table(spark, warehouse.lake.root.path)

@@ -1,12 +1,13 @@
 """The two kinds of topic. The broker addresses are made up, and nothing connects to them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislepulse import schemas
 from aislepulse.functions.times import MINUTE
-from aislepulse.sources.topic import FileTopic, from_kafka, in_time_order, open_topic
+from aislepulse.sources.topic import BackdatedTopic, FileTopic, from_kafka, open_topic, to_kafka
 from aislepulse.streaming.runner import Pace, start_stream
-from tests.support import at, frame, rows_of
+from tests.support import at, executed_plan, frame, messages_frame, payload, rows_of
 
 
 def test_kafka_is_read_from_the_oldest_message_without_a_consumer_group(spark):
@@ -32,11 +33,41 @@ def test_kafka_records_become_messages(spark):
     assert rows_of(messages) == [(2, 7, at("2024-03-03"), b"{}")]
 
 
-def test_kafka_gets_messages_in_portions_shorter_than_the_allowed_lateness(spark):
-    rows = [(at("2024-03-03") + minute * MINUTE, minute, None) for minute in (900, 10, 0, 19, 9)]
-    messages = frame(spark, rows, "event_time timestamp, line_no bigint, payload binary")
-    portions = [rows_of(portion.select("line_no")) for portion in in_time_order(messages)]
-    assert portions == [[(0,), (9,)], [(10,), (19,)], [(900,)]]
+def unsent(spark, minutes):
+    rows = [(at("2024-03-03") + minute * MINUTE, 1, b"%d" % minute) for minute in minutes]
+    return frame(spark, rows, "event_time timestamp, line_no bigint, payload binary")
+
+
+def test_one_job_fills_each_kafka_partition_from_one_task_in_order_of_time(spark):
+    records = to_kafka(unsent(spark, range(50_000, 0, -100)), partitions=3)
+    sent = records.withColumn("task", F.spark_partition_id()).collect()
+    for partition in range(3):
+        minutes = [int(row.value) for row in sent if row.partition == row.task == partition]
+        assert len(minutes) > 130 and minutes == sorted(minutes)
+    assert len(sent) == 500 and executed_plan(records).count("Exchange") == 1
+
+
+def test_publishing_to_kafka_has_defaults_but_needs_the_number_of_partitions(spark):
+    topic = open_topic(spark, "kafka://a:9092/clicks", {"kafka.acks": "all"})
+    options = topic.write_options()
+    assert (options["kafka.compression.type"], options["kafka.acks"]) == ("snappy", "all")
+    with pytest.raises(ValueError, match="partitions="):
+        topic.publish(unsent(spark, [1]))
+
+
+def test_published_messages_have_their_own_ids_and_arrive_at_their_time(spark, tmp_path):
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    for minutes in ([2, 0, 1], [3]):
+        topic.publish(unsent(spark, minutes))
+    expected = [(number, at("2024-03-03") + number * MINUTE) for number in range(4)]
+    assert rows_of(topic.read().select("msg_offset", "received_at")) == expected
+
+
+def test_a_backdated_topic_keeps_the_arrival_of_untimed_messages(spark, tmp_path):
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    topic.replay(messages_frame(spark, [payload("2020-01-05 10:00:00"), b"ping"]), files=1)
+    arrivals = rows_of(BackdatedTopic(topic).read().select("received_at"))
+    assert arrivals == [(at("2020-01-05 10:00"),), (at("2024-03-03"),)]
 
 
 def test_a_replayed_archive_streams_in_order_of_arrival(spark, tmp_path):
