@@ -2,10 +2,12 @@
 
 Only a document longer than a sequence is cut (Ding et al., "Fewer Truncations Improve Language
 Modeling", 2024). The pieces are dealt by hash into pools of bounded size, which spreads even a
-dominant source evenly, and each pool is packed on its own, longest piece first.
+dominant source evenly, and each pool is packed on its own. Its commonest source goes first, since
+each of those pieces needs another bin anyway; otherwise longer pieces go before shorter ones.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -66,8 +68,7 @@ def pack(sizes: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES) -> Dat
     )
 
     def pack_pool(pool: pa.Table) -> Columns:
-        order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        pool = pool.sort_by(order)
+        pool = _in_packing_order(pool)
         lengths = pool["n_tokens"].to_pylist()
         bins, offsets = best_fit(lengths, _bits(pool["source"]), _bits(pool["cluster"]), capacity)
         bin_ids = (pool["pool"].to_numpy() << 32) + np.array(bins)
@@ -103,6 +104,15 @@ def best_fit(
     return bins, offsets
 
 
+def _in_packing_order(pool: pa.Table) -> pa.Table:
+    ties = [("doc_id", "ascending"), ("piece", "ascending")]
+    pool = pool.sort_by([("n_tokens", "descending"), *ties])
+    sources = pool["source"].to_pylist()
+    counts = Counter(source for source in sources if source is not None)
+    commonest = max(counts, key=counts.get, default=None)
+    return pool.take(np.argsort([source != commonest for source in sources], kind="stable"))
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each value that occurs twice or more. No other can cause a conflict."""
     codes = values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
