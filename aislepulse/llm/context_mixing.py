@@ -137,7 +137,7 @@ def code_texts(texts: pa.Array, counts: np.ndarray, state: np.ndarray) -> np.nda
             if end > loaded.stop:
                 loaded = range(start, start + _WINDOWS_AT_ONCE)
                 distinct, places = _distinct(windows[loaded.start : loaded.stop])
-                inputs, gates = _predict(distinct, counts)
+                inputs, gates = predict(distinct, counts)
             block = places[start - loaded.start : end - loaded.start]
             bits[row] += mixer.code(inputs.take(block, axis=0), gates.take(block))
             if end < stop:
@@ -146,6 +146,27 @@ def code_texts(texts: pa.Array, counts: np.ndarray, state: np.ndarray) -> np.nda
     return bits
 
 
+def predict(
+    windows: np.ndarray, counts: np.ndarray, own_count: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every predictor's log odds for each bit of each window's byte, and the window's gate.
+
+    In training, a byte's `own_count` is taken off, or the mixer would learn to trust rare contexts.
+    """
+    inputs = np.empty((len(windows), PREDICTORS * 8), np.float32)
+    gates = np.empty(len(windows), np.intp)
+    for start in range(0, len(windows), _INPUTS_AT_ONCE):
+        part = slice(start, start + _INPUTS_AT_ONCE)
+        buckets, halves = _buckets(windows[part], len(counts).bit_length() - 1)
+        paths = np.tile(_PATHS[halves].reshape(-1, 8), PREDICTORS)
+        nodes = np.repeat(32 * buckets, 4).reshape(paths.shape) + paths
+        agreeing = counts.take(nodes) + np.float32(_PRIOR_COUNT - own_count)
+        inputs[part] = np.log(agreeing / (counts.take(nodes ^ 1) + np.float32(_PRIOR_COUNT)))
+        seen = counts.take(32 * buckets[:, :, 0] + 1) - own_count
+        gates[part] = (seen > 0).sum(axis=1) + (seen[:, -1] >= 8) + (seen[:, -1] >= 64)
+    return inputs, gates
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A view whose low five bytes are the window at each position, and each text's range in it."""
     padded = raw_bytes(texts, before=_EDGE * MAX_ORDER, after=_EDGE)
@@ -188,27 +209,6 @@ def _buckets(windows: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarr
     return buckets.view(np.int64), halves.view(np.int64)[:, None, :]
 
 
-def _predict(
-    windows: np.ndarray, counts: np.ndarray, own_count: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """Every predictor's log odds for each bit of each window's byte, and the window's gate.
-
-    In training, a byte's `own_count` is taken off, or the mixer would learn to trust rare contexts.
-    """
-    inputs = np.empty((len(windows), PREDICTORS * 8), np.float32)
-    gates = np.empty(len(windows), np.intp)
-    for start in range(0, len(windows), _INPUTS_AT_ONCE):
-        part = slice(start, start + _INPUTS_AT_ONCE)
-        buckets, halves = _buckets(windows[part], len(counts).bit_length() - 1)
-        paths = np.tile(_PATHS[halves].reshape(-1, 8), PREDICTORS)
-        nodes = np.repeat(32 * buckets, 4).reshape(paths.shape) + paths
-        agreeing = counts.take(nodes) + np.float32(_PRIOR_COUNT - own_count)
-        inputs[part] = np.log(agreeing / (counts.take(nodes ^ 1) + np.float32(_PRIOR_COUNT)))
-        seen = counts.take(32 * buckets[:, :, 0] + 1) - own_count
-        gates[part] = (seen > 0).sum(axis=1) + (seen[:, -1] >= 8) + (seen[:, -1] >= 64)
-    return inputs, gates
-
-
 def _context_counts(windows: DataFrame, table_bits: int) -> np.ndarray:
     """How often each node of each bucket's tree was passed in the corpus."""
 
@@ -233,7 +233,7 @@ def _train_mixer(windows: DataFrame, counts: Broadcast) -> np.ndarray:
 
     def run_lane(lane: pa.Table) -> Columns:
         shuffled = lane.take(np.argsort(mix(lane["window"].to_numpy().view(np.uint64))))
-        inputs, gates = _predict(shuffled["window"].to_numpy().view(np.uint64), counts.value, 1)
+        inputs, gates = predict(shuffled["window"].to_numpy().view(np.uint64), counts.value, 1)
         repeats = shuffled["count"].to_numpy().astype(np.float32)
         mixer = Mixer(Mixer.untrained(), rate=0.05, caution=10)
         for start in [*range(0, len(lane), _TRAINING_BLOCK)] * _EPOCHS:
