@@ -1,7 +1,7 @@
 """Queries that drain the archived topic through a streaming job and return what it stored.
 
-A job whose result does not depend on the order of messages reads the archive where it lies. For
-the others, the archive is first replayed into a topic in its order of arrival.
+A job whose result does not depend on the order of messages reads the archive where it lies, unless
+a number of `batches` is asked for. Otherwise the archive is first replayed in its order of arrival.
 """
 
 import math
@@ -42,16 +42,16 @@ def stream_refined_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.lake.read()
 
 
-def stream_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_scores(spark: SparkSession, data_dir: str, batches: int = 0) -> DataFrame:
     """Keep each user's running score per category, in a keyed store and a log."""
-    store = _drain_sink(spark, data_dir, application.start_user_scores).user_scores
+    store = _drain_sink(spark, data_dir, application.start_user_scores, batches).user_scores
     scores = store.read(datetime.now(UTC))
     return scores.select("user_id", "category_code", "total_score", "event_time")
 
 
-def stream_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_scores(spark: SparkSession, data_dir: str, batches: int = 0) -> DataFrame:
     """Keep each product's running score per category, in a keyed store and a log."""
-    store = _drain_sink(spark, data_dir, application.start_product_scores).product_scores
+    store = _drain_sink(spark, data_dir, application.start_product_scores, batches).product_scores
     scores = store.read(datetime.now(UTC))
     return scores.select("category_code", "product_id", "pop_score", "event_time")
 
@@ -153,17 +153,25 @@ def stream_lake_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def _replay(spark: SparkSession, data_dir: str) -> tuple[FileTopic, Pace]:
-    topic, pace = FileTopic(spark, scratch_path(spark, "topic")), replay_pace(spark, data_dir)
-    topic.replay(tables.topic_messages(spark, data_dir), REPLAY_BATCHES * pace.intake)
+def _replay(
+    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
+) -> tuple[FileTopic, Pace]:
+    pace = replay_pace(spark, data_dir)
+    if not batches:
+        return tables.archived_topic(spark, data_dir), pace
+    topic = FileTopic(spark, scratch_path(spark, "topic"))
+    topic.replay(tables.topic_messages(spark, data_dir), batches * pace.intake)
     return topic, pace
 
 
 def _drain_sink(
-    spark: SparkSession, data_dir: str, start: Callable[[Topic, Warehouse, Pace], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[[Topic, Warehouse, Pace], StreamingQuery],
+    batches: int = 0,
 ) -> Warehouse:
     warehouse = empty_warehouse(spark)
-    topic, pace = tables.archived_topic(spark, data_dir), replay_pace(spark, data_dir)
+    topic, pace = _replay(spark, data_dir, batches)
     start(topic, warehouse, pace).awaitTermination()
     return warehouse
 

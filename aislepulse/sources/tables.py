@@ -53,7 +53,7 @@ def user_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_score_log(
     spark: SparkSession, data_dir: str, days: Iterable[date] | None = None
 ) -> DataFrame:
-    """Every write of a product's running score. Of a warehouse, only the given `days` are listed."""
+    """Every write of a product's running score. A warehouse lists only the given `days`."""
     if Folder(spark, data_dir).exists("product_score_log"):
         log = Warehouse(spark, data_dir).product_score_log
         return (log.read() if days is None else log.read(zip(days))).drop("write_day")

@@ -76,7 +76,7 @@ def test_many_small_batches_neither_read_nor_rewrite_a_large_store(spark, tmp_pa
     store.load(many_users(spark, 50_000))
     table, opened = store.revisions, set()
     snapshot, read_files = table.files().keys(), table.read_files
-    monkeypatch.setattr(table, "read_files", lambda names: opened.update(names) or read_files(names))
+    monkeypatch.setattr(table, "read_files", lambda some: opened.update(some) or read_files(some))
 
     for number in range(32):
         store.upsert(frame(spark, [(f"u{number % 9}", "x", number, START)], USER_HISTORY.schema))

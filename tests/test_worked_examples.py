@@ -74,7 +74,8 @@ def test_a_trend_is_the_gain_over_a_third_of_the_three_days_before(check):
 
 
 def test_a_leaderboard_stands_through_silent_hours_and_follows_falling_scores(check):
-    writes = [("a", 5, 0, "2024-03-03"), ("b", 2, 0, "2024-03-03"), ("a", -1, 1, "2024-03-03 01:01")]
+    writes = [("a", 5, 0, "2024-03-03"), ("b", 2, 0, "2024-03-03")]
+    writes += [("a", -1, 1, "2024-03-03 01:01")]
     boards = zip(("00:00", "01:00", "02:00"), ("ab", "ab", "ba"))
     expected = [(at(f"2024-03-03 {t}"), *row) for t, ids in boards for row in enumerate(ids, 1)]
     log, columns = [product_write(*write) for write in writes], "as_of position product_id"
@@ -101,7 +102,8 @@ def test_hits_count_only_among_users_with_a_list(check):
 
 
 def test_a_favorite_shifts_once_the_older_one_has_decayed(check):
-    rows = [event("2024-02-27", "purchase", category="a"), event("2024-02-28", "cart", category="b")]
+    rows = [event("2024-02-27", "purchase", category="a")]
+    rows += [event("2024-02-28", "cart", category="b")]
     columns, expected = "run_date from_category to_category users", [(SECOND, "a", "b", 1)]
     check(shoppers.favorite_category_shifts, columns, expected, lake_events=rows)
 
@@ -121,7 +123,8 @@ def test_the_last_stop_of_a_session_is_an_exit(check):
 
 
 def test_a_message_counts_at_every_level_of_its_category(check):
-    rows = messages(*(("10:00", payload(None, "cart", category=code)) for code in ("a.b", "a", ".a")))
+    bodies = [payload(None, "cart", category=code) for code in ("a.b", "a", ".a")]
+    rows = messages(*(("10:00", body) for body in bodies))
     expected = [("a", 1, 6), ("a.b", 2, 3), ("", 1, 3), (".a", 2, 3)]
     check(products.category_tree_scores, "category_path depth score", expected, topic_messages=rows)
 
