@@ -3,7 +3,7 @@
 The design follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression"
 (2005). Five predictors, whose hashed contexts are the last 0 to 4 bytes, each give log odds for the
 next bit. A mixer adds these up with weights that a gate picks by how well the contexts are known,
-and an adaptive probability map refines the sum.
+and an adaptive probability map refines the sum. A to Z are read as lower case.
 
 The predictors' counts are summed over the whole training corpus. Mixer and map learn online: first
 over the corpus, and then along each text that is scored, block by block after coding it.
@@ -170,7 +170,8 @@ def predict(
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A view whose low five bytes are the window at each position, and each text's range in it."""
     padded = raw_bytes(texts, before=_EDGE * MAX_ORDER, after=_EDGE)
-    view = np.ndarray(len(padded.values), "<u8", padded.values.tobytes() + bytes(8), strides=1)
+    folded = padded.values.tobytes().lower() + bytes(8)
+    view = np.ndarray(len(padded.values), "<u8", folded, strides=1)
     return view, padded.offsets[:-1], padded.offsets[1:] - MAX_ORDER
 
 

@@ -57,6 +57,7 @@ def test_unseen_prose_costs_less_than_deflate_and_far_less_than_noise(model):
     fluent, noise = bits_of(model, text, shuffled)
     assert fluent < 0.75 * 8 * len(zlib.compress(text.encode(), 9))
     assert 2 * fluent < noise
+    assert bits_of(model, text.upper()) == pytest.approx(fluent)
     assert fluent < bits_of(model._replace(state=Mixer.untrained()), text)
 
 
