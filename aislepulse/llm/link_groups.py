@@ -9,23 +9,32 @@ from pyspark.sql import DataFrame
 from aislepulse.llm.tasks import Batches, Columns, map_partitions
 from aislepulse.operators.components import connected_components
 
-# Up to this many links, 8 MB of them, one task is quicker than several rounds of shuffles.
-TASK_LINKS = 500_000
+# A task contracts about this many links, 8 MB of them, at a time.
+LINKS_AT_ONCE = 500_000
 
 
 def link_groups(links: DataFrame) -> DataFrame:
-    """From stored pairs of ids, each `doc_id` with the smallest id it reaches as `component_id`.
+    """From pairs of ids, each `doc_id` with the smallest id it reaches as `component_id`.
 
-    That smallest id gets no row itself.
+    That smallest id gets no row itself. Each task first contracts the links that it reads, which
+    leaves fewer and shorter chains to the shuffles that follow.
     """
-    if links.count() > TASK_LINKS:
-        return connected_components(links).toDF("doc_id", "component_id")
-    return map_partitions(links.coalesce(1), _union_find, "doc_id long, component_id long")
+    contracted = map_partitions(links, _contract, "doc_id long, root long")
+    return connected_components(contracted).toDF("doc_id", "component_id")
 
 
-def _union_find(batches: Batches) -> Iterator[Columns]:
-    if not (batches := list(batches)):
-        return
+def _contract(batches: Batches) -> Iterator[Columns]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LINKS_AT_ONCE:
+            yield _union_find(held)
+            held = []
+    if held:
+        yield _union_find(held)
+
+
+def _union_find(batches: list[pa.RecordBatch]) -> Columns:
     links = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
     ids, ends = np.unique(links, return_inverse=True)
     roots = np.arange(len(ids))
@@ -33,5 +42,4 @@ def _union_find(batches: Batches) -> Iterator[Columns]:
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    is_member = roots != np.arange(len(ids))
-    yield {"doc_id": ids[is_member], "component_id": ids[roots[is_member]]}
+    return {"doc_id": ids, "root": ids[roots]}

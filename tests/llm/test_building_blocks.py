@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from aislepulse.llm import frames, link_groups, tasks
+from aislepulse.llm import frames, tasks
 from aislepulse.llm.arrays import hash_words
+from aislepulse.llm.link_groups import link_groups
 from aislepulse.session import temporary_settings
 from tests.llm.corpus import ODD_DOCUMENTS, documents_frame, texts_of, words_of
 from tests.support import executed_plan, frame, rows_of
@@ -71,9 +72,8 @@ def test_arrays_are_summed_over_all_partitions(spark):
     assert (total == 2).all()
 
 
-@pytest.mark.parametrize("task_links", [0, 100], ids=["shuffled", "in one task"])
-def test_links_connect_chains_and_stars(spark, monkeypatch, task_links):
-    monkeypatch.setattr(link_groups, "TASK_LINKS", task_links)
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_links_connect_chains_and_stars(spark, partitions):
     links = [(5, 3), (3, 9), (9, 1), (7, 5), (7, 5), (20, 22), (21, 22)]
-    groups = link_groups.link_groups(frame(spark, links, "doc_id bigint, partner_id bigint"))
+    groups = link_groups(frame(spark, links, "a bigint, b bigint").repartition(partitions))
     assert dict(rows_of(groups)) == {3: 1, 5: 1, 7: 1, 9: 1, 21: 20, 22: 20}
