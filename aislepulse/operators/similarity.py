@@ -1,25 +1,27 @@
-"""Products that attract largely the same users, found by an exact prefix filter.
+"""Products that attract largely the same users, found without pairing a busy user's products.
 
 A product must share a certain number of users with any match. Somewhat fewer of its most active
-users can therefore be held back while looking for candidates, and no match is missed. That keeps
-crawlers, who touch everything, out of the search. The held users are looked up afterwards, for the
-few candidates that could still qualify. See Bayardo et al., "Scaling Up All Pairs Similarity
-Search", 2007.
+users can therefore be held back while looking for candidates, and no match is missed (Bayardo et
+al., "Scaling Up All Pairs Similarity Search", 2007). Busy users, such as crawlers, are held back
+even beyond that. Products that might match through them alone meet in MinHash bands instead. All
+held users are looked up afterwards, so every reported pair has its true values.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.functions.text import filled
-from aislepulse.operators.relational import join_on
+from aislepulse.operators.relational import join_on, stack
 from aislepulse.operators.tiles import join_by_tile
 from aislepulse.scratch import materialize
 
-# A user with more distinct products than this is held back wherever that is safe, and is spread
-# over several tasks elsewhere. No result depends on it.
+# A user with more distinct products than this is busy.
 BUSY_USER = 256
 
-_MOST_TILES = 1_024
+# The chance of missing a pair at the threshold that shares only busy users. No other is missed.
+MISS_RATE = 1e-4
 
 
 def similar_audiences(
@@ -34,15 +36,17 @@ def similar_audiences(
     is_held = F.col("activity") >= F.col("product.held_from")
 
     # Products sort by `held_from`, so every shared user that the search misses is held by `a`.
-    tiles = F.least(F.ceil(F.col("activity") / busy_user), F.lit(_MOST_TILES)).alias("tiles")
-    searched = audiences.where(~is_held).select("user_id", tiles, "product")
+    searched = audiences.where(~is_held).select("user_id", "product")
     a, b = (searched.withColumnRenamed("product", side) for side in "ab")
+    meetings = a.join(b, "user_id")
+    crawled = audiences.where(F.col("is_crawled") & is_held)
+    if not crawled.isEmpty():
+        meetings = stack(meetings, _meet_in_bands(crawled, min_similarity, min_shared, busy_user))
     candidates = (
-        join_by_tile(a, b, ["user_id"], "a.product_id")
+        meetings.where(F.col("a") < F.col("b"))
         .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_similarity)
-        .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
-        .agg(F.count("*").alias("found"))
+        .agg(F.count("user_id").alias("found"))
         .where(qualifies(F.least(F.col("found") + F.col("a.held"), "b.size")))
         .withColumns({"id_a": F.col("a.product_id"), "id_b": F.col("b.product_id")})
     )
@@ -69,13 +73,40 @@ def _similarity(shared: Column) -> Column:
     return shared / (F.col("a.size") + F.col("b.size") - shared)
 
 
+def _meet_in_bands(
+    members: DataFrame, min_similarity: float, min_shared: int, per_tile: int
+) -> DataFrame:
+    """The products `a` and `b` whose `min_shared` users with the least hash agree in some band.
+
+    They then share that many users for sure, so one or two crawlers never make a candidate.
+    """
+    least_chance = min(
+        math.comb(shared, min_shared) / math.comb(int(shared / min_similarity), min_shared)
+        for shared in range(min_shared, 10 * min_shared)
+    )
+    bands = F.sequence(F.lit(1), F.lit(math.ceil(-math.log(MISS_RATE) / least_chance)))
+
+    def sample(band: Column) -> Column:
+        hashed = F.arrays_zip(F.transform("users", lambda user: F.xxhash64(band, user)), "users")
+        return F.xxhash64(F.sort_array(F.slice(F.sort_array(hashed), 1, min_shared)["users"]))
+
+    users = members.groupBy("product").agg(F.collect_list(F.xxhash64("user_id")).alias("users"))
+    samples = F.explode(F.array_distinct(F.transform(bands, sample))).alias("sample")
+    entries = materialize(users.select("product", samples))
+    shared = entries.groupBy("sample").count().where(F.col("count") > 1)
+    tiles = shared.select("sample", F.ceil(F.col("count") / per_tile).alias("tiles"))
+    tiled = materialize(join_on(entries, tiles, ["sample"]))
+    a, b = (tiled.withColumnRenamed("product", side) for side in "ab")
+    return join_by_tile(a, b, ["sample"], "a.product_id").select("a", "b")
+
+
 def _audiences(
     events: DataFrame, min_similarity: float, min_shared: int, busy_user: int
 ) -> DataFrame:
     """Rows of `user_id`, their `activity` in products, and a `product` that they touched.
 
     The product carries its audience's `size`, and that `held` users, those with an activity of
-    `held_from` or more, stay out of the search.
+    `held_from` or more, stay out of the search. It `is_crawled` if they are enough for a match.
     """
     member = ("user_id", "product_id")
     members = events.where(filled(*member)).select(*member).distinct()
@@ -90,15 +121,17 @@ def _audiences(
     products = (
         members.groupBy("product_id", "activity")
         .count()
-        .withColumn("is_held", (as_active < min_shared) | (share < limit))
+        .withColumn("is_safe", (as_active < min_shared) | (share < limit))
+        .withColumn("is_held", F.col("is_safe") | (F.col("activity") > busy_user))
         .groupBy("product_id")
         .agg(
             F.sum("count").alias("size"),
             F.sum(F.when(F.col("is_held"), F.col("count")).otherwise(0)).alias("held"),
-            F.max(F.when(~F.col("is_held"), F.col("activity") + 1)).alias("held_from"),
+            F.max(F.when(~F.col("is_held"), F.col("activity") + 1).otherwise(0)).alias("held_from"),
+            F.bool_or(F.col("is_held") & ~F.col("is_safe")).alias("is_crawled"),
         )
         .where(F.col("size") >= min_shared)
     )
-    return join_on(members, products, ["product_id"]).select(
-        "user_id", "activity", F.struct("held_from", "product_id", "size", "held").alias("product")
-    )
+    described = F.struct("held_from", "product_id", "size", "held").alias("product")
+    audiences = join_on(members, products, ["product_id"])
+    return audiences.select("user_id", "activity", "is_crawled", described)
