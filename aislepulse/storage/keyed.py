@@ -119,9 +119,9 @@ class ExpiringStore:
         large. Besides, each bucket is purged once per lifetime, each at another time of day.
         """
         table, bucket = self.revisions, turn % self.buckets
-        small = worth_merging(table.files([(bucket,)]), self.max_revisions)
-        due = self._buckets_due(now)
-        if bucket in due or any("kind=snapshot" in name for name in small):
+        files, due = table.files([(bucket,)]), self._buckets_due(now)
+        small = [] if bucket in due else worth_merging(files, self.max_revisions)
+        if small and (len(small) == len(files) or any("kind=snapshot" in name for name in small)):
             due.add(bucket)
         elif small:
             table.rewrite(small, self._in_key_order)

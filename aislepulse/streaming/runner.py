@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import count
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ LOCAL_DISK_SETTINGS = {
 }
 
 _POLL_SECONDS = 0.1
+_POLLS_PER_CALL = 30
 _PUNCTUALITY = "punctuality"
 
 # A stream copies the session's settings as it starts, so threads take turns in changing them.
@@ -137,11 +139,13 @@ def await_streams(
 ) -> None:
     """Wait until one stream has ended, or all have. A failure of any is raised at once.
 
-    `meanwhile` is called again and again while they run, and once more at the end.
+    `meanwhile` is called every few seconds while they run, and once more at the end.
     """
     enough = all if until_all_end else any
+    polls = count(1)
     while not enough([stream.awaitTermination(_POLL_SECONDS) for stream in streams]):
-        meanwhile()
+        if next(polls) % _POLLS_PER_CALL == 0:
+            meanwhile()
     meanwhile()
 
 
@@ -154,13 +158,14 @@ class DroppedEvents:
 
     def __init__(self, stream: StreamingQuery):
         self.total = 0
-        self._stream, self._last_batch = stream, -1
+        self._stream, self._last_batch, self._last_report = stream, -1, None
 
     def update(self) -> int:
         """Add the batches since the last call, warn of their losses, and return the total."""
         last = self._stream.lastProgress
-        if last is None or last.batchId <= self._last_batch + (last.numInputRows == 0):
+        if last is None or last.timestamp == self._last_report:
             return self.total
+        self._last_report = last.timestamp
         for progress in self._stream.recentProgress:
             if progress.batchId > self._last_batch and progress.numInputRows:
                 dropped = sum(each.numRowsDroppedByWatermark for each in progress.stateOperators)
