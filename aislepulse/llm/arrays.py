@@ -49,6 +49,11 @@ class Ragged(NamedTuple):
         places = np.flatnonzero(keep)
         return Ragged(self.values[places], np.searchsorted(places, self.offsets))
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """The given rows, in that order."""
+        lengths = self.lengths[rows]
+        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+
     def with_last(self, value: int) -> "Ragged":
         """The same rows with one more value at the end of each."""
         values = np.insert(self.values, self.offsets[1:], value)
@@ -57,11 +62,6 @@ class Ragged(NamedTuple):
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
-    @classmethod
-    def from_arrow(cls, lists: pa.ListArray) -> "Ragged":
-        offsets = lists.offsets.to_numpy().astype(np.int64)
-        return cls(lists.flatten().to_numpy(), offsets - offsets[0])
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers. Different numbers stay different."""

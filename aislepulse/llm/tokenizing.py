@@ -7,9 +7,8 @@ boundaries, so texts are cut there and the library encodes each distinct piece o
 import json
 import os
 import string
-from array import array
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -18,16 +17,22 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from aislepulse.llm.arrays import Ragged, raw_bytes
+from aislepulse.llm.arrays import Ragged, mix, offsets_of, raw_bytes
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_REMEMBERED_PIECES = 300_000
-_REMEMBERED_LENGTH = 24
-_PIECES_PER_CALL = 512
+# A remembered piece takes 64 bytes: its own, their number, its ids and their number.
+_SLOT_BITS = 20
+_KEY_BYTES, _MOST_IDS = 24, 9
+_SLOT = np.dtype([("key", "<u8", 3), ("count", "<u4"), ("ids", "<u4", _MOST_IDS)])
+
+_PIECES_PER_TEXT = 128
+_TEXTS_PER_CALL = 64
 
 _ASCII_LETTERS = string.ascii_letters.encode()
+_BLANKS = b" \n"
 _OTHER_ASCII = bytes(byte for byte in range(0x80) if byte not in _ASCII_LETTERS)
 # The first UTF-8 bytes of characters that are surely not white space.
 _VISIBLE_STARTS = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xEF)])
@@ -56,20 +61,23 @@ class Encoder:
         self._tokenizer.no_padding()
         self._added = [str(token) for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._may_cut = _is_plain_byte_level(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._slots = np.zeros(1 << _SLOT_BITS, _SLOT)
+
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        for token, number in vocabulary.items():
+            self._token_bytes[number] = len(token.encode() if token in self._added else token)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, none of which is null."""
+        if not self._may_cut:
+            return self._by_library(texts)
         raw = raw_bytes(texts)
         cuts = self._cuts(texts, raw)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw.values)]
-        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-        pieces = pieces.dictionary_encode()
-        distinct = pa.array(self._encode_pieces(pieces.dictionary.to_pylist()), pa.large_binary())
-        packed = raw_bytes(distinct.take(pieces.indices))
-        ends = packed.offsets[np.searchsorted(cuts, raw.offsets)]
-        return Ragged(packed.values.view(np.uint32), ends // 4)
+        pieces = _as_texts(Ragged(raw.values, cuts)).dictionary_encode()
+        ids = self._encode_distinct(raw_bytes(pieces.dictionary)).take(pieces.indices.to_numpy())
+        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, raw.offsets)])
 
     def _cuts(self, texts: pa.Array, raw: Ragged) -> np.ndarray:
         """Byte positions at which one token surely ends and the next begins.
@@ -78,43 +86,95 @@ class Encoder:
         ASCII character. A text that spells out an added token is left whole.
         """
         data = raw.values.tobytes()
-
-        def among(members: bytes) -> np.ndarray:
-            table = bytes(byte in members for byte in range(256))
-            return np.frombuffer(data.translate(table), bool)
-
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            is_cut[:-2] = among(b" \n")[:-1] & among(_VISIBLE_STARTS)[1:]
-            is_cut[raw.offsets - 1] = False
-            is_cut[1:-1] |= among(_ASCII_LETTERS)[:-1] & among(_OTHER_ASCII)[1:]
+        is_cut = _word_starts(data, raw.offsets)
+        is_cut[1:-1] |= _among(data, _ASCII_LETTERS)[:-1] & _among(data, _OTHER_ASCII)[1:]
         for token in (token for token in self._added if token.encode() in data):
             for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                 is_cut[raw.offsets[row] : raw.offsets[row + 1]] = False
         is_cut[raw.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Each piece's ids, packed as 32-bit numbers."""
-        if len(self._remembered) > _REMEMBERED_PIECES:
-            self._remembered.clear()
-        packed = list(map(self._remembered.get, pieces))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for places in batched(unknown, _PIECES_PER_CALL):
-            new = [pieces[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, piece, encoding in zip(places, new, encodings):
-                packed[place] = array("I", encoding.ids).tobytes()
-                if len(piece) <= _REMEMBERED_LENGTH:
-                    self._remembered[piece] = packed[place]
-        return packed
+    def _encode_distinct(self, pieces: Ragged) -> Ragged:
+        """Each piece's ids: from its slot if that holds these very bytes, or else found anew."""
+        keys = _keys(pieces)
+        places = mix(keys[:, 0] + mix(keys[:, 1] + mix(keys[:, 2]))) >> np.uint64(64 - _SLOT_BITS)
+        slots = self._slots.take(places.view(np.int64))
+        new = np.flatnonzero((slots["key"] != keys).any(axis=1) | (slots["count"] == 0))
+        found = self._encode_new(pieces.take(new))
+
+        fits = (pieces.lengths[new] < _KEY_BYTES) & (found.lengths <= _MOST_IDS)
+        filled = np.zeros(fits.sum(), _SLOT)
+        filled["key"], filled["count"] = keys[new[fits]], found.lengths[fits]
+        filled["ids"] = _padded(found.take(np.flatnonzero(fits)), _MOST_IDS)
+        self._slots[places[new[fits]]] = filled
+
+        remembered = slots["ids"][np.arange(_MOST_IDS) < slots["count"][:, None]]
+        lengths = np.concatenate([slots["count"], found.lengths])
+        rows = np.arange(len(keys))
+        rows[new] = len(keys) + np.arange(len(new))
+        return Ragged(np.concatenate([remembered, found.values]), offsets_of(lengths)).take(rows)
+
+    def _encode_new(self, pieces: Ragged) -> Ragged:
+        """Encode pieces in few calls: those that start a word are glued to the one before."""
+        data = pieces.values.tobytes()
+        is_glued = _word_starts(data, pieces.offsets)[pieces.offsets]
+        is_glued[::_PIECES_PER_TEXT] = False
+        is_glued &= not any(token.encode() in data for token in self._added)
+        ids = self._by_library(_as_texts(Ragged(pieces.values, pieces.offsets[~is_glued]))).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), pieces.offsets))
+
+    def _by_library(self, texts: pa.Array) -> Ragged:
+        rows = [
+            encoding.ids
+            for some in batched(texts.to_pylist(), _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
+        ids = np.fromiter(chain.from_iterable(rows), np.uint32)
+        return Ragged(ids, offsets_of(list(map(len, rows))))
+
+
+def _among(data: bytes, members: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
+
+
+def _word_starts(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """Marks each blank that a visible character of the same row follows."""
+    marks = np.zeros(len(data) + 1, bool)
+    marks[:-2] = _among(data, _BLANKS)[:-1] & _among(data, _VISIBLE_STARTS)[1:]
+    marks[offsets - 1] = False
+    return marks
+
+
+def _as_texts(rows: Ragged) -> pa.Array:
+    buffers = [None, pa.py_buffer(rows.offsets), pa.py_buffer(rows.values)]
+    return pa.Array.from_buffers(pa.large_string(), len(rows.offsets) - 1, buffers)
+
+
+def _keys(pieces: Ragged) -> np.ndarray:
+    """Each short piece's bytes and their number, as three integers. A long piece gets zeros."""
+    short = np.flatnonzero(pieces.lengths < _KEY_BYTES)
+    keys = np.zeros((len(pieces.lengths), _KEY_BYTES), np.uint8)
+    keys[short] = _padded(pieces.take(short), _KEY_BYTES)
+    keys[short, -1] = pieces.lengths[short]
+    return keys.view("<u8")
+
+
+def _padded(rows: Ragged, width: int) -> np.ndarray:
+    matrix = np.zeros((len(rows.lengths), width), rows.values.dtype)
+    matrix[np.arange(width) < rows.lengths[:, None]] = rows.values
+    return matrix
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether texts are split by the usual pattern, and their tokens spell out their bytes."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
+        and set(ByteLevel.alphabet()).issubset(map(str, settings["model"]["vocab"]))
+        and not settings["model"].get("continuing_subword_prefix")
+        and not settings["model"].get("end_of_word_suffix")
+        and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
     )
