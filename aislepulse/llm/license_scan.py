@@ -6,34 +6,34 @@ An inserted or dropped word moves the later hits to a neighbouring diagonal, so
 Each span with enough votes is then compared with its template.
 """
 
-import re
+import json
 import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislepulse.llm.frames import ascii_lower, texts_by_id, with_ids
+from aislepulse.llm.frames import texts_by_id, with_ids
 from aislepulse.llm.license_templates import TEMPLATES, Template
-from aislepulse.operators.relational import small_table
 from aislepulse.scratch import materialize
 
-# In lower-cased text: runs of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 
 # The share of a template's grams that must vote for a span before it is compared.
 MIN_VOTE_SHARE = 0.3
+SIMILAR = 0.8
 # Templates of up to this many words in all are broadcast; more are shuffled.
 BROADCAST_WORDS = 500_000
 
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words lie between the ASCII characters that are no letters or digits.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_FOLDING = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+
 _VOTING_TERMS = ("template", "length", "needed", "drift")
-_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def license_spans(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = SIMILAR
 ) -> DataFrame:
     """One row per wording found: `doc_id`, `label`, `exact`, `start`, `stop` and `similarity`.
 
@@ -45,16 +45,7 @@ def license_spans(
     ignored, rows that share one are one document, other columns are not read, and no documents
     give no rows.
     """
-    texts = texts_by_id(docs)
-    wordings = _wordings(docs.sparkSession, templates)
-    places = wordings.select(*_VOTING_TERMS, _grams("wording", "place"))
-    if sum(len(_split(template.text)) for template in templates) <= BROADCAST_WORDS:
-        wordings, places = F.broadcast(wordings), F.broadcast(places)
-
-    hits = _with_words(texts).select("doc_id", _grams("words", "word")).join(places, "gram")
-    candidates = materialize(_merge_diagonals(hits))
-    quoted = _quote(with_ids(texts, candidates), candidates).join(wordings, "template")
-    return _best_of_overlapping(_verify(quoted, min_similarity))
+    return _scan(docs, templates, min_similarity)[0]
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -68,7 +59,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     def listed(label: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(label)), ",")
 
-    exact, spans = F.col("exact"), license_spans(docs, templates)
+    exact, (spans, word_counts) = F.col("exact"), _scan(docs, templates, SIMILAR)
     found = spans.groupBy("doc_id").agg(
         F.count_if(exact).alias("n_base"),
         F.min(F.when(exact, F.col("start"))).alias("first_word"),
@@ -77,14 +68,29 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         listed(F.col("label")).alias("labels"),
         F.max("similarity").alias("score"),
     )
-    n_words = F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)).cast("long")
-    counted = texts_by_id(docs).select("doc_id", n_words.alias("n_words"))
     nothing = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
-    return counted.join(found, "doc_id", "left").fillna(nothing)
+    return word_counts.join(found, "doc_id", "left").fillna(nothing)
+
+
+def _scan(
+    docs: DataFrame, templates: Sequence[Template], min_similarity: float
+) -> tuple[DataFrame, DataFrame]:
+    """The spans, and each document's `n_words`. Only candidates are split into words twice."""
+    texts = texts_by_id(docs)
+    wordings = _wordings(docs.sparkSession, templates)
+    places = wordings.select(*_VOTING_TERMS, _grams("wording", "place"))
+    if sum(len(_split(template.text)) for template in templates) <= BROADCAST_WORDS:
+        wordings, places = F.broadcast(wordings), F.broadcast(places)
+
+    votes = materialize(_votes_by_diagonal(texts, places))
+    candidates = materialize(_merge_diagonals(votes.where(F.col("template").isNotNull())))
+    quoted = _quote(with_ids(texts, candidates), candidates).join(wordings, "template")
+    spans = _best_of_overlapping(_verify(quoted, min_similarity))
+    return spans, votes.select("doc_id", "n_words").distinct()
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(WORD, text.translate(_TO_LOWER))
+    return [word for word in text.translate(str.maketrans(*_FOLDING)).split(" ") if word]
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
@@ -96,37 +102,56 @@ def _wordings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
         if grams < 1:
             raise ValueError(f"the template {text!r} has fewer than {GRAM_WORDS} words")
         needed, drift = (grams, 0) if exact else (grams * MIN_VOTE_SHARE, min(len(words) // 3, 12))
-        rows.append((number, label, exact, words, _split(key_words), float(needed), drift))
+        rows.append(
+            {"template": number, "label": label, "exact": exact, "needed": needed, "drift": drift}
+            | {"wording": words, "length": len(words), "key_words": _split(key_words)}
+        )
     schema = (
-        "template int, label string, exact boolean, wording array<string>, "
-        "key_words array<string>, needed double, drift int"
+        "array<struct<template int, label string, exact boolean, needed double, drift int, "
+        "wording array<string>, length int, key_words array<string>>>"
     )
-    return small_table(spark, rows, schema).withColumn("length", F.size("wording"))
+    parsed = F.from_json(F.lit(json.dumps(rows)), schema)
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0)
+    words = F.array_remove(F.split(F.translate("text", *_FOLDING), " "), "")
     return texts.withColumn("words", words).drop("text")
 
 
 def _grams(words: str, position: str) -> Column:
-    """For `select`: the position and the hash, as `gram`, of every run of words in an array."""
+    """For `select`: the position and the hash, as `gram`, of every run of words in an array.
+
+    An array that is too short for one gives a row of nulls.
+    """
 
     def gram_at(first: Column, index: Column) -> Column:
         return F.xxhash64(first, *(F.get(words, index + step) for step in range(1, GRAM_WORDS)))
 
     count = F.greatest(F.size(words) - (GRAM_WORDS - 1), F.lit(0))
-    return F.posexplode(F.transform(F.slice(words, 1, count), gram_at)).alias(position, "gram")
+    hashes = F.transform(F.slice(words, 1, count), gram_at)
+    return F.posexplode_outer(hashes).alias(position, "gram")
 
 
-def _merge_diagonals(hits: DataFrame) -> DataFrame:
-    """The spans in which a band of neighbouring diagonals has enough votes for a template."""
-    diagonal = F.col("diagonal")
-    diagonals = (
-        hits.withColumn("diagonal", F.col("word") - F.col("place"))
-        .groupBy("doc_id", *_VOTING_TERMS, "diagonal")
+def _votes_by_diagonal(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The hits of each diagonal, and their `low` and `high` place in the template.
+
+    A text's first gram stays even without a hit, so that every text reports its `n_words`.
+    """
+    counted = _with_words(texts).withColumn("n_words", F.size("words").cast("long"))
+    return (
+        counted.select("doc_id", "n_words", _grams("words", "word"))
+        .join(places, "gram", "left")
+        .where(F.col("template").isNotNull() | (F.zeroifnull("word") == 0))
+        .withColumn("diagonal", F.col("word") - F.col("place"))
+        .groupBy("doc_id", "n_words", *_VOTING_TERMS, "diagonal")
         .agg(F.count("*").alias("votes"), F.min("place").alias("low"), F.max("place").alias("high"))
     )
+
+
+def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
+    """The spans in which a band of neighbouring diagonals has enough votes for a template."""
+    diagonal = F.col("diagonal")
     in_order = Window.partitionBy("doc_id", "template").orderBy(diagonal)
     is_apart = diagonal - F.lag(diagonal).over(in_order) > F.col("drift")
     return (
