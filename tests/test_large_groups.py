@@ -135,6 +135,17 @@ def test_two_hundred_long_sessions_give_no_pair_rows(spark):
     assert affinity.frequent_sets(events).isEmpty()
 
 
+def test_two_hundred_busy_users_are_not_matched_product_by_product(spark):
+    """Each two products have five users that lie on a line, so no others share even two."""
+    height = "id div 10 + id div 410 * x"
+    events = spark.range(10_000).withColumn("x", F.col("id") % 5)
+    events = events.selectExpr(
+        "string(id div 5) AS product_id", f"string(41 * x + ({height}) % 41) AS user_id"
+    )
+    pairs = similar_audiences(events, busy_user=20)
+    assert rows_of(pairs.groupBy("shared_users").count()) == [(5, 1_000)]
+
+
 def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(0).sample(range(200), 200)
     edges = [
