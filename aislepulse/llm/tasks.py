@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,10 @@ from aislepulse.shipping import ship_library
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
 
+# Spark hands Python up to 64 MB at a time and keeps several copies of that outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 # Array code takes some tens of bytes per byte of text, so a task works on this much at a time.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
@@ -27,12 +31,15 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like `mapInArrow`, but `work` yields columns by name, as lists or arrays of any kind."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, fields)
+        # The worker lives on, and would keep the peak of every operator that it has run.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -41,7 +48,7 @@ def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply `work` to each group as a whole. The caller must bound the size of a group."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -139,5 +146,12 @@ def sum_over_partitions(
     return result
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and ask for small batches unless the session has chosen a size itself."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))

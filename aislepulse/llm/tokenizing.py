@@ -24,7 +24,7 @@ from aislepulse.llm.arrays import Ragged, mix, offsets_of, raw_bytes
 MAX_TOKENIZER_BYTES = 64 << 20
 
 # A remembered piece takes 64 bytes: its own, their number, its ids and their number.
-_SLOT_BITS = 20
+_SLOT_BITS = 19
 _KEY_BYTES, _MOST_IDS = 24, 9
 _SLOT = np.dtype([("key", "<u8", 3), ("count", "<u4"), ("ids", "<u4", _MOST_IDS)])
 
