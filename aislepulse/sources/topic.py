@@ -119,13 +119,11 @@ class FileTopic:
 
     def publish(self, messages: DataFrame) -> None:
         ordered = messages.repartitionByRange(*_PUBLISH_ORDER).sortWithinPartitions(*_PUBLISH_ORDER)
-        self.folder.create()
-        (first_offset,) = self.read().agg(F.zeroifnull(F.max("msg_offset") + 1)).first()
         row = F.monotonically_increasing_id() % 2**_ROW_BITS
         self._add_in_order(
             ordered.select(
                 F.spark_partition_id().cast("bigint").alias("partition_id"),
-                (row + first_offset).alias("msg_offset"),
+                (row + self._next_offset()).alias("msg_offset"),
                 F.col("event_time").alias("received_at"),
                 "payload",
             )
@@ -143,6 +141,11 @@ class FileTopic:
         limit = {"maxFilesPerTrigger": intake} if intake else {}
         return self.spark.readStream.schema(MESSAGES).options(**limit).parquet(self.folder.path)
 
+    def _next_offset(self) -> int:
+        if not self.folder.glob("*.parquet"):
+            return 0
+        return self.read().agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+
     def _add_in_order(self, sorted_messages: DataFrame) -> None:
         """Write hidden files, then move them into view one after the other.
 
