@@ -88,6 +88,22 @@ def test_a_crowd_of_variants_is_settled_without_pairing_them_all(spark):
     assert pairs_across_components(spark.createDataFrame(table), Fraction(4, 5)).count() < 1_500
 
 
+def test_the_prefix_filter_loses_no_pair_across_components(spark):
+    rng = random.Random(0)
+    sets = [set(rng.sample(range(14), rng.randint(1, 13))) for _ in range(150)]
+    components = [number % 40 for number in range(150)]
+    table = pa.table({"doc_id": range(150), "component_id": components, "shingles": sets})
+    found = rows_of(pairs_across_components(spark.createDataFrame(table), Fraction(4, 5)))
+
+    links = {
+        (a, b)
+        for a, b in combinations(range(150), 2)
+        if components[a] != components[b]
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    }
+    assert len(links) > 100 and links <= {tuple(sorted(pair)) for pair in found}
+
+
 def test_merged_sketches_equal_the_sketch_of_the_union():
     small, large = random_set(0, 3), random_set(1, 5_000)
     first, second, union, empty = sketches(small, large, np.union1d(small, large), small[:0])
