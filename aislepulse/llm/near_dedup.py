@@ -148,9 +148,10 @@ def _components(members: DataFrame, profiles: DataFrame, threshold: Fraction) ->
 
     placed = spokes.drop("partner_id").join(link_groups(first_links), "doc_id", "left")
     placed = materialize(placed.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    pairs = _pairs_in_small_buckets(placed).unionByName(
-        _pairs_in_crowded_buckets(placed, profiles, threshold)
-    )
+    pairs = _pairs_in_small_buckets(placed)
+    if not (unsettled := _unsettled_in_crowded_buckets(placed)).isEmpty():
+        sets = materialize(profiles.select("doc_id", "shingles").join(unsettled, "doc_id"))
+        pairs = pairs.unionByName(pairs_across_components(sets, threshold))
     return link_groups(first_links.unionByName(_confirmed(pairs, profiles, threshold)))
 
 
@@ -163,15 +164,12 @@ def _pairs_in_small_buckets(placed: DataFrame) -> DataFrame:
     return pairs.select("doc_id", "partner_id")
 
 
-def _pairs_in_crowded_buckets(
-    placed: DataFrame, profiles: DataFrame, threshold: Fraction
-) -> DataFrame:
+def _unsettled_in_crowded_buckets(placed: DataFrame) -> DataFrame:
     members = placed.where(F.col("size") > SMALL_BUCKET)
     is_mixed = F.min("component_id") != F.max("component_id")
     mixed = members.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
     unsettled = join_on(members, mixed, ["bucket"]).select("doc_id", "component_id").distinct()
-    sets = materialize(profiles.select("doc_id", "shingles").join(unsettled, "doc_id"))
-    return pairs_across_components(sets, threshold)
+    return materialize(unsettled)
 
 
 def _confirmed(pairs: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
