@@ -22,8 +22,8 @@ def pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     partners in larger ones, so those of the largest are never paired among themselves. A pair can
     come more than once.
     """
-    components = sets.groupBy("component_id").count()
-    ranked = join_on(sets.select("doc_id", "component_id"), components, ["component_id"])
+    components = materialize(sets.groupBy("component_id").count())
+    ranked = salted_join(sets, components, "component_id", "count", "doc_id")
     ranks = ranked.select("doc_id", F.struct("count", "component_id").alias("rank"))
     entries = materialize(_prefixes(sets, threshold).join(ranks, "doc_id"))
 
