@@ -25,6 +25,11 @@ class Ragged(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, lists: pa.ChunkedArray) -> "Ragged":
+        lists = lists.combine_chunks()
+        return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)

@@ -23,6 +23,17 @@ def link_groups(links: DataFrame) -> DataFrame:
     return connected_components(contracted).toDF("doc_id", "component_id")
 
 
+def roots_of(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in two rows of linked ones, and the smallest id that each reaches."""
+    ids, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(ids))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return ids, ids[roots]
+
+
 def _contract(batches: Batches) -> Iterator[Columns]:
     held = []
     for batch in batches:
@@ -36,10 +47,4 @@ def _contract(batches: Batches) -> Iterator[Columns]:
 
 def _union_find(batches: list[pa.RecordBatch]) -> Columns:
     links = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
-    ids, ends = np.unique(links, return_inverse=True)
-    roots = np.arange(len(ids))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return {"doc_id": ids, "root": ids[roots]}
+    return dict(zip(("doc_id", "root"), roots_of(links)))

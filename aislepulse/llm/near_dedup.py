@@ -4,7 +4,9 @@
 2. Sketches that agree in a whole band of registers meet in a bucket.
 3. Each member is paired with its bucket's most central one, which settles most buckets.
 4. Members of the other buckets that are still in different components are paired: directly in a
-   small bucket, and through an exact prefix filter in a crowded one. No bucket is cut short.
+   small bucket, and through an exact prefix filter in a crowded one.
+5. What that filter cannot tell apart is compared without pair rows, as `crowds` describes. No
+   bucket is cut short.
 
 A pair becomes a link if its sketches make the threshold plausible and its full sets confirm it.
 """
@@ -28,9 +30,10 @@ from aislepulse.llm.arrays import (
     raw_bytes,
     starts_run,
 )
+from aislepulse.llm.crowds import crowd_links
 from aislepulse.llm.frames import one_row_per_id, salted_join, texts_by_id, with_ids, without_ids
 from aislepulse.llm.link_groups import link_groups
-from aislepulse.llm.prefix_filter import pairs_across_components
+from aislepulse.llm.prefix_filter import candidates_across_components
 from aislepulse.llm.setsketch import REGISTERS, JointLikelihood, band_width, sketch
 from aislepulse.llm.tasks import Columns, map_partitions, map_texts
 from aislepulse.operators.relational import join_on
@@ -40,6 +43,8 @@ from aislepulse.scratch import materialize
 MISS_RATE = 1e-5
 # A bucket with more members than this is crowded.
 SMALL_BUCKET = 16
+# How many tiles of a crowd its seekers meet at first, and how many times more in each later pass.
+BREADTH = 4
 
 _PROFILES = "doc_id long, n_shingles long, digest binary, registers binary"
 
@@ -144,15 +149,26 @@ def _components(members: DataFrame, profiles: DataFrame, threshold: Fraction) ->
     spokes = materialize(
         salted_join(members.drop("size"), materialize(centers), "bucket", "size", "doc_id")
     )
-    first_links = _confirmed(spokes, profiles, threshold)
+    links = _confirmed(spokes, profiles, threshold)
 
-    placed = spokes.drop("partner_id").join(link_groups(first_links), "doc_id", "left")
-    placed = materialize(placed.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    pairs = _pairs_in_small_buckets(placed)
-    if not (unsettled := _unsettled_in_crowded_buckets(placed)).isEmpty():
+    placed = _with_components(spokes, links)
+    pairs, breadth = _pairs_in_small_buckets(placed), BREADTH
+    while not (unsettled := _unsettled_in_crowded_buckets(placed)).isEmpty():
         sets = materialize(profiles.select("doc_id", "shingles").join(unsettled, "doc_id"))
-        pairs = pairs.unionByName(pairs_across_components(sets, threshold))
-    return link_groups(first_links.unionByName(_confirmed(pairs, profiles, threshold)))
+        candidates, is_complete = candidates_across_components(sets, threshold), True
+        if candidates.crowded is not None:
+            found, is_complete = crowd_links(candidates.crowded, sets, threshold, breadth)
+            links = links.unionByName(found)
+        if is_complete:
+            pairs = pairs.unionByName(candidates.pairs)
+            break
+        placed, breadth = _with_components(spokes, links), breadth * BREADTH
+    return link_groups(links.unionByName(_confirmed(pairs, profiles, threshold)))
+
+
+def _with_components(spokes: DataFrame, links: DataFrame) -> DataFrame:
+    placed = spokes.drop("partner_id").join(link_groups(links), "doc_id", "left")
+    return materialize(placed.withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
 
 def _pairs_in_small_buckets(placed: DataFrame) -> DataFrame:

@@ -6,21 +6,38 @@ Near Duplicate Detection", 2008). A copy with many edits of its own thus drops o
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.llm.frames import salted_join
-from aislepulse.operators.relational import join_on
+from aislepulse.operators.relational import join_on, stack
 from aislepulse.scratch import materialize
 
+# A shingle through which more sets than this seek a partner is crowded. No result depends on it.
+FEW_SEEKERS = 32
 
-def pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every `doc_id` and `partner_id` of different components that may reach the threshold.
 
-    `sets` has a `doc_id`, a `component_id` and `shingles`. Members of a smaller component look for
-    partners in larger ones, so those of the largest are never paired among themselves. A pair can
-    come more than once.
+class Candidates(NamedTuple):
+    """Any two sets that may be similar are among the `pairs`, or share a `crowded` shingle.
+
+    A pair is a `doc_id` and a `partner_id`, and can come more than once. A crowded entry has a
+    `shingle`, a `doc_id`, its `size` and whether it `seeks`; without any, `crowded` is None.
+    """
+
+    pairs: DataFrame
+    crowded: DataFrame | None
+
+
+def candidates_across_components(
+    sets: DataFrame, threshold: Fraction, few_seekers: int = FEW_SEEKERS
+) -> Candidates:
+    """The sets of different components that may reach the threshold.
+
+    `sets` has a `doc_id`, a `component_id` and `shingles`. Members of a smaller component seek
+    partners in larger ones, so those of the largest are never paired among themselves. No shingle
+    of a set gives it more than `few_seekers` pairs as the partner.
     """
     components = materialize(sets.groupBy("component_id").count())
     ranked = salted_join(sets, components, "component_id", "count", "doc_id")
@@ -37,14 +54,20 @@ def pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         & (F.col("size") <= F.col("partner_reach"))
         & (F.col("rank") < F.col("partner_rank"))
     )
-    # An entry first meets one summary per size, and then only the sets of the sizes that suit it.
+    # An entry meets one summary per size, and seeks only if the sets of some size may suit it.
     summaries = partners.groupBy("shingle", "partner_size").agg(
         F.max("partner_reach").alias("partner_reach"), F.max("partner_rank").alias("partner_rank")
     )
-    probes = join_on(entries, summaries, ["shingle"]).where(suits)
-    probes = probes.drop("partner_reach", "partner_rank")
-    pairs = join_on(probes, partners, ["shingle", "partner_size"]).where(suits)
-    return pairs.select("doc_id", "partner_id")
+    suited = join_on(entries, summaries, ["shingle"]).where(suits)
+    seekers = materialize(suited.select(*entries.columns).distinct())
+    sought = materialize(seekers.groupBy("shingle").count().where(F.col("count") > few_seekers))
+
+    few = join_on(seekers, sought, ["shingle"], "anti")
+    pairs = join_on(partners, few, ["shingle"]).where(suits).select("doc_id", "partner_id")
+    if sought.isEmpty():
+        return Candidates(pairs, None)
+    marked = stack(entries, seekers.withColumn("seeks", F.lit(True))).fillna(False, "seeks")
+    return Candidates(pairs, join_on(marked.drop("reach", "rank"), sought, ["shingle"], "semi"))
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from aislepulse.llm import setsketch
+from aislepulse.llm import crowds, near_dedup, setsketch
 from aislepulse.llm.arrays import Ragged, offsets_of
+from aislepulse.llm.link_groups import roots_of
 from aislepulse.llm.near_dedup import near_duplicates, shingle_sets
-from aislepulse.llm.prefix_filter import pairs_across_components
+from aislepulse.llm.prefix_filter import FEW_SEEKERS, candidates_across_components
 from tests.llm.corpus import (
     LONG,
     ODD_DOCUMENTS,
@@ -40,6 +41,17 @@ def variant(number, most_edits):
     return edited(ORIGINAL, rng.sample(range(150), rng.randint(1, most_edits)), number)
 
 
+def light_edits(edits, copies):
+    original = prose(edits, 300)
+    return [edited(original, random.Random(n).sample(range(300), edits), n) for n in range(copies)]
+
+
+def all_candidate_pairs(spark, table):
+    """What the prefix filter leaves if no shingle counts as crowded."""
+    sets = spark.createDataFrame(table)
+    return candidates_across_components(sets, Fraction(4, 5), few_seekers=len(table)).pairs
+
+
 def corpus():
     texts = [prose(number, 60) for number in range(40)]
     texts += [variant(number, 8) for number in range(250)]
@@ -85,7 +97,7 @@ def test_a_crowd_of_variants_is_settled_without_pairing_them_all(spark):
     table = pa.table({"doc_id": range(len(sets)), "component_id": components, "shingles": sets})
 
     assert 300 < sum(is_linked) < 1_200
-    assert pairs_across_components(spark.createDataFrame(table), Fraction(4, 5)).count() < 1_500
+    assert all_candidate_pairs(spark, table).count() < 1_500
 
 
 def test_the_prefix_filter_loses_no_pair_across_components(spark):
@@ -93,7 +105,7 @@ def test_the_prefix_filter_loses_no_pair_across_components(spark):
     sets = [set(rng.sample(range(14), rng.randint(1, 13))) for _ in range(150)]
     components = [number % 40 for number in range(150)]
     table = pa.table({"doc_id": range(150), "component_id": components, "shingles": sets})
-    found = rows_of(pairs_across_components(spark.createDataFrame(table), Fraction(4, 5)))
+    found = rows_of(all_candidate_pairs(spark, table))
 
     links = {
         (a, b)
@@ -104,6 +116,48 @@ def test_the_prefix_filter_loses_no_pair_across_components(spark):
     assert len(links) > 100 and links <= {tuple(sorted(pair)) for pair in found}
 
 
+def test_light_edits_of_absent_originals_are_grouped_exactly_over_two_passes(spark, monkeypatch):
+    """The edits of the first original mostly form one group, those of the second stay apart."""
+    passes = []
+
+    def recorded(sets, threshold):
+        passes.append(candidates_across_components(sets, threshold))
+        return passes[-1]
+
+    monkeypatch.setattr(crowds, "TILE_SETS", 16)
+    monkeypatch.setattr(near_dedup, "candidates_across_components", recorded)
+    rows = [document(*pair) for pair in enumerate(light_edits(3, 700) + light_edits(4, 200))]
+    result = near_duplicates(documents_frame(spark, rows), 0.85)
+
+    assert rows_of(result) == compare_all_pairs(texts_of(rows), 0.85)
+    assert len(passes) == 2
+
+
+def test_a_few_tiles_settle_most_of_a_crowd_without_pair_rows(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "TILE_SETS", 64)
+    sets = [row.view(np.int64) for row in shingle_sets(pa.array(light_edits(3, 2_000)), 5).rows()]
+    table = pa.table({"doc_id": range(2_000), "component_id": range(2_000), "shingles": sets})
+    unsettled, threshold = spark.createDataFrame(table), Fraction(17, 20)
+    candidates = candidates_across_components(unsettled, threshold)
+    links, is_complete = crowds.crowd_links(candidates.crowded, unsettled, threshold, breadth=4)
+
+    _, roots = roots_of(np.array(rows_of(links)).T)
+    assert not is_complete and np.bincount(roots).max() > 1_500
+    assert candidates.pairs.count() + links.count() < FEW_SEEKERS * 2_000
+
+
+@pytest.mark.parametrize("counts", [(0, 3), (3, 0), (1, 1), (90, 70)])
+def test_overlaps_count_both_frequent_and_rare_values(counts):
+    rng = random.Random(0)
+    first, second = (
+        [{*rng.sample(range(1_500), 400), *rng.sample(range(-9_000, 0), 90)} for _ in range(count)]
+        for count in counts
+    )
+    lists = (pa.chunked_array([sets], pa.list_(pa.int64())) for sets in (first, second))
+    found = crowds.overlaps(*map(Ragged.from_arrow, lists))
+    assert found.tolist() == [[len(one & other) for other in second] for one in first]
+
+
 def test_merged_sketches_equal_the_sketch_of_the_union():
     small, large = random_set(0, 3), random_set(1, 5_000)
     first, second, union, empty = sketches(small, large, np.union1d(small, large), small[:0])
