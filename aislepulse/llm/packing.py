@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislepulse.llm.frames import one_row_per_id, texts_by_id
@@ -26,7 +26,9 @@ _DOCUMENT = "doc_id long, source string, cluster long, n_tokens long"
 _PLACED = f"{_DOCUMENT}, piece long, token_start long, bin_id long, bin_offset long"
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int, per_source: int = 1
+) -> DataFrame:
     """Apply `pack` to documents with a `text` and a `source`, with equal texts as one cluster.
 
     A document takes its whole text's tokens and one end token, which is all that a null or empty
@@ -38,14 +40,53 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataF
         n_tokens = encoder_for(tokenizer.value).encode(batch["text"]).lengths + 1
         return dict(zip(batch.column_names, batch.columns), n_tokens=n_tokens)
 
-    texts = texts_by_id(docs, "source").withColumns(
-        {"source": F.col("source").cast("string"), "cluster": F.xxhash64("text")}
+    sizes = materialize(map_texts(_clustered_texts(docs), measure, _DOCUMENT))
+    return pack(sizes, capacity, per_source)
+
+
+def packed_token_ids(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, per_source: int = 1
+) -> DataFrame:
+    """The sequences that `pack_documents` lays out, which also defines the odd cases.
+
+    Each `bin_id` has its token `ids`, without padding. `doc_ids` lists its pieces in order and
+    `offsets` where they begin, so that a trainer can keep attention from crossing them.
+    """
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+
+    def encode(batch: pa.RecordBatch) -> Columns:
+        ids = encoder_for(tokenizer.value).encode(batch["text"]).with_last(end_id)
+        columns = dict(zip(batch.column_names, batch.columns))
+        return columns | {"n_tokens": ids.lengths, "ids": ids.to_arrow()}
+
+    def cut(place: Column) -> Column:
+        start, length = place.token_start.cast("int"), place.n_tokens.cast("int")
+        return place.withField("ids", F.slice("ids", start + 1, length))
+
+    encoded = materialize(map_texts(_clustered_texts(docs), encode, f"{_DOCUMENT}, ids array<int>"))
+    places = F.collect_list(F.struct("bin_id", "bin_offset", "token_start", "n_tokens"))
+    by_document = pack(encoded, capacity, per_source).groupBy("doc_id").agg(places.alias("places"))
+    return (
+        encoded.join(by_document, "doc_id")
+        .select("doc_id", F.inline(F.transform("places", cut)))
+        .groupBy("bin_id")
+        .agg(F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "ids"))).alias("held"))
+        .select(
+            "bin_id",
+            F.flatten("held.ids").alias("ids"),
+            F.col("held.doc_id").alias("doc_ids"),
+            F.col("held.bin_offset").alias("offsets"),
+        )
     )
-    return pack(materialize(map_texts(texts, measure, _DOCUMENT)), capacity)
 
 
-def pack(sizes: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES) -> DataFrame:
-    """Place each `doc_id`'s `n_tokens` in bins such that none holds a `source` or `cluster` twice.
+def pack(
+    sizes: DataFrame, capacity: int, per_source: int = 1, pool_pieces: int = POOL_PIECES
+) -> DataFrame:
+    """Place each `doc_id`'s `n_tokens` in bins such that none holds a `cluster` twice.
+
+    A bin takes at most `per_source` pieces of one `source`. A source with many short documents
+    thus needs more bins than the corpus can fill, unless `per_source` is raised.
 
     There is one row per `piece`: its `n_tokens` begin at `token_start` in the document and at
     `bin_offset` in bin `bin_id`. Bin ids are unique, but not consecutive.
@@ -54,8 +95,8 @@ def pack(sizes: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES) -> Dat
     has no piece. Pieces of equal length are placed in order of id. Rows without an id are ignored,
     rows that share one are one document, other columns are not read, and no documents give no rows.
     """
-    if capacity < 1:
-        raise ValueError("a bin must hold at least one token")
+    if capacity < 1 or per_source < 1:
+        raise ValueError("a bin must hold at least one token, and one piece of each source")
     columns = (F.col(name).cast(kind) for name, kind in map(str.split, _DOCUMENT.split(",")))
     sizes = one_row_per_id(sizes.select(*columns), content="n_tokens").where("n_tokens > 0")
     last_piece = F.expr(f"(n_tokens - 1) div {capacity:d}")
@@ -69,8 +110,8 @@ def pack(sizes: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES) -> Dat
 
     def pack_pool(pool: pa.Table) -> Columns:
         pool = _in_packing_order(pool)
-        lengths = pool["n_tokens"].to_pylist()
-        bins, offsets = best_fit(lengths, _bits(pool["source"]), _bits(pool["cluster"]), capacity)
+        sources, clusters = _bits(pool["source"], per_source), _bits(pool["cluster"], 1)
+        bins, offsets = best_fit(pool["n_tokens"].to_pylist(), sources, clusters, capacity)
         bin_ids = (pool["pool"].to_numpy() << 32) + np.array(bins)
         return dict(zip(pool.column_names, pool.columns), bin_id=bin_ids, bin_offset=offsets)
 
@@ -82,16 +123,17 @@ def best_fit(
 ) -> tuple[list[int], list[int]]:
     """The bin of each item, in the given order, and its offset there.
 
-    An item's source and cluster are single bits, and each bin carries the bitmaps of those it
-    holds. Open bins are ordered by their free room. The search starts at the tightest that fits
-    and goes on to its successors until one is compatible; if none is, a new bin is opened.
+    An item's cluster is a single bit, and its source has one bit for each piece that it may have in
+    a bin. Each bin carries the bitmaps of those that are taken, and open bins are ordered by their
+    free room. The search starts at the tightest that fits and goes on to its successors until one
+    is compatible; if none is, a new bin is opened.
     """
     by_room: list[tuple[int, int, int, int]] = []
     bins, offsets, opened = [], [], 0
     for length, source, cluster in zip(lengths, sources, clusters, strict=True):
         for place in range(bisect_left(by_room, (length,)), len(by_room)):
             room, number, held_sources, held_clusters = by_room[place]
-            if not (held_sources & source or held_clusters & cluster):
+            if (held_sources & source != source or not source) and not held_clusters & cluster:
                 del by_room[place]
                 break
         else:
@@ -100,10 +142,18 @@ def best_fit(
         bins.append(number)
         offsets.append(capacity - room)
         if room > length:
-            insort(by_room, (room - length, number, held_sources | source, held_clusters | cluster))
+            free = source & ~held_sources
+            taken = free & -free
+            insort(by_room, (room - length, number, held_sources | taken, held_clusters | cluster))
     return bins, offsets
 
 
+def _clustered_texts(docs: DataFrame) -> DataFrame:
+    return texts_by_id(docs, "source").withColumns(
+        {"source": F.col("source").cast("string"), "cluster": F.xxhash64("text")}
+    )
+
+
 def _in_packing_order(pool: pa.Table) -> pa.Table:
     ties = [("doc_id", "ascending"), ("piece", "ascending")]
     pool = pool.sort_by([("n_tokens", "descending"), *ties])
@@ -113,10 +163,11 @@ def _in_packing_order(pool: pa.Table) -> pa.Table:
     return pool.take(np.argsort([source != commonest for source in sources], kind="stable"))
 
 
-def _bits(values: pa.ChunkedArray) -> list[int]:
-    """A bit of its own for each value that occurs twice or more. No other can cause a conflict."""
+def _bits(values: pa.ChunkedArray, allowed: int) -> list[int]:
+    """`allowed` bits of its own for each value that occurs more often. No other can conflict."""
     codes = values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
-    is_repeated = np.bincount(codes) > 1
-    is_repeated[0] = False
-    bit_of = {code: 1 << bit for bit, code in enumerate(np.flatnonzero(is_repeated).tolist())}
-    return [bit_of.get(code, 0) for code in codes.tolist()]
+    may_conflict = np.bincount(codes) > allowed
+    may_conflict[0] = False
+    numbered = enumerate(np.flatnonzero(may_conflict).tolist())
+    bits_of = {code: (2**allowed - 1) << number * allowed for number, code in numbered}
+    return [bits_of.get(code, 0) for code in codes.tolist()]

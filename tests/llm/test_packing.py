@@ -1,14 +1,14 @@
 """Best fit against a search of all bins, and the promises of a packed corpus."""
 
 import random
-from collections import defaultdict
-from itertools import accumulate
+from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from aislepulse.llm.packing import best_fit, pack, pack_documents
+from aislepulse.llm.packing import best_fit, pack, pack_documents, packed_token_ids
 from aislepulse.llm.queries import tokenizer_path
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -42,7 +42,7 @@ def test_each_item_goes_into_the_tightest_compatible_bin(items):
     assert list(zip(*best_fit(*zip(*items), 10))) == expected
 
 
-def checked_bins(pieces, sizes, capacity):
+def checked_bins(pieces, sizes, capacity, per_source=1):
     """The pieces by bin, after making sure that they tile both the documents and the bins."""
     bins, documents = defaultdict(list), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.bin_offset):
@@ -55,9 +55,9 @@ def checked_bins(pieces, sizes, capacity):
     for held in bins.values():
         *offsets, end = accumulate((piece.n_tokens for piece in held), initial=0)
         assert [piece.bin_offset for piece in held] == offsets and end <= capacity
-        for name in ("source", "cluster"):
-            values = [piece[name] for piece in held if piece[name] is not None]
-            assert len(values) == len(set(values))
+        for name, allowed in (("source", per_source), ("cluster", 1)):
+            counts = Counter(piece[name] for piece in held if piece[name] is not None)
+            assert all(count <= allowed for count in counts.values())
     return bins
 
 
@@ -77,6 +77,12 @@ def test_bins_are_nearly_full_although_one_source_holds_a_third(spark):
     assert rows_of(pack(sizes.repartition(5), 512, pool_pieces=1_000)) == rows_of(packed)
 
 
+def test_a_dominant_source_fills_bins_once_it_may_have_several_pieces_in_each(spark):
+    rows = [(n, 10, "hot" if n < 900 else None, n // 2) for n in range(1_200)]
+    pieces = pack(frame(spark, rows, SIZES), 40, per_source=3).collect()
+    assert len(checked_bins(pieces, {row[0]: 10 for row in rows}, 40, per_source=3)) == 300
+
+
 def test_documents_are_packed_whole_and_copies_kept_apart(spark):
     rows = [*(document(number, "the same", source=None) for number in range(5)), *ODD_DOCUMENTS]
     pieces = pack_documents(documents_frame(spark, rows), tokenizer_path(), 2_048).collect()
@@ -85,3 +91,18 @@ def test_documents_are_packed_whole_and_copies_kept_apart(spark):
     sizes = {doc_id: len(tokenizer.encode(text)) + 1 for doc_id, text in texts_of(rows).items()}
     checked_bins(pieces, sizes, 2_048)
     assert len({piece.bin_id for piece in pieces if piece.doc_id in range(5)}) == 5
+
+
+def test_sequences_hold_every_token_of_every_document(spark):
+    docs, end_id = documents_frame(spark, ODD_DOCUMENTS), 7
+    sequences = packed_token_ids(docs, tokenizer_path(), 512, end_id).collect()
+
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    ids = {i: [*tokenizer.encode(text).ids, end_id] for i, text in texts_of(ODD_DOCUMENTS).items()}
+    assert max(len(row.ids) for row in sequences) == 512
+    assert sorted(
+        (doc_id, row.ids[start:stop])
+        for row in sequences
+        for doc_id, (start, stop) in zip(row.doc_ids, pairwise([*row.offsets, None]), strict=True)
+    ) == sorted((i, ids[i][at : at + 512]) for i in ids for at in range(0, len(ids[i]), 512))
+    assert packed_token_ids(docs.limit(0), tokenizer_path(), 512, end_id).isEmpty()
