@@ -228,3 +228,61 @@ def test_an_answer_holds_until_the_first_of_its_keys_expires(check):
         user_score_log=[("", "books", -3, None, 0, at("2024-03-03"))],
         product_score_log=[product_write(None, 0, 0, "2024-03-03")],
     )
+
+
+def test_a_session_begins_with_the_least_of_its_earliest_named_products(check):
+    lake = [
+        event("2024-03-01 09:00", product=""),
+        event("2024-03-01 10:00", product="9"),
+        event("2024-03-01 10:00", product="10", user="v"),
+        event("2024-03-02 10:00", "purchase", "9", user=None),
+        event(None, "purchase"),
+    ]
+    columns = "events purchases users products score entry_product"
+    check(shoppers.session_summary, columns, [(4, 1, 2, 2, 13, "10")], lake_events=lake)
+
+
+def test_a_cart_is_abandoned_after_exactly_a_day_unless_closed_at_the_same_time(check):
+    lake = [event("2024-03-02 02:00", "cart", product) for product in ("left", "bought", "again")]
+    lake += [event("2024-03-02 02:00", "purchase", "bought")]
+    lake += [event("2024-03-02 02:01", "cart", "again")]
+    lake += [event(f"2024-03-02 0{hour}:00", "view", "left") for hour in (2, 3, 3)]
+    check(shoppers.abandoned_carts, "product_id views_since", [("left", 1)], lake_events=lake)
+
+
+def test_views_lead_to_a_purchase_for_exactly_three_days(check):
+    lake = [event("2024-03-02 10:00", "purchase", product) for product in ("p", "unseen")]
+    lake += map(event, ["2024-02-28 09:59:59", "2024-02-28 10:00", *["2024-03-02 10:00"] * 2])
+    expected = [("p", 2, 72 * 3_600), ("unseen", 0, None)]
+    check(shoppers.view_to_purchase_lag, "product_id views lag_seconds", expected, lake_events=lake)
+
+
+def test_a_category_lasts_through_silent_days_and_ties_go_to_the_least(check):
+    lake = [event(f"2024-{day}") for day in ("02-20", "03-01", "03-02")]
+    lake += [event("2024-03-02", category="games")]
+    expected = [("toys", date(2024, 2, 20), SECOND, 2), ("games", SECOND, None, 1)]
+    columns = "category_code valid_from valid_to days_seen"
+    check(products.product_category_history, columns, expected, lake_events=lake)
+
+
+def test_a_product_votes_once_for_a_missing_category(check):
+    codes = [*[("a", "toys.cars")] * 3, ("b", "games.dice"), ("c", "games"), ("d", "")]
+    topic = messages(*(("03:00", payload(None, "view", *coded)) for coded in codes))
+    columns = "product_id inferred_category votes all_votes"
+    check(products.infer_missing_categories, columns, [("d", "games", 2, 3)], topic_messages=topic)
+
+
+def test_users_who_tie_at_the_top_tenth_all_stay(check):
+    lake = [event("2024-03-01", user="recent")] * 7 + [event("2024-03-01", user="casual")]
+    lake += [event("2024-02-29", "purchase", user="buyer")]
+    lake += [event("2024-03-01", "remove_from_cart", user="averse")]
+    expected = [("buyer", 7.0, 1, 3), ("recent", 7.0, 1, 3)]
+    columns = "user_id final_score user_rank interested"
+    check(shoppers.category_top_users, columns, expected, lake_events=lake)
+
+
+def test_a_running_score_is_logged_after_each_minute_with_a_message(check):
+    kinds = {"03:00:00": "view", "03:00:59": "cart", "03:01:00": "other", "03:05:00": "purchase"}
+    topic = messages(*((clock, payload(None, kind)) for clock, kind in kinds.items()))
+    expected = [(at(f"2024-03-03 03:0{n}"), score) for n, score in [(1, 4), (2, 4), (6, 14)]]
+    check(serving.product_score_changes, "trigger_at pop_score", expected, topic_messages=topic)
