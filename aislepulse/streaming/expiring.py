@@ -1,13 +1,16 @@
 """Running user scores that are forgotten after a time of silence.
 
-Each user's scores live in Spark's state store, which drops them by a timeout, so a batch touches
-only its own users. Messages are summed up inside the tasks that read them, which leaves even the
+The scores live in Spark's state store. A call into Python costs far more than one user's sums, so
+users are dealt into groups that share an entry, and a batch touches only the groups in which a user
+is active or expires. Messages are summed up inside the tasks that read them, which leaves even the
 busiest user a few rows per task.
 """
 
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
+from itertools import chain
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from aislepulse.folder import Folder
 from aislepulse.functions.times import MICROSECOND, interval_text, period_number
 from aislepulse.layouts import StoreLayout
 from aislepulse.operators.refine import message_events
@@ -30,16 +34,28 @@ from aislepulse.streaming.runner import Pace, start_stream
 
 _SPELLS = "user_id string, category_code string, first bigint, last bigint, score bigint"
 _SCORES = "user_id string, category_code string, total_score bigint"
-_STATE = "last_seen bigint, categories array<string>, scores array<bigint>"
+_STATE = (
+    "users array<string>, categories array<string>, scores array<bigint>, last_seen array<bigint>"
+)
+
+GROUPS_PER_PARTITION = 128
 
 
 class ExpiringUserScores:
     """Running scores per user and category that are forgotten after `lifetime` of silence.
 
     Time is that of the messages' arrival, so a replay gives the same scores as a live run.
+    `groups_per_partition` is fixed at the first start, and no score depends on it. More groups
+    suit batches that hold only a small share of the active users.
     """
 
-    def __init__(self, warehouse: Warehouse, lifetime: timedelta = RUNNING_LIFETIME):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        lifetime: timedelta = RUNNING_LIFETIME,
+        groups_per_partition: int = GROUPS_PER_PARTITION,
+    ):
+        self.groups_per_partition = groups_per_partition
         self.progress_path = warehouse.progress_path("expiring_user_scores")
         schema = f"{_SCORES}, written_at timestamp"
         self.store = ExpiringStore(
@@ -62,10 +78,11 @@ class ExpiringUserScores:
         changed = (
             messages.mapInArrow(_sum_spells, _SPELLS)
             .withColumn("received_at", F.timestamp_micros("last"))
+            .withColumn("user_group", F.pmod(F.xxhash64("user_id"), F.lit(self._groups(pace))))
             .withWatermark("received_at", interval_text(lifetime))
-            .groupBy("user_id")
+            .groupBy("user_group")
             .applyInPandasWithState(
-                partial(_update_user, lifetime // MICROSECOND),
+                partial(_update_group, lifetime // MICROSECOND),
                 f"{_SCORES}, last_seen bigint",
                 _STATE,
                 "update",
@@ -80,6 +97,14 @@ class ExpiringUserScores:
         now = newest_time(self.store.revisions.read(), "written_at")
         return self.store.read(now).drop("written_at")
 
+    def _groups(self, pace: Pace) -> int:
+        """The number of groups, which is saved with the progress so that users stay in theirs."""
+        spark = self.store.revisions.spark
+        partitions = pace.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        progress = Folder(spark, self.progress_path)
+        progress.put_if_absent("groups", str(partitions * self.groups_per_partition))
+        return int(progress.read_text("groups"))
+
     def _write(self, changed: DataFrame, batch: Batch) -> None:
         self.store.upsert(changed, batch)
         self.store.tidy(newest_time(changed, "written_at"), batch.number)
@@ -95,27 +120,43 @@ def _sum_spells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from spells.to_batches()
 
 
-def _update_user(
+def _update_group(
     lifetime: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add a user's spells to their state, and yield all their scores. Times are microseconds."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last_seen, categories, totals = state.getOption or (None, [], [])
-    scores = dict(zip(categories, totals))
-    columns = ("first", "last", "category_code", "score")
+    """Add spells to a group's state, forget its silent users, and yield the active ones' scores.
+
+    Times are microseconds.
+    """
+    scores, last_seen, active = {}, {}, set()
+    for user, category, score, seen in zip(*(state.getOption or ())):
+        scores.setdefault(user, {})[category], last_seen[user] = score, seen
+
+    columns = ("first", "last", "user_id", "category_code", "score")
     spells = (zip(*(frame[name].tolist() for name in columns)) for frame in frames)
-    for first, last, category, score in sorted(spell for some in spells for spell in some):
-        if last_seen is None or first - last_seen >= lifetime:
-            scores, last_seen = {}, last
-        scores[category] = scores.get(category, 0) + score
-        last_seen = max(last_seen, last)
-
-    state.update((last_seen, list(scores), list(scores.values())))
-    # The watermark trails by a lifetime, so it passes this moment just as the user expires.
-    state.setTimeoutTimestamp(max(last_seen // 1000, state.getCurrentWatermarkMs()) + 1)
-    yield pd.DataFrame(
-        [(*key, category, score, last_seen) for category, score in scores.items()],
-        columns=["user_id", "category_code", "total_score", "last_seen"],
-    )
+    in_order = [] if state.hasTimedOut else sorted(chain.from_iterable(spells), key=itemgetter(0))
+    for first, last, user, category, score in in_order:
+        if user not in last_seen or first - last_seen[user] >= lifetime:
+            scores[user], last_seen[user] = {}, last
+        scores[user][category] = scores[user].get(category, 0) + score
+        last_seen[user] = max(last_seen[user], last)
+        active.add(user)
+
+    # The watermark trails by a lifetime, so it passes a user's last message just as they expire.
+    watermark = state.getCurrentWatermarkMs()
+    remembered = [
+        (user, category, score, seen)
+        for user, seen in last_seen.items()
+        if user in active or seen // 1000 + 1 >= watermark
+        for category, score in scores[user].items()
+    ]
+    if remembered:
+        users, categories, totals, times = map(list, zip(*remembered))
+        state.update((users, categories, totals, times))
+        state.setTimeoutTimestamp(max(min(times) // 1000, watermark) + 1)
+    else:
+        state.remove()
+    if active:
+        yield pd.DataFrame(
+            [entry for entry in remembered if entry[0] in active],
+            columns=["user_id", "category_code", "total_score", "last_seen"],
+        )
