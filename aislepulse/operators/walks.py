@@ -4,7 +4,7 @@ The events are first reduced to one weighted link per pair of neighboring produc
 then sends one value per product along those links.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from aislepulse.functions.events import is_timed, is_type
@@ -14,7 +14,8 @@ from aislepulse.operators.timelines import with_next
 from aislepulse.scratch import checkpoint, materialize
 
 _LINKS_PER_PARTITION = 200_000
-_LINKS_PER_SALT = 20_000
+_LINKS_PER_LANE = 1_000_000
+_BUSY_LINKS = 20_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -61,7 +62,8 @@ class Network:
 
     The links are shuffled once and stay cached. While the products' values are small enough to
     broadcast, they are partitioned by receiver, and an iteration needs no shuffle. Beyond that they
-    are partitioned by sender, a busy one over several salts, and only values travel.
+    are dealt by receiver into lanes, a busy receiver's over all of them. A value then travels once
+    to each lane that needs it, in an array without ids: each link knows its `parcel` and `slot`.
     """
 
     def __init__(self, links: DataFrame, broadcast_bytes: int):
@@ -74,13 +76,14 @@ class Network:
             self.links = links.repartition(partitions, "product_id").persist()
             self._cached = [self.links]
         else:
-            salts = F.ceil(F.count("*") / _LINKS_PER_SALT).alias("salts")
-            senders = materialize(links.groupBy("sender").agg(salts))
-            salt = F.pmod(F.xxhash64("product_id"), F.col("salts"))
-            salted = join_on(links, senders, ["sender"]).withColumn("salt", salt).drop("salts")
-            self.links = _cached_in_order(salted, partitions, "sender", "salt")
-            self._senders = _cached_in_order(senders, partitions, "sender")
-            self._cached = [self.links, self._senders]
+            cores = links.sparkSession.sparkContext.defaultParallelism
+            self._lanes = max(min(partitions, 2 * cores), (link_count or 0) // _LINKS_PER_LANE)
+            busy = materialize(receivers.where(F.col("count") > _BUSY_LINKS))
+            self.links = _cached(self._in_lanes(links, busy))
+            routes = self.links.select("parcel", "sender", "lane", "slot").distinct()
+            routes = routes.repartitionById(self._lanes, "parcel")
+            self._routes = _cached(routes.sortWithinPartitions("parcel", "sender"))
+            self._cached = [self.links, self._routes]
 
     def __enter__(self) -> "Network":
         return self
@@ -98,14 +101,37 @@ class Network:
         sent = values.select(F.col("product_id").alias("sender"), "value")
         if self.is_small:
             return self.links.join(F.broadcast(sent), "sender")
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-        copies = self._senders.join(sent, "sender").withColumn("salt", every_salt)
-        return self.links.join(copies, ["sender", "salt"])
+        sent = sent.withColumn("parcel", self._place("sender"))
+        sent = sent.repartitionById(self._lanes, "parcel").hint("merge")
+        in_slots = F.sort_array(F.collect_list(F.struct("slot", "value")))["value"]
+        parcels = (
+            self._routes.join(sent, ["parcel", "sender"], "left")
+            .groupBy("lane", "parcel")
+            .agg(in_slots.alias("values"))
+            .repartitionById(self._lanes, "lane")
+        )
+        delivered = self.links.join(parcels.hint("merge"), ["lane", "parcel"])
+        return delivered.withColumn("value", F.col("values")[F.col("slot")]).drop("values")
+
+    def _in_lanes(self, links: DataFrame, busy: DataFrame) -> DataFrame:
+        """The links, partitioned by `lane` and sorted by it and their sender's `parcel`."""
+        salt = F.when(F.col("count").isNotNull(), F.col("sender"))
+        slot = F.dense_rank().over(Window.partitionBy("lane", "parcel").orderBy("sender")) - 1
+        return (
+            join_on(links, busy, ["product_id"], "left")
+            .select(*links.columns, self._place("product_id", salt).alias("lane"))
+            .repartitionById(self._lanes, "lane")
+            .withColumn("parcel", self._place("sender"))
+            .withColumn("slot", slot)
+        )
+
+    def _place(self, *keys: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self._lanes)).cast("int")
 
 
-def _cached_in_order(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
-    """Rows cached the way a merge join wants them. Spark sees that only once they are computed."""
-    cached = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+def _cached(rows: DataFrame) -> DataFrame:
+    """Cache rows at once. Spark sees how they are partitioned only once they are computed."""
+    cached = rows.persist()
     cached.count()
     return cached
 
