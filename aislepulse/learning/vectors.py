@@ -1,5 +1,7 @@
 """Product vectors that lie close together for products viewed one after the other."""
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +16,28 @@ from aislepulse.scratch import materialize
 
 
 def product_vectors(
-    events: DataFrame, size: int = 32, iterations: int = 6, seed: int = 0
+    events: DataFrame, size: int = 32, iterations: int = 6, seed: int = 0, blocks: int | None = None
 ) -> DataFrame:
     """A `vector` of length 1 for every product viewed in a session.
 
     The counts of neighboring views are factorized by implicit ALS. Unlike Spark's Word2Vec, which
-    keeps its whole model in each process, ALS leaves the vectors partitioned.
+    keeps its whole model in each process, ALS leaves the vectors partitioned into `blocks`.
     """
-    links = materialize(_neighboring_views(events))
-    if links.isEmpty():
-        return links.select("product_id", F.array().cast("array<double>").alias("vector"))
+    pairs = materialize(_neighboring_views(events))
+    if pairs.isEmpty():
+        return pairs.select("product_id", F.array().cast("array<double>").alias("vector"))
 
     # ALS needs dense whole numbers for ids.
-    numbers = rank_all(links.select("product_id").distinct(), [], [F.asc("product_id")], "id")
-    ratings = join_on(links, numbers, ["product_id"])
-    ratings = join_on(ratings, numbers.toDF("neighbor", "neighbor_id"), ["neighbor"])
+    products = pairs.select(both_ways("product_id", "neighbor")).select("product_id").distinct()
+    numbers = materialize(rank_all(products, [], [F.asc("product_id")], "id"))
+    numbered = join_on(pairs, numbers, ["product_id"])
+    numbered = join_on(numbered, numbers.toDF("neighbor", "neighbor_id"), ["neighbor"])
+    rating = F.log1p("meetings").alias("rating")
+    is_loop = F.col("id") == F.col("neighbor_id")
+    ends = F.struct("id", "neighbor_id")
+    swapped = F.struct(F.col("neighbor_id").alias("id"), F.col("id").alias("neighbor_id"))
+    directions = F.when(is_loop, F.array(ends)).otherwise(F.array(ends, swapped))
+    ratings = numbered.select(F.inline(directions), rating)
     learner = ALS(
         rank=size,
         maxIter=iterations,
@@ -38,7 +47,8 @@ def product_vectors(
         itemCol="id",
         seed=seed,
     )
-    model = learner.setNumBlocks(events.sparkSession.sparkContext.defaultParallelism).fit(ratings)
+    blocks = blocks or default_blocks(events.sparkSession.sparkContext.defaultParallelism)
+    model = learner.setNumBlocks(blocks).fit(ratings)
 
     features = F.col("features")
     length = F.greatest(F.sqrt(_dot(features, features)), F.lit(1e-300))
@@ -49,6 +59,15 @@ def product_vectors(
     )
 
 
+def default_blocks(cores: int) -> int:
+    """A block for each of up to four cores, and beyond that one for every three cores.
+
+    In each pass a vector is shuffled once to every block that holds one of its neighbors, so
+    further blocks buy their speed with disk and network.
+    """
+    return max(min(cores, 4), math.ceil(cores / 3))
+
+
 def nearest_products(vectors: DataFrame, product_id: str, k: int = TOP_PRODUCTS) -> DataFrame:
     """The `k` products whose vectors have the greatest cosine `similarity` to one product's."""
     wanted = vectors.where(F.col("product_id") == product_id).select("vector").scalar()
@@ -63,17 +82,19 @@ def nearest_products(vectors: DataFrame, product_id: str, k: int = TOP_PRODUCTS)
 
 
 def _neighboring_views(events: DataFrame) -> DataFrame:
-    """A `rating` for each product and `neighbor` viewed right before or after it.
+    """The `meetings` of each product and `neighbor` viewed one after the other, once per pair.
 
     The last view of a session links to itself, so that a product viewed alone gets a vector too.
+    Such a link counts at both of its ends.
     """
     views = events.where(is_type("view") & is_timed() & filled("user_session", "product_id"))
+    ends = ("product_id", "following")
+    ends_here = F.when(F.col("product_id") == F.col("neighbor"), 2).otherwise(1)
     return (
         with_next(views, "user_session", "event_time", "product_id")
-        .withColumn("neighbor", F.coalesce("following", "product_id"))
-        .select(both_ways("product_id", "neighbor"))
-        .groupBy("product_id", "neighbor")
-        .agg(F.log1p(F.count("*")).alias("rating"))
+        .groupBy(F.least(*ends).alias("product_id"), F.greatest(*ends).alias("neighbor"))
+        .count()
+        .select("product_id", "neighbor", (F.col("count") * ends_here).alias("meetings"))
     )
 
 
