@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislepulse.functions.times import MINUTE, period_number
-from aislepulse.operators.relational import join_on, stack
+from aislepulse.operators.relational import join_on, spread, stack
 from aislepulse.scratch import materialize
 
 # Short enough to spread one key's month over thousands of tasks. No result depends on it.
@@ -28,15 +28,20 @@ def with_next(stops: DataFrame, key: str, time: str, value: str, crowd: int = CR
     """Pair each distinct (key, time, value) with the `following` value of its key.
 
     The order is by time, then value. `following` and its time, `following_at`, are null at the
-    end; the input has no nulls. Only crowded keys are sliced; the others need a single shuffle.
+    end; the input has no nulls. Only crowded keys are sliced; the others need a single shuffle,
+    into as many tasks as their number calls for, and a single sort.
     """
     stops = stops.select(key, time, value)
-    crowded = materialize(stops.groupBy(key).count().where(F.col("count") > crowd))
-    others = join_on(stops, crowded, [key], "anti").repartition(key).distinct()
-    return stack(
-        others.withColumns(_next_stop([key], time, value)),
-        _with_next_by_slice(join_on(stops, crowded, [key], "semi").distinct(), key, time, value),
+    # Hashes are shorter than keys. A key that shares one with a crowd is merely sliced as well.
+    hashed = stops.withColumn("_hash", F.xxhash64(key))
+    crowded = materialize(hashed.groupBy("_hash").count().where(F.col("count") > crowd))
+    others, crowds = (
+        join_on(hashed, crowded, ["_hash"], how).drop("_hash") for how in ("anti", "semi")
     )
+    linked = spread(others, key, stops.count()).withColumns(_next_stop([key], time, value))
+    # Copies of a stop are neighbors in the sort, and the last of them knows the following stop.
+    is_copy = F.equal_null("following_at", time) & F.equal_null("following", value)
+    return stack(linked.where(~is_copy), _with_next_by_slice(crowds.distinct(), key, time, value))
 
 
 def accumulate(
