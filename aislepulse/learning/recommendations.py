@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from aislepulse.functions.events import is_timed
 from aislepulse.functions.text import filled
 from aislepulse.operators.ranking import product_order, rank_all, top_k
-from aislepulse.operators.relational import both_ways, join_on, stack
-from aislepulse.operators.timelines import with_next
+from aislepulse.operators.relational import both_ways, join_on, spread, stack
+from aislepulse.operators.timelines import CROWD, with_next
 from aislepulse.rules import TOP_PRODUCTS
 from aislepulse.scratch import materialize
 
@@ -40,25 +40,19 @@ class Recommender:
         past = _usable(past)
         self.k = k
         self.interests = materialize(_interests(past))
+        self.neighbors_per_product = neighbors_per_product
         self.neighbors = _neighbors(past, neighbors_per_product)
-        self.seen_counts = self.interests.groupBy("user_id").agg(F.count("*").alias("seen"))
+        seen_counts = self.interests.groupBy("user_id").agg(F.count("*").alias("seen"))
+        self.seen_counts = materialize(seen_counts)
         audiences = self.interests.groupBy("product_id").count()
         self.chart = rank_all(audiences, [], product_order("count"), "place").drop("count")
 
-    def recommend(self) -> DataFrame:
-        """Each user's products by `affinity`. Popular ones, below 0, fill up a short list."""
-        votes = join_on(self.interests, self.neighbors, ["product_id"]).select(
-            "user_id",
-            F.col("neighbor").alias("product_id"),
-            (F.col("interest") * F.col("strength")).alias("points"),
-        )
-        unseen = (
-            stack(votes, self.interests)
-            .groupBy(*_PAIR)
-            .agg((F.sum("points") / _SCALE**2).alias("affinity"), F.count("interest").alias("met"))
-            .where(F.col("met") == 0)
-        )
-        learned = materialize(self._best(unseen))
+    def recommend(self, crowd: int = CROWD) -> DataFrame:
+        """Each user's products by `affinity`. Popular ones, below 0, fill up a short list.
+
+        A user with over `crowd` votes is not left to one task. No result depends on that.
+        """
+        learned = materialize(self._learned(crowd))
         served = learned.where(F.col("position") == self.k)
         fillers = self._popular(self.seen_counts.join(served, "user_id", "anti"))
         offers = stack(learned, fillers).groupBy(*_PAIR).agg(F.max("affinity").alias("affinity"))
@@ -88,6 +82,23 @@ class Recommender:
         )
         return HitReport(*counts.first())
 
+    def _learned(self, crowd: int) -> DataFrame:
+        """The best unseen neighbors of each user's products.
+
+        Neighbors travel to their user as one list per product, and become votes only there.
+        """
+        lists = self.neighbors.groupBy("product_id").agg(
+            F.collect_list(F.struct("neighbor", "strength")).alias("list")
+        )
+        # Spark sizes a list like one element, so without a hint it might broadcast them.
+        lists = lists.select("product_id", "list.neighbor", "list.strength").hint("merge")
+        ballots = join_on(self.interests, lists, ["product_id"], "left")
+        votes_each = self.neighbors_per_product + 1
+        crowded = materialize(self.seen_counts.where(F.col("seen") * votes_each > crowd))
+        others, crowds = (join_on(ballots, crowded, ["user_id"], how) for how in ("anti", "semi"))
+        others = spread(others, "user_id", votes_each * self.interests.count())
+        return stack(self._best(_unseen(others)), self._best(_unseen(crowds)))
+
     def _popular(self, users: DataFrame) -> DataFrame:
         """The most popular unseen products. They lie among the first `seen` + `k` of the chart."""
         start, last = F.col("start"), F.col("seen") + self.k
@@ -114,15 +125,30 @@ def _interests(events: DataFrame) -> DataFrame:
     return events.groupBy(*_PAIR).agg(F.ceil(interest * _SCALE).alias("interest"))
 
 
+def _unseen(ballots: DataFrame) -> DataFrame:
+    """The `affinity` of users to the listed neighbors of their products, but for those products."""
+    # The product itself goes last, where it has no strength, and so marks itself as met.
+    named = F.coalesce(F.array_append("neighbor", F.col("product_id")), F.array("product_id"))
+    votes = F.inline(F.arrays_zip(named, "strength")).alias("product_id", "strength")
+    points = F.sum(F.col("interest") * F.col("strength"))
+    return (
+        ballots.select("user_id", "interest", votes)
+        .groupBy(*_PAIR)
+        .agg((points / _SCALE**2).alias("affinity"), F.bool_or(F.isnull("strength")).alias("met"))
+        .where(~F.col("met"))
+    )
+
+
 def _neighbors(events: DataFrame, per_product: int) -> DataFrame:
     """Each product's most frequent predecessors and successors, with their share as `strength`."""
-    moves = (
+    ends = ("product_id", "following")
+    pairs = materialize(
         with_next(events, "user_id", "event_time", "product_id")
         .where(F.col("following") != F.col("product_id"))
-        .select(both_ways("product_id", "following"))
-        .groupBy("product_id", F.col("following").alias("neighbor"))
+        .groupBy(F.least(*ends).alias("product_id"), F.greatest(*ends).alias("neighbor"))
         .count()
     )
+    moves = pairs.select(both_ways("product_id", "neighbor"), "count")
     totals = moves.groupBy("product_id").agg(F.sum("count").alias("total"))
     closest = top_k(moves, ["product_id"], product_order("count", "neighbor"), per_product)
     strength = F.ceil(F.col("count") * _SCALE / (F.col("total") + _SHRINKAGE))
