@@ -38,6 +38,7 @@ MIN_QUOTABLE_WORDS = 3
 CLOSING_WORDS = 3
 
 _PASSAGES_AT_ONCE = 512
+_FITS_PER_CORE = 4
 _MATCH_FIELDS = ("doc_id", "item_id", "word", "cosine", "overlap", "has_answer")
 
 
@@ -49,9 +50,9 @@ class Settings:
     It matches if `min_overlap` of an item's passage stands in it in order, or
     `min_overlap_with_answer` along with the answer, or `min_quote` words in a row.
 
-    The space has `rank` dimensions and is fitted on the items and about `fit_passages` of the
-    corpus; all passages are counted and searched. Items are taken `block_bytes` at a time, which
-    bounds what is collected and broadcast: a block is released before the next is taken.
+    The space has `rank` dimensions and is fitted on the items and every passage of the corpus, of
+    which a task holds at most `fit_passages` at a time. Items are taken `block_bytes` at a time,
+    which bounds what is collected and broadcast: a block is released before the next is taken.
     """
 
     candidate_share: float = 0.3
@@ -81,19 +82,20 @@ def benchmark_matches(
     kinds = ("long", dict(benchmark.dtypes)["item_id"], "long", "double", "double", "boolean")
     schema = ", ".join(map(" ".join, zip(_MATCH_FIELDS, kinds)))
     idf, n_passages = inverse_frequencies(texts)
-    one_in = max(1, math.ceil(n_passages / settings.fit_passages))
-    sample = materialize(texts.where(F.xxhash64("doc_id") % one_in == 0).select("text"))
+    # Each task of the fit sends a whole matrix, so their number follows the cores, not the corpus.
+    corpus = texts.select("text").coalesce(_FITS_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def search(items: list[Row]) -> DataFrame:
         words = plain_words(pa.array([item.text for item in items]))
         passages = Passages.of(words)
-        # The sample weighs as much in all as the items, so that it does not crowd them out.
-        weight = math.sqrt(min(1, len(passages.first) * one_in / max(n_passages, 1)))
+        # The corpus weighs as much in all as the items, so that it does not crowd them out.
+        weight = math.sqrt(min(1, len(passages.first) / max(n_passages, 1)))
         fitted = stack(
             small_table(spark, [(item.text, 1.0) for item in items], "text string, weight double"),
-            sample.withColumn("weight", F.lit(weight)),
+            corpus.withColumn("weight", F.lit(weight)),
         )
-        space = fit_space(fitted, idf, passages.halves.ravel(), settings.rank)
+        terms = passages.halves.ravel()
+        space = fit_space(fitted, idf, terms, settings.rank, at_once=settings.fit_passages)
         index = spark.sparkContext.broadcast(_Index.of(items, words, passages, space, settings))
         matches = materialize(map_texts(texts, lambda batch: index.value.search(batch), schema))
         index.destroy()

@@ -25,7 +25,8 @@ TERM_BITS = 18
 _TERMS = (1 << TERM_BITS) + 1
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
 _OVERSAMPLING = 8
-_DENSE_PASSAGES = 256
+# The vectors of this much text stay in the processor's cache while they are summed.
+_FIT_SLICE_BYTES = 1 << 17
 
 
 class Passages(NamedTuple):
@@ -94,44 +95,75 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def fit_space(
-    texts: DataFrame, idf: np.ndarray, terms: np.ndarray, rank: int, power_iterations: int = 0
+    texts: DataFrame,
+    idf: np.ndarray,
+    terms: np.ndarray,
+    rank: int,
+    power_iterations: int = 0,
+    at_once: int = 50_000,
 ) -> LatentSpace:
     """The leading right singular vectors of the matrix of all passages by the given terms.
 
     Each passage has length 1 over all terms, times its text's `weight`. The matrix stays in the
     tasks, which only multiply by it (Halko et al., "Finding Structure with Randomness", 2011).
+    They take at most `at_once` passages at a time, which changes nothing but rounding.
     """
     terms = np.union1d(terms, [0])
     rows = np.zeros(_TERMS, np.int32)
     rows[terms] = np.arange(len(terms))
     basis = np.random.default_rng(0).standard_normal((len(terms), rank + _OVERSAMPLING))
     for _ in range(1 + power_iterations):
-        basis = np.linalg.qr(_gram_product(texts, idf, rows, basis)).Q
-    squares, turns = np.linalg.eigh(basis.T @ _gram_product(texts, idf, rows, basis))
+        basis = np.linalg.qr(_gram_product(texts, idf, rows, basis, at_once)).Q
+    squares, turns = np.linalg.eigh(basis.T @ _gram_product(texts, idf, rows, basis, at_once))
     leading = turns[:, squares > 1e-6 * squares[-1]][:, ::-1][:, :rank]
     return LatentSpace(rows, (idf[terms, None] * (basis @ leading)).astype(np.float32))
 
 
 def _gram_product(
-    texts: DataFrame, idf: np.ndarray, rows: np.ndarray, basis: np.ndarray
+    texts: DataFrame, idf: np.ndarray, rows: np.ndarray, basis: np.ndarray, at_once: int
 ) -> np.ndarray:
-    """The passage matrix, transposed, times itself times `basis`."""
-    shared = texts.sparkSession.sparkContext.broadcast((idf, rows, basis.astype(np.float32)))
+    """The passage matrix, transposed, times itself times `basis`. No zero cell is ever stored."""
+    row_idf = np.append(0, idf[rows > 0])[:, None]
+    sketch = LatentSpace(rows, (row_idf * basis).astype(np.float32))
+    shared = texts.sparkSession.sparkContext.broadcast((idf, sketch))
 
     def multiply(product: np.ndarray, batches: Batches) -> None:
-        idf, rows, basis = shared.value
-        for batch in text_slices(batches):
-            weights = batch["weight"].to_numpy()
-            for run in Passages.of(plain_words(batch["text"])).runs(_DENSE_PASSAGES):
-                terms = np.hstack([run.halves[run.first], run.halves[run.first + 1]])
-                used, columns = np.unique(terms, return_inverse=True)
-                matrix = np.zeros((len(terms), len(used)), np.float32)
-                np.add.at(matrix, (np.arange(len(terms))[:, None], columns), idf[terms])
-                matrix *= (weights[run.text] / np.linalg.norm(matrix, axis=1))[:, None]
-                inside = np.flatnonzero(rows[used])
-                matrix, targets = matrix[:, inside], rows[used[inside]]
-                product[targets] += matrix.T @ (matrix @ basis[targets])
+        idf, sketch = shared.value
+        for batch in text_slices(batches, _FIT_SLICE_BYTES):
+            weights = batch["weight"].to_numpy().astype(np.float32)
+            for run in Passages.of(plain_words(batch["text"])).runs(at_once):
+                vectors = sketch.embed(run)
+                vectors *= (weights[run.text] ** 2 / _squared_lengths(run, idf))[:, None]
+                per_half = np.zeros((len(run.halves), vectors.shape[1]), np.float32)
+                per_half[run.first] = vectors
+                per_half[run.first + 1] += vectors
+                _add_to_rows(product, sketch.rows[run.halves], per_half)
 
     product = sum_over_partitions(texts, multiply, basis.shape)
     shared.destroy()
-    return product
+    return row_idf * product
+
+
+def _squared_lengths(passages: Passages, idf: np.ndarray) -> np.ndarray:
+    """The squared length of each passage's TF-IDF vector. A term in both halves counts twice."""
+    terms = np.hstack([passages.halves[passages.first], passages.halves[passages.first + 1]])
+    terms.sort(axis=1)
+    squares = idf[terms] ** 2
+    in_both = terms[:, 1:] == terms[:, :-1]
+    return squares.sum(axis=1) + 2 * (squares[:, 1:] * in_both).sum(axis=1)
+
+
+def _add_to_rows(totals: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each vector to all its `rows` of `totals` but row 0.
+
+    Rows that get equally many vectors are summed in one step, which is faster than `np.add.at`.
+    """
+    sources, places = np.nonzero(rows)
+    targets = rows[sources, places]
+    sources = sources[np.argsort(targets)]
+    used, counts = np.unique(targets, return_counts=True)
+    starts = np.cumsum(counts) - counts
+    for count in np.unique(counts):
+        alike = np.flatnonzero(counts == count)
+        addends = sources[starts[alike] + np.arange(count)[:, None]]
+        totals[used[alike]] += vectors.take(addends, axis=0).sum(axis=0)

@@ -127,3 +127,16 @@ def test_a_benchmark_without_words_contaminates_nothing(spark):
     docs = documents_frame(spark, ODD_DOCUMENTS[:4])
     verdicts = contamination(docs, benchmark_frame(spark, ODD_ITEMS[:3]))
     assert set(rows_of(verdicts.drop("doc_id"))) == {(False, 0, None, 0, None)}
+
+
+def test_the_space_is_fitted_on_every_passage_however_few_a_task_holds(spark):
+    rows = [hidden(number, ITEMS[number % 5]) for number in range(120)]
+    docs, benchmark = documents_frame(spark, rows), benchmark_frame(spark, [*ITEMS.items()][:5])
+
+    def cosines(**bounds):
+        matches = benchmark_matches(docs, benchmark, Settings(rank=24, **bounds))
+        return dict(rows_of(matches.select("doc_id", "cosine")))
+
+    whole = cosines()
+    assert len(whole) == len(rows)
+    assert cosines(fit_passages=7) == pytest.approx(whole, abs=1e-4)
