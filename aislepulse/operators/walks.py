@@ -147,11 +147,13 @@ def _view_links(events: DataFrame) -> DataFrame:
     )
     totals = counts.groupBy("sender").agg(F.sum("moves").alias("all_moves"))
     share = (F.col("moves") / F.col("all_moves")).alias("share")
-    return stack(
+    links = stack(
         join_on(counts.dropna(), totals, ["sender"]).select("sender", "product_id", share),
         # An empty link to itself keeps a product in the result when nothing else leads to it.
         totals.select("sender", F.col("sender").alias("product_id"), F.lit(0.0).alias("share")),
     )
+    # A network reads its links several times, and each time the join would shuffle them all.
+    return materialize(links)
 
 
 def _purchase_links(events: DataFrame) -> DataFrame:
