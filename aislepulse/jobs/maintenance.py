@@ -1,7 +1,7 @@
 """Corrections to the refined table. Each rewrites only the days it changes."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from aislepulse.operators.relational import BROADCAST_BYTES, bytes_in_memory, jo
 from aislepulse.rules import EVENT_KEY, EVENT_WEIGHTS
 from aislepulse.schemas import DATE_PARTS, EVENT_DETAILS
 from aislepulse.scratch import checkpoint, materialize
+from aislepulse.session import small_tasks
 from aislepulse.storage.lake import Lake, clustered_by_day
 
 log = logging.getLogger(__name__)
@@ -48,20 +49,10 @@ def remove_repeats(lake: Lake, broadcast_bytes: int = BROADCAST_BYTES) -> DataFr
     the other rows of their days are copied without a shuffle.
     """
     files = lake.files()
-    counts = lake.read_files(files).groupBy(*EVENT_KEY).count()
-    repeated = materialize(counts.where(F.col("count") > 1))
-    days = lake.partitions_in(repeated.withColumns(date_parts("event_time")))
-    # Files that a stream has appended since the start were not counted, so they must stay.
-    affected = sorted(lake.files(days).keys() & files.keys())
-
-    rows, passed_through = lake.read_files(affected), []
-    (size,) = repeated.agg(bytes_in_memory("user_id", "product_id", "event_type")).first()
-    if size <= broadcast_bytes:
-        passed_through.append(join_on(rows, F.broadcast(repeated), EVENT_KEY, "anti"))
-        rows = join_on(rows, F.broadcast(repeated), EVENT_KEY, "semi")
-    merged = materialize(_merge_copies(rows))
-    if affected:
-        lake.replace(affected, stack(*passed_through, clustered_by_day(merged)))
+    events = lake.read_files(files)
+    with small_tasks(lake.spark, events.count()):
+        repeated = materialize(events.groupBy(*EVENT_KEY).count().where(F.col("count") > 1))
+        merged = _rewrite_repeated(lake, files, repeated, broadcast_bytes)
     return merged.where(F.col("removed") > 0).select(
         "user_id", "event_time", "product_id", "event_type", "removed", "conflicting"
     )
@@ -115,6 +106,25 @@ def anonymise_inactive(lake: Lake, store_writes: DataFrame, silent_since: dateti
     return report.select(*board, "row_count", "changed_rows", "users", "sessions", "score")
 
 
+def _rewrite_repeated(
+    lake: Lake, counted_files: Collection[str], repeated: DataFrame, broadcast_bytes: int
+) -> DataFrame:
+    """Rewrite the days of the `repeated` events, and return the events that were merged."""
+    days = lake.partitions_in(repeated.withColumns(date_parts("event_time")))
+    # Files that a stream has appended since the start were not counted, so they must stay.
+    affected = sorted(lake.files(days).keys() & counted_files)
+
+    rows, passed_through = lake.read_files(affected), []
+    (size,) = repeated.agg(bytes_in_memory("user_id", "product_id", "event_type")).first()
+    if size <= broadcast_bytes:
+        passed_through.append(join_on(rows, F.broadcast(repeated), EVENT_KEY, "anti"))
+        rows = join_on(rows, F.broadcast(repeated), EVENT_KEY, "semi")
+    merged = materialize(_merge_copies(rows))
+    if affected:
+        lake.replace(affected, stack(*passed_through, clustered_by_day(merged)))
+    return merged
+
+
 def _merge_copies(rows: DataFrame) -> DataFrame:
     details = F.struct(*EVENT_DETAILS)
     return (
