@@ -24,6 +24,7 @@ from aislepulse.operators.expiry import replayed
 from aislepulse.operators.gate import closed_days
 from aislepulse.operators.relational import join_on, last_per_key, stack
 from aislepulse.rules import DECAY_FACTORS, NIGHTLY_DELAY
+from aislepulse.session import small_tasks
 from aislepulse.storage.lake import UNTIMED
 from aislepulse.storage.nights import NightlyStore
 from aislepulse.storage.table import Compaction
@@ -116,7 +117,9 @@ def catch_up(
 
     for run_dates in batched(report.ran, dates_per_pass):
         source = warehouse.lake.read_days(input_days(*run_dates)) if events is None else events
-        _score_on_schedule(source, warehouse, run_dates)
+        # An event counts in as many runs as there are factors.
+        with small_tasks(warehouse.spark, len(DECAY_FACTORS) * source.count()):
+            _score_on_schedule(source, warehouse, run_dates)
         warehouse.run_dates.note_finished(run_dates)
         log.info("caught up to %s", run_dates[-1])
     refresh_cache(warehouse, warehouse.nightly_stores, due_at(last))
@@ -167,12 +170,13 @@ def _fit_in(store: NightlyStore, late_entries: DataFrame) -> None:
 
     A further write can only prolong a key's life, so whatever the store holds now stays.
     """
-    layout = store.layout
+    layout, runs = store.layout, store.runs.read()
     keys = late_entries.select(layout.key).distinct()
-    history = replayed(join_on(store.runs.read(), keys, [layout.key], "semi"), layout)
+    history = replayed(join_on(runs, keys, [layout.key], "semi"), layout)
     versions = stack(store.read(due_at(store.newest_run())), history)
     entries = versions.select(*layout.entry, layout.score, "written_at")
-    store.load(last_per_key(entries, layout.entry, ["written_at"]))
+    with small_tasks(runs.sparkSession, runs.count()):
+        store.load(last_per_key(entries, layout.entry, ["written_at"]))
 
 
 def _sort_dates(wanted: set[date], objects: DataFrame, finished: Collection[date]) -> CatchUpReport:

@@ -54,7 +54,8 @@ def recover_missed_nights(
     overdue = run_states(objects, events, first, last).where(F.col("state") == "marker_missing")
     warehouse.markers.mark_all(overdue.withColumnRenamed("run_date", "closed_day"))
     nightly.catch_up(warehouse, first, last, events, stack(objects, warehouse.markers.listing()))
-    unchanged = before.withColumn("recovered", F.lit(False))
+    # Entries compress so well that Spark would broadcast hundreds of megabytes of them.
+    unchanged = before.withColumn("recovered", F.lit(False)).hint("merge")
     after = join_on(_stored_after(warehouse, last), unchanged, before.columns, "left")
     return after.fillna(True, "recovered")
 
