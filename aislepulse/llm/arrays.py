@@ -98,6 +98,13 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `np.unique` with `return_inverse`, but faster where most values repeat."""
+    encoded = pc.dictionary_encode(pa.array(values))
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks.take(encoded.indices.to_numpy())
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     """The value of each wanted key in a sorted array of keys, or else the default."""
     if not len(keys):

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from aislepulse.llm.arrays import Ragged, look_up, mix, offsets_of, ranges
+from aislepulse.llm.arrays import Ragged, distinct_values, look_up, mix, offsets_of, ranges
 from aislepulse.operators.relational import small_table, stack
 from aislepulse.scratch import materialize
 
@@ -67,12 +67,12 @@ def surprisals(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterator[
     wanted = []
     for order in range(1, ORDER + 1):
         suffixes = grams >> np.uint64(SYMBOL_BITS * (ORDER - order))
-        suffixes, places = np.unique(suffixes, return_inverse=True)
-        wanted.append((*_hashes(suffixes, np.uint64(order)), places))
+        # Hashes in ascending order are found several times faster.
+        wanted.append([distinct_values(hashes) for hashes in _hashes(suffixes, np.uint64(order))])
     for model in models:
         probability = np.full(len(grams), 2.0**-SYMBOL_BITS)
-        for gram_hashes, context_hashes, places in wanted:
-            probability *= look_up(model.contexts, model.backoffs, context_hashes, 1)[places]
+        for (gram_hashes, places), (context_hashes, owners) in wanted:
+            probability *= look_up(model.contexts, model.backoffs, context_hashes, 1)[owners]
             probability += look_up(model.grams, model.shares, gram_hashes, 0)[places]
         yield -np.log2(probability)
 
@@ -83,30 +83,52 @@ def estimate_models(counts: DataFrame, max_grams: int) -> dict[str, CharacterMod
     All counts enter the estimate. The models together hold at most `max_grams` grams; beyond that,
     a language's rarest ones are left out and their probability passes to shorter grams.
     """
-    levels = [materialize(counts.select("lang", "gram", "count", F.lit(ORDER).alias("order")))]
+    return dict(estimate_variants(counts.withColumn("variant", F.lit(0)), max_grams)).get(0, {})
+
+
+def estimate_variants(
+    counts: DataFrame, max_grams: int
+) -> Iterator[tuple[int, dict[str, CharacterModel]]]:
+    """Each `variant` of the counts, in ascending order, with its `estimate_models`.
+
+    Spark estimates all variants together. Their models are collected one variant at a time.
+    """
+    model = ["variant", "lang"]
+    levels = [materialize(counts.select(*model, "gram", "count", F.lit(ORDER).alias("order")))]
     for order in range(ORDER - 1, 0, -1):
         # A shorter gram counts once for each different symbol that it has followed.
         shorter = F.shiftrightunsigned("gram", SYMBOL_BITS).alias("gram")
-        levels.append(levels[-1].groupBy("lang", shorter).count().withColumn("order", F.lit(order)))
+        levels.append(levels[-1].groupBy(*model, shorter).count().withColumn("order", F.lit(order)))
     context = F.expr(f"gram & (shiftleft(1L, {SYMBOL_BITS} * (`order` - 1)) - 1)")
     grams = materialize(stack(*levels).withColumn("context", context))
 
     count = F.col("count")
     rounded_down = F.when(count < 4, count).otherwise(F.pow(2, F.floor(F.log2(count))).cast("long"))
-    by_size = grams.groupBy("lang", "order", rounded_down.alias("least"))
-    histogram = by_size.agg(F.count("*").alias("grams")).collect()
-    cutoffs = _cutoffs(histogram, max_grams)
-    cutoff_table = small_table(grams.sparkSession, cutoffs.items(), "lang string, cutoff double")
+    by_size = grams.groupBy(*model, "order", rounded_down.alias("least"))
+    histograms = defaultdict(list)
+    for row in by_size.agg(F.count("*").alias("grams")).collect():
+        histograms[row.variant].append(row)
+    cutoffs = {variant: _cutoffs(rows, max_grams) for variant, rows in histograms.items()}
+    cutoff_table = small_table(
+        grams.sparkSession,
+        [(variant, *cutoff) for variant in cutoffs for cutoff in cutoffs[variant].items()],
+        "variant int, lang string, cutoff double",
+    )
 
-    keys = ["lang", "order", "context"]
+    keys = [*model, "order", "context"]
     totals = grams.groupBy(*keys).agg(F.sum(count).alias("total"))
-    frequent = grams.join(cutoff_table, "lang").where(count >= F.col("cutoff"))
-    kept = frequent.join(totals, keys).select("lang", "order", "gram", "count", "total").toArrow()
-    tallies = {(row.lang, row.order, row.least): row.grams for row in histogram}
-    return {
-        lang: _assemble(kept.filter(pc.equal(kept["lang"], lang)), _discounts(tallies, lang))
-        for lang in sorted(cutoffs)
-    }
+    frequent = grams.join(cutoff_table, model).where(count >= F.col("cutoff"))
+    # The totals look small on disk, but those of all variants are too many to broadcast.
+    frequent = materialize(frequent.join(totals.hint("merge"), keys))
+    for variant in sorted(histograms):
+        own = frequent.where(F.col("variant") == variant)
+        kept = own.select("lang", "order", "gram", "count", "total").toArrow()
+        tallies = {(row.lang, row.order, row.least): row.grams for row in histograms[variant]}
+        models = {
+            lang: _assemble(kept.filter(pc.equal(kept["lang"], lang)), _discounts(tallies, lang))
+            for lang in sorted(cutoffs[variant])
+        }
+        yield variant, models
 
 
 def _cutoffs(histogram: list[Row], max_grams: int) -> dict[str, float]:

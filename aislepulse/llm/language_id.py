@@ -1,7 +1,7 @@
 """Language identification: the character model with the lowest cross-entropy wins.
 
 A text in none of the learned languages still has a winner, but a poor one. Each language therefore
-gets a limit on the cross-entropy, calibrated on labelled texts that its model has not seen.
+gets a limit on the cross-entropy, calibrated by cross-validation over all labelled texts.
 """
 
 from collections import defaultdict
@@ -14,17 +14,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislepulse.llm.arrays import Ragged
+from aislepulse.llm.arrays import Ragged, distinct_values
 from aislepulse.llm.frames import one_row_per_id, text_or_empty, texts_by_id, without_ids
-from aislepulse.llm.kneser_ney import CharacterModel, character_grams, estimate_models, surprisals
-from aislepulse.llm.tasks import Columns, count_in_texts, map_texts
+from aislepulse.llm.kneser_ney import CharacterModel, character_grams, estimate_variants, surprisals
+from aislepulse.llm.tasks import (
+    Batches,
+    Columns,
+    count_in_texts,
+    map_partitions,
+    map_texts,
+    text_slices,
+)
+from aislepulse.operators.relational import stack
 from aislepulse.scratch import materialize
 
 UNDETERMINED = "und"
 
 # The size of all models together, at most 24 bytes each. It bounds what is broadcast.
 MAX_GRAMS = 2_000_000
-# One in this many labelled texts calibrates the limits.
+# The labelled texts fall into this many folds. Each is scored by models learned from the others.
 CALIBRATION_FOLDS = 10
 # Chance moves the cross-entropy of n symbols by up to this many bits over the root of n.
 CHANCE_BITS = 6.0
@@ -47,6 +55,10 @@ def fit_languages(
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row that has a letter and a `lang`.
 
+    Every such text also calibrates the limits, scored by models that have not seen its fold. A
+    language whose texts all share a fold, such as one with a single text, cannot be scored that
+    way and may get no limit.
+
     A limit rejects at most `rejection_rate` of the calibration texts. It is also never below the
     midpoint between their cross-entropy under their own model and under the next best, which is
     how a related language that was not learned would look.
@@ -54,17 +66,16 @@ def fit_languages(
     examples = labelled.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull() & _has_letter())
     # Split by content, so that no calibration text has a copy among the others.
-    examples = examples.withColumn("calibrates", F.xxhash64("text") % CALIBRATION_FOLDS == 0)
-    keys = "lang string, calibrates boolean, gram long"
-    counts = materialize(count_in_texts(examples, _count_grams, keys))
-
-    def models_from(counts: DataFrame) -> dict[str, CharacterModel]:
-        totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-        return estimate_models(totals, max_grams)
+    fold = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) + 1
+    examples = examples.withColumn("fold", fold)
+    # Texts of one fold and language share most grams, so they are counted together.
+    in_order = examples.sortWithinPartitions("fold", "lang")
+    counts = count_in_texts(in_order, _count_grams, "lang string, fold long, gram long")
 
-    trial = LanguageIdentifier(models_from(counts.where(~F.col("calibrates"))), {})
-    unseen = examples.where("calibrates").select(F.lit(0).cast("long").alias("doc_id"), "text")
-    return LanguageIdentifier(models_from(counts), _limits(_predict(unseen, trial), rejection_rate))
+    variants = estimate_variants(_without_each_fold(counts), max_grams)
+    _, models = next(variants, (0, {}))
+    scores = [_score_unseen(examples, trials) for trials in _in_groups(variants, max_grams)]
+    return LanguageIdentifier(models, _limits(stack(*scores), rejection_rate) if scores else {})
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -92,19 +103,65 @@ def _has_letter() -> Column:
 
 def _count_grams(batch: pa.RecordBatch) -> Iterator[Columns]:
     by_label = defaultdict(list)
-    labels = zip(batch["lang"].to_pylist(), batch["calibrates"].to_pylist())
+    labels = zip(batch["lang"].to_pylist(), batch["fold"].to_pylist())
     for label, grams in zip(labels, character_grams(batch["text"]).rows()):
         by_label[label].append(grams)
-    for (lang, calibrates), parts in by_label.items():
+    for (lang, fold), parts in by_label.items():
         grams, counts = np.unique(np.concatenate(parts), return_counts=True)
         yield {
             "lang": pa.repeat(lang, len(grams)),
-            "calibrates": pa.repeat(calibrates, len(grams)),
+            "fold": pa.repeat(fold, len(grams)),
             "gram": grams.view(np.int64),
             "count": counts,
         }
 
 
+def _without_each_fold(counts: DataFrame) -> DataFrame:
+    """The counts once per `variant`, which is the fold that they leave out, or 0 for none."""
+    sums = [
+        F.sum(F.when(F.col("fold") != left_out, F.col("count")))
+        for left_out in range(CALIBRATION_FOLDS + 1)
+    ]
+    totals = counts.groupBy("lang", "gram").agg(F.array(*sums).alias("sums"))
+    return totals.select("lang", "gram", F.posexplode("sums").alias("variant", "count")).dropna()
+
+
+def _in_groups(
+    variants: Iterator[tuple[int, dict[str, CharacterModel]]], max_grams: int
+) -> Iterator[dict[int, LanguageIdentifier]]:
+    """The trial of each fold, as many at a time as hold at most `max_grams` together."""
+    trials, held = {}, 0
+    for fold, models in variants:
+        size = sum(len(model.grams) for model in models.values())
+        if trials and held + size > max_grams:
+            yield trials
+            trials, held = {}, 0
+        trials[fold] = LanguageIdentifier(models, {})
+        held += size
+    if trials:
+        yield trials
+
+
+def _score_unseen(examples: DataFrame, trials: dict[int, LanguageIdentifier]) -> DataFrame:
+    """The stored predictions of each fold's trial for that fold. The trials are then released."""
+    shared = examples.sparkSession.sparkContext.broadcast(trials)
+
+    def score(batches: Batches) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            for fold in pc.unique(batch["fold"]).to_pylist():
+                own = batch.filter(pc.equal(batch["fold"], fold))
+                yield _predict_slice(own, shared.value[fold])
+
+    # A text in a language that its trial lacks would loosen the limit of another.
+    is_learned = F.lit(False)
+    for fold, trial in trials.items():
+        is_learned |= (F.col("fold") == fold) & F.col("lang").isin([*trial.models])
+    texts = examples.where(is_learned).select(F.lit(0).cast("long").alias("doc_id"), "text", "fold")
+    scores = materialize(map_partitions(texts.sortWithinPartitions("fold"), score, _PREDICTIONS))
+    shared.destroy()
+    return scores
+
+
 def _predict(texts: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(identifier)
     return map_texts(texts, lambda batch: _predict_slice(batch, shared.value), _PREDICTIONS)
@@ -113,7 +170,7 @@ def _predict(texts: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
 def _predict_slice(batch: pa.RecordBatch, identifier: LanguageIdentifier) -> Columns:
     grams = character_grams(batch["text"])
     n_symbols = np.maximum(grams.lengths, 1)
-    distinct, places = np.unique(grams.values, return_inverse=True)
+    distinct, places = distinct_values(grams.values)
     languages = [*identifier.models] or [UNDETERMINED]
     entropies = np.zeros((len(languages), len(batch)))
     for row, bits in enumerate(surprisals([*identifier.models.values()], distinct)):

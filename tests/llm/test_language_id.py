@@ -6,7 +6,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from aislepulse.llm import language_id
 from aislepulse.llm.kneser_ney import character_grams, estimate_models, surprisals
 from aislepulse.llm.language_id import fit_languages, identify_languages
 from tests.llm import corpus
@@ -98,3 +100,26 @@ def test_a_text_is_judged_whole_and_needs_a_letter(spark, identifier):
 def test_labels_that_tell_nothing_reject_nothing(spark, labels, expected):
     docs = documents_frame(spark, [document(i, "the text", lang) for i, lang in enumerate(labels)])
     assert identify_languages(docs, fit_languages(docs)).first()[1:4] == expected
+
+
+def test_every_labelled_text_calibrates_under_a_model_without_its_fold(spark, monkeypatch):
+    docs, max_grams = documents_frame(spark, labelled(range(40), languages=("aa",))), 4_000
+    limits, entropies = language_id._limits, []
+
+    def recorded_limits(predictions, rejection_rate):
+        entropies.extend(row.cross_entropy for row in predictions.collect())
+        return limits(predictions, rejection_rate)
+
+    monkeypatch.setattr(language_id, "_limits", recorded_limits)
+    fit_languages(docs, max_grams=max_grams)
+    assert len(set(entropies)) == len(entropies) == 40
+
+    fold = F.pmod(F.xxhash64("text"), F.lit(language_id.CALIBRATION_FOLDS))
+    folds = dict(docs.select("text", fold).collect())
+    unseen = min(folds)
+    others = pa.array([text for text in folds if folds[text] != folds[unseen]])
+    grams, counts = np.unique(character_grams(others).values, return_counts=True)
+    table = pa.table({"lang": ["aa"] * len(grams), "gram": grams.view(np.int64), "count": counts})
+    model = estimate_models(spark.createDataFrame(table), max_grams)["aa"]
+    (bits,) = surprisals([model], character_grams(pa.array([unseen])).values)
+    assert pytest.approx(bits.mean(), abs=1e-9) in entropies

@@ -23,3 +23,13 @@ def test_leaks_are_sought_in_a_space_fitted_on_every_document(spark, tmp_path, m
 
     assert fitted == [len(rows) + 1]
     assert rows_of(kept.select("doc_id")) == [(number,) for number in range(1, 200)]
+
+
+def test_a_language_with_few_labelled_texts_lets_no_foreign_text_through(spark, tmp_path):
+    common = [document(number, prose(number, 100)) for number in range(40)]
+    rare = [document(number, prose(("rare", number), 100, "bb"), "bb") for number in range(40, 44)]
+    foreign = [document(number, prose(number, 100, "dd"), None) for number in range(44, 54)]
+    docs = documents_frame(spark, common + rare + foreign)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+
+    assert rows_of(kept.select("doc_id")) == [(number,) for number in range(44)]
